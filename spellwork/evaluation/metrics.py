@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.evaluation.scores import RUN, scan_by_risk
-from spellwork.evaluation.subsets import Subset, subsets_per_run
+from spellwork.evaluation.subsets import SUBSET_KEY, Subset, subset_descriptions, with_ceilings
 from spellwork.functions.columns import fan_out, named
 from spellwork.operators.counting import melt
-from spellwork.operators.joins import lookup_join
 from spellwork.operators.ordered import key_total, row_number, running_count
-from spellwork.runtime import materialize
 
 NUMBER, PERCENT = CUTOFF_TYPES = ("number", "percent")
 CLASSES = ("TP", "FP", "FN", "TN")
@@ -68,14 +66,14 @@ def _confusion_at_cutoffs(ranked: DataFrame, keys: Sequence[str], cutoffs: Seque
         .agg(F.count_if("ltu").alias("positives"), F.array(*outcomes).alias("outcomes"))
         .select(*keys, "size", "positives", F.inline("outcomes"))
         .withColumns(confusion(F.col("size"), F.col("positives"), F.col("flagged"), F.col("hits")))
-        .drop("size", "positives", "hits")
+        .drop("hits")
     )
 
 
 def metrics_at_k(scored: DataFrame, cutoffs: Sequence[Cutoff]) -> DataFrame:
     """Per run and cutoff: the confusion counts, ``precision``, ``recall`` and ``accuracy``. Runs are ranked once."""
     ranked = scan_by_risk(scored, list_rank=row_number(), size=key_total(F.lit(1)))
-    return _confusion_at_cutoffs(ranked, RUN, cutoffs)
+    return _confusion_at_cutoffs(ranked, RUN, cutoffs).drop("size", "positives")
 
 
 def evaluation_grid(scored: DataFrame, subsets: Sequence[Subset], cutoffs: Sequence[Cutoff]) -> DataFrame:
@@ -83,22 +81,21 @@ def evaluation_grid(scored: DataFrame, subsets: Sequence[Subset], cutoffs: Seque
 
     A run is sorted once: a spell's rank in a subset is the running count of the subset's members.
     """
-    described = materialize(subsets_per_run(scored, subsets))
-    ceilings = described.select(*RUN, F.col("subsets.month_threshold").alias("ceilings"))
-    scans, in_each_subset = {}, []
-    for number in range(len(subsets)):
-        member = F.col("months_in_system") <= F.col("ceilings")[number]
-        rank, size = f"rank_{number}", f"size_{number}"
+    subsets = list(dict.fromkeys(subsets))
+    scans, in_each_subset = {}, subset_descriptions(subsets)
+    for place, subset in enumerate(in_each_subset):
+        member = F.col("months_in_system") <= subset["month_threshold"]
+        rank, size = f"rank_{place}", f"size_{place}"
         scans |= {rank: running_count(member), size: key_total(F.when(member, 1).otherwise(0))}
-        in_each_subset.append(
-            {"subset_no": number, "ltu": F.col("ltu") & member, "list_rank": F.col(rank), "size": F.col(size)}
-        )
-    ranked = scan_by_risk(lookup_join(scored, ceilings, RUN), **scans).select(*RUN, fan_out(in_each_subset))
-    return (
-        _confusion_at_cutoffs(ranked, [*RUN, "subset_no"], cutoffs)
-        .join(described, list(RUN))
-        .withColumn("subset", F.get("subsets", "subset_no"))
-        .select(*RUN, "subset.*", "k_type", "k_value", fan_out({"metric": m, "value": F.col(m)} for m in METRICS))
+        subset |= {"ltu": F.col("ltu") & member, "list_rank": F.col(rank), "size": F.col(size)}
+    ranked = scan_by_risk(with_ceilings(scored, subsets), **scans).select(*RUN, fan_out(in_each_subset))
+    return _confusion_at_cutoffs(ranked, SUBSET_KEY, cutoffs).select(
+        *SUBSET_KEY,
+        F.col("size").alias("subset_size"),
+        F.try_divide("positives", "size").alias("subset_ltu_prop"),
+        "k_type",
+        "k_value",
+        fan_out({"metric": metric, "value": F.col(metric)} for metric in METRICS),
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import named
 from spellwork.functions.dates import blocks_of_30
+from spellwork.journeys.activity import in_spells
 from spellwork.journeys.events import DAY
 
 # Each running count with the daily count that it adds up.
@@ -33,18 +34,16 @@ def running_event_counts(days: DataFrame) -> DataFrame:
     return days.select("application_id", DAY, *named(_running_counts(timeline)))
 
 
-def events_so_far(snapshots: DataFrame, days: DataFrame) -> DataFrame:
-    """Add to each snapshot its spell's event counts on or before ``ref_date``.
+def events_so_far(snapshots: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add to each snapshot its spell's event counts on or before ``ref_date``, from the ``daily_activity``.
 
     This as-of join sorts snapshots in between the spell's active days, so it never pairs the two.
     A spell has at most one row of each kind per day.
     """
-    counts = days.select("application_id", F.col(DAY).alias("ref_date"), *EVENT_COUNTS.values())
+    counts = in_spells(activity).select("application_id", F.col(DAY).alias("ref_date"), *EVENT_COUNTS.values())
     is_snapshot = F.col("n_events").isNull()
-    timeline = Window.partitionBy("application_id").orderBy("ref_date", is_snapshot)
-    return (
-        snapshots.unionByName(counts, allowMissingColumns=True)
-        .withColumns(_running_counts(timeline))
-        .filter(is_snapshot)
-        .drop(*EVENT_COUNTS.values())
-    )
+    so_far = _running_counts(Window.partitionBy("application_id").orderBy("ref_date", is_snapshot))
+    # A spell that was superseded on its first day has no active day, but it has its registration.
+    so_far["movements"] = F.greatest(so_far["movements"], F.lit(1))
+    timeline = snapshots.unionByName(counts, allowMissingColumns=True)
+    return timeline.withColumns(so_far).filter(is_snapshot).drop(*EVENT_COUNTS.values())

@@ -21,7 +21,6 @@ from spellwork.features.sets import (
     snapshot_features,
     spell_features,
 )
-from spellwork.functions.columns import constant
 from spellwork.journeys.register import Register
 from spellwork.journeys.splits import TEST, TRAIN, LabelledSplit, on_side
 from spellwork.runtime import in_parallel, materialize
@@ -62,12 +61,8 @@ class Matrix:
 
     def entries(self) -> DataFrame:
         """The matrix in long form, as ``feature`` and ``value``, without the indicators that are 0."""
-        cells = self.rows().select("*", F.posexplode("features").alias("place", "value"))
-        return (
-            cells.filter((F.col("place") < len(self.encoder.scales)) | (F.col("value") != 0))
-            .withColumn("feature", F.get(constant(self.names, "array<string>"), "place"))
-            .drop("features", "place")
-        )
+        cells = self.snapshots.select("*", self.encoder.entries()).drop(*self.encoder.features)
+        return cells.filter(F.col("feature").isNotNull())
 
 
 def feature_matrix(

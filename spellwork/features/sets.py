@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from spellwork.features.dynamic import EVENT_COUNTS, events_so_far, months_so_far
 from spellwork.features.history import HISTORY_LIMIT, monthly_intake, prior_spells_in_window, system_load
 from spellwork.features.static import static_features
-from spellwork.journeys.activity import spell_days
 from spellwork.journeys.cleaning import SPELL_COLUMNS
 from spellwork.journeys.register import Register
 from spellwork.journeys.snapshots import SNAPSHOT_KEY
@@ -93,19 +92,20 @@ def spell_features(
 
     The result is materialized, since both the snapshots and the scaling are made from it.
     """
-    wanted = [name for name in features if name in STATIC]
-    static = static_features() if wanted else {}
+    static = [static_features()[name].alias(name) for name in features if name in STATIC]
     labelled = split.labelled_spells(register)
     if side:
         labelled = labelled.filter(on_side(side))
-    spells = labelled.select(*SPELL_COLUMNS, "exit_date", "side", "ltu", *[static[name].alias(name) for name in wanted])
+    spells = labelled.select(*SPELL_COLUMNS, "exit_date", "side", "ltu", *static)
     if PRIOR_SPELLS in features:
         history = prior_spells_in_window(register.since(split.first_start - history_limit).spells(), history_limit)
         spells = spells.join(history.select("application_id", PRIOR_SPELLS), "application_id")
     return materialize(spells)
 
 
-def snapshot_features(register: Register, split: LabelledSplit, spells: DataFrame, features: Sequence[str]) -> DataFrame:
+def snapshot_features(
+    register: Register, split: LabelledSplit, spells: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Expand ``spell_features`` into the split's snapshots, and add the features that change over time.
 
     Events count only if they are dated before the action date.
@@ -114,9 +114,8 @@ def snapshot_features(register: Register, split: LabelledSplit, spells: DataFram
     snapshots = split.snapshots(spells)
     if any(count in features for count in EVENT_COUNTS):
         known = recent.activity(where=F.col("date_text") < split.action_date.isoformat())
-        days = spell_days(spells.select("application_id", "app_start_date"), known)
         # Only the keys go through the as-of join. The spell's own features are joined on afterwards.
-        snapshots = events_so_far(snapshots.select(*SNAPSHOT_KEY), days).join(spells, "application_id")
+        snapshots = events_so_far(snapshots.select(*SNAPSHOT_KEY), known).join(spells, "application_id")
     if SYSTEM_LOAD in features:
         snapshots = system_load(snapshots, monthly_intake(recent.spells()))
     snapshots = snapshots.withColumn(SPELL_AGE, months_so_far())

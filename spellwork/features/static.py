@@ -1,5 +1,9 @@
 """Features that follow from a spell's registration alone."""
 
+from collections.abc import Mapping
+from functools import cache
+from types import MappingProxyType
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,6 +121,7 @@ def code_groups() -> dict[str, Column]:
     }
 
 
-def static_features() -> dict[str, Column]:
+@cache
+def static_features() -> Mapping[str, Column]:
     """Every static feature by name, as an expression over a clean spell's columns."""
-    return numbers() | recodes() | bands() | code_groups()
+    return MappingProxyType(numbers() | recodes() | bands() | code_groups())

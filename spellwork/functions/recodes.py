@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import ColumnOrName, as_column
+from spellwork.functions.columns import ColumnOrName, as_column, constant
 
 
 def recode(
@@ -36,7 +36,7 @@ def major_group(codes: Sequence[ColumnOrName], groups: Sequence[str], missing: s
     """The group picked by the leading digit of the first code that has one; ``groups`` lists digits 0 to 9."""
     leads = [F.ascii(code) - ord("0") for code in codes]
     digit = F.coalesce(*[F.when(lead.between(0, 9), lead) for lead in leads])
-    return F.coalesce(F.get(F.lit(list(groups)), digit), F.lit(missing))
+    return F.coalesce(F.get(constant(list(groups), "array<string>"), digit), F.lit(missing))
 
 
 def flag(condition: Column, yes: str = "S", no: str = "N") -> Column:

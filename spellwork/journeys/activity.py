@@ -47,16 +47,19 @@ def has_exit() -> Column:
     return F.col("n_cancellation") + F.col("n_placement") > 0
 
 
+def in_spells(activity: DataFrame) -> DataFrame:
+    """The days that belong to a spell. All others share one id, which must not become a key."""
+    return activity.filter(F.col("application_id") != NO_SPELL)
+
+
 def per_spell(activity: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Aggregate daily activity to one row per spell. Grouping by person as well avoids another shuffle."""
-    in_spell = activity.filter(F.col("application_id") != NO_SPELL)
-    return in_spell.groupBy("ute_id", "application_id").agg(*named(measures)).drop("ute_id")
+    return in_spells(activity).groupBy("ute_id", "application_id").agg(*named(measures)).drop("ute_id")
 
 
 def spell_days(spells: DataFrame, activity: DataFrame) -> DataFrame:
     """Each spell with each of its active days, of which it has at least the day of its registration."""
-    in_spell = activity.filter(F.col("application_id") != NO_SPELL).drop("ute_id")
-    days = spells.join(in_spell, "application_id", "left").fillna(_REGISTRATION_ONLY)
+    days = spells.join(in_spells(activity).drop("ute_id"), "application_id", "left").fillna(_REGISTRATION_ONLY)
     return days.withColumn(DAY, F.coalesce(DAY, F.col("app_start_date").cast("date")))
 
 

@@ -66,7 +66,8 @@ class IncrementalEventLog:
             .drop("date_text", "anomes")
         )
         if merged:
-            events = events.unionByName(materialize(self._stored_events_that_matter(events)))
+            arrivals = materialize(events)
+            events = arrivals.unionByName(materialize(self._stored_events_that_matter(arrivals)))
         changes = (
             assign_spell_ids(events.withColumnRenamed("application_id", "stored_id"))
             .filter(~F.col("application_id").eqNullSafe(F.col("stored_id")))

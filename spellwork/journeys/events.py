@@ -4,17 +4,17 @@ A spell opens at a registration and takes all of the person's events up to their
 An exit doesn't end that assignment, and a registration comes before anything else on its day.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import named
 from spellwork.functions.dates import normalize_date
 from spellwork.operators.frames import union_all
-from spellwork.operators.joins import lookup_join
-from spellwork.operators.ordered import last_known, scan
+from spellwork.operators.joins import broadcast_if_small, join_null_safe, lookup_join
 from spellwork.operators.quality import require_unique
+from spellwork.operators.skew import hot_key_test
 from spellwork.sources.publishing import table_replace
 from spellwork.vocabulary import APPLICATION, CANCELLATION, EVENT_SOURCES, INTERVIEW, NO_SPELL, PLACED
 
@@ -76,13 +76,33 @@ def assign_spell_ids(events: DataFrame, **from_opener: Column) -> DataFrame:
     pass, which saves joining them to the spells afterwards.
     """
     handed_on = {"application_id": F.col("movement_index"), **from_opener}
-    opener = F.when(is_type(APPLICATION), F.struct(*named(handed_on)))
-    return (
-        scan(events, ["ute_id"], EVENT_ORDER, _opener=last_known(opener))
-        .withColumns({name: F.col("_opener")[name] for name in handed_on})
-        .fillna({"application_id": NO_SPELL})
-        .drop("_opener")
-    )
+    marked = events.withColumn("_opener", F.when(is_type(APPLICATION), F.struct(*named(handed_on))))
+    is_hot = hot_key_test(events, ["ute_id"])
+    if is_hot is None:
+        assigned = _fill_openers(marked, EVENT_ORDER)
+    else:
+        ordinary = _fill_openers(marked.filter(~is_hot), EVENT_ORDER)
+        assigned = ordinary.unionByName(_look_up_openers(marked.filter(is_hot), list(handed_on)))
+    unpacked = assigned.withColumns({name: F.col("_opener")[name] for name in handed_on})
+    return unpacked.fillna({"application_id": NO_SPELL}).drop("_opener")
+
+
+def _fill_openers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy("ute_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_opener", F.last("_opener", ignorenulls=True).over(so_far))
+
+
+def _look_up_openers(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For people with too many events for one task: settle the open spell once per day, and look it up by day.
+
+    The calendar bounds a person's days, so the events themselves are neither sorted nor, as a rule, shuffled.
+    """
+    opener = F.col("_opener")
+    last_of_day = F.struct(*named({name: F.max_by(opener[name], opener["application_id"]) for name in fields}))
+    days = events.groupBy("ute_id", DAY).agg(F.when(F.count(opener) > 0, last_of_day).alias("_opener"))
+    calendar = broadcast_if_small(_fill_openers(days, [DAY]).withColumnRenamed("_opener", "_open_spell"))
+    joined = join_null_safe(events, calendar, ["ute_id", DAY])
+    return joined.withColumn("_opener", F.coalesce(opener, "_open_spell")).drop("_open_spell")
 
 
 def build_event_log(tables: Mapping[str, DataFrame]) -> DataFrame:

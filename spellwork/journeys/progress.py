@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import any_of
 from spellwork.functions.dates import average_months, calendar_months
-from spellwork.journeys.activity import daily_activity, event_type_counts, exit_measures, per_spell
+from spellwork.journeys.activity import daily_activity, event_type_counts, exit_measures, in_spells, per_spell
 from spellwork.journeys.events import DAY, days_since_start, is_type
 from spellwork.journeys.register import Register
 from spellwork.operators.counting import melt, rate_by_group, share_within_group, summary_rows, total_where
 from spellwork.operators.distributions import Bins, histogram
-from spellwork.vocabulary import CANCELLATION, CONVOCATION, INTERVENTION, JOB_OFFER, NO_SPELL, OUTSIDE_EMPLOYER_MARK
+from spellwork.vocabulary import CANCELLATION, CONVOCATION, INTERVENTION, JOB_OFFER, OUTSIDE_EMPLOYER_MARK
 
 EVERYONE = "all"
 
@@ -77,8 +77,9 @@ def time_to_job(register: Register, trainings: Mapping[str, str], bins: Bins) ->
     spell = Window.partitionBy("ute_id", "application_id")
     cohorts = F.array(F.lit(EVERYONE), *[F.when(F.bool_or(name).over(spell), name) for name in trainings])
     hires = (
-        activity.withColumn("cohorts", cohorts)
-        .filter((F.col("hires") > 0) & (F.col("application_id") != NO_SPELL))
+        in_spells(activity)
+        .withColumn("cohorts", cohorts)
+        .filter(F.col("hires") > 0)
         .join(register.spells().select("application_id", "app_start_date"), "application_id")
         .select(F.explode("cohorts").alias("cohort"), days_since_start().alias("days"), "hires")
     )

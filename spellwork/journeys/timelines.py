@@ -9,7 +9,7 @@ from spellwork.functions.dates import calendar_months
 from spellwork.journeys.events import DAY, EVENT_ORDER, is_type
 from spellwork.operators.joins import lookup_join
 from spellwork.operators.ordered import last_known, next_value, row_number, running_count, scan
-from spellwork.vocabulary import APPLICATION, NO_SPELL
+from spellwork.vocabulary import APPLICATION, EVENT_TYPES, NO_SPELL
 
 END = "end"
 
@@ -94,22 +94,28 @@ def step_conversion(events: DataFrame, first: Column, then: Column) -> DataFrame
     )
 
 
-def journey_endpoints(events: DataFrame) -> DataFrame:
-    """Per person: the types of their first, second and last event, and the calendar months from first to last."""
-    # Only types are reported, so events of one type on one day can be counted instead of ordered.
-    runs = events.groupBy("ute_id", DAY, "movement_type").count()
-    history = Window.partitionBy("ute_id").orderBy(DAY, "movement_type")
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    second = F.when(F.col("count") > 1, F.col("movement_type")).otherwise(F.lead("movement_type").over(history))
-    return (
-        runs.select(
-            "ute_id",
-            F.col("movement_type").alias("first_type"),
-            second.alias("second_type"),
-            F.last("movement_type").over(whole).alias("last_type"),
-            calendar_months(DAY, F.last(DAY).over(whole)).alias("months_in_system"),
-            F.lag("movement_type").over(history).isNull().alias("is_first"),
-        )
-        .filter("is_first")
-        .drop("is_first")
+def journey_endpoints(activity: DataFrame) -> DataFrame:
+    """Per person: the types of their first, second and last event, and the calendar months from first to last.
+
+    Within a day events are ordered by type, so the counts of the ``daily_activity`` tell which comes when.
+    """
+    events_that_day = F.col("n_events") + F.col("n_superseded")
+
+    def type_at(position: Column | int) -> Column:
+        reached, found = F.col("n_superseded"), []
+        for event_type in sorted(EVENT_TYPES):
+            reached += F.col(f"n_{event_type}")
+            found.append(F.when(reached >= position, event_type))
+        return F.coalesce(*found)
+
+    calendar = Window.partitionBy("ute_id").orderBy(DAY)
+    whole = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = activity.withColumn("first_type", type_at(1)).select(
+        "ute_id",
+        "first_type",
+        F.coalesce(type_at(2), F.lead("first_type").over(calendar)).alias("second_type"),
+        F.last(type_at(events_that_day)).over(whole).alias("last_type"),
+        calendar_months(DAY, F.last(DAY).over(whole)).alias("months_in_system"),
+        F.lag(DAY).over(calendar).isNull().alias("is_first_day"),
     )
+    return days.filter("is_first_day").drop("is_first_day")

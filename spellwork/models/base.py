@@ -1,5 +1,6 @@
 """What every fitted model can do, and the training rows in the two forms that fits read."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ from spellwork.journeys.snapshots import SNAPSHOT_KEY
 
 SEED = 4321
 
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 250_000
+# The totals of more tasks than this are added up by a shuffle before they are fetched.
+_MOST_TOTALS_TO_FETCH = 32
+
 # Declares both classes, so that Spark ML neither counts them nor fails when the training rows have only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -54,13 +59,18 @@ def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
-def _spread_evenly(matrix: Matrix) -> DataFrame:
-    # A fixed place for every row keeps all cores busy, and makes a seeded fit repeatable.
-    snapshots = matrix.snapshots
-    if snapshots.isEmpty():
+def _task_count(matrix: Matrix) -> int:
+    """Enough tasks to use all cores, unless they would be too small to be worth starting or too large to cache."""
+    size = matrix.snapshots.count()
+    if not size:
         raise ValueError("There are no training rows to fit a model on.")
-    partitions = max(snapshots.sparkSession.sparkContext.defaultParallelism, snapshots.rdd.getNumPartitions())
-    placed = snapshots.repartition(partitions, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
+    cores = matrix.snapshots.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size / _MOST_ROWS_PER_TASK))
+
+
+def _spread_evenly(matrix: Matrix, tasks: int) -> DataFrame:
+    # A fixed place for every row makes a seeded fit repeatable.
+    placed = matrix.snapshots.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
     return Matrix(placed, matrix.encoder).rows().select("features", "ltu")
 
 
@@ -76,8 +86,9 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 def labelled_vectors(matrix: Matrix) -> Iterator[DataFrame]:
     """The matrix as Spark ML reads it, ``vector`` and ``label``, cached for the length of a fit."""
     label = F.col("ltu").cast("double").alias("label", metadata=_BINARY_LABEL)
-    with _cached(_spread_evenly(matrix).select(array_to_vector(F.col("features")).alias("vector"), label)) as rows:
-        yield rows
+    rows = _spread_evenly(matrix, _task_count(matrix))
+    with _cached(rows.select(array_to_vector(F.col("features")).alias("vector"), label)) as vectors:
+        yield vectors
 
 
 @contextmanager
@@ -87,10 +98,10 @@ def block_sums(
     """Cache the matrix as dense blocks of rows, and give a function that sums a statistic over all blocks.
 
     A statistic maps a block's features, as ``prepare`` left them, and its labels to a flat array. Each call
-    is one pass: tasks add up their own blocks, and Spark adds up the tasks position by position.
+    is one pass: each task adds up its own blocks, and only the totals leave the tasks.
     Statistics are sent to the executors whole, so they must be local functions that use only NumPy.
     """
-    width = len(matrix.names)
+    width, tasks = len(matrix.names), _task_count(matrix)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +117,16 @@ def block_sums(
                 for x, y in zip(batch["features"], batch["labels"], strict=True)
             )
             if isinstance(total, np.ndarray):
-                yield pa.record_batch({"position": np.arange(total.size), "value": total})
+                yield pa.record_batch({"total": pa.ListArray.from_arrays([0, total.size], total)})
 
-        sums = blocks.mapInArrow(add_up, "position long, value double").groupBy("position").sum("value")
-        return sums.toArrow().sort_by("position")["sum(value)"].to_numpy()
+        return _sum_of_arrays(blocks.mapInArrow(add_up, "total array<double>"), tasks)
 
-    with _cached(_spread_evenly(matrix).mapInArrow(pack, "features binary, labels binary")) as blocks:
+    with _cached(_spread_evenly(matrix, tasks).mapInArrow(pack, "features binary, labels binary")) as blocks:
         yield sum_over_blocks
+
+
+def _sum_of_arrays(totals: DataFrame, count: int) -> np.ndarray:
+    if count <= _MOST_TOTALS_TO_FETCH:
+        return np.sum([row.total for row in totals.collect()], axis=0)
+    by_position = totals.select(F.posexplode("total")).groupBy("pos").sum("col")
+    return np.array([total for _, total in sorted(by_position.collect())])

@@ -130,7 +130,7 @@ def _covariance(point: _Point, kept: list[int]) -> np.ndarray:
 
 
 def _maximise(evaluate: Callable[[np.ndarray], _Point], best: _Point, kept: list[int], max_passes: int) -> _Point:
-    """Newton's method; a step that would lower the likelihood is halved."""
+    """Newton's method; a step that would lower the likelihood is halved, and one that can't change it is the last."""
     length = 1.0
     for _ in range(max_passes):
         step = np.zeros_like(best.weights)
@@ -138,10 +138,10 @@ def _maximise(evaluate: Callable[[np.ndarray], _Point], best: _Point, kept: list
         if best.gradient @ step / 2 < _NEGLIGIBLE_GAIN:
             return best
         trial = evaluate(best.weights + length * step)
-        if trial.log_likelihood >= best.log_likelihood * (1 + _FLOAT_NOISE):
-            best, length = trial, 1.0
-        else:
-            length /= 2
+        gain = trial.log_likelihood - best.log_likelihood
+        if abs(gain) <= _FLOAT_NOISE * abs(best.log_likelihood):
+            return trial
+        best, length = (trial, 1.0) if gain > 0 else (best, length / 2)
     raise ArithmeticError(f"The logistic fit did not converge in {max_passes} passes.")
 
 

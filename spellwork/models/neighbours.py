@@ -33,7 +33,7 @@ class NeighbourModel(RiskModel):
             F.col("ref_date").alias("neighbour_ref_date"),
             F.col("ltu").alias("neighbour_ltu"),
         )
-        matches = materialize(nearest_points(queries, self.training, self.k, self.probes))
+        matches = nearest_points(queries, self.training, self.k, self.probes)
         return (
             lookup_join(matches, described, ["point_id"])
             .join(queries.drop("features"), "id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.features.matrix import Matrix
+from spellwork.functions.columns import fan_out
 from spellwork.models.base import RiskModel, labelled_vectors, sigmoid, weighted_sum
 
 
@@ -31,11 +32,16 @@ def train_svm(
     if kernel != "linear" or not probability:
         raise ValueError("Only the linear kernel with probabilities can be fitted across a cluster.")
     with labelled_vectors(matrix) as rows:
-        size = rows.count()
+        size, positives = rows.agg(F.count("*"), F.sum("label")).first()
         machine = LinearSVC(featuresCol="vector", regParam=1 / (C * size), maxIter=max_iter).fit(rows)
-        margins = VectorSlicer(inputCol="rawPrediction", outputCol="features", indices=[1])
-        # A penalty worth one row keeps the slope finite if the margins separate the labels.
-        calibration = LogisticRegression(regParam=1 / size)
-        curve = calibration.fit(margins.transform(machine.transform(rows)).select("features", "label"))
-    weights = machine.coefficients.toArray().tolist()
-    return SvmModel(weights, machine.intercept, float(curve.coefficients[0]), curve.intercept)
+        slope, offset = _calibrate(machine.transform(rows), positives, size - positives)
+    return SvmModel(machine.coefficients.toArray().tolist(), machine.intercept, slope, offset)
+
+
+def _calibrate(predicted: DataFrame, positives: float, negatives: float) -> tuple[float, float]:
+    # Each row counts a little for the other class too, which keeps the curve finite if the margins separate them.
+    target = F.when(F.col("label") == 1, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
+    both_classes = fan_out([{"label": 1.0, "weight": target}, {"label": 0.0, "weight": 1 - target}])
+    margins = VectorSlicer(inputCol="rawPrediction", outputCol="features", indices=[1]).transform(predicted)
+    curve = LogisticRegression(weightCol="weight").fit(margins.select("features", both_classes))
+    return float(curve.coefficients[0]), curve.intercept

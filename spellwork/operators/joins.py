@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import all_of
 from spellwork.operators.skew import hot_key_test
+from spellwork.runtime import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize and count narrow rows, and mark them for broadcast only if there are few enough."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= limit else stored.hint("merge")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spellwork.functions.columns import constant
 from spellwork.operators.frames import union_all
 from spellwork.operators.joins import lookup_join
 from spellwork.runtime import materialize
 
-PROBES = 16
+PROBES = 8
+
+# A search is near enough if, for this share of the checked queries, its farthest neighbour lies
+# within this factor of the true one.
+_CHECKED_QUERIES, _SHARE_IN_REACH, _TOLERATED_REACH = 300, 0.95, 1.2
 
 _POINTS_PER_CELL = 128
 _FEWEST_CELLS = 64
@@ -32,13 +37,44 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int, probes: int =
     """For each query, ``k`` near points: ``id``, ``neighbour_no``, ``point_id`` and the true ``distance``.
 
     Both inputs have an array ``features`` and an ``id`` that is unique across the two, and are read more than
-    once. More ``probes`` find nearer points at more cost; with about a thousand points or fewer it is exact.
+    once. The result is checked against an exact search for a few hundred queries, and the number of ``probes``
+    is doubled until it is near enough. With about a thousand points or fewer it is exact.
     """
-    return _search(queries.select("id", "features", F.lit(k).alias("wanted")), points, max(probes, k)).drop("wanted")
+    queries, points = queries.select("id", "features", F.lit(k).alias("wanted")), points.select("id", "features")
+    exact = _exact_reach_of_some(queries, points, k)
+    probes = max(probes, k)
+    while True:
+        found = materialize(_search(queries, points, probes).drop("wanted"))
+        reach = _reach(found.filter(F.array_contains(constant(list(exact), "array<bigint>"), F.col("id"))))
+        in_reach = sum(reach[query] <= _TOLERATED_REACH * exact[query] for query in exact)
+        # With as many probes as points, every cell has been searched.
+        if in_reach >= _SHARE_IN_REACH * len(exact) or probes >= points.count():
+            return found
+        probes *= 2
+
+
+def _reach(matches: DataFrame) -> dict[int, float]:
+    return dict(matches.groupBy("id").max("distance").collect())
+
+
+def _exact_reach_of_some(queries: DataFrame, points: DataFrame, k: int) -> dict[int, float]:
+    """The distance to the true k-th neighbour for a fixed number of queries, in one pass over the points."""
+    checked = queries.orderBy(F.xxhash64("id")).limit(_CHECKED_QUERIES).toArrow()
+    compare = _comparison()
+
+    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(checked, pa.Table.from_batches([batch])).to_batches()
+
+    return _reach(_ranked(points.mapInArrow(compare_batches, _MATCH_COLUMNS)).filter(F.col("neighbour_no") <= k))
+
+
+def _ranked(candidates: DataFrame) -> DataFrame:
+    nearest_first = Window.partitionBy("id").orderBy("distance", "point_id")
+    return candidates.withColumn("neighbour_no", F.row_number().over(nearest_first))
 
 
 def _search(queries: DataFrame, points: DataFrame, probes: int) -> DataFrame:
-    points = points.select("id", "features")
     size = points.count()
     if size <= _MAX_BROADCAST_POINTS:
         return _search_among_few(queries, points)
@@ -53,8 +89,7 @@ def _search(queries: DataFrame, points: DataFrame, probes: int) -> DataFrame:
         .unionByName(leaders.select("id", F.col("id").alias("cell")))
     )
     candidates = _search_within_cells(materialize(union_all([queries, points]).join(cells, "id")))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "point_id"))
-    return candidates.withColumn("neighbour_no", rank).filter(F.col("neighbour_no") <= F.col("wanted"))
+    return _ranked(candidates).filter(F.col("neighbour_no") <= F.col("wanted"))
 
 
 def _search_among_few(queries: DataFrame, points: DataFrame) -> DataFrame:

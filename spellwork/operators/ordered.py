@@ -21,22 +21,27 @@ _SLICE, _POSITION = "_slice", "_position"
 
 @dataclass(frozen=True)
 class Scan:
-    """An ordered computation, stated so that it can be done slice by slice.
+    """An ordered computation, stated both for a whole key and for a key in slices.
 
-    ``within`` computes it over the ordered rows of one slice, and ``summary`` aggregates a slice to one value.
-    ``carry`` turns the ordered summaries of a key into what a slice takes from the others, and ``combine``
-    joins that with the slice's own result.
+    ``whole`` is its plain window expression. For a key in slices, ``summary`` aggregates each slice to one value,
+    ``carry`` turns the key's ordered summaries into what a slice takes from the others, and ``sliced`` gives
+    the result from the slice's own window and that carry.
     """
 
-    within: Callable[[WindowSpec], Column]
+    whole: Callable[[WindowSpec], Column]
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
+    sliced: Callable[[WindowSpec, Column], Column]
 
 
 def row_number() -> Scan:
-    """The row's position within its key, from 1."""
-    return running_count(F.lit(True))
+    """The row's position within its key, from 1. Slices need no window for it, which saves their second shuffle."""
+    return Scan(
+        whole=lambda rows: F.row_number().over(rows).cast("long"),
+        summary=F.struct(F.count("*").alias("size"), F.max(_POSITION).alias("last_position")),
+        carry=lambda part, slices: F.sum(part["size"]).over(_up_to(slices, 0)) - part["last_position"],
+        sliced=lambda rows, offset: F.col(_POSITION) + offset,
+    )
 
 
 def running_count(condition: Column) -> Scan:
@@ -46,32 +51,39 @@ def running_count(condition: Column) -> Scan:
 
 def running_sum(value: ColumnOrName) -> Scan:
     """The sum over the key's rows up to and including this one."""
+
+    def so_far(rows: WindowSpec) -> Column:
+        return F.sum(value).over(_up_to(rows, 0))
+
     return Scan(
-        within=lambda rows: F.sum(value).over(_up_to(rows, 0)),
+        whole=so_far,
         summary=F.sum(value),
         carry=lambda total, slices: F.sum(total).over(_up_to(slices, -1)),
-        combine=lambda own, earlier: F.coalesce(own + earlier, own, earlier),
+        sliced=lambda rows, earlier: F.coalesce(so_far(rows) + F.coalesce(earlier, F.lit(0)), earlier),
     )
 
 
 def key_total(value: ColumnOrName) -> Scan:
     """The sum over all rows of the key."""
     return Scan(
-        within=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
+        whole=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
         summary=F.sum(value),
         carry=lambda total, slices: F.sum(total).over(_up_to(slices, Window.unboundedFollowing)),
-        combine=lambda own, overall: F.coalesce(overall, own),
+        sliced=lambda rows, overall: overall,
     )
 
 
 def last_known(value: ColumnOrName) -> Scan:
     """The key's latest non-null value at or before this row."""
-    value = as_column(value)
+
+    def latest(rows: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(_up_to(rows, 0))
+
     return Scan(
-        within=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, 0)),
-        summary=F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
-        carry=lambda latest, slices: F.last(latest, ignorenulls=True).over(_up_to(slices, -1)),
-        combine=F.coalesce,
+        whole=latest,
+        summary=F.max_by(value, F.when(F.isnotnull(value), F.col(_POSITION))),
+        carry=lambda final, slices: F.last(final, ignorenulls=True).over(_up_to(slices, -1)),
+        sliced=lambda rows, earlier: F.coalesce(latest(rows), earlier),
     )
 
 
@@ -85,14 +97,16 @@ def next_value(value: ColumnOrName) -> Scan:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def _neighbour(value: ColumnOrName, shift: Callable[[Column], Column], edge: Callable[[Column, str], Column]) -> Scan:
-    # The struct tells a neighbour whose value is null from no neighbour in this slice.
-    boxed = F.struct(as_column(value).alias("value"))
+def _neighbour(value: ColumnOrName, shift: Callable[..., Column], outermost: Callable[..., Column]) -> Scan:
+    def sliced(rows: WindowSpec, adjacent: Column) -> Column:
+        has_neighbour_in_slice = shift(_POSITION).over(rows).isNotNull()
+        return F.when(has_neighbour_in_slice, shift(value).over(rows)).otherwise(adjacent)
+
     return Scan(
-        within=lambda rows: shift(boxed).over(rows),
-        summary=edge(boxed, _POSITION),
-        carry=lambda outermost, slices: shift(outermost).over(slices),
-        combine=lambda own, adjacent: F.coalesce(own, adjacent)["value"],
+        whole=lambda rows: shift(value).over(rows),
+        summary=outermost(value, _POSITION),
+        carry=lambda edge, slices: shift(edge).over(slices),
+        sliced=sliced,
     )
 
 
@@ -119,7 +133,7 @@ def _scan_whole_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, Scan]
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: each.combine(each.within(window), F.lit(None)) for name, each in scans.items()})
+    return rows.withColumns({name: each.whole(window) for name, each in scans.items()})
 
 
 def _scan_in_slices(
@@ -133,19 +147,16 @@ def _scan_in_slices(
     )
     carried = {name: f"_carried_{name}" for name in scans}
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    # Only keys that cross a partition bound carry anything, which leaves at most two rows per partition.
+    # A new slice begins only at a new partition or a new hot key, so there are at most two per partition.
     carries = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*named({carried[name]: each.summary for name, each in scans.items()}))
         .withColumns({carried[name]: each.carry(F.col(carried[name]), slices) for name, each in scans.items()})
-        .withColumn("_slices", F.count("*").over(_up_to(slices, Window.unboundedFollowing)))
-        .filter(F.col("_slices") > 1)
-        .drop("_slices")
     )
     window = Window.partitionBy(*keys, _SLICE).orderBy(_POSITION)
     return (
         join_null_safe(sliced, F.broadcast(carries), [*keys, _SLICE], "left")
-        .withColumns({name: each.combine(each.within(window), F.col(carried[name])) for name, each in scans.items()})
+        .withColumns({name: each.sliced(window, F.col(carried[name])) for name, each in scans.items()})
         .drop(_SLICE, _POSITION, *carried.values())
     )
 

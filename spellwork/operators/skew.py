@@ -10,30 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.spellwork.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
-_SIGHTINGS_OF_A_HOT_KEY = 200
+_SIGHTINGS_OF_A_HOT_KEY = 100
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    A key is hot from ``spark.spellwork.hotKeyRows`` rows on, estimated in one pass over the key columns.
-    At most one key per shuffle partition is returned, the heaviest first: any further key is lighter
-    than an average partition and needs no help.
+    A key is hot if it alone outweighs an average shuffle partition, so there are never more hot keys than
+    partitions. Keys with fewer than ``spark.spellwork.hotKeyRows`` rows are not worth a detour. The sizes
+    are estimated in one pass over the key columns.
     """
     settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
+    fewest_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / fewest_rows)
     fingerprint = F.xxhash64(*keys)
+    # The roll-up adds a row without a fingerprint for the total, which no key's count exceeds.
     heaviest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .filter(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(int(settings.get("spark.sql.shuffle.partitions")))
+        .select(fingerprint.alias("fingerprint"))
+        .rollup("fingerprint")
+        .agg(F.count("*").alias("seen"))
+        .filter(F.col("seen") >= fewest_rows * fraction)
+        .orderBy(F.desc("seen"))
+        .limit(partitions + 1)
         .collect()
     )
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else None
+    average = heaviest[0].seen / partitions if heaviest else 0
+    hot = [key.fingerprint for key in heaviest if key.fingerprint is not None and key.seen > average]
+    return fingerprint.isin(hot) if hot else None

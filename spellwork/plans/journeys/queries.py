@@ -36,8 +36,7 @@ def next_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each person's contact with the centre begins and ends, and how many months it spans."""
-    register = Register.in_folder(spark, data_dir)
-    return timelines.journey_endpoints(register.events().filter(register.rules.covers_event()))
+    return timelines.journey_endpoints(Register.in_folder(spark, data_dir).activity())
 
 
 def applicant_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spellwork.journeys.deliveries import EVENT_LOG, IncrementalEventLog, upload_with_event_log
 from spellwork.journeys.events import publish_event_log
 from spellwork.journeys.register import Register
-from spellwork.plans.standard import DELIVERIES, delivery_number
+from spellwork.plans.standard import DELIVERIES, in_delivery
 from spellwork.runtime import new_work_folder
 from spellwork.sources.constraints import constraint_report
-from spellwork.sources.exports import csv_header_repair, publish_repaired_files
+from spellwork.sources.exports import Delivery, publish_repaired_files
 from spellwork.sources.inference import infer_table_schema
 from spellwork.sources.layouts import EXPORT_LAYOUTS
 from spellwork.sources.tables import table_scan
@@ -29,7 +29,7 @@ def export_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender which columns of a delivery break which declared constraints, and how often."""
-    lines = csv_header_repair(table_scan(spark, data_dir, "export_line"), list(EXPORT_LAYOUTS))
+    lines = Delivery(table_scan(spark, data_dir, "export_line"), list(EXPORT_LAYOUTS)).data_lines()
     return constraint_report(lines, EXPORT_LAYOUTS)
 
 
@@ -56,6 +56,5 @@ def event_log_incremental_merge(spark: SparkSession, data_dir: str, output_dir:
     stored = IncrementalEventLog(spark, output_dir or new_work_folder(spark, "event-log"))
     tables = {name: table_scan(spark, data_dir, name) for name in EVENT_TYPES}
     for delivery in DELIVERIES:
-        in_delivery = delivery_number() == delivery
-        stored.merge(delivery, {name: table.filter(in_delivery) for name, table in tables.items()})
+        stored.merge(delivery, {name: table.filter(in_delivery(delivery)) for name, table in tables.items()})
     return stored.read()

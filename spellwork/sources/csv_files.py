@@ -1,6 +1,7 @@
 """Headed CSV files that keep accents, blanks, quotes, line breaks and the difference between empty and null."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spellwork.sources.publishing import VersionedFolder
@@ -36,3 +37,15 @@ def csv_export(rows: DataFrame, path: str) -> DataFrame:
     with VersionedFolder(spark, path).publish() as version:
         rows.write.options(**_DIALECT).csv(version)
     return csv_ingest(spark, version, rows.schema, multiLine=True, lineSep="\n")
+
+
+def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write a column ``line_text`` that is CSV already into a new folder of UTF-8 files, each with the header.
+
+    Spark's CSV writer would quote such lines again, so they are written as text, one file to a task.
+    """
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    content = lines.select(F.concat(F.when(opens_file, header + "\n").otherwise(""), F.col("line_text")))
+    if lines.isEmpty():
+        content = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    content.write.option("maxRecordsPerFile", 0).text(path)

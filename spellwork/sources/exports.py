@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellwork.operators.joins import lookup_join
 from spellwork.operators.ordered import add_surrogate_key, pick_per_key
-from spellwork.runtime import in_parallel
+from spellwork.runtime import in_parallel, materialize
+from spellwork.sources.csv_files import write_csv_lines
 from spellwork.sources.layouts import EXPORT_LAYOUTS
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.vocabulary import CANCELLATION, EVENT_SOURCES
@@ -16,7 +17,7 @@ EXPORT_SOURCES = tuple(EVENT_SOURCES)
 EXPORT_ENCODING = "ISO-8859-1"
 
 # How a header begins if the exporting tool wrote its row index as a first column.
-_INDEX_HEADER = "Unnamed: 0,"
+_INDEX_HEADER = b"Unnamed: 0,"
 
 # Sources whose delivered header is unusable and gives way to the table's own column names.
 _REPLACED_HEADERS = {CANCELLATION: ",".join(field.name for field in EXPORT_LAYOUTS[CANCELLATION])}
@@ -34,50 +35,53 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").cast("binary").alias("line_bytes"),
     )
     numbered = add_surrogate_key(lines, ["block_start", "read_order"], "line_no", per=["file_name"])
-    return numbered.select("file_name", "line_no", "line_bytes")
+    return materialize(numbered.select("file_name", "line_no", "line_bytes"))
 
 
-def _decoded(raw_lines: DataFrame, sources: Sequence[str]) -> DataFrame:
-    text = F.decode("line_bytes", EXPORT_ENCODING)
-    source = F.substring_index("file_name", "-", 1)
-    return raw_lines.filter(source.isin(*sources)).select(
-        "file_name",
-        "line_no",
-        source.alias("source"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-    )
+class Delivery:
+    """The raw lines of the selected sources' files, whose headers are located once.
 
+    A file's source is its name up to the first hyphen, and its header is its first line with a comma.
+    """
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    headers = pick_per_key(lines.filter(F.col("line_text").contains(",")), ["file_name"], ["line_no"])
-    indexed = F.col("line_text").startswith(_INDEX_HEADER)
-    header = F.substr("line_text", F.when(indexed, len(_INDEX_HEADER) + 1).otherwise(1))
-    return headers.select(
-        "file_name", "source", F.col("line_no").alias("header_no"), indexed.alias("indexed"), header.alias("header")
-    )
+    def __init__(self, raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOURCES):
+        self._lines = raw_lines.filter(_source().isin(*sources))
+        line = F.col("line_bytes")
+        self._headers = materialize(
+            self._lines.filter(F.contains(line, F.lit(b",")))
+            .groupBy("file_name")
+            .agg(
+                F.min("line_no").alias("header_no"),
+                F.min_by(F.startswith(line, F.lit(_INDEX_HEADER)), "line_no").alias("indexed"),
+            )
+        )
 
+    def headers(self) -> DataFrame:
+        """One row per ``source``, with the header of its first file that has one as ``line_text``."""
+        first_files = pick_per_key(self._headers.withColumn("source", _source()), ["source"], ["file_name"])
+        located = F.broadcast(first_files.withColumnRenamed("header_no", "line_no"))
+        return _repaired(self._lines.join(located, ["file_name", "line_no"]))
 
-def source_headers(raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOURCES) -> DataFrame:
-    """One row per ``source``: the ``header`` of its first file that has one, without any index column."""
-    per_file = _file_headers(_decoded(raw_lines, sources))
-    return pick_per_key(per_file, ["source"], ["file_name"]).select("source", "header")
+    def data_lines(self) -> DataFrame:
+        """The decoded lines below the headers: ``file_name``, ``line_no``, ``source`` and ``line_text``.
 
+        Titles, empty lines, closing carriage returns and an exported index column are removed.
+        Damaged lines stay, for the load to account for.
+        """
+        lines = lookup_join(self._lines, self._headers, ["file_name"])
+        return _repaired(lines.filter((F.col("line_no") > F.col("header_no")) & ~F.col("line_bytes").isin(b"", b"\r")))
 
-def csv_header_repair(raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOURCES) -> DataFrame:
-    """The decoded data lines of the selected sources: ``file_name``, ``line_no``, ``source`` and ``line_text``.
 
-    A file's header is its first line with a comma. The header, any title above it, empty lines and an
-    exported index column are removed. Damaged lines stay, for the load to account for.
-    """
-    lines = _decoded(raw_lines, sources)
-    headers = _file_headers(lines).select("file_name", "header_no", "indexed")
-    text = F.col("line_text")
-    first_kept = F.when(F.col("indexed"), F.instr(text, ",") + 1).otherwise(1)
-    return (
-        lookup_join(lines, headers, ["file_name"])
-        .filter((F.col("line_no") > F.col("header_no")) & (text != ""))
-        .select("file_name", "line_no", "source", F.substr(text, first_kept).alias("line_text"))
-    )
+def _source() -> Column:
+    return F.substring_index("file_name", "-", 1)
+
+
+def _repaired(lines: DataFrame) -> DataFrame:
+    line, text = F.col("line_bytes"), F.col("line_text")
+    content = F.substr(line, F.lit(1), F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int"))
+    without_index = F.when(F.col("indexed"), F.substr(text, F.instr(text, ",") + 1)).otherwise(text)
+    decoded = lines.withColumn("line_text", F.decode(content, EXPORT_ENCODING))
+    return decoded.select("file_name", "line_no", _source().alias("source"), without_index.alias("line_text"))
 
 
 def publish_repaired_files(raw_lines: DataFrame, path: str, sources: Sequence[str] = EXPORT_SOURCES) -> DataFrame:
@@ -86,26 +90,17 @@ def publish_repaired_files(raw_lines: DataFrame, path: str, sources: Sequence[st
     Beside them, ``lines.parquet`` keeps every line with the file and line number it came from; it is returned.
     """
     spark = raw_lines.sparkSession
-    repaired = csv_header_repair(raw_lines, sources)
-    delivered = source_headers(raw_lines, sources).collect()
+    delivery = Delivery(raw_lines, sources)
+    repaired = delivery.data_lines()
+    delivered = delivery.headers().select("source", "line_text").collect()
     headers = {source: _REPLACED_HEADERS.get(source, header) for source, header in delivered}
     with VersionedFolder(spark, path).publish() as version:
         repaired.write.partitionBy("source").parquet(f"{version}/lines.parquet")
         lines = spark.read.schema(repaired.schema).parquet(f"{version}/lines.parquet")
 
         def write_source(source: str) -> None:
-            _write_headed(lines.filter(F.col("source") == source), headers[source], f"{version}/{source}")
+            in_order = lines.filter(F.col("source") == source).sortWithinPartitions("file_name", "line_no")
+            write_csv_lines(in_order, headers[source], f"{version}/{source}")
 
         in_parallel(spark, write_source, headers)
     return lines.select(*repaired.columns)
-
-
-def _write_headed(lines: DataFrame, header: str, path: str) -> None:
-    # The lines are CSV already, and the CSV writer would quote them again. So each task writes one text
-    # file and puts the header before its first line, which is the one whose id is the task's lowest.
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    text = F.concat(F.when(opens_file, header + "\n").otherwise(""), F.col("line_text"))
-    content = lines.sortWithinPartitions("file_name", "line_no").select(text)
-    if lines.isEmpty():
-        content = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    content.write.option("maxRecordsPerFile", 0).text(path)

@@ -10,7 +10,7 @@ from spellwork.functions.dates import parse_time
 from spellwork.functions.delimited import column_names, split_fields
 from spellwork.functions.numbers import is_decimal, is_integer
 from spellwork.operators.frames import small_frame
-from spellwork.sources.exports import EXPORT_SOURCES, csv_header_repair, source_headers
+from spellwork.sources.exports import EXPORT_SOURCES, Delivery
 
 
 def infer_table_schema(raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOURCES) -> DataFrame:
@@ -19,7 +19,8 @@ def infer_table_schema(raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOU
     Names come from the source's first header. Lines that are malformed, or don't have that header's number
     of fields, are left out.
     """
-    names = dict(source_headers(raw_lines, sources).select("source", column_names("header")).collect())
+    delivery = Delivery(raw_lines, sources)
+    names = dict(delivery.headers().select("source", column_names("line_text")).collect())
     columns = small_frame(
         raw_lines.sparkSession,
         [(source, number, name) for source in names for number, name in enumerate(names[source], start=1)],
@@ -30,7 +31,7 @@ def infer_table_schema(raw_lines: DataFrame, sources: Sequence[str] = EXPORT_SOU
     # The narrowest type comes first.
     fits = {"integer": is_integer(value), "number": is_decimal(value), "time": parse_time(value).isNotNull()}
     profile = (
-        csv_header_repair(raw_lines, sources)
+        delivery.data_lines()
         .withColumn("fields", split_fields("line_text"))
         .select("source", F.posexplode(F.when(F.array_size("fields") == width, F.col("fields"))).alias("pos", "value"))
         .groupBy("source", (F.col("pos") + 1).alias("column_no"))

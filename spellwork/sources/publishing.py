@@ -12,11 +12,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spellwork.operators.ordered import pick_per_key
 from spellwork.sources import filesystem
 
 COMMIT_NOTE = "_COMMITTED.json"
@@ -118,7 +117,9 @@ class UpsertTable:
         if narrow:
             rows = narrow(rows)
         if len(versions) > 1:
-            rows = pick_per_key(rows, self._keys, ["_version"], last=True)
+            # A key has at most one row per version. Leading with its hash keeps the sort from comparing texts.
+            latest = F.max("_version").over(Window.partitionBy(F.xxhash64(*self._keys), *self._keys))
+            rows = rows.withColumn("_latest", latest).filter(F.col("_version") == F.col("_latest"))
         return rows.select(*self._schema.names)
 
     def _write(self, rows: DataFrame, **note: Any) -> None:

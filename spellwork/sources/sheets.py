@@ -9,10 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellwork.functions.columns import all_of, constant, named
 from spellwork.functions.dates import parse_time
 from spellwork.functions.numbers import parse_sheet_id
-from spellwork.operators.frames import small_frame
-from spellwork.runtime import in_parallel, materialize
+from spellwork.operators.frames import union_all
+from spellwork.operators.ordered import next_value, row_number, scan
+from spellwork.runtime import in_parallel, materialize, stage_by
 from spellwork.sources.layouts import Field, Layout
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
@@ -58,69 +60,90 @@ SHEET_LAYOUTS: dict[str, Layout] = {
     **{sheet: _contact_sheet("estado") for sheet in PROGRAMME_SHEETS},
 }
 
-LOAD_REPORT = "load_report"
-LOADED, WRONG_FIELD_COUNT, UNUSABLE_REQUIRED_FIELD = "loaded", "wrong_field_count", "unusable_required_field"
-
-_REPORT_COLUMNS = "sheet string, status string, n_records bigint, unreadable_values bigint"
-_BROKEN_RECORD = "broken_record"
+SET_ASIDE, LOAD_REPORT = "set_aside", "load_report"
+LOADED, WRONG_FIELD_COUNT, UNUSABLE_REQUIRED_FIELD, CUT_BY_LINE_BREAK = STATUSES = (
+    "loaded",
+    "wrong_field_count",
+    "unusable_required_field",
+    "cut_by_line_break",
+)
 
 
-def _typed(field: Field) -> Column:
-    if field.type in ("int", "bigint"):
-        return parse_sheet_id(field.name).try_cast(field.type)
-    if field.type in ("date", "timestamp_ntz"):
-        return parse_time(field.name).cast(field.type)
-    return F.col(field.name).try_cast(field.type)
+def _typed(layout: Layout) -> dict[Field, Column]:
+    def typed(text: Column, spark_type: str) -> Column:
+        if spark_type in ("int", "bigint"):
+            return parse_sheet_id(text).try_cast(spark_type)
+        return (parse_time(text) if spark_type in ("date", "timestamp_ntz") else text).try_cast(spark_type)
 
+    return {field: typed(F.get("fields", place), field.type) for place, field in enumerate(layout)}
 
-def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read one sheet by position into its typed columns, a ``status`` and the ``raw_record`` as text.
 
-    An optional value that can't be read becomes null, and its column is named in ``unreadable``.
-    Notes may hold quoted line breaks, so a large sheet should come as a folder of files.
-    """
+def _records(spark: SparkSession, folder: str, sheet: str, layout: Layout) -> DataFrame:
     names = [field.name for field in layout]
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in [*names, _BROKEN_RECORD]),
+    parsed = spark.read.csv(
+        f"{folder}/{sheet}.csv",
+        schema=", ".join(f"{name} string" for name in [*names, "unsplit"]),
         header=True,
         multiLine=True,
         escape='"',
-        columnNameOfCorruptRecord=_BROKEN_RECORD,
+        columnNameOfCorruptRecord="unsplit",
     )
-    typed = {field: _typed(field) for field in layout}
-    status = F.when(F.col(_BROKEN_RECORD).isNotNull(), WRONG_FIELD_COUNT)
-    for field in layout:
-        if field.required:
-            status = status.when(typed[field].isNull(), UNUSABLE_REQUIRED_FIELD)
-    unreadable = [F.when(F.isnotnull(field.name) & value.isNull(), field.name) for field, value in typed.items()]
-    return records.select(
-        *[value.alias(field.name) for field, value in typed.items()],
-        F.array_compact(F.array(*unreadable)).alias("unreadable"),
-        status.otherwise(LOADED).alias("status"),
-        F.coalesce(_BROKEN_RECORD, F.to_csv(F.struct(*names), {"escape": '"'})).alias("raw_record"),
+    records = parsed.select(
+        F.lit(sheet).alias("sheet"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.array(*names).alias("fields"),
+        "unsplit",
+    )
+    required = [value.isNotNull() for field, value in _typed(layout).items() if field.required]
+    return records.withColumn("usable", all_of(required))
+
+
+def read_sheets(spark: SparkSession, folder: str, layouts: Mapping[str, Layout] = SHEET_LAYOUTS) -> DataFrame:
+    """The records of every ``<folder>/<sheet>.csv``, with their ``record_no`` in their file and their ``status``.
+
+    A record that has neither the right number of fields nor the required values is the rest of a note, so
+    the record before it was cut. Notes may hold quoted line breaks, which ties each file to one task:
+    a large sheet should come as a folder of files.
+    """
+    records = union_all(_records(spark, folder, sheet, layout) for sheet, layout in layouts.items())
+    miscounted, usable = F.col("unsplit").isNotNull(), F.col("usable")
+    ordered = scan(
+        materialize(records),
+        ["sheet", "file_name"],
+        ["read_order"],
+        record_no=row_number(),
+        was_cut=next_value(miscounted & ~usable),
     )
+    status = F.when(miscounted, WRONG_FIELD_COUNT).when(~usable, UNUSABLE_REQUIRED_FIELD)
+    status = status.when(F.col("was_cut"), CUT_BY_LINE_BREAK).otherwise(LOADED)
+    return ordered.select("sheet", "file_name", "record_no", status.alias("status"), "fields", "unsplit")
 
 
 def load_sheets(
     spark: SparkSession, folder: str, path: str, layouts: Mapping[str, Layout] = SHEET_LAYOUTS
 ) -> ParquetTables:
-    """Load every ``<folder>/<sheet>.csv`` and replace the tables published at ``path``, all of them or none.
+    """Load the sheets of a folder and replace the tables published at ``path``, all of them or none.
 
-    Each sheet gives a typed table under its name and a table ``<sheet>_set_aside`` of its broken rows.
+    Each sheet gives a table of its own layout. In it an optional value that can't be read is null, and
+    its text is kept in the map ``unreadable``. ``set_aside`` holds the broken records of all sheets, and
     ``load_report`` counts each sheet's records by status.
     """
+    records = read_sheets(spark, folder, layouts)
+    staged = stage_by(records, "sheet")
     loaded = F.col("status") == LOADED
+    counts = {"records": F.count("*")} | {status: F.count_if(F.col("status") == status) for status in STATUSES}
+    outputs = {SET_ASIDE: staged.filter(~loaded), LOAD_REPORT: staged.groupBy("sheet").agg(*named(counts))}
+    for sheet, layout in layouts.items():
+        outputs[sheet] = _typed_rows(staged.filter(loaded & (F.col("sheet") == sheet)), layout)
     with VersionedFolder(spark, path).publish() as version:
-        tables = ParquetTables(spark, version)
+        tables = ParquetTables(spark, version, layouts={})
+        in_parallel(spark, lambda name: tables.append(name, outputs[name]), outputs)
+    return tables
 
-        def load(sheet: str) -> list[tuple]:
-            records = materialize(read_sheet(spark, f"{folder}/{sheet}.csv", layouts[sheet]))
-            tables.append(sheet, records.filter(loaded).drop("status", "raw_record"))
-            tables.append(f"{sheet}_set_aside", records.filter(~loaded).select("status", "raw_record"))
-            unreadable = F.sum(F.when(loaded, F.array_size("unreadable")).otherwise(0))
-            return [(sheet, *line) for line in records.groupBy("status").agg(F.count("*"), unreadable).collect()]
 
-        report = [line for lines in in_parallel(spark, load, layouts) for line in lines]
-        tables.append(LOAD_REPORT, small_frame(spark, report, _REPORT_COLUMNS))
-    return tables
+def _typed_rows(records: DataFrame, layout: Layout) -> DataFrame:
+    values = {field.name: value for field, value in _typed(layout).items()}
+    lost = [F.when(value.isNull(), F.get("fields", place)) for place, value in enumerate(values.values())]
+    texts = F.map_from_arrays(constant(list(values), "array<string>"), F.array(*lost))
+    return records.select(*named(values), F.map_filter(texts, lambda _, text: text.isNotNull()).alias("unreadable"))

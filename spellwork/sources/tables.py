@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spellwork.sources.layouts import TABLE_LAYOUTS, schema_of
+from spellwork.sources.layouts import TABLE_LAYOUTS, Layout, schema_of
 
 
 class Tables(Protocol):
@@ -25,6 +25,7 @@ class ParquetTables:
 
     spark: SparkSession
     folder: str
+    layouts: Mapping[str, Layout] = field(default_factory=lambda: TABLE_LAYOUTS, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -32,8 +33,8 @@ class ParquetTables:
     def scan(self, name: str) -> DataFrame:
         """Read a table, with its declared schema if it has one."""
         reader = self.spark.read
-        if name in TABLE_LAYOUTS:
-            reader = reader.schema(schema_of(TABLE_LAYOUTS[name]))
+        if name in self.layouts:
+            reader = reader.schema(schema_of(self.layouts[name]))
         return reader.parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import constant
-from spellwork.operators.ordered import running_count, scan
+from spellwork.operators.ordered import add_surrogate_key
 from spellwork.operators.quality import IntegrityError
-from spellwork.runtime import in_parallel, new_work_folder
+from spellwork.runtime import in_parallel, materialize, stage_by
 from spellwork.sources.constraints import LOADED, check_constraints
-from spellwork.sources.exports import csv_header_repair
+from spellwork.sources.exports import Delivery
 from spellwork.sources.layouts import EXPORT_LAYOUTS
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
@@ -33,7 +33,7 @@ def load_register(raw_lines: DataFrame, tables: ParquetTables) -> None:
     same keys. There is one receipt per line, with its status and, if loaded, its key.
     """
     spark = tables.spark
-    lines = csv_header_repair(raw_lines, list(EXPORT_LAYOUTS))
+    lines = Delivery(raw_lines, list(EXPORT_LAYOUTS)).data_lines()
     loaded = F.col("status") == LOADED
     checked = check_constraints(lines, EXPORT_LAYOUTS).select(
         "file_name",
@@ -43,12 +43,8 @@ def load_register(raw_lines: DataFrame, tables: ParquetTables) -> None:
         F.when(loaded, F.col("fields")).alias("fields"),
         F.when(~loaded, F.col("line_text")).alias("line_text"),
     )
-    keyed = scan(checked, ["source"], ["file_name", "line_no"], table_index=running_count(loaded))
-
-    # Staged by source, so that each table's write reads only its own lines.
-    staging = new_work_folder(spark, "upload")
-    keyed.write.partitionBy("source").parquet(staging)
-    staged = spark.read.schema(keyed.schema).parquet(staging)
+    keyed = add_surrogate_key(materialize(checked), ["file_name", "line_no"], per=["source", "status"])
+    staged = stage_by(keyed, "source")
 
     outputs = {source: _typed_rows(staged.filter(loaded), source) for source in EXPORT_LAYOUTS}
     outputs[QUARANTINE] = staged.filter(~loaded).select("file_name", "line_no", "source", "status", "line_text")
