@@ -61,8 +61,8 @@ def sheets(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def merge(spark: SparkSession, given: Arguments) -> None:
     """Merge a delivery of new register rows into a stored event log."""
-    tables = _register(spark, given.tables).tables
-    IncrementalEventLog(spark, given.log).merge(given.delivery, {name: tables.scan(name) for name in EVENT_TYPES})
+    arrived = _register(spark, given.tables)
+    IncrementalEventLog(spark, given.log).merge(given.delivery, {name: arrived.table(name) for name in EVENT_TYPES})
 
 
 def backtest(spark: SparkSession, given: Arguments) -> DataFrame:

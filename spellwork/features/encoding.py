@@ -71,10 +71,10 @@ def fit_levels(
     return {name: [value.level for value in values[name][1:] if value.shared or not shared_only] for name in features}
 
 
-def one_hot(feature: str, levels: Sequence[str]) -> Column:
-    """An array with 1 for the level that the feature has and 0 for each other."""
+def one_hot(feature: str, levels: Sequence[str]) -> list[Column]:
+    """One indicator per level: 1 if the feature has that value, else 0."""
     value = F.col(feature)
-    return F.transform(constant(list(levels), "array<string>"), lambda level: level.eqNullSafe(value).cast("double"))
+    return [value.eqNullSafe(level).cast("double") for level in levels]
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,8 @@ class Encoder:
     @cached_property
     def vector(self) -> Column:
         """The encoded row as an array of doubles. A null or unseen category sets no indicator."""
-        numbers = F.array(*[scale.apply(name) for name, scale in self.scales.items()]).cast("array<double>")
-        return F.concat(numbers, *[one_hot(name, levels) for name, levels in self.levels.items() if levels])
+        indicators = [indicator for name, levels in self.levels.items() for indicator in one_hot(name, levels)]
+        return F.array(*[scale.apply(name) for name, scale in self.scales.items()], *indicators)
 
     def entries(self) -> Column:
         """The encoded row as one row of ``feature`` and ``value`` per raw feature; no name if no indicator is set."""

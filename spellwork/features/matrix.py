@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellwork.features.encoding import UNSCALED, Encoder, fit_levels, fit_scales
@@ -22,6 +22,7 @@ from spellwork.features.sets import (
     spell_features,
 )
 from spellwork.journeys.register import Register
+from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
 from spellwork.journeys.splits import TEST, TRAIN, LabelledSplit, on_side
 from spellwork.runtime import in_parallel, materialize
 
@@ -80,16 +81,25 @@ def feature_matrix(
     """
     features = features_of(sets)
     spells = spell_features(register, split, features, history_limit)
-    snapshots = materialize(snapshot_features(register, split, spells, features))
+    snapshot_no = F.row_number().over(Window.partitionBy("application_id").orderBy("ref_date"))
+    numbered = snapshot_features(register, split, features).withColumn("snapshot_no", snapshot_no)
+    # A spell that ends before its first snapshot is always a training spell. It has no row in the matrix,
+    # but it keeps one here, since it counts for the scaling.
+    rows = materialize(spells.join(numbered, "application_id", "left").fillna({"side": TRAIN, "snapshot_no": 1}))
+    snapshots = rows.dropna(subset=["ref_date"]).select(*SNAPSHOT_COLUMNS, "ute_id", *features)
+    return Matrix(snapshots, _fit_encoder(rows, features, shared_levels_only))
 
+
+def _fit_encoder(rows: DataFrame, features: Sequence[str], shared_levels_only: bool) -> Encoder:
     def chosen(group: Sequence[str]) -> list[str]:
         return [name for name in group if name in features]
 
-    training = on_side(TRAIN)
+    training, observed, once_per_spell = on_side(TRAIN), F.isnotnull("ref_date"), F.col("snapshot_no") == 1
+    counted = {name: F.when(once_per_spell, F.col(name)) for name in chosen(STATIC_NUMBERS)}
+    counted |= {name: F.when(observed, F.col(name)) for name in chosen([SYSTEM_LOAD, PRIOR_SPELLS])}
     fits = [
-        lambda: fit_scales(spells.filter(training), chosen(STATIC_NUMBERS)),
-        lambda: fit_scales(snapshots.filter(training), chosen([SYSTEM_LOAD, PRIOR_SPELLS])),
-        lambda: fit_levels(snapshots, chosen(CATEGORIES), training, shared_levels_only),
+        lambda: fit_scales(rows.filter(training).withColumns(counted), list(counted)),
+        lambda: fit_levels(rows.filter(observed & once_per_spell), chosen(CATEGORIES), training, shared_levels_only),
     ]
-    per_spell, per_snapshot, levels = in_parallel(spells.sparkSession, lambda fit: fit(), fits)
-    return Matrix(snapshots, Encoder(per_spell | per_snapshot | dict.fromkeys(chosen(DYNAMIC), UNSCALED), levels))
+    scales, levels = in_parallel(rows.sparkSession, lambda fit: fit(), fits)
+    return Encoder(scales | dict.fromkeys(chosen(DYNAMIC), UNSCALED), levels)

@@ -11,9 +11,8 @@ from spellwork.features.history import HISTORY_LIMIT, monthly_intake, prior_spel
 from spellwork.features.static import static_features
 from spellwork.journeys.cleaning import SPELL_COLUMNS
 from spellwork.journeys.register import Register
-from spellwork.journeys.snapshots import SNAPSHOT_KEY
-from spellwork.journeys.splits import LabelledSplit, on_side
-from spellwork.runtime import materialize
+from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
+from spellwork.journeys.splits import SIDES, LabelledSplit, Split
 
 STATIC_NUMBERS = ("age", "time_since_exit", "number_dependents", "experience_intended_prof", "experience_prev_prof")
 CATEGORIES = (
@@ -82,41 +81,31 @@ def features_of(sets: Sequence[str]) -> list[str]:
 
 
 def spell_features(
-    register: Register,
-    split: LabelledSplit,
-    features: Sequence[str],
-    history_limit: timedelta = HISTORY_LIMIT,
-    side: str | None = None,
+    register: Register, split: Split, features: Sequence[str], history_limit: timedelta = HISTORY_LIMIT
 ) -> DataFrame:
-    """The labelled spells of a split, or of one side, with those features that hold for a spell's whole life.
-
-    The result is materialized, since both the snapshots and the scaling are made from it.
-    """
+    """For each spell that starts in the split's period, those of the features that hold for its whole life."""
     static = [static_features()[name].alias(name) for name in features if name in STATIC]
-    labelled = split.labelled_spells(register)
-    if side:
-        labelled = labelled.filter(on_side(side))
-    spells = labelled.select(*SPELL_COLUMNS, "exit_date", "side", "ltu", *static)
-    if PRIOR_SPELLS in features:
-        history = prior_spells_in_window(register.since(split.first_start - history_limit).spells(), history_limit)
-        spells = spells.join(history.select("application_id", PRIOR_SPELLS), "application_id")
-    return materialize(spells)
+    spells = split.in_period(register.since(split.first_start).spells()).select("application_id", "ute_id", *static)
+    if PRIOR_SPELLS not in features:
+        return spells
+    history = prior_spells_in_window(register.since(split.first_start - history_limit).spells(), history_limit)
+    return spells.join(history.select("application_id", PRIOR_SPELLS), "application_id")
 
 
 def snapshot_features(
-    register: Register, split: LabelledSplit, spells: DataFrame, features: Sequence[str]
+    register: Register, split: LabelledSplit, features: Sequence[str], sides: Sequence[str] = SIDES
 ) -> DataFrame:
-    """Expand ``spell_features`` into the split's snapshots, and add the features that change over time.
+    """For each labelled snapshot of the split, those of the features that change over time.
 
-    Events count only if they are dated before the action date.
+    Events count only if they are dated before the action date. The rows stay narrow: a spell's
+    own features are computed once, by ``spell_features``, and joined on afterwards.
     """
     recent = register.since(split.first_start.replace(day=1))
-    snapshots = split.snapshots(spells)
+    spells = split.labelled_spells(register).filter(F.col("side").isin(*sides))
+    snapshots = split.snapshots(spells).select(*SNAPSHOT_COLUMNS)
     if any(count in features for count in EVENT_COUNTS):
-        known = recent.activity(where=F.col("date_text") < split.action_date.isoformat())
-        # Only the keys go through the as-of join. The spell's own features are joined on afterwards.
-        snapshots = events_so_far(snapshots.select(*SNAPSHOT_KEY), known).join(spells, "application_id")
+        snapshots = events_so_far(snapshots, recent.activity(where=F.col("date_text") < split.action_date.isoformat()))
     if SYSTEM_LOAD in features:
         snapshots = system_load(snapshots, monthly_intake(recent.spells()))
-    snapshots = snapshots.withColumn(SPELL_AGE, months_so_far())
-    return snapshots.select(*SNAPSHOT_KEY, "ute_id", "app_start_date", "side", "ltu", *features)
+    changing = [name for name in features if name in (SYSTEM_LOAD, *DYNAMIC)]
+    return snapshots.withColumn(SPELL_AGE, months_so_far()).select(*SNAPSHOT_COLUMNS, *changing)

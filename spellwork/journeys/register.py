@@ -1,7 +1,7 @@
 """One handle on the register's tables and the views of them that every analysis starts from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
 
@@ -33,6 +33,7 @@ class Register:
 
     tables: Tables
     rules: CleaningRules = DEFAULT_RULES
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES) -> Self:
@@ -44,8 +45,14 @@ class Register:
         first_day = max(self.rules.first_day, date(day.year, day.month, day.day))
         return replace(self, rules=replace(self.rules, first_day=first_day))
 
+    def table(self, name: str) -> DataFrame:
+        """A table as it was when first asked for, so that its files are listed once and all views agree."""
+        if name not in self._opened:
+            self._opened[name] = self.tables.scan(name)
+        return self._opened[name]
+
     def applications(self) -> DataFrame:
-        return self.tables.scan(APPLICATION)
+        return self.table(APPLICATION)
 
     def events(self, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
         """All rows of the named tables as events, neither cleaned nor tied to spells."""
@@ -85,7 +92,7 @@ class Register:
         return first_exit_dates(self.spells(), self.activity(EXIT_TYPES, where=is_exit()))
 
     def _tables(self, types: Sequence[str]) -> dict[str, DataFrame]:
-        return {event_type: self.tables.scan(event_type) for event_type in dict.fromkeys(types)}
+        return {event_type: self.table(event_type) for event_type in types}
 
     def _dated_events(self, types: Sequence[str], where: Column | None) -> DataFrame:
         events = self.events([APPLICATION, *types]).filter(self.rules.may_cover_event("date_text"))

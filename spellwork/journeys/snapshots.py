@@ -9,6 +9,7 @@ from spellwork.functions.dates import as_time, calendar_months
 from spellwork.journeys.labels import last_active_date
 
 SNAPSHOT_KEY = ("application_id", "ref_date")
+SNAPSHOT_COLUMNS = (*SNAPSHOT_KEY, "side", "app_start_date", "ltu")
 
 
 def monthly_snapshot_count(as_of: date | Column) -> Column:

@@ -47,16 +47,19 @@ class Split(ABC):
     def sees(self, day: Moment) -> Column:
         """Whether an event of the spell on that day goes with it."""
 
+    def in_period(self, spells: DataFrame) -> DataFrame:
+        """Keep the spells that start in the lookback."""
+        return filter_time_range(spells, "app_start_date", self.first_start, self.action_date)
+
     def spells(self, register: Register, sides: Sequence[str] = SIDES) -> DataFrame:
         """The spells of both sides or of one, with ``side``, ``exit_date`` and the ``n_events`` that go with them.
 
         ``future_events`` counts those of them that are dated on or after the action date.
         """
         recent = register.since(self.first_start)
-        spells = filter_time_range(recent.spells(), "app_start_date", self.first_start, self.action_date)
         seen = self.sees(DAY)
         return (
-            spell_days(spells.select(*SPELL_COLUMNS), recent.activity())
+            spell_days(self.in_period(recent.spells()).select(*SPELL_COLUMNS), recent.activity())
             .groupBy(*SPELL_COLUMNS)
             .agg(
                 self.side(F.bool_or(seen & has_exit())).alias("side"),
@@ -99,12 +102,8 @@ class LabelledSplit(Split):
 
     def labelled_spells(self, register: Register) -> DataFrame:
         """The split's spells with their registration, their exit dates, ``side`` and ``ltu``."""
-        spells = register.since(self.first_start).spells_with_exits()
-        return (
-            filter_time_range(spells, "app_start_date", self.first_start, self.action_date)
-            .withColumn("side", self.side(exited_before(self.action_date)))
-            .withColumn("ltu", self.label())
-        )
+        spells = self.in_period(register.since(self.first_start).spells_with_exits())
+        return spells.withColumn("side", self.side(exited_before(self.action_date))).withColumn("ltu", self.label())
 
 
 @dataclass(frozen=True)

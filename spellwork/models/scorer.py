@@ -76,8 +76,9 @@ class Scorer:
         """The spells that are open and not yet long-term on a day, with their raw features as of that day."""
         horizon = timedelta(days=math.ceil(self.ltu_months * SECONDS_PER_MONTH / SECONDS_PER_DAY))
         split = ActionDateSplit(day, horizon, ltu_months=self.ltu_months)
-        spells = spell_features(register, split, self.encoder.features, self.history_limit, side=TEST)
-        return snapshot_features(register, split, spells, self.encoder.features).drop("side", "ltu")
+        spells = spell_features(register, split, self.encoder.features, self.history_limit)
+        snapshots = snapshot_features(register, split, self.encoder.features, sides=[TEST])
+        return snapshots.drop("side", "ltu").join(spells, "application_id")
 
     def score(self, snapshots: DataFrame) -> DataFrame:
         """Replace the rows' raw features with ``prob``."""

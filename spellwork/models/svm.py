@@ -26,7 +26,7 @@ class SvmModel(RiskModel):
 
 
 def train_svm(
-    matrix: Matrix, *, C: float = 1.0, max_iter: int = 40, kernel: str = "linear", probability: bool = True
+    matrix: Matrix, *, C: float = 1.0, max_iter: int = 20, kernel: str = "linear", probability: bool = True
 ) -> SvmModel:
     """Fit the soft-margin machine with cost ``C``, then a logistic curve through its training margins."""
     if kernel != "linear" or not probability:

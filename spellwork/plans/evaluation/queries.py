@@ -12,7 +12,9 @@ from spellwork.evaluation.scores import RUN
 from spellwork.evaluation.subsets import LTU_RATE_WEIGHT, MONTH_THRESHOLD, Subset
 from spellwork.functions.columns import ColumnOrName
 from spellwork.journeys.register import Register
+from spellwork.operators.counting import rate_by_group
 from spellwork.operators.filters import filter_by_values
+from spellwork.plans.standard import LTU_RATE_COLUMNS
 from spellwork.runtime import materialize, new_work_folder
 from spellwork.sources.tables import ParquetTables, table_scan
 
@@ -53,6 +55,11 @@ def risk_list(
     return scores.risk_list(tables.scan("model_scores"), tables.scan("application"), columns, filters, order, page)
 
 
+def ltu_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's long-term rate by months in the system, which shows how much of the risk is mere waiting time."""
+    return rate_by_group(scored_spells(spark, data_dir), [*RUN, "months_in_system"], "ltu", *LTU_RATE_COLUMNS)
+
+
 def evaluation_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subset rule as a ceiling on months in the system, with the size and label rate that it leaves."""
     return subsets.evaluation_subsets(scored_spells(spark, data_dir), _SUBSETS)

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spellwork.features import dynamic, matrix, static
 from spellwork.features.encoding import fit_scales, standardize
 from spellwork.features.history import prior_spells_in_window
-from spellwork.features.sets import (
-    DYNAMIC,
-    FEATURE_SETS,
-    FULL_SETS,
-    STATIC_NUMBERS,
-    SYSTEM_LOAD,
-    snapshot_features,
-    spell_features,
-)
+from spellwork.features.sets import DYNAMIC, FEATURE_SETS, FULL_SETS, STATIC_NUMBERS, SYSTEM_LOAD, snapshot_features
 from spellwork.functions.columns import named
 from spellwork.journeys.activity import spell_days
 from spellwork.journeys.register import Register
@@ -43,10 +35,11 @@ def occupation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight basic features of each spell of the action-date split, standardised on its training side."""
-    features = FEATURE_SETS["basic"]
-    spells = spell_features(Register.in_folder(spark, data_dir), ACTION_SPLIT, features)
+    features = {name: static.static_features()[name] for name in FEATURE_SETS["basic"]}
+    labelled = ACTION_SPLIT.labelled_spells(Register.in_folder(spark, data_dir))
+    spells = materialize(labelled.select("application_id", "side", *named(features)))
     scales = fit_scales(spells.filter(on_side(TRAIN)), [name for name in features if name in STATIC_NUMBERS])
-    return standardize(spells, scales).select("application_id", "side", *features)
+    return standardize(spells, scales)
 
 
 def prior_spell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +53,14 @@ def running_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamic.running_event_counts(spell_days(register.spells(), register.activity()))
 
 
-def _panel_features(register: Register, features: Sequence[str]) -> DataFrame:
-    return snapshot_features(register, ACTION_SPLIT, spell_features(register, ACTION_SPLIT, features), features)
-
-
 def snapshot_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's dynamic features: its spell's event counts and age as of that day."""
-    return _panel_features(Register.in_folder(spark, data_dir), DYNAMIC).select(*SNAPSHOT_KEY, *DYNAMIC)
+    return snapshot_features(Register.in_folder(spark, data_dir), ACTION_SPLIT, DYNAMIC).select(*SNAPSHOT_KEY, *DYNAMIC)
 
 
 def system_load_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's intake in every observation's calendar month, raw and standardised on the training rows."""
-    panel = _panel_features(Register.in_folder(spark, data_dir), [SYSTEM_LOAD])
+    panel = snapshot_features(Register.in_folder(spark, data_dir), ACTION_SPLIT, [SYSTEM_LOAD])
     loads = materialize(panel.select(*SNAPSHOT_KEY, "side", SYSTEM_LOAD))
     scale = fit_scales(loads.filter(on_side(TRAIN)), [SYSTEM_LOAD])[SYSTEM_LOAD]
     return loads.withColumn("load_scaled", scale.apply(SYSTEM_LOAD))

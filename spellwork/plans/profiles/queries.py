@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellwork.features import static
+from spellwork.features.history import prior_spells_in_window
 from spellwork.functions.columns import named
 from spellwork.functions.dates import period_year
 from spellwork.functions.numbers import parse_quantity
@@ -17,13 +18,14 @@ from spellwork.operators import counting, distributions
 from spellwork.operators.distributions import Bins
 from spellwork.plans.standard import (
     LAST_FOLLOWED_START,
+    LTU_RATE_COLUMNS,
     REGISTRANT_ATTRIBUTES,
     followed_spells,
     measured_spells,
     started_by,
     unemployed_applications,
 )
-from spellwork.vocabulary import APPLICATION, CANCELLATION, FIRST_REGISTRATION, INTERVENTION, INTERVIEW
+from spellwork.vocabulary import APPLICATION, CANCELLATION, CONVOCATION, FIRST_REGISTRATION, INTERVENTION, INTERVIEW
 
 # The schooling codes in the order in which reports list them, and age bands with the limit they stay under.
 _EDUCATION_CODES = ("NS", "SL", "04", "06", "09", "11", "12", "PS", "LC", "BM", "MT", "DT")
@@ -66,6 +68,14 @@ def ltu_cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.value_counts(spells, attributes, by=["ltu"], count="spells", share="cohort_share")
 
 
+def ltu_rate_by_prior_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the long-term rate varies with the number of spells that the person began in the two years before."""
+    register = Register.in_folder(spark, data_dir)
+    history = prior_spells_in_window(register.spells()).select("application_id", "prev_apps_within_limit")
+    spells = followed_spells(register.spells_with_exits()).join(history, "application_id")
+    return counting.rate_by_group(spells, ["prev_apps_within_limit"], "ltu", *LTU_RATE_COLUMNS)
+
+
 def ltu_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of age and of time since the last exit, for long-term and for other spells."""
     spells = followed_spells(Register.in_folder(spark, data_dir).spells_with_exits())
@@ -119,6 +129,20 @@ def cancellation_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.share_within_group(reasons, ["event_year"], "reason", count="cancellations", share="year_share")
 
 
+def convocation_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of call ends in each result, as one label such as ``OFERTA_APRESENTADO``."""
+    calls = Register.in_folder(spark, data_dir).events([CONVOCATION])
+    labelled = calls.select(F.concat_ws("_", "movement_subtype", "movement_result").alias("kind_and_result"))
+    return counting.share_within_group(labelled, [], "kind_and_result", count="convocations")
+
+
+def wanted_occupations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mix of occupations that registrants look for shifts from year to year, by major group."""
+    spells = Register.in_folder(spark, data_dir).spells()
+    wanted = spells.select(F.year("app_start_date").alias("start_year"), *named(static.code_groups()))
+    return counting.share_within_group(wanted, ["start_year"], "intended_prof", count="spells", share="year_share")
+
+
 def placement_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many interviews end in a placement in each reporting year."""
     interviews = Register.in_folder(spark, data_dir).events([INTERVIEW])

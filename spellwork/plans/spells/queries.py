@@ -16,12 +16,17 @@ from spellwork.journeys.labels import exited_before, label_as_of, label_matured,
 from spellwork.journeys.register import Register
 from spellwork.operators.counting import rate_by_group
 from spellwork.operators.filters import filter_time_range
-from spellwork.plans.standard import ACTION_SPLIT, HALF_YEAR_SPLIT, REGISTRATION_SPLIT, followed_spells, measured_spells
+from spellwork.plans.standard import (
+    ACTION_SPLIT,
+    HALF_YEAR_SPLIT,
+    LTU_RATE_COLUMNS,
+    REGISTRATION_SPLIT,
+    followed_spells,
+    measured_spells,
+)
 from spellwork.runtime import new_work_folder
 from spellwork.sources.csv_files import csv_export
 
-_PANEL_COLUMNS = ("application_id", "ref_date", "side", "app_start_date", "ltu")
-
 _TUNING_DATES = (
     date(2014, 8, 30),
     date(2014, 12, 30),
@@ -91,7 +96,7 @@ def ltu_rate_by_start_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each registration month, the intake and the share of it that became long-term."""
     register = Register.in_folder(spark, data_dir)
     ltu = label_as_of(register.rules.end_of_record)
-    return rate_by_group(register.spells_with_exits(), start_month(), ltu, "spells", "ltu_spells", "ltu_rate")
+    return rate_by_group(register.spells_with_exits(), start_month(), ltu, *LTU_RATE_COLUMNS)
 
 
 def action_date_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,8 @@ def active_period_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_panel(spark: SparkSession, data_dir: str, split: splits.LabelledSplit = ACTION_SPLIT) -> DataFrame:
     """Labelled monthly observations of the training spells, and one on the action date of each test spell."""
-    return split.snapshots(split.labelled_spells(Register.in_folder(spark, data_dir))).select(*_PANEL_COLUMNS)
+    spells = split.labelled_spells(Register.in_folder(spark, data_dir))
+    return split.snapshots(spells).select(*snapshots.SNAPSHOT_COLUMNS)
 
 
 def at_risk_snapshot_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ LAST_FOLLOWED_START = date(2016, 4, 30)
 # The registration fields by which reports describe registrants.
 REGISTRANT_ATTRIBUTES = ("sexo", "ute_estado_civil", "dhabilitacao_escolar", "dcategoria", "sub_rsi", "ute_idade")
 
+LTU_RATE_COLUMNS = ("spells", "ltu_spells", "ltu_rate")
+
 # The last reporting month of each delivery of the register but the final one.
 DELIVERY_ENDS = (201412, 201512, 201612)
 DELIVERIES = range(1, len(DELIVERY_ENDS) + 2)

@@ -9,6 +9,7 @@ from spellwork.functions.recodes import recode
 from spellwork.journeys.register import Register
 from spellwork.journeys.residents import active_residents, unmatched_records
 from spellwork.operators.counting import share_within_group
+from spellwork.operators.distributions import Bins, histogram
 from spellwork.operators.quality import null_profile
 from spellwork.plans.standard import unemployed_applications
 from spellwork.runtime import new_work_folder
@@ -57,6 +58,13 @@ def active_resident_profile(spark: SparkSession, data_dir: str, output_dir: str
     return active_residents(*_sheets(spark, data_dir), ACTIVE_SINCE)
 
 
+def active_resident_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ages of the town's active residents by sex, in five-year bins from 15 to 70."""
+    residents = active_residents(*_sheets(spark, data_dir), ACTIVE_SINCE)
+    bins = histogram(residents, {"idade": Bins(11, 15, 70)}, "sexo", ["feminino", "masculino"])
+    return bins.select("sexo", F.col("bin_start").cast("int"), F.col("n").alias("residents"), "density")
+
+
 def resident_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the town's list of residents is left empty."""
     return null_profile(table_scan(spark, data_dir, "municipe"))
