@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from spellwork.features.dynamic import EVENT_COUNTS, events_so_far, months_so_far
 from spellwork.features.history import HISTORY_LIMIT, monthly_intake, prior_spells_in_window, system_load
 from spellwork.features.static import static_features
-from spellwork.journeys.cleaning import SPELL_COLUMNS
 from spellwork.journeys.register import Register
 from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
 from spellwork.journeys.splits import SIDES, LabelledSplit, Split

@@ -11,12 +11,12 @@ from spellwork.functions import dates
 from spellwork.functions.columns import named
 from spellwork.journeys.activity import daily_activity
 from spellwork.journeys.cleaning import CleaningRules
-from spellwork.journeys.events import DAY, EVENT_ORDER
+from spellwork.journeys.events import DAY
 from spellwork.journeys.labels import exited_before
-from spellwork.journeys.outcomes import classify_exits
+from spellwork.journeys.outcomes import FOUND_JOB, NON_JOB_CANCEL, classify_exits
 from spellwork.journeys.register import Register
 from spellwork.journeys.splits import SIDES, Split, on_side
-from spellwork.journeys.timelines import next_active_days
+from spellwork.journeys.timelines import END
 from spellwork.operators.counting import summary_rows, total_where
 from spellwork.operators.frames import union_all
 from spellwork.vocabulary import NO_SPELL
@@ -131,18 +131,32 @@ def referential_integrity(log: DataFrame, spells: DataFrame, rules: CleaningRule
 def post_exit_activity(events: DataFrame) -> DataFrame:
     """What follows exits on a later day, per ``exit_reason``, and in how many spells something follows at all.
 
-    ``events`` are clean events, and are read more than once.
+    ``events`` are clean events. A day's exits all belong to one spell, the last that was opened by then,
+    so they can be reduced to a row per person and day first.
     """
-    position = F.struct(*EVENT_ORDER)
-    exit_days = (
+    position, reasons = F.struct("movement_type", "movement_index"), (FOUND_JOB, NON_JOB_CANCEL)
+    exits = {reason: F.when(F.col("exit_reason") == reason, position) for reason in reasons}
+    per_reason = [
+        F.struct(*named({"exit_reason": reason, "exits": F.count(place), "first_exit": F.min(place)}))
+        for reason, place in exits.items()
+    ]
+    calendar = Window.partitionBy("ute_id").orderBy(DAY)
+    days = (
         classify_exits(events)
-        .groupBy("ute_id", "application_id", DAY, "exit_reason")
-        .agg(F.count("*").alias("exits"), F.min(position).alias("earliest"), F.max(position).alias("latest"))
-        .withColumn("continues", F.col("earliest") < F.max("latest").over(Window.partitionBy("application_id")))
-        .filter(F.col("exit_reason").isNotNull())
+        .groupBy("ute_id", DAY)
+        .agg(
+            F.max("application_id").alias("application_id"),
+            F.min("movement_type").alias("first_type"),
+            F.max(position).alias("last_event"),
+            F.array(*per_reason).alias("per_reason"),
+        )
+        .withColumn("next_movement_type", F.lead("first_type", default=END).over(calendar))
+        .withColumn("spell_goes_on", F.lead("application_id").over(calendar) == F.col("application_id"))
     )
     return (
-        exit_days.join(next_active_days(events), ["ute_id", DAY])
+        days.select("*", F.inline("per_reason"))
+        .filter(F.col("exits") > 0)
+        .withColumn("continues", F.col("spell_goes_on") | (F.col("first_exit") < F.col("last_event")))
         .groupBy("exit_reason", "next_movement_type", "application_id")
         .agg(F.sum("exits").alias("exits"), F.bool_or("continues").alias("continues"))
         .groupBy("exit_reason", "next_movement_type")

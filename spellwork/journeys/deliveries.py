@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spellwork.journeys.events import DAY, EVENT_KEY, assign_spell_ids, build_event_log, is_type, stack_events
+from spellwork.journeys.events import EVENT_KEY, assign_spell_ids, build_event_log, day_number, is_type, stack_events
 from spellwork.operators.joins import lookup_join
 from spellwork.runtime import materialize
 from spellwork.sources.publishing import UpsertTable, VersionedFolder
@@ -54,7 +54,8 @@ class IncrementalEventLog:
     def merge(self, delivery: int, tables: Mapping[str, DataFrame]) -> bool:
         """Merge new rows of register tables, given by event type. A delivery merged before is skipped, giving False.
 
-        Only the new events are written, and the older ones that a late registration takes over.
+        The rows' ``table_index`` must go on from that of earlier deliveries. Only the new events are written,
+        and the older ones that a late registration takes over.
         """
         merged = self.merged()
         if delivery in merged:
@@ -77,8 +78,8 @@ class IncrementalEventLog:
 
     def _stored_events_that_matter(self, arrivals: DataFrame) -> DataFrame:
         # New events need their person's stored registrations. Any other stored event can only move if it
-        # is dated on or after a new registration of its person. Undated events come before all others.
-        day = F.coalesce(F.unix_date(DAY), F.lit(-(2**31)))
+        # is dated on or after a new registration of its person.
+        day = day_number()
         people = arrivals.groupBy("ute_id").agg(F.min(F.when(is_type(APPLICATION), day)).alias("registers_on"))
 
         def narrow(stored: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from spellwork.functions.columns import named
 from spellwork.functions.dates import normalize_date
 from spellwork.operators.frames import union_all
-from spellwork.operators.joins import broadcast_if_small, join_null_safe, lookup_join
+from spellwork.operators.joins import lookup_join, small_lookup_join
 from spellwork.operators.quality import require_unique
-from spellwork.operators.skew import hot_key_test
+from spellwork.operators.skew import route_by_key_size
+from spellwork.runtime import materialize
 from spellwork.sources.publishing import table_replace
 from spellwork.vocabulary import APPLICATION, CANCELLATION, EVENT_SOURCES, INTERVIEW, NO_SPELL, PLACED
 
@@ -47,6 +48,17 @@ def is_exit() -> Column:
     return is_type(CANCELLATION) | is_placement()
 
 
+def day_number() -> Column:
+    """An event's day as a number that is never null, and lowest for an undated event."""
+    return F.coalesce(F.unix_date(DAY), F.unix_date(F.lit("0001-01-01").cast("date")))
+
+
+def join_by_day(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to the events of a few people the columns of ``days``, which has one row per person and day."""
+    calendar = materialize(days.withColumn("_day", day_number()).drop(DAY))
+    return small_lookup_join(events.withColumn("_day", day_number()), calendar, ["ute_id", "_day"]).drop("_day")
+
+
 def stack_events(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of register tables, given by event type, as events without a spell yet.
 
@@ -77,12 +89,12 @@ def assign_spell_ids(events: DataFrame, **from_opener: Column) -> DataFrame:
     """
     handed_on = {"application_id": F.col("movement_index"), **from_opener}
     marked = events.withColumn("_opener", F.when(is_type(APPLICATION), F.struct(*named(handed_on))))
-    is_hot = hot_key_test(events, ["ute_id"])
-    if is_hot is None:
-        assigned = _fill_openers(marked, EVENT_ORDER)
-    else:
-        ordinary = _fill_openers(marked.filter(~is_hot), EVENT_ORDER)
-        assigned = ordinary.unionByName(_look_up_openers(marked.filter(is_hot), list(handed_on)))
+    assigned = route_by_key_size(
+        marked,
+        ["ute_id"],
+        ordinary=lambda rows: _fill_openers(rows, EVENT_ORDER),
+        hot=lambda rows: _look_up_openers(rows, list(handed_on)),
+    )
     unpacked = assigned.withColumns({name: F.col("_opener")[name] for name in handed_on})
     return unpacked.fillna({"application_id": NO_SPELL}).drop("_opener")
 
@@ -100,8 +112,7 @@ def _look_up_openers(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     opener = F.col("_opener")
     last_of_day = F.struct(*named({name: F.max_by(opener[name], opener["application_id"]) for name in fields}))
     days = events.groupBy("ute_id", DAY).agg(F.when(F.count(opener) > 0, last_of_day).alias("_opener"))
-    calendar = broadcast_if_small(_fill_openers(days, [DAY]).withColumnRenamed("_opener", "_open_spell"))
-    joined = join_null_safe(events, calendar, ["ute_id", DAY])
+    joined = join_by_day(events, _fill_openers(days, [DAY]).withColumnRenamed("_opener", "_open_spell"))
     return joined.withColumn("_opener", F.coalesce(opener, "_open_spell")).drop("_open_spell")
 
 

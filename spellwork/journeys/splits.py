@@ -184,6 +184,8 @@ def split_summary(spells: DataFrame, splits: Sequence[ActionDateSplit]) -> DataF
 
     No snapshot is made: a training spell is weighted by the number of monthly ones it would get.
     """
+    if any(split.at_risk_only for split in splits):
+        raise ValueError("The summary counts all monthly snapshots, so it can't describe an at-risk-only split.")
     settings = fan_out(
         {
             "split_no": number,

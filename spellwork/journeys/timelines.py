@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spellwork.functions.columns import ColumnOrName
 from spellwork.functions.dates import calendar_months
-from spellwork.journeys.events import DAY, EVENT_ORDER, is_type
-from spellwork.operators.joins import lookup_join
+from spellwork.journeys.events import DAY, EVENT_ORDER, day_number, is_type, join_by_day
 from spellwork.operators.ordered import last_known, next_value, row_number, running_count, scan
+from spellwork.operators.skew import route_by_key_size
 from spellwork.vocabulary import APPLICATION, EVENT_TYPES, NO_SPELL
 
 END = "end"
@@ -49,34 +50,30 @@ def entity_timeline(
     return number_sessions(histories).filter(F.col("application_id").isin(list(spells)))
 
 
-def next_active_days(events: DataFrame) -> DataFrame:
-    """Per person and day: its ``last_event``, and the ``next_day`` with events and its ``next_movement_type``."""
-    days = events.groupBy("ute_id", DAY).agg(
-        F.min("movement_type").alias("first_type"),
-        F.max(F.struct("movement_type", "movement_index")).alias("last_event"),
-    )
-    calendar = Window.partitionBy("ute_id").orderBy(DAY)
-    return days.select(
-        "ute_id",
-        DAY,
-        "last_event",
-        F.lead(DAY).over(calendar).alias("next_day"),
-        F.lead("first_type", default=END).over(calendar).alias("next_movement_type"),
-    )
-
-
 def next_event_gaps(events: DataFrame) -> DataFrame:
     """Add the type of the person's first event on a later day, and the days until their very next event.
 
     ``next_movement_type`` is ``end`` on the person's last day. ``days_until_next_event`` is null if the next
     event is on the same day or there is none. ``events`` is read more than once.
     """
-    closes_day = F.struct("movement_type", "movement_index") == F.col("last_event")
-    return (
-        lookup_join(events, next_active_days(events), ["ute_id", DAY])
-        .withColumn("days_until_next_event", F.when(closes_day, F.datediff("next_day", DAY)))
-        .drop("last_event", "next_day")
-    )
+    position = F.struct(*EVENT_ORDER)
+
+    def look_ahead(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
+        # Going backwards in time makes the frame a growing one, which Spark computes in a single pass.
+        backwards = Window.partitionBy("ute_id").orderBy(-day_number())
+        later_days, same_day = backwards.rangeBetween(Window.unboundedPreceding, -1), backwards.rangeBetween(0, 0)
+        return rows.withColumns({"_next": F.min(first).over(later_days), "_closes_day": F.max(last).over(same_day)})
+
+    def look_ahead_by_day(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("ute_id", DAY).agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        return join_by_day(rows, look_ahead(days, "first", "last").drop("first", "last"))
+
+    linked = route_by_key_size(events, ["ute_id"], lambda rows: look_ahead(rows, position, position), look_ahead_by_day)
+    gaps = {
+        "next_movement_type": F.coalesce("_next.movement_type", F.lit(END)),
+        "days_until_next_event": F.when(position == F.col("_closes_day"), F.datediff(F.col("_next")[DAY], DAY)),
+    }
+    return linked.withColumns(gaps).drop("_next", "_closes_day")
 
 
 def step_conversion(events: DataFrame, first: Column, then: Column) -> DataFrame:

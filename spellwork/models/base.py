@@ -107,15 +107,19 @@ def block_sums(
         for batch in batches:
             features = prepare(batch["features"].flatten().to_numpy().reshape(-1, width)).astype(dtype)
             labels = batch["ltu"].to_numpy(zero_copy_only=False)
-            yield pa.record_batch({"features": [features.tobytes()], "labels": [labels.tobytes()]})
+            # Indicators are mostly zeros, so blocks shrink many times over in the cache and on their way to Python.
+            packed = pa.compress(features.tobytes(), "lz4", asbytes=True)
+            yield pa.record_batch({"features": [packed], "labels": [labels.tobytes()]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            labels = np.frombuffer(block["labels"], bool)
+            features = pa.decompress(block["features"], len(labels) * width * np.dtype(dtype).itemsize, "lz4")
+            yield np.frombuffer(features, dtype).reshape(-1, width), labels
 
     def sum_over_blocks(statistic: BlockStatistic) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(
-                statistic(np.frombuffer(x.as_buffer(), dtype).reshape(-1, width), np.frombuffer(y.as_buffer(), bool))
-                for batch in batches
-                for x, y in zip(batch["features"], batch["labels"], strict=True)
-            )
+            total = sum(statistic(features, labels) for features, labels in unpack(batches))
             if isinstance(total, np.ndarray):
                 yield pa.record_batch({"total": pa.ListArray.from_arrays([0, total.size], total)})
 

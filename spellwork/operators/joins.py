@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import all_of
 from spellwork.operators.skew import hot_key_test
-from spellwork.runtime import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize and count narrow rows, and mark them for broadcast only if there are few enough."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored.hint("merge")
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,3 +31,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
     ordinary = rows.filter(~is_hot).join(lookup, list(keys), how)
     return ordinary.unionByName(rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), list(keys), how))
+
+
+def small_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner ``lookup_join`` for a narrow, materialized lookup that is usually small.
+
+    The lookup is counted and broadcast if it has at most ``limit`` rows, so that ``rows`` are not shuffled.
+    """
+    if lookup.count() <= limit:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return lookup_join(rows, lookup, keys)

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import ColumnOrName, as_column, named
+from spellwork.functions.columns import ColumnOrName, named
 from spellwork.operators.joins import join_null_safe
-from spellwork.operators.skew import hot_key_test
+from spellwork.operators.skew import route_by_key_size
 from spellwork.runtime import materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -122,18 +122,13 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /,
     """
     if not keys:
         return _scan_in_slices(rows, keys, order, scans)
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return _scan_whole_keys(rows, keys, order, scans)
-    ordinary = _scan_whole_keys(rows.filter(~is_hot), keys, order, scans)
-    return ordinary.unionByName(_scan_in_slices(rows.filter(is_hot), keys, order, scans))
-
-
-def _scan_whole_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, Scan]
-) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: each.whole(window) for name, each in scans.items()})
+    return route_by_key_size(
+        rows,
+        keys,
+        ordinary=lambda part: part.withColumns({name: each.whole(window) for name, each in scans.items()}),
+        hot=lambda part: _scan_in_slices(part, keys, order, scans),
+    )
 
 
 def _scan_in_slices(

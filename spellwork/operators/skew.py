@@ -4,7 +4,7 @@ What is found here only chooses the route that a key's rows take. Both routes ar
 that is missed, or taken for hot by mistake, costs time and never changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
+Route = Callable[[DataFrame], DataFrame]
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
@@ -42,3 +44,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     average = heaviest[0].seen / partitions if heaviest else 0
     hot = [key.fingerprint for key in heaviest if key.fingerprint is not None and key.seen > average]
     return fingerprint.isin(hot) if hot else None
+
+
+def route_by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, hot: Route) -> DataFrame:
+    """Compute the same result in one way for the rows of hot keys and in another for all other rows."""
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.filter(~is_hot)).unionByName(hot(rows.filter(is_hot)))

@@ -5,7 +5,8 @@ FROM exit_classification
 JOIN next_event_gaps USING (movement_type, movement_index)
 JOIN (
     SELECT movement_type, movement_index,
-        lead(true) OVER (PARTITION BY application_id ORDER BY movement_event_date, movement_type, movement_index) AS continues
+        lead(true) OVER (PARTITION BY application_id ORDER BY movement_event_date, movement_type, movement_index)
+            AS continues
     FROM clean_events
 ) USING (movement_type, movement_index)
 GROUP BY ALL

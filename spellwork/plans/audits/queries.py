@@ -12,7 +12,6 @@ from spellwork.journeys.register import Register
 from spellwork.operators import quality
 from spellwork.operators.filters import filter_time_range
 from spellwork.plans.standard import ACTION_SPLIT, HALF_YEAR_SPLIT, REGISTRATION_SPLIT
-from spellwork.runtime import materialize
 from spellwork.vocabulary import CATEGORY_CHANGE, EVENT_TYPES
 
 
@@ -56,7 +55,7 @@ def spell_event_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_exit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still recorded after an exit, which points to phantom events and unrecorded returns."""
-    return audits.post_exit_activity(materialize(Register.in_folder(spark, data_dir).clean_events()))
+    return audits.post_exit_activity(Register.in_folder(spark, data_dir).clean_events())
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:

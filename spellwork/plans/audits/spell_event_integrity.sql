@@ -1,6 +1,7 @@
 -- uses: event_log_build, clean_spells, clean_events
 WITH sizes AS (
-    SELECT count(movement_index) AS n FROM clean_spells LEFT JOIN clean_events USING (application_id) GROUP BY application_id
+    SELECT count(movement_index) AS n
+    FROM clean_spells LEFT JOIN clean_events USING (application_id) GROUP BY application_id
 )
 SELECT 'event_without_spell' AS check_name, count(*) AS n_checked, count(*) FILTER (application_id = -1) AS n_found
 FROM event_log_build

@@ -1,5 +1,6 @@
 -- uses: spell_registrations
-SELECT application_id, sexo AS gender, candidatura_rinsc AS is_re_registration, sub_rsi AS soc_ben, dfreguesia AS region,
+SELECT application_id, sexo AS gender, candidatura_rinsc AS is_re_registration, sub_rsi AS soc_ben,
+    dfreguesia AS region,
     CASE WHEN month(app_start_date) IN (12, 1, 2) THEN 'Winter' WHEN month(app_start_date) <= 5 THEN 'Spring'
         WHEN month(app_start_date) <= 8 THEN 'Summer' ELSE 'Autumn' END AS season,
     if(cnacionalidade = 'PT', 'PT', 'OT') AS nationality,
@@ -17,7 +18,8 @@ SELECT application_id, sexo AS gender, candidatura_rinsc AS is_re_registration,
     CASE ute_plano_emprego WHEN 'S' THEN 'exists' WHEN 'N' THEN 'no plan' ELSE 'Error' END AS employment_plan,
     CASE ute_plano_emprego_anterior WHEN 'S' THEN 'exists' WHEN 'N' THEN 'no plan' ELSE 'Error' END
         AS prev_employment_plan,
-    CASE WHEN candidatura_origem IS NULL THEN 'unknown' WHEN candidatura_origem IN ('SIGAE', 'LSE') THEN candidatura_origem
+    CASE WHEN candidatura_origem IS NULL THEN 'unknown' WHEN candidatura_origem IN ('SIGAE', 'LSE')
+        THEN candidatura_origem
         ELSE 'Error' END AS app_origin,
     CASE dregime_contrato_pretendido WHEN 'COMPLETO' THEN 'Full-time' WHEN 'PARCIAL' THEN 'Part-time' ELSE 'Error' END
         AS intended_regime

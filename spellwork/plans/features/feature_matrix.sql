@@ -17,6 +17,8 @@ WITH indicators AS (
     UNION ALL
     SELECT * FROM (UNPIVOT snapshot_event_counts ON COLUMNS(* EXCLUDE (application_id, ref_date)))
     UNION ALL
-    SELECT application_id, ref_date, category || '_' || level, 1 FROM panel_categories JOIN indicators USING (category, level)
+    SELECT application_id, ref_date, category || '_' || level, 1
+    FROM panel_categories JOIN indicators USING (category, level)
 )
-SELECT application_id, ref_date, feature, side, ltu, value FROM entries JOIN snapshot_panel USING (application_id, ref_date)
+SELECT application_id, ref_date, feature, side, ltu, value
+FROM entries JOIN snapshot_panel USING (application_id, ref_date)

@@ -8,5 +8,6 @@ SELECT p.application_id, ref_date,
     floor((epoch(ref_date) - epoch(p.app_start_date)) / (30 * 86400))::BIGINT AS months_so_far
 FROM snapshot_panel p
 LEFT JOIN clean_events e
-    ON e.application_id = p.application_id AND movement_event_date <= ref_date AND movement_event_date < DATE '2016-01-30'
+    ON e.application_id = p.application_id AND movement_event_date <= ref_date
+        AND movement_event_date < DATE '2016-01-30'
 GROUP BY p.application_id, ref_date, p.app_start_date

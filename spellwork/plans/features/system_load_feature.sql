@@ -1,7 +1,8 @@
 -- uses: snapshot_panel, clean_spells
 WITH loads AS (
     SELECT application_id, ref_date, side,
-        (SELECT count(*) FROM clean_spells s WHERE last_day(s.app_start_date) = last_day(ref_date)) AS total_apps_in_month
+        (SELECT count(*) FROM clean_spells s WHERE last_day(s.app_start_date) = last_day(ref_date))
+            AS total_apps_in_month
     FROM snapshot_panel
 )
 SELECT *,

@@ -10,5 +10,6 @@ FROM (
     FROM export_line
 )
 WHERE source IN (
-    'application', 'cancellation', 'category_change', 'convocation', 'intervention', 'interview', 'intervention_referrals'
+    'application', 'cancellation', 'category_change', 'convocation', 'intervention', 'interview',
+    'intervention_referrals'
 )

@@ -1,7 +1,8 @@
 -- uses: logged_rows
 WITH delivered AS (
     SELECT *,
-        CASE WHEN anomes <= 201412 THEN 1 WHEN anomes <= 201512 THEN 2 WHEN anomes <= 201612 THEN 3 ELSE 4 END AS delivery
+        CASE WHEN anomes <= 201412 THEN 1 WHEN anomes <= 201512 THEN 2 WHEN anomes <= 201612 THEN 3 ELSE 4 END
+            AS delivery
     FROM logged_rows
 )
 SELECT ute_id, movement_event_date, application_id, movement_type, movement_subtype, movement_result, movement_index,

@@ -7,7 +7,8 @@ FROM (
             count(DISTINCT application_id) FILTER (job_path = 'outside'),
             count(DISTINCT application_id) FILTER (movement_type = 'cancellation')
         ]) AS size_b,
-        unnest([count(DISTINCT application_id) FILTER (job_path IS NOT NULL), count(DISTINCT application_id)]) AS size_either
+        unnest([count(DISTINCT application_id) FILTER (job_path IS NOT NULL), count(DISTINCT application_id)])
+            AS size_either
     FROM exit_classification
     WHERE days_since_start <= 365
 )

@@ -7,7 +7,8 @@ WITH numbers AS (
 ), texts AS (
     SELECT sexo, column_name, value, count(value) AS n
     FROM (
-        SELECT sexo, unnest(['dfreguesia', 'dcpp_pretendida']) AS column_name, unnest([dfreguesia, dcpp_pretendida]) AS value
+        SELECT sexo, unnest(['dfreguesia', 'dcpp_pretendida']) AS column_name,
+            unnest([dfreguesia, dcpp_pretendida]) AS value
         FROM application
     )
     GROUP BY ALL

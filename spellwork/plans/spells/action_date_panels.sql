@@ -2,7 +2,8 @@
 -- uses: spell_outcomes
 WITH sides AS (
     SELECT *,
-        if(exit_date >= action_date AND epoch(action_date) - epoch(app_start_date) < 12 * 2629746, 'test', 'train') AS side,
+        if(exit_date >= action_date AND epoch(action_date) - epoch(app_start_date) < 12 * 2629746, 'test', 'train')
+            AS side,
         least(exit_date, action_date) AS last_active
     FROM spell_outcomes
     JOIN (

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with the stored register one delivery at a time.
+"""The streaming jobs, backfilled from the stored register in several batches.
 
 Given the ``output_dir`` of a call that was stopped, they resume it.
 """
@@ -11,18 +11,19 @@ from spellwork.journeys.register import Register
 from spellwork.models.catalog import ModelSpec
 from spellwork.models.scorer import Scorer
 from spellwork.operators.filters import filter_time_range
-from spellwork.plans.standard import REGISTRATION_SPLIT, delivery_number
+from spellwork.plans.standard import DELIVERIES, REGISTRATION_SPLIT, delivery_number
 from spellwork.runtime import in_parallel, new_work_folder
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
 from spellwork.streaming import aggregates
 from spellwork.streaming.sinks import append_stream, upsert_stream
-from spellwork.streaming.sources import replay_table
+from spellwork.streaming.sources import backfill_stream
 from spellwork.vocabulary import APPLICATION, CONVOCATION, EXIT_TYPES
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, path: str) -> DataFrame:
-    return replay_table(ParquetTables(spark, data_dir), name, delivery_number(), f"{path}/input/{name}")
+    tables = ParquetTables(spark, data_dir)
+    return backfill_stream(tables, name, len(DELIVERIES), delivery_number(), f"{path}/input/{name}")
 
 
 def stream_monthly_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ SELECT resident AS id, count(*) FILTER (dated > TIMESTAMP '2016-01-01') AS inter
     count(*) FILTER (recency > 1 AND sheet IN ('escolaridade', 'situacao_face_trabalho')) > 0 AS ambiguous
 FROM (
     SELECT *, row_number() OVER (
-        PARTITION BY resident, sheet ORDER BY dated DESC NULLS LAST, idade DESC, sexo DESC NULLS LAST, valor DESC NULLS LAST
+        PARTITION BY resident, sheet
+        ORDER BY dated DESC NULLS LAST, idade DESC, sexo DESC NULLS LAST, valor DESC NULLS LAST
     ) AS recency
     FROM town_rows
 )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spellwork.operators.joins import lookup_join
+from spellwork.operators.joins import small_lookup_join
 from spellwork.operators.ordered import add_surrogate_key, pick_per_key
 from spellwork.runtime import in_parallel, materialize
 from spellwork.sources.csv_files import write_csv_lines
@@ -59,6 +59,7 @@ class Delivery:
     def headers(self) -> DataFrame:
         """One row per ``source``, with the header of its first file that has one as ``line_text``."""
         first_files = pick_per_key(self._headers.withColumn("source", _source()), ["source"], ["file_name"])
+        # There is one first file for each of the selected sources, which bounds the broadcast.
         located = F.broadcast(first_files.withColumnRenamed("header_no", "line_no"))
         return _repaired(self._lines.join(located, ["file_name", "line_no"]))
 
@@ -68,7 +69,7 @@ class Delivery:
         Titles, empty lines, closing carriage returns and an exported index column are removed.
         Damaged lines stay, for the load to account for.
         """
-        lines = lookup_join(self._lines, self._headers, ["file_name"])
+        lines = small_lookup_join(self._lines, self._headers, ["file_name"])
         return _repaired(lines.filter((F.col("line_no") > F.col("header_no")) & ~F.col("line_bytes").isin(b"", b"\r")))
 
 

@@ -1,10 +1,12 @@
 """Loading a delivery of export files into the six typed register tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import constant
-from spellwork.operators.ordered import add_surrogate_key
+from spellwork.operators.frames import union_all
+from spellwork.operators.joins import small_lookup_join
+from spellwork.operators.ordered import running_sum, scan
 from spellwork.operators.quality import IntegrityError
 from spellwork.runtime import in_parallel, materialize, stage_by
 from spellwork.sources.constraints import LOADED, check_constraints
@@ -16,6 +18,9 @@ from spellwork.sources.tables import ParquetTables
 QUARANTINE = "quarantine"
 RECEIPTS = "receipts"
 
+_LINE = ("file_name", "line_no", "source", "status")
+_LINES_PER_BLOCK = 10_000
+
 
 def upload_register(raw_lines: DataFrame, path: str) -> ParquetTables:
     """Replace the register published at ``path`` with the tables of ``load_register``, all of them or none."""
@@ -32,41 +37,50 @@ def load_register(raw_lines: DataFrame, tables: ParquetTables) -> None:
     Loaded rows are keyed 1, 2, 3 and so on per table, by file name and line number, so a rerun gives the
     same keys. There is one receipt per line, with its status and, if loaded, its key.
     """
-    spark = tables.spark
     lines = Delivery(raw_lines, list(EXPORT_LAYOUTS)).data_lines()
-    loaded = F.col("status") == LOADED
-    checked = check_constraints(lines, EXPORT_LAYOUTS).select(
-        "file_name",
-        "line_no",
-        "source",
-        "status",
-        F.when(loaded, F.col("fields")).alias("fields"),
-        F.when(~loaded, F.col("line_text")).alias("line_text"),
-    )
-    keyed = add_surrogate_key(materialize(checked), ["file_name", "line_no"], per=["source", "status"])
-    staged = stage_by(keyed, "source")
-
-    outputs = {source: _typed_rows(staged.filter(loaded), source) for source in EXPORT_LAYOUTS}
-    outputs[QUARANTINE] = staged.filter(~loaded).select("file_name", "line_no", "source", "status", "line_text")
-    outputs[RECEIPTS] = staged.select(
-        "file_name",
-        "line_no",
-        "source",
-        "status",
-        F.when(loaded, F.col("table_index")).alias("table_index"),
+    keyed = _staged_with_keys(check_constraints(lines, EXPORT_LAYOUTS))
+    outputs = {source: _typed_rows(keyed.filter(_is_loaded()), source) for source in EXPORT_LAYOUTS}
+    outputs[QUARANTINE] = keyed.filter(~_is_loaded()).select(*_LINE, "line_text")
+    outputs[RECEIPTS] = keyed.select(
+        *_LINE,
+        "table_index",
         _field("anomes").cast("int").alias("anomes"),
         _field("ute_id").cast("bigint").alias("ute_id"),
     )
+    in_parallel(tables.spark, lambda name: tables.append(name, outputs[name]), outputs)
 
-    def write(name: str) -> int:
-        outputs[name].write.parquet(tables.path(name))
-        return 0 if name == RECEIPTS else tables.scan(name).count()
-
-    accounted_for, read = sum(in_parallel(spark, write, outputs)), lines.count()
+    written = union_all(tables.scan(name).select() for name in [*EXPORT_LAYOUTS, QUARANTINE])
+    read, accounted_for = in_parallel(tables.spark, lambda rows: rows.count(), [lines, written])
     if accounted_for != read:
         raise IntegrityError(f"{read} lines were read, but {accounted_for} were loaded or rejected.")
 
 
+def _is_loaded() -> Column:
+    return F.col("status") == LOADED
+
+
+def _staged_with_keys(checked: DataFrame) -> DataFrame:
+    """Stage the checked lines by source, and give the loaded ones their ``table_index``.
+
+    Lines are counted within blocks of line numbers, which no file's size can enlarge. Only the blocks' totals
+    are then added up across a source, so its lines are never sorted as a whole.
+    """
+    block = ["source", "file_name", "block"]
+    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    slim = checked.select(
+        *_LINE,
+        F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block"),
+        F.when(_is_loaded(), F.col("fields")).alias("fields"),
+        F.when(~_is_loaded(), F.col("line_text")).alias("line_text"),
+    )
+    staged = stage_by(slim.withColumn("place", F.count_if(_is_loaded()).over(so_far)), "source")
+    sizes = staged.groupBy(*block).agg(F.max("place").alias("size"))
+    reached = scan(sizes, ["source"], ["file_name", "block"], reached=running_sum("size"))
+    offsets = materialize(reached.select(*block, (F.col("reached") - F.col("size")).alias("offset")))
+    key = F.when(_is_loaded(), F.col("offset") + F.col("place"))
+    return small_lookup_join(staged, offsets, block).withColumn("table_index", key)
+
+
 def _typed_rows(loaded: DataFrame, source: str) -> DataFrame:
     layout = EXPORT_LAYOUTS[source]
     columns = [f"CAST(fields[{place}] AS {field.type}) AS {field.name}" for place, field in enumerate(layout)]

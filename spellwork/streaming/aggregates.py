@@ -39,12 +39,13 @@ def spell_status(events: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     start = F.col("latest")[DAY]
     cancelled = F.array_min(F.filter("cancellations", lambda day: day >= start))
     exit_date = F.least(cancelled, F.array_min(F.filter("placements", lambda day: day >= start)))
+    status = F.when(exit_date.isNull(), "open").when(exit_date == cancelled, "cancelled").otherwise("placed")
     return people.filter(F.col("latest").isNotNull()).select(
         "ute_id",
         F.col("latest.movement_index").alias("application_id"),
         start.alias("start_day"),
         exit_date.alias("exit_date"),
-        F.when(exit_date.isNull(), "open").when(exit_date == cancelled, "cancelled").otherwise("placed").alias("status"),
+        status.alias("status"),
     )
 
 

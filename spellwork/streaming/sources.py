@@ -4,30 +4,29 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spellwork.sources import filesystem
 from spellwork.sources.layouts import TABLE_LAYOUTS, schema_of
-from spellwork.sources.publishing import VersionedFolder
-from spellwork.sources.tables import Tables
+from spellwork.sources.publishing import VersionedFolder, table_replace
+from spellwork.sources.tables import ParquetTables
 
 
 def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder into which files of a register table are delivered, with the table's declared schema."""
-    reader = spark.readStream.schema(schema_of(TABLE_LAYOUTS[name]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    layout = TABLE_LAYOUTS[name]
+    reader = spark.readStream.schema(schema_of(layout)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).selectExpr(*[field.name for field in layout])
 
 
-def replay_table(tables: Tables, name: str, delivery: Column, path: str) -> DataFrame:
-    """Stream a stored table's rows, unchanged, in about one batch per ``delivery``, to backfill a streaming job.
+def backfill_stream(tables: ParquetTables, name: str, batches: int, part: Column, path: str) -> DataFrame:
+    """Stream all rows of a stored table in about ``batches`` batches.
 
-    The rows are laid out under ``path`` once, so a job that is restarted finds the same files.
+    A batch is made of whole files, so a table with enough of them is streamed where it lies. One with
+    fewer is first laid out under ``path`` by the values of ``part``, once, so a restart finds the same files.
     """
-    rows = tables.scan(name)
-    spark = rows.sparkSession
-    landing = VersionedFolder(spark, path)
-    if not landing.versions():
-        with landing.publish() as version:
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(version)
-    folder = landing.current()
-    deliveries = len(filesystem.find(spark, folder, "delivery=*"))
-    files = len(filesystem.find(spark, folder, "delivery=*/*.parquet"))
-    return stream_table(spark, name, folder, math.ceil(files / deliveries) if deliveries else 1)
+    spark, rows, folder = tables.spark, tables.scan(name), tables.path(name)
+    laid_out = VersionedFolder(spark, path)
+    if not laid_out.versions() and len(rows.inputFiles()) < batches:
+        table_replace(rows.withColumn("part", part), path, partition_by=["part"])
+    if laid_out.versions():
+        folder = laid_out.current()
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return stream_table(spark, name, folder, max(1, math.ceil(len(rows.inputFiles()) / batches)))

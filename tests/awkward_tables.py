@@ -34,7 +34,7 @@ BAD_DATES = [
     "1678-01-01", "1899-12-30", "2261-12-31", "2262-01-01", "9999-12-31", "2015-03-04\n", " 2015-03-04", "2015-3-4",
     "2015-03-04 24:00:00", "2015-03-04 10:00:60", "2015-03-04T10:00:00", "2015-03-04 10:00", "2015-13-01", "２０１５-03-04",
 ]
-NUMBERS = [None, "", "0", "0.0", "1", "2.0", "2.5", "3", "4", "24", "59.9", "120", "240", "N/D", "1,5", " 2", "-1", "2."]
+NUMBERS = [None, "", "0.0", "1", "2.0", "2.5", "3", "4", "24", "59.9", "120", "240", "N/D", "1,5", " 2", "-1", "2."]
 CODES = [None, "", "0110", "1.2", "5", "9629", " 512", "X1", "٣4"]
 CATEGORIES = [
     *["DESEMPREGADO-NOVO EMPREGO", "DESEMPREGADO-1º EMPREGO"] * 4,
@@ -52,6 +52,7 @@ SUBTYPES = {
     "interview": [11, 5_000_000_000],
 }
 RESULTS = [vocabulary.PLACED, vocabulary.ATTENDED, vocabulary.PLACED + " ", "NÃO APRESENTADO"]
+ODD_FIELDS = ["", "x" * 3000, "-0", "007", "+1", " 1", "1.0", "2147483648", "-2147483648", "9" * 19, "a\rb", '"' * 900]
 FREE_TEXTS = [None, "", " ", 'a, "b"', "linha\nseguinte", "fim\r\n", "barra\\", "#1", "São João"]
 
 
@@ -112,7 +113,8 @@ def _registration(chance):
         "candidatura_estado_anterior": [None, "", "ACT"],
         "dregime_contrato_pretendido": ["COMPLETO", "PARCIAL", "parcial"],
         "reinscricao_ult_saida_data": [None, _date_text(chance)],
-        **dict.fromkeys(["dcpp_pretendida", "darea_curso_tabela_em_activo", "darea_formacao_tabela_em_activo"], FREE_TEXTS),
+        "dcpp_pretendida": FREE_TEXTS,
+        **dict.fromkeys(["darea_curso_tabela_em_activo", "darea_formacao_tabela_em_activo"], FREE_TEXTS),
         **dict.fromkeys(["cnp_pretendida", "cpp_pretendida", "cnp_anterior", "cpp_anterior"], CODES),
         "carea_formacao_tabela_em_activo": CODES,
         **dict.fromkeys(["ute_nr_pessoas_cargo", "ute_nr_descendentes_cargo"], NUMBERS),
@@ -122,14 +124,13 @@ def _registration(chance):
 
 
 def _csv_line(chance, values):
-    odd_values = ["", "x" * 3000, "-0", "007", "+1", " 1", "1.0", "2147483648", "-2147483648", "9" * 19, "a\rb", '"' * 900]
     if chance.random() < 0.3:
         for place in chance.sample(range(len(values)), chance.randint(1, 2)):
-            values[place] = chance.choice(odd_values)
+            values[place] = chance.choice(ODD_FIELDS)
     written = io.StringIO()
     csv.writer(written, quoting=chance.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])).writerow(values)
     line = written.getvalue().removesuffix("\r\n").replace("\n", " ")
-    damaged = ["", " ", "sem vírgula", line[: len(line) // 2], line + ",", '"' + line, line + '"', line + "\r", line + "\x85"]
+    damaged = ["", " ", "sem vírgula", line[: len(line) // 2], '"' + line, *[line + ending for ending in ',"\r\x85']]
     return chance.choice(damaged) if chance.random() < 0.15 else line
 
 
@@ -151,7 +152,7 @@ def _export_lines(chance, tables):
         files[f"{source}-á-b.csv"] = ["Unnamed: 0," + header, *indexed, "sem índice", ""]
     files["convocation-10.csv"] += files["convocation-10.csv"][1:] * 4
     rows = [
-        {"file_name": name, "line_no": 3 * number + 1, "line_bytes": line.encode("latin-1", "replace")}
+        {"file_name": name, "line_no": 197 * number + 1, "line_bytes": line.encode("latin-1", "replace")}
         for name, lines in files.items()
         for number, line in enumerate(lines)
     ]
@@ -194,7 +195,7 @@ def _town_sheets(chance):
         }
         for _ in range(90)
     ]
-    spellings = ["{}", "{}", "{}.0", " {} ", "00{}", "ver ficha {}", "{}.00", "{}\n", "\t{}", "-{}", "", "0" * 18 + "{}"]
+    spellings = ["{}", "{}", "{}.0", " {} ", "00{}", "ficha {}", "{}.00", "{}\n", "\t{}", "-{}", "", "0" * 18 + "{}"]
     levels = [None, "9º ano", "12º ano", "Licenciatura", "licenciatura", "Mestrado"]
     records = [
         {

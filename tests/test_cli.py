@@ -32,7 +32,8 @@ def test_uploaded_files_can_be_queried_and_merged(spark, small_dir, tmp_path, ca
     assert_same_rows(rows_of(read_published(spark, str(tmp_path / "rebuilt"))), rows_of(log))
 
     run("merge", register, tmp_path / "log", "--delivery", 1)
-    assert_same_rows(rows_of(IncrementalEventLog(spark, str(tmp_path / "log")).read().select(log.columns)), rows_of(log))
+    merged = IncrementalEventLog(spark, str(tmp_path / "log")).read()
+    assert_same_rows(rows_of(merged.select(log.columns)), rows_of(log))
 
 
 def test_a_backtest_can_be_compared(spark, small_dir, tmp_path):
@@ -40,7 +41,8 @@ def test_a_backtest_can_be_compared(spark, small_dir, tmp_path):
     config.write_text(json.dumps(CONFIG))
     run("backtest", config, small_dir, tmp_path / "results")
     run("compare", tmp_path / "results", "--where", '{"k_value": [5]}', "--save", tmp_path / "ranking")
-    assert sorted(rows_of(read_published(spark, str(tmp_path / "ranking")).select("list_rank", "runs"))) == [(1, 1), (2, 1)]
+    ranking = read_published(spark, str(tmp_path / "ranking"))
+    assert sorted(rows_of(ranking.select("list_rank", "runs"))) == [(1, 1), (2, 1)]
 
 
 def test_a_trained_model_scores_the_open_spells(spark, small_dir, tmp_path):

@@ -38,8 +38,8 @@ def results(spark, medium_dir):
 def sides(medium_dir):
     """The training and the test matrix in wide form, indexed by snapshot and label."""
     entries = sql_frame(medium_dir, "feature_matrix")
-    wide = entries.pivot(index=["side", "application_id", "ref_date", "ltu"], columns="feature", values="value").fillna(0)
-    return wide.loc["train"], wide.loc["test"]
+    wide = entries.pivot(index=["side", "application_id", "ref_date", "ltu"], columns="feature", values="value")
+    return wide.loc["train"].fillna(0), wide.loc["test"].fillna(0)
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,8 @@ def test_a_model_finds_the_signal_and_scores_alike_after_loading(spark, tmp_path
     assert "x1" in dict(model.leading_features(2)) or model.leading_features(2) == [("n/a", 0.0)]
 
     scorer.save(spark, str(tmp_path))
-    assert probabilities(Scorer.load(spark, str(tmp_path)).score(matrix.test.snapshots)) == pytest.approx(scores, abs=1e-12)
+    loaded = Scorer.load(spark, str(tmp_path))
+    assert probabilities(loaded.score(matrix.test.snapshots)) == pytest.approx(scores, abs=1e-12)
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)

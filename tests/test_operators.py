@@ -11,7 +11,7 @@ from spellwork.operators import nearest, ordered
 from spellwork.operators.counting import trailing_distinct_estimates
 from spellwork.operators.distributions import describe_columns, linear_trend
 from spellwork.operators.frames import small_frame
-from spellwork.operators.joins import broadcast_if_small, lookup_join
+from spellwork.operators.joins import lookup_join, small_lookup_join
 from spellwork.operators.quality import IntegrityError, require_unique
 from spellwork.operators.skew import hot_key_test
 from spellwork.runtime import materialize
@@ -100,9 +100,13 @@ def test_lookup_join_refuses_keys_of_different_types(spark):
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_rows_are_broadcast_only_up_to_the_limit(spark, capsys, limit, strategy):
-    spark.range(100).join(broadcast_if_small(spark.range(10), limit), "id").explain()
+def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, capsys, limit, strategy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = small_lookup_join(session.range(100), session.range(10), ["id"], limit)
+    joined.explain()
     assert strategy in capsys.readouterr().out
+    assert joined.count() == 10
 
 
 def test_pick_per_key_never_mixes_rows(spark):

@@ -102,7 +102,8 @@ def test_one_side_gets_only_its_events_before_the_action_date(register):
 
 def test_counts_include_the_day_of_the_snapshot(matrix):
     snapshots = matrix.snapshots.filter("application_id = 101").select("ref_date", "movements", "months_so_far")
-    assert sorted(rows_of(snapshots)) == [(date(2014, 1, 31), 1, 0), (date(2014, 2, 28), 2, 0), (date(2014, 3, 31), 3, 1)]
+    expected = [(date(2014, 1, 31), 1, 0), (date(2014, 2, 28), 2, 0), (date(2014, 3, 31), 3, 1)]
+    assert sorted(rows_of(snapshots)) == expected
 
 
 def test_a_spell_exactly_as_old_as_the_limit_is_no_prior_spell(register):
