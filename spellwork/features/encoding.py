@@ -9,7 +9,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import constant, fan_out, zero_if_constant
+from spellwork.functions.columns import constant, zero_if_constant
 
 # A matrix has one column per level, so a categorical feature that is really free text must be refused.
 MAX_LEVELS = 4096
@@ -109,11 +109,11 @@ class Encoder:
 
     def entries(self) -> Column:
         """The encoded row as one row of ``feature`` and ``value`` per raw feature; no name if no indicator is set."""
-        cells = [{"feature": name, "value": scale.apply(name)} for name, scale in self.scales.items()]
+        cells = [F.struct(F.lit(name), scale.apply(name)) for name, scale in self.scales.items()]
         for name, levels in self.levels.items():
             indicators = constant({level: f"{name}_{level}" for level in levels}, "map<string, string>")
-            cells.append({"feature": indicators[F.col(name)], "value": 1.0})
-        return fan_out(cells)
+            cells.append(F.struct(F.try_element_at(indicators, name), F.lit(1.0)))
+        return F.inline(F.array(*cells)).alias("feature", "value")
 
     def to_json(self) -> dict[str, Any]:
         return {"scales": dict(self.scales), "levels": dict(self.levels)}

@@ -1,12 +1,11 @@
 """Features that follow from a spell's registration alone."""
 
 from collections.abc import Mapping
-from functools import cache
-from types import MappingProxyType
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spellwork.functions.columns import built_once
 from spellwork.functions.dates import parse_time, season, whole_days
 from spellwork.functions.numbers import parse_quantity
 from spellwork.functions.recodes import band, flag, major_group, recode
@@ -121,7 +120,7 @@ def code_groups() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def static_features() -> Mapping[str, Column]:
     """Every static feature by name, as an expression over a clean spell's columns."""
-    return MappingProxyType(numbers() | recodes() | bands() | code_groups())
+    return numbers() | recodes() | bands() | code_groups()

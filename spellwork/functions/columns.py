@@ -1,22 +1,41 @@
 """Small helpers for composing columns."""
 
 import json
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 from operator import and_, or_
-from typing import Any
+from typing import Any, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expression that a function builds from plain arguments, for as long as the Spark context lives.
+
+    Every step of building a column is a call into the JVM, which adds up for expressions that most plans share.
+    """
+    kept = lru_cache(maxsize=1024, typed=True)(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def get(*arguments: Hashable) -> Built:
+        return kept(SparkContext.getOrCreate(), *arguments)
+
+    return get
+
+
+_column_named = built_once(F.col)
 
 
 def as_column(value: Any) -> Column:
     """Take a string as a column's name and any other plain value as a literal."""
     if isinstance(value, Column):
         return value
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+    return _column_named(value) if isinstance(value, str) else F.lit(value)
 
 
 def constant(value: Any, spark_type: str) -> Column:
@@ -26,17 +45,17 @@ def constant(value: Any, spark_type: str) -> Column:
 
 def named(columns: Mapping[str, Any]) -> list[Column]:
     """Name each column after its key; plain values, strings included, become literals."""
-    return [F.lit(value).alias(name) for name, value in columns.items()]
+    return [(value if isinstance(value, Column) else F.lit(value)).alias(name) for name, value in columns.items()]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def holds(condition: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import named
+from spellwork.functions.columns import built_once, named
 from spellwork.journeys.events import DAY, is_placement, is_type
 from spellwork.vocabulary import APPLICATION, EVENT_TYPES, NO_SPELL
 
@@ -26,22 +26,32 @@ def daily_activity(events: DataFrame, **measures: Column) -> DataFrame:
     Of several registrations on one day, the last takes the day's events and is the one counted here.
     The others are counted as ``n_superseded``; ``spell_days`` and ``event_type_counts`` give them their rows.
     """
+    days = events.groupBy("ute_id", DAY).agg(*_daily_counts(), *named(measures))
+    return days.withColumn("application_id", _open_spell())
+
+
+@built_once
+def _daily_counts() -> tuple[Column, ...]:
     registration = is_type(APPLICATION)
     superseded = F.greatest(F.count_if(registration) - 1, F.lit(0))
     counts = {f"n_{event_type}": F.count_if(is_type(event_type)) for event_type in EVENT_TYPES}
     counts["n_application"] -= superseded
-    days = events.groupBy("ute_id", DAY).agg(
+    return (
         F.max(F.when(registration, F.col("movement_index"))).alias("application_id"),
+        *named(counts),
         F.count_if(is_placement()).alias("n_placement"),
         (F.count("*") - superseded).alias("n_events"),
         superseded.alias("n_superseded"),
-        *named({**counts, **measures}),
     )
+
+
+@built_once
+def _open_spell() -> Column:
     so_far = Window.partitionBy("ute_id").orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    open_spell = F.last("application_id", ignorenulls=True).over(so_far)
-    return days.withColumn("application_id", F.coalesce(open_spell, F.lit(NO_SPELL)))
+    return F.coalesce(F.last("application_id", ignorenulls=True).over(so_far), F.lit(NO_SPELL))
 
 
+@built_once
 def has_exit() -> Column:
     """Whether a day of activity holds a cancellation or a placement."""
     return F.col("n_cancellation") + F.col("n_placement") > 0
@@ -69,7 +79,8 @@ def event_type_counts(spells: DataFrame, activity: DataFrame, **measures: Column
     return spells.join(totals, "application_id", "left").fillna(_REGISTRATION_ONLY)
 
 
-def exit_measures() -> dict[str, Column]:
+@built_once
+def exit_measures() -> Mapping[str, Column]:
     """Aggregates of a spell's days: its first cancellation, its first placement and the earlier of the two."""
     cancelled = F.min(F.when(F.col("n_cancellation") > 0, F.col(DAY)))
     placed = F.min(F.when(F.col("n_placement") > 0, F.col(DAY)))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import ColumnOrName, as_column, holds
+from spellwork.functions.columns import built_once, holds
 from spellwork.functions.dates import parse_time
 from spellwork.journeys.events import DAY, enrich_events
 from spellwork.vocabulary import EMPLOYED_CATEGORIES
@@ -35,23 +35,25 @@ class CleaningRules:
         """The first day on which everything that the register holds is known."""
         return self.last_event + timedelta(days=1)
 
-    def covers_start(self, text: ColumnOrName) -> Column:
+    def covers_start(self, text: str) -> Column:
         """Whether a start is readable and lies between the first day and midnight of the last start."""
-        in_range = as_column(text).between(self.first_day.isoformat(), f"{self.last_start.isoformat()} 00:00:00")
+        in_range = F.col(text).between(self.first_day.isoformat(), f"{self.last_start.isoformat()} 00:00:00")
         return in_range & parse_time(text).isNotNull()
 
-    def may_cover_event(self, text: ColumnOrName) -> Column:
+    @built_once
+    def may_cover_event(self, text: str) -> Column:
         """A test on an event's date text that every covered event passes, without parsing it."""
-        text = as_column(text)
-        return (text >= self.first_day.isoformat()) & (text < self.end_of_record.isoformat())
+        return (F.col(text) >= self.first_day.isoformat()) & (F.col(text) < self.end_of_record.isoformat())
 
+    @built_once
     def covers_event(self) -> Column:
         return holds(F.col(DAY).between(self.first_day, self.last_event))
 
-    def is_employed(self, category: ColumnOrName) -> Column:
-        return holds(as_column(category).isin(*self.employed_categories))
+    def is_employed(self, category: str) -> Column:
+        return holds(F.col(category).isin(*self.employed_categories))
 
-    def is_spell(self, start_text: ColumnOrName, category: ColumnOrName) -> Column:
+    @built_once
+    def is_spell(self, start_text: str, category: str) -> Column:
         return ~self.is_employed(category) & self.covers_start(start_text)
 
 

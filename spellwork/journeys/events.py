@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import named
+from spellwork.functions.columns import built_once, named
 from spellwork.functions.dates import normalize_date
 from spellwork.operators.frames import union_all
 from spellwork.operators.joins import lookup_join, small_lookup_join
@@ -34,20 +34,24 @@ LOG_COLUMNS = (
 )
 
 
+@built_once
 def is_type(event_type: str) -> Column:
     return F.col("movement_type") == event_type
 
 
+@built_once
 def is_placement() -> Column:
     """An interview that ended with the person being hired."""
     return is_type(INTERVIEW) & F.col("movement_result").eqNullSafe(PLACED)
 
 
+@built_once
 def is_exit() -> Column:
     """A cancellation or a placement."""
     return is_type(CANCELLATION) | is_placement()
 
 
+@built_once
 def day_number() -> Column:
     """An event's day as a number that is never null, and lowest for an undated event."""
     return F.coalesce(F.unix_date(DAY), F.unix_date(F.lit("0001-01-01").cast("date")))
@@ -65,7 +69,12 @@ def stack_events(tables: Mapping[str, DataFrame]) -> DataFrame:
     Besides the log's columns, an event keeps its reporting month ``anomes`` and its raw ``date_text``.
     """
     events = union_all(_as_events(event_type, table) for event_type, table in tables.items())
-    return events.withColumn(DAY, normalize_date("date_text"))
+    return events.withColumn(DAY, _filed_day())
+
+
+@built_once
+def _filed_day() -> Column:
+    return normalize_date("date_text")
 
 
 def _as_events(event_type: str, table: DataFrame) -> DataFrame:
@@ -126,6 +135,7 @@ def publish_event_log(log: DataFrame, path: str) -> DataFrame:
     return table_replace(log, path, check=lambda written: require_unique(written, EVENT_KEY))
 
 
+@built_once
 def days_since_start() -> Column:
     """Days from the calendar day on which the spell started to the event."""
     return F.datediff(DAY, F.col("app_start_date").cast("date"))
@@ -140,5 +150,7 @@ def enrich_events(log: DataFrame, spells: DataFrame) -> DataFrame:
 
 def spells_with_event(log: DataFrame, condition: Column, key: str = "application_id") -> DataFrame:
     """All events of the spells that have a matching event; with ``key="ute_id"``, of such people."""
-    matching = log.filter(condition & (F.col(key) != NO_SPELL)).select(key).distinct()
+    matching = log.filter(condition).select(key).distinct()
+    if key == "application_id":
+        matching = matching.filter(F.col(key) != NO_SPELL)
     return lookup_join(log, matching, [key], "left_semi").select(*log.columns)

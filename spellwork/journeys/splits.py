@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import fan_out
+from spellwork.functions.columns import built_once, fan_out
 from spellwork.functions.dates import Moment, midnight, within
 from spellwork.journeys.activity import exit_measures, has_exit, spell_days
 from spellwork.journeys.cleaning import DEFAULT_RULES, SPELL_COLUMNS
@@ -24,6 +24,7 @@ from spellwork.runtime import materialize
 TRAIN, TEST = SIDES = ("train", "test")
 
 
+@built_once
 def on_side(side: str) -> Column:
     return F.col("side") == side
 
@@ -96,6 +97,7 @@ class LabelledSplit(Split):
     def snapshots(self, labelled: DataFrame) -> DataFrame:
         """Expand the rows of ``labelled_spells`` into the rows of the model matrix, each with a ``ref_date``."""
 
+    @built_once
     def label(self) -> Column:
         """The label of a spell that has its ``side`` and its ``exit_date``."""
         return label_as_of(F.when(on_side(TRAIN), self.action_date).otherwise(self.test_labels_as_of), self.ltu_months)

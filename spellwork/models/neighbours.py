@@ -25,7 +25,7 @@ class NeighbourModel(RiskModel):
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``neighbour_no``, with the neighbour, its ``distance`` and the row's ``prob``."""
-        # Training rows have ids from 0 upwards, so those of the queries run downwards from -1.
+        # Training rows have positive ids, so those of the queries are negative.
         queries = materialize(rows.withColumn("id", -1 - F.monotonically_increasing_id()))
         described = self.training.select(
             F.col("id").alias("point_id"),
@@ -61,5 +61,6 @@ def train_neighbours(matrix: Matrix, *, n_neighbors: int = 5, probes: int = PROB
     """
     copy_no = F.row_number().over(Window.partitionBy(*matrix.encoder.features).orderBy(*SNAPSHOT_KEY))
     reachable = matrix.snapshots.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= n_neighbors)
-    rows = Matrix(reachable, matrix.encoder).rows().select(*SNAPSHOT_KEY, "ltu", "features")
-    return NeighbourModel(materialize(rows.withColumn("id", F.monotonically_increasing_id())), n_neighbors, probes)
+    # The ids choose the search's cells, so they follow the keys rather than where the rows happen to lie.
+    rows = Matrix(add_surrogate_key(reachable, SNAPSHOT_KEY, "id"), matrix.encoder).rows()
+    return NeighbourModel(materialize(rows.select("id", *SNAPSHOT_KEY, "ltu", "features")), n_neighbors, probes)

@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 This is cluster pruning (Chierichetti et al., 2007). One point in about a hundred leads a cell, every other
-point joins its nearest leader, and a query is compared with the points of its few nearest cells. Finding the
+point joins a leader near it, and a query is compared with the points of its few nearest cells. Finding the
 nearest leaders is the same problem a hundred times smaller, so the search repeats until the leaders are few
 enough to broadcast. The work per row grows with the logarithm of the number of points.
 """
@@ -44,7 +44,7 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int, probes: int =
     exact = _exact_reach_of_some(queries, points, k)
     probes = max(probes, k)
     while True:
-        found = materialize(_search(queries, points, probes).drop("wanted"))
+        found = materialize(_search(queries.withColumn("probes", F.lit(probes)), points).drop("wanted"))
         reach = _reach(found.filter(F.array_contains(constant(list(exact), "array<bigint>"), F.col("id"))))
         in_reach = sum(reach[query] <= _TOLERATED_REACH * exact[query] for query in exact)
         # With as many probes as points, every cell has been searched.
@@ -59,7 +59,8 @@ def _reach(matches: DataFrame) -> dict[int, float]:
 
 def _exact_reach_of_some(queries: DataFrame, points: DataFrame, k: int) -> dict[int, float]:
     """The distance to the true k-th neighbour for a fixed number of queries, in one pass over the points."""
-    checked = queries.orderBy(F.xxhash64("id")).limit(_CHECKED_QUERIES).toArrow()
+    plenty = queries.sample(fraction=min(1.0, 2 * _CHECKED_QUERIES / max(queries.count(), 1)), seed=0)
+    checked = plenty.orderBy(F.xxhash64("id")).limit(_CHECKED_QUERIES).toArrow()
     compare = _comparison()
 
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,17 +75,18 @@ def _ranked(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("neighbour_no", F.row_number().over(nearest_first))
 
 
-def _search(queries: DataFrame, points: DataFrame, probes: int) -> DataFrame:
+def _search(queries: DataFrame, points: DataFrame) -> DataFrame:
+    """For each query, as many near points as it has ``wanted``, from as many cells as it has ``probes``."""
     size = points.count()
     if size <= _MAX_BROADCAST_POINTS:
         return _search_among_few(queries, points)
 
     leads = F.pmod(F.xxhash64("id", F.lit(size)), F.lit(min(_POINTS_PER_CELL, size // _FEWEST_CELLS))) == 0
     leaders, followers = points.filter(leads), points.filter(~leads)
-    seekers = queries.withColumn("wanted", F.lit(probes)).unionByName(followers.withColumn("wanted", F.lit(1)))
+    seekers = union_all([queries, followers.withColumn("probes", F.lit(1))]).withColumn("wanted", F.col("probes"))
     # A leader is put in its own cell, so no probed cell is empty and every query finds enough points.
     cells = (
-        _search(seekers, leaders, probes)
+        _search(seekers, leaders)
         .select("id", F.col("point_id").alias("cell"))
         .unionByName(leaders.select("id", F.col("id").alias("cell")))
     )
@@ -136,19 +138,20 @@ def _comparison() -> Callable[[pa.Table, pa.Table], pa.Table]:
             return pa.table({})
         asked = queries["features"].combine_chunks().flatten().to_numpy().reshape(queries.num_rows, -1)
         known = points["features"].combine_chunks().flatten().to_numpy().reshape(points.num_rows, -1)
-        wanted = queries["wanted"].to_numpy()
+        ids, wanted = queries["id"].to_numpy(), queries["wanted"].to_numpy()
         closeness = asked @ known.T - (known**2).sum(axis=1) / 2
         matches = []
         for number in range(1, min(wanted.max(), len(known)) + 1):
-            query = np.flatnonzero(wanted >= number)
-            point = closeness[query].argmax(axis=1)
-            closeness[query, point] = -np.inf
+            if wanted.min() < number:
+                ids, asked, closeness, wanted = (part[wanted >= number] for part in (ids, asked, closeness, wanted))
+            best = closeness.argmax(axis=1)
+            closeness[np.arange(len(ids)), best] = -np.inf
             found = {
-                "id": queries["id"].take(query),
-                "wanted": wanted[query],
-                "neighbour_no": np.full(len(query), number, np.int32),
-                "point_id": points["id"].take(point),
-                "distance": np.linalg.norm(asked[query] - known[point], axis=1),
+                "id": ids,
+                "wanted": wanted,
+                "neighbour_no": np.full(len(ids), number, np.int32),
+                "point_id": points["id"].take(best),
+                "distance": np.linalg.norm(asked - known[best], axis=1),
             }
             matches.append(pa.table(found))
         return pa.concat_tables(matches)
