@@ -51,7 +51,7 @@ def repair(spark: SparkSession, given: Arguments) -> DataFrame:
 def upload(spark: SparkSession, given: Arguments) -> DataFrame:
     """Load a folder of export files into the register tables and their event log."""
     tables = upload_with_event_log(read_export_lines(spark, given.files), given.register)
-    return tables.scan(RECEIPTS).groupBy("source", "status").count()
+    return tables.scan(RECEIPTS).groupBy("source", "status").count().orderBy("source", "status")
 
 
 def sheets(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -92,8 +92,11 @@ def score(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables; its help lists them all."""
+    run = all_queries()[given.name]
     options = {"output_dir": given.output_dir} if given.output_dir else {}
-    return all_queries()[given.name](spark, _tables_folder(spark, given.tables), **options)
+    if options and "output_dir" not in inspect.signature(run).parameters:
+        raise ValueError(f"{given.name} writes no tables of its own; use --save to keep its rows.")
+    return run(spark, _tables_folder(spark, given.tables), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,7 +142,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    rows = given.command(start_session(), given)
+    try:
+        rows = given.command(start_session(), given)
+    except (ValueError, FileNotFoundError) as refusal:
+        raise SystemExit(f"spellwork: {refusal}") from refusal
     if rows is not None and given.save:
         table_replace(rows, given.save)
     elif rows is not None:

@@ -16,7 +16,7 @@ from spellwork.operators.joins import join_null_safe
 from spellwork.operators.skew import route_by_key_size
 from spellwork.runtime import materialize
 
-_SLICE, _POSITION = "_slice", "_position"
+_SLICE, _POSITION, _ONLY_KEY = "_slice", "_position", "_only_key"
 
 
 @dataclass(frozen=True)
@@ -117,11 +117,11 @@ def _up_to(ordered: WindowSpec, last_row: int) -> WindowSpec:
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **scans: Scan) -> DataFrame:
     """Add one column per named scan, computed over each key's rows in the given order.
 
-    The order should leave no ties. Without keys, all rows form one sequence. ``rows`` is read more than
+    The order should leave no ties. Without keys, all rows form one hot key. ``rows`` is read more than
     once, so an input that is costly to compute should be materialized first.
     """
     if not keys:
-        return _scan_in_slices(rows, keys, order, scans)
+        return _scan_in_slices(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order, scans).drop(_ONLY_KEY)
     window = Window.partitionBy(*keys).orderBy(*order)
     return route_by_key_size(
         rows,

@@ -1,11 +1,12 @@
 """From raw export lines to keyed register tables and a published event log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spellwork.functions.columns import all_of
 from spellwork.journeys.deliveries import EVENT_LOG, IncrementalEventLog, upload_with_event_log
 from spellwork.journeys.events import publish_event_log
 from spellwork.journeys.register import Register
-from spellwork.plans.standard import DELIVERIES, in_delivery
 from spellwork.runtime import new_work_folder
 from spellwork.sources.constraints import constraint_report
 from spellwork.sources.exports import Delivery, publish_repaired_files
@@ -15,6 +16,9 @@ from spellwork.sources.tables import table_scan
 from spellwork.sources.upload import RECEIPTS, upload_register
 from spellwork.vocabulary import EVENT_TYPES
 
+# The last reporting month of each delivery of the register but the final one.
+_DELIVERY_ENDS = (201412, 201512, 201612)
+
 
 def export_files_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn Latin-1 export files into repaired UTF-8 CSV files, a folder per source, and list their lines."""
@@ -55,6 +59,8 @@ def event_log_incremental_merge(spark: SparkSession, data_dir: str, output_dir:
     """Merge the register into a stored log one delivery at a time, going on after the last one merged."""
     stored = IncrementalEventLog(spark, output_dir or new_work_folder(spark, "event-log"))
     tables = {name: table_scan(spark, data_dir, name) for name in EVENT_TYPES}
-    for delivery in DELIVERIES:
-        stored.merge(delivery, {name: table.filter(in_delivery(delivery)) for name, table in tables.items()})
+    for done in range(len(_DELIVERY_ENDS) + 1):
+        after_earlier = [F.col("anomes") > end for end in _DELIVERY_ENDS[:done]]
+        in_delivery = all_of([*after_earlier, *[F.col("anomes") <= end for end in _DELIVERY_ENDS[done:]]])
+        stored.merge(done + 1, {name: table.filter(in_delivery) for name, table in tables.items()})
     return stored.read()

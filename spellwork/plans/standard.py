@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import all_of
 from spellwork.functions.dates import as_time
 from spellwork.journeys.labels import label_criteria, spell_length
 from spellwork.journeys.register import Register
@@ -24,21 +23,6 @@ REGISTRANT_ATTRIBUTES = ("sexo", "ute_estado_civil", "dhabilitacao_escolar", "dc
 
 LTU_RATE_COLUMNS = ("spells", "ltu_spells", "ltu_rate")
 
-# The last reporting month of each delivery of the register but the final one.
-DELIVERY_ENDS = (201412, 201512, 201612)
-DELIVERIES = range(1, len(DELIVERY_ENDS) + 2)
-
-
-def delivery_number() -> Column:
-    """The delivery, from 1, in which a register row came."""
-    return sum(((F.col("anomes") > end).cast("int") for end in DELIVERY_ENDS), F.lit(1))
-
-
-def in_delivery(number: int) -> Column:
-    """Whether a register row came in that delivery, as a range that a scan can apply."""
-    earlier, later = DELIVERY_ENDS[: number - 1], DELIVERY_ENDS[number - 1 :]
-    return all_of([*[F.col("anomes") > end for end in earlier], *[F.col("anomes") <= end for end in later]])
-
 
 def started_by(day: date) -> Column:
     return F.col("app_start_date") <= as_time(day)

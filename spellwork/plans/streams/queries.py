@@ -11,7 +11,7 @@ from spellwork.journeys.register import Register
 from spellwork.models.catalog import ModelSpec
 from spellwork.models.scorer import Scorer
 from spellwork.operators.filters import filter_time_range
-from spellwork.plans.standard import DELIVERIES, REGISTRATION_SPLIT, delivery_number
+from spellwork.plans.standard import REGISTRATION_SPLIT
 from spellwork.runtime import in_parallel, new_work_folder
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
@@ -22,8 +22,7 @@ from spellwork.vocabulary import APPLICATION, CONVOCATION, EXIT_TYPES
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, path: str) -> DataFrame:
-    tables = ParquetTables(spark, data_dir)
-    return backfill_stream(tables, name, len(DELIVERIES), delivery_number(), f"{path}/input/{name}")
+    return backfill_stream(ParquetTables(spark, data_dir), name, f"{path}/input/{name}")
 
 
 def stream_monthly_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,31 +2,31 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spellwork.sources.layouts import TABLE_LAYOUTS, schema_of
-from spellwork.sources.publishing import VersionedFolder, table_replace
+from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
 
 
 def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder into which files of a register table are delivered, with the table's declared schema."""
-    layout = TABLE_LAYOUTS[name]
-    reader = spark.readStream.schema(schema_of(layout)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).selectExpr(*[field.name for field in layout])
+    reader = spark.readStream.schema(schema_of(TABLE_LAYOUTS[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def backfill_stream(tables: ParquetTables, name: str, batches: int, part: Column, path: str) -> DataFrame:
+def backfill_stream(tables: ParquetTables, name: str, path: str, batches: int = 3) -> DataFrame:
     """Stream all rows of a stored table in about ``batches`` batches.
 
     A batch is made of whole files, so a table with enough of them is streamed where it lies. One with
-    fewer is first laid out under ``path`` by the values of ``part``, once, so a restart finds the same files.
+    fewer is first cut into more files under ``path``, once, so that a restart finds the same files.
     """
     spark, rows, folder = tables.spark, tables.scan(name), tables.path(name)
-    laid_out = VersionedFolder(spark, path)
-    if not laid_out.versions() and len(rows.inputFiles()) < batches:
-        table_replace(rows.withColumn("part", part), path, partition_by=["part"])
-    if laid_out.versions():
-        folder = laid_out.current()
+    copy = VersionedFolder(spark, path)
+    if not copy.versions() and len(rows.inputFiles()) < batches:
+        with copy.publish() as version:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(version)
+    if copy.versions():
+        folder = copy.current()
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return stream_table(spark, name, folder, max(1, math.ceil(len(rows.inputFiles()) / batches)))
+    return stream_table(spark, name, folder, max(1, len(rows.inputFiles()) // batches))

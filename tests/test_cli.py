@@ -52,6 +52,13 @@ def test_a_trained_model_scores_the_open_spells(spark, small_dir, tmp_path):
     assert sorted(scored) == sorted(sql_frame(small_dir, "action_date_split").query("side == 'test'").application_id)
 
 
+def test_a_request_that_cannot_be_met_ends_with_a_plain_message(spark, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="use --save"):
+        run("query", small_dir, "offer_funnel", "--output-dir", tmp_path)
+    with pytest.raises(SystemExit, match="Nothing has been published"):
+        run("score", small_dir, tmp_path, "--on", "2016-01-30")
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from spellwork.journeys.events import stack_events
 from spellwork.plans.streams.queries import stream_monthly_intake, stream_registration_scoring
 from spellwork.sources.publishing import UpsertTable, VersionedFolder
+from spellwork.sources.tables import table_scan
 from spellwork.streaming.aggregates import spell_status
 from spellwork.streaming.sinks import upsert_stream
 from spellwork.streaming.sources import stream_table
@@ -52,7 +53,14 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, small_dir, tmp_path,
 
     intake = stream_monthly_intake(spark, small_dir, str(tmp_path))
     assert_same_rows(rows_of(intake), sql_rows(small_dir, "stream_monthly_intake")[1])
-    assert len(VersionedFolder(spark, str(tmp_path / "table")).versions()) == 4
+    assert len(VersionedFolder(spark, str(tmp_path / "table")).versions()) == 3
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
+    table_scan(spark, small_dir, "application").repartition(6).write.parquet(str(tmp_path / "application.parquet"))
+    intake = stream_monthly_intake(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(rows_of(intake), sql_rows(small_dir, "stream_monthly_intake")[1])
+    assert not (tmp_path / "job" / "input").exists()
 
 
 def test_restarting_the_scoring_keeps_its_model_and_adds_no_rows(spark, small_dir, tmp_path):
