@@ -14,6 +14,7 @@ from spellwork.backtest.runner import run_backtest
 from spellwork.backtest.store import ResultStore
 from spellwork.evaluation.experiments import metric_by_date, summary_across_dates
 from spellwork.features.sets import FEATURE_SETS, FULL_SETS
+from spellwork.journeys.cleaning import DEFAULT_RULES, CleaningRules
 from spellwork.journeys.deliveries import IncrementalEventLog, upload_with_event_log
 from spellwork.journeys.register import Register
 from spellwork.journeys.splits import ActionDateSplit
@@ -25,6 +26,7 @@ from spellwork.runtime import start_session
 from spellwork.sources.exports import publish_repaired_files, read_export_lines
 from spellwork.sources.publishing import VersionedFolder, table_replace
 from spellwork.sources.sheets import LOAD_REPORT, load_sheets
+from spellwork.sources.tables import ParquetTables
 from spellwork.sources.upload import RECEIPTS
 from spellwork.vocabulary import EVENT_TYPES
 
@@ -39,8 +41,9 @@ def _tables_folder(spark: SparkSession, path: str) -> str:
     return (VersionedFolder(spark, path).versions() or [path])[-1]
 
 
-def _register(spark: SparkSession, path: str) -> Register:
-    return Register.in_folder(spark, _tables_folder(spark, path))
+def _register(spark: SparkSession, given: Arguments) -> Register:
+    rules = CleaningRules(last_start=given.last_start, last_event=given.last_event)
+    return Register.in_folder(spark, _tables_folder(spark, given.register), rules)
 
 
 def repair(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -60,15 +63,15 @@ def sheets(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def merge(spark: SparkSession, given: Arguments) -> None:
-    """Merge a delivery of new register rows into a stored event log."""
-    arrived = _register(spark, given.tables)
-    IncrementalEventLog(spark, given.log).merge(given.delivery, {name: arrived.table(name) for name in EVENT_TYPES})
+    """Merge a delivery of new register rows, with keys that are new too, into a stored event log."""
+    arrived = ParquetTables(spark, _tables_folder(spark, given.tables))
+    IncrementalEventLog(spark, given.log).merge(given.delivery, {name: arrived.scan(name) for name in EVENT_TYPES})
 
 
 def backtest(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run or resume the experiment of a JSON file, and append its runs to the result tables."""
     experiment, store = Experiment.from_file(given.config), ResultStore(spark, given.results)
-    run_backtest(_register(spark, given.register), experiment, store).raise_failures()
+    run_backtest(_register(spark, given), experiment, store).raise_failures()
     return filter_by_values(store.results(), {"experiment": [experiment.name]})
 
 
@@ -81,13 +84,13 @@ def compare(spark: SparkSession, given: Arguments) -> DataFrame:
 def train(spark: SparkSession, given: Arguments) -> None:
     """Fit one model as of an action date, and save it with its feature encoding."""
     split, spec = ActionDateSplit(given.on, timedelta(days=given.train_days)), ModelSpec(given.type, given.params)
-    Scorer.fit(_register(spark, given.register), split, spec, given.features).save(spark, given.model)
+    Scorer.fit(_register(spark, given), split, spec, given.features).save(spark, given.model)
 
 
 def score(spark: SparkSession, given: Arguments) -> DataFrame:
     """Score the spells that are open on a day with a saved model."""
     scorer = Scorer.load(spark, given.model)
-    return scorer.score(scorer.caseload(_register(spark, given.register), given.on))
+    return scorer.score(scorer.caseload(_register(spark, given), given.on))
 
 
 def query(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -108,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for path in paths:
             options.add_argument(path)
+        if "register" in paths:
+            day = {"type": date.fromisoformat, "metavar": "DAY", "help": "the last one to count (%(default)s)"}
+            options.add_argument("--last-start", default=DEFAULT_RULES.last_start, **day)
+            options.add_argument("--last-event", default=DEFAULT_RULES.last_event, **day)
         if gives_rows:
             options.add_argument("--save", metavar="PATH", help="publish all rows as Parquet instead of showing some")
         return options

@@ -69,8 +69,8 @@ def _task_count(matrix: Matrix) -> int:
 
 
 def _spread_evenly(matrix: Matrix, tasks: int) -> DataFrame:
-    # A fixed place for every row makes a seeded fit repeatable.
-    placed = matrix.snapshots.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
+    # A fixed, stored place for every row makes a seeded fit repeatable, and a lost cache block cheap to rebuild.
+    placed = materialize(matrix.snapshots.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY))
     return Matrix(placed, matrix.encoder).rows().select("features", "ltu")
 
 

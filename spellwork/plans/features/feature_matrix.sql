@@ -11,9 +11,12 @@ WITH indicators AS (
     SELECT application_id, ref_date, 'total_apps_in_month', load_scaled FROM system_load_feature
     UNION ALL
     SELECT application_id, ref_date, 'prev_apps_within_limit',
-        coalesce((prev_apps_within_limit - avg(prev_apps_within_limit) FILTER (side = 'train') OVER ())
-            / nullif(round(stddev_pop(prev_apps_within_limit) FILTER (side = 'train') OVER (), 12), 0), 0)
-    FROM snapshot_panel JOIN prior_spell_counts USING (application_id)
+        if(count(DISTINCT training) OVER () > 1,
+            (prev_apps_within_limit - avg(training) OVER ()) / stddev_pop(training) OVER (), 0)
+    FROM (
+        SELECT *, if(side = 'train', prev_apps_within_limit, NULL) AS training
+        FROM snapshot_panel JOIN prior_spell_counts USING (application_id)
+    )
     UNION ALL
     SELECT * FROM (UNPIVOT snapshot_event_counts ON COLUMNS(* EXCLUDE (application_id, ref_date)))
     UNION ALL

@@ -1,7 +1,7 @@
 -- The static numbers of the action-date split in long form, standardised over its training spells.
 -- uses: action_date_split, demographic_numbers
 SELECT application_id, feature,
-    coalesce((raw - avg(training) OVER w) / nullif(round(stddev_pop(training) OVER w, 12), 0), 0) AS value
+    if(count(DISTINCT training) OVER w > 1, (raw - avg(training) OVER w) / stddev_pop(training) OVER w, 0) AS value
 FROM (
     SELECT *, if(side = 'train', raw, NULL) AS training
     FROM (

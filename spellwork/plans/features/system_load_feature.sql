@@ -5,7 +5,7 @@ WITH loads AS (
             AS total_apps_in_month
     FROM snapshot_panel
 )
-SELECT *,
-    coalesce((total_apps_in_month - avg(total_apps_in_month) FILTER (side = 'train') OVER ())
-        / nullif(round(stddev_pop(total_apps_in_month) FILTER (side = 'train') OVER (), 12), 0), 0) AS load_scaled
-FROM loads
+SELECT * EXCLUDE (training),
+    if(count(DISTINCT training) OVER () > 1,
+        (total_apps_in_month - avg(training) OVER ()) / stddev_pop(training) OVER (), 0) AS load_scaled
+FROM (SELECT *, if(side = 'train', total_apps_in_month, NULL) AS training FROM loads)

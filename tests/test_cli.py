@@ -51,6 +51,10 @@ def test_a_trained_model_scores_the_open_spells(spark, small_dir, tmp_path):
     scored = [row.application_id for row in read_published(spark, str(tmp_path / "scores")).collect()]
     assert sorted(scored) == sorted(sql_frame(small_dir, "action_date_split").query("side == 'test'").application_id)
 
+    later = ["--on", "2017-05-01", "--last-start", "2017-05-01"]
+    run("score", small_dir, tmp_path / "model", *later, "--save", tmp_path / "scores")
+    assert read_published(spark, str(tmp_path / "scores")).filter("year(app_start_date) = 2017").count() > 0
+
 
 def test_a_request_that_cannot_be_met_ends_with_a_plain_message(spark, small_dir, tmp_path):
     with pytest.raises(SystemExit, match="use --save"):
