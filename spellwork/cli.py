@@ -147,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand, and show or save the rows that it gives."""
     given = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:

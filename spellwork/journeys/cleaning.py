@@ -47,6 +47,7 @@ class CleaningRules:
 
     @built_once
     def covers_event(self) -> Column:
+        """Whether an event's day lies between the first day and the last event."""
         return holds(F.col(DAY).between(self.first_day, self.last_event))
 
     def is_employed(self, category: str) -> Column:
@@ -54,6 +55,7 @@ class CleaningRules:
 
     @built_once
     def is_spell(self, start_text: str, category: str) -> Column:
+        """Whether a registration has a covered start and a category without work."""
         return ~self.is_employed(category) & self.covers_start(start_text)
 
 

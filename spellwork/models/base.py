@@ -57,6 +57,7 @@ def weighted_sum(weights: list[float]) -> Column:
 
 
 def sigmoid(value: Column) -> Column:
+    """Log-odds as a probability."""
     return 1 / (1 + F.exp(-value))
 
 

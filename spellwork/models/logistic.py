@@ -37,6 +37,8 @@ class Coefficient(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel(RiskModel):
+    """A coefficient and a standard error per named feature; None where it has none."""
+
     names: list[str]
     coefficients: list[float | None]
     std_errors: list[float | None]

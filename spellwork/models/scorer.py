@@ -62,6 +62,7 @@ class Scorer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The scorer last saved at ``path``; nothing else is needed to use it."""
         version = VersionedFolder(spark, path).current()
         saved = filesystem.read_json(spark, f"{version}/{_MANIFEST}")
         return cls(

@@ -14,6 +14,8 @@ from spellwork.models.base import RiskModel, labelled_vectors, sigmoid, weighted
 
 @dataclass(frozen=True)
 class SvmModel(RiskModel):
+    """The separating plane, and the slope and offset of the curve from margin to probability."""
+
     weights: list[float]
     intercept: float
     slope: float

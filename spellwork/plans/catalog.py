@@ -31,6 +31,7 @@ def _sql_files() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether a ``.sql`` file states the result of this query."""
     return name in _sql_files()
 
 

@@ -25,6 +25,7 @@ LTU_RATE_COLUMNS = ("spells", "ltu_spells", "ltu_rate")
 
 
 def started_by(day: date) -> Column:
+    """Whether the spell starts no later than midnight at the beginning of a day."""
     return F.col("app_start_date") <= as_time(day)
 
 

@@ -44,6 +44,7 @@ class VersionedFolder:
         return filesystem.read_json(self.spark, f"{version}/{COMMIT_NOTE}")
 
     def next_number(self) -> int:
+        """The number that the next version will get."""
         versions = self.versions()
         return self.note(versions[-1])["number"] + 1 if versions else 1
 

@@ -1,6 +1,7 @@
 """Publishing whole or not at all, upserts, table stores and the shared folder."""
 
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -12,7 +13,7 @@ from spellwork.plans.evaluation.queries import evaluation_grid
 from spellwork.plans.town.queries import active_resident_profile
 from spellwork.runtime import CHECKPOINT_SETTING, new_work_folder, shared_folder
 from spellwork.sources.publishing import UpsertTable, read_published, table_replace
-from spellwork.sources.tables import CatalogTables, table_scan
+from spellwork.sources.tables import CatalogTables, JdbcTables, table_scan
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 
@@ -69,6 +70,15 @@ def test_a_register_can_live_in_the_catalog(spark, small_dir, tmp_path):
     assert Register(tables).spells().count() == len(sql_rows(small_dir, "clean_spells")[1])
 
 
+def test_a_keyed_database_table_is_read_in_ranges():
+    # The session and its address are made up for the test; no database is reached.
+    session, url = MagicMock(), "jdbc:postgresql://database.invalid/centre"
+    session.read.jdbc.return_value.columns = ["table_index", "ute_id"]
+    session.read.jdbc.return_value.first.return_value = (1, 900)
+    JdbcTables(session, url, "register", connections=4).scan("application")
+    session.read.jdbc.assert_called_with(url, "register.application", "table_index", 1, 900, 4, properties={})
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, with just what finding the shared folder needs."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
