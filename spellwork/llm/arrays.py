@@ -1,5 +1,6 @@
 """Ragged data inside a task: many short sequences held as one flat array and their lengths."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,7 +49,7 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
 
 def first_occurrences(codes: np.ndarray) -> np.ndarray:
     """Which elements are the first with their code, for codes given out in order of appearance."""
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return np.diff(np.maximum.accumulate(codes), prepend=codes.dtype.type(-1)) > 0
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -58,14 +59,19 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
-def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive unsigned values along the first axis."""
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of every ``size`` consecutive unsigned values along the first axis."""
     count = max(len(values) - size + 1, 0)
     hashes = np.full((count, *values.shape[1:]), size, np.uint64)
     for shift in range(size):
         hashes *= _BASE
         hashes += values[shift : shift + count]
-    return scramble(hashes)
+    return hashes
+
+
+def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Like ``rolling_hashes``, but every bit is as good as random."""
+    return scramble(rolling_hashes(values, size))
 
 
 def sequence_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -85,7 +91,7 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
-def strings_from(data: np.ndarray, lengths: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
+def strings_from(data: np.ndarray | bytes, lengths: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
     """The inverse of ``utf8_bytes``."""
     return pa.Array.from_buffers(kind, len(lengths), [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)])
 
@@ -96,6 +102,12 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, np.uint32), pc.utf8_length(strings).to_numpy().astype(np.int64)
 
 
+def blank_out(strings: pa.Array, characters: str) -> pa.Array:
+    """Replace the given ASCII characters with spaces."""
+    data, lengths = utf8_bytes(strings)
+    return strings_from(data.tobytes().translate(bytes.maketrans(characters.encode(), b" " * len(characters))), lengths)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, one text after the other, and how many each text has."""
@@ -114,6 +126,11 @@ class Words:
             return cls(values, counts)
         return cls(values.filter(filled), reduce_each(np.add, filled, counts, np.int64))
 
+    @classmethod
+    def folded(cls, texts: pa.Array) -> "Words":
+        """Lower-case texts without nulls, and split them at ASCII white space and punctuation."""
+        return cls.of(blank_out(pc.utf8_lower(texts), string.punctuation))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return sequence_hashes(*utf8_bytes(self.values))

@@ -29,3 +29,11 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a narrow, materialized frame, and mark it for broadcast if that spares a shuffle at little cost."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

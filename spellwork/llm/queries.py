@@ -4,14 +4,17 @@ Each takes a session and the folder that holds the tables. Long outputs are give
 runs can be compared cheaply; the operators themselves return the texts, spans and ids.
 """
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellwork.llm import standard
 from spellwork.llm.exact_search import top_inner_products
 from spellwork.llm.forest_search import nearest_by_cosine
-from spellwork.llm.piece_model import PieceModel
+from spellwork.llm.language import fit_language_identifier
+from spellwork.llm.licenses import scan_licenses
+from spellwork.llm.mixing import plan_mix
+from spellwork.llm.near_duplicates import near_duplicate_classes
+from spellwork.llm.personal_data import find_personal_data
 from spellwork.llm.substrings import remove_repeated_passages
 from spellwork.llm.tokenizer import decode_pieces, encode_pieces
 from spellwork.sources.tables import table_scan
@@ -19,7 +22,9 @@ from spellwork.sources.tables import table_scan
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 REPEAT_WINDOW = 20
-PIECE_MODEL_FILE = "piece_bpe_32k.model"
+# The license phrases and the kinds of personal data that are reported on their own.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,26 +37,88 @@ def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(*_queries_and_rows(spark, folder), NEIGHBOURS, scale=256.0)
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses. The base phrases are always reported, even where a longer signature covers them."""
+    base = F.filter("detections", lambda found: found["rule"].isin(*BASE_PHRASES))
+    return scan_licenses(_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base["label"], "licenses")), ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its least id, and whether it is the one to keep."""
+    classes = near_duplicate_classes(_documents(spark, folder))
+    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("keep"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that has not seen the held-out fifth's labels."""
+    docs = _documents(spark, folder)
+    scored = standard.toxicity_model(docs, table_scan(spark, folder, "labels")).score(docs, into="score")
+    predicted = (F.col("score") >= standard.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", standard.tests_toxicity().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of pieces, with digests of its ids and of the text that they decode to."""
-    return encode_and_decode(table_scan(spark, folder, "documents"), tokenizer_dir).select(
+    model = standard.piece_model(tokenizer_dir)
+    return decode_pieces(encode_pieces(_documents(spark, folder), model), model).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, from models that have not seen the held-out quarter."""
+    docs, held_out = _documents(spark, folder), standard.tests_languages()
+    identified = fit_language_identifier(docs.filter(~held_out)).identify(docs)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "cross_entropy", "rejected"
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of the corpus's size, with no source over three times."""
+    docs = _documents(spark, folder)
+    planned = plan_mix(docs, standard.source_weights(docs), max_copies=standard.MAX_COPIES)
+    taken = F.col("size") * F.col("copies")
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(_documents(spark, folder)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier occurrences of 20 words in a row, and a digest of the rest."""
-    cut = remove_repeated_passages(table_scan(spark, folder, "documents"), REPEAT_WINDOW)
+    cut = remove_repeated_passages(_documents(spark, folder), REPEAT_WINDOW)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``decoded_text`` under the standard model, which ``TOKENIZER_DIR`` holds by default."""
-    model = PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    return decode_pieces(encode_pieces(docs, model), model, into="decoded_text")
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return table_scan(spark, folder, "documents")
 
 
 def _queries_and_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

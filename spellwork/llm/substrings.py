@@ -125,7 +125,8 @@ class _Search:
         lengths = np.concatenate([windows[whole], np.ones_like(singles)]) + self.window - 1
         places = np.concatenate([places[whole], singles])
         routes = {"shard": keys % self.shards, "block": np.full(len(keys), number)}
-        routes = pa.table({**routes, "doc_id": ids[owners_of(words.counts)[places]], "place": places, "length": lengths})
+        routes |= {"doc_id": ids[owners_of(words.counts)[places]], "place": places, "length": lengths}
+        routes = pa.table(routes)
 
         held, known = [], []
         for start in range(0, max(len(routes), 1), _PASSAGES_AT_ONCE):
