@@ -18,12 +18,12 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceModel:
     """A BPE vocabulary, with plain spaces in place of the space mark.
 
-    A symbol is a piece id, or ``size`` plus the code point of a character that has no piece. Id ``size - 1`` is
-    the last piece; -1 stands for no piece, and has the worst rank.
+    A symbol is a piece id, or ``size`` plus the code point of a character that has no piece.
+    The id -1 stands for no piece, and has the worst rank.
     """
 
     size: int

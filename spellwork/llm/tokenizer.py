@@ -78,12 +78,19 @@ def decode_batch(model: PieceModel, lists: pa.ListArray) -> pa.Array:
     showing = reduce_each(np.add, shows, counts, np.int64)
     ids[np.flatnonzero(shows)[offsets_of(showing)[:-1][showing > 0]]] += model.size
     data, lengths = utf8_bytes(surfaces.take(ids))
-    texts = strings_from(data, reduce_each(np.add, lengths, counts), pa.large_binary())
+
+    # A control piece shows nothing, but the bytes on either side of it cannot form one character.
+    cuts = np.sort(np.concatenate([offsets_of(counts), np.flatnonzero(~shows)]))
+    parts = _as_text(strings_from(data, np.diff(offsets_of(lengths)[cuts]), pa.large_binary()))
+    return pc.binary_join(as_lists(parts, counts - showing + 1), "")
+
+
+def _as_text(parts: pa.Array) -> pa.Array:
     try:
-        return texts.cast(pa.string())
+        return parts.cast(pa.string())
     except pa.ArrowInvalid:
-        escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-        return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+        escaped = (part.decode(errors="surrogateescape") for part in parts.to_pylist())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", part) for part in escaped])
 
 
 def _split_words(texts: pa.Array, dummy_prefix: bool) -> tuple[pa.Array, np.ndarray]:
