@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spellwork.evaluation.metrics import Cutoff, metrics_at_k
 from spellwork.evaluation.scores import RUN, scan_by_risk
-from spellwork.functions.columns import constant
 from spellwork.operators.ordered import key_total, next_value, row_number, running_count
 
 
@@ -66,18 +66,13 @@ def roc_auc(scored: DataFrame, k: int) -> DataFrame:
 
 def precision_at_k_curve(scored: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Per run and k: precision, base rate and the share of spells flagged, and their means over the model's runs."""
-    # Only the row at which each list ends is needed; a run shorter than k ends at its last row.
-    list_ends = _ranked(scored).filter(F.col("flagged").isin(*ks) | (F.col("flagged") == F.col("size")))
-    points = (
-        list_ends.withColumn("k_value", F.explode(constant(list(ks), "array<int>")))
-        .filter(F.col("flagged") == F.least("k_value", "size"))
-        .select(
-            *RUN,
-            "k_value",
-            (F.col("hits") / F.col("flagged")).alias("precision_at_k"),
-            (F.col("positives") / F.col("size")).alias("base_rate"),
-            (F.col("flagged") / F.col("size")).alias("population_share"),
-        )
+    size = F.col("flagged") + F.col("fn") + F.col("tn")
+    points = metrics_at_k(scored, [Cutoff(k) for k in ks]).select(
+        *RUN,
+        "k_value",
+        F.col("precision").alias("precision_at_k"),
+        ((F.col("tp") + F.col("fn")) / size).alias("base_rate"),
+        (F.col("flagged") / size).alias("population_share"),
     )
     model = Window.partitionBy("model_id", "k_value")
     return points.withColumns(

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.evaluation.scores import RUN, scan_by_risk
-from spellwork.evaluation.subsets import SUBSET_KEY, Subset, subset_descriptions, with_ceilings
+from spellwork.evaluation.scores import RUN, by_risk, scan_by_risk
+from spellwork.evaluation.subsets import SUBSET_KEY, Subset, members_and_totals, subset_figures
 from spellwork.functions.columns import fan_out, named
 from spellwork.operators.counting import melt
-from spellwork.operators.ordered import key_total, row_number, running_count
+from spellwork.operators.ordered import key_total, row_number, scan, top_per_key
 
 NUMBER, PERCENT = CUTOFF_TYPES = ("number", "percent")
 CLASSES = ("TP", "FP", "FN", "TN")
@@ -53,17 +53,28 @@ def confusion(size: Column, positives: Column, flagged: Column, hits: Column) ->
     }
 
 
-def _confusion_at_cutoffs(ranked: DataFrame, keys: Sequence[str], cutoffs: Sequence[Cutoff]) -> DataFrame:
-    """From rows with their ``list_rank`` and their list's ``size``: the confusion per key and cutoff."""
+def _confusion_at_cutoffs(
+    members: DataFrame, totals: DataFrame, keys: Sequence[str], cutoffs: Sequence[Cutoff]
+) -> DataFrame:
+    """The confusion per list and cutoff, from the lists' members and their ``size`` and ``positives``.
+
+    Fixed numbers need only the top of each list. A percentage grows with its list, which is then ranked whole.
+    """
+    members = members.select(*keys, "application_id", "prob", "ltu")
+    if all(cutoff.type == NUMBER for cutoff in cutoffs):
+        longest = max(cutoff.value for cutoff in cutoffs)
+        ranked = top_per_key(members, keys, by_risk(), longest, "list_rank").withColumn("ranked", F.lit(longest))
+    else:
+        ranked = scan(members, keys, by_risk(), list_rank=row_number(), ranked=key_total(F.lit(1)))
     outcomes = []
     for cutoff in cutoffs:
-        flagged = cutoff.flagged(F.col("size"))
-        hits = F.count_if(F.col("ltu") & (F.col("list_rank") <= flagged))
-        outcome = {"k_type": cutoff.type, "k_value": cutoff.value, "flagged": flagged, "hits": hits}
-        outcomes.append(F.struct(*named(outcome)))
+        hits = F.count_if(F.col("ltu") & (F.col("list_rank") <= cutoff.flagged(F.col("ranked"))))
+        outcome = {"k_type": cutoff.type, "k_value": cutoff.value, "flagged": cutoff.flagged(F.sum("size"))}
+        outcomes.append(F.struct(*named(outcome), hits.alias("hits")))
     return (
-        ranked.groupBy(*keys, "size")
-        .agg(F.count_if("ltu").alias("positives"), F.array(*outcomes).alias("outcomes"))
+        ranked.unionByName(totals, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*named({"size": F.sum("size"), "positives": F.sum("positives"), "outcomes": F.array(*outcomes)}))
         .select(*keys, "size", "positives", F.inline("outcomes"))
         .withColumns(confusion(F.col("size"), F.col("positives"), F.col("flagged"), F.col("hits")))
         .drop("hits")
@@ -72,31 +83,15 @@ def _confusion_at_cutoffs(ranked: DataFrame, keys: Sequence[str], cutoffs: Seque
 
 def metrics_at_k(scored: DataFrame, cutoffs: Sequence[Cutoff]) -> DataFrame:
     """Per run and cutoff: the confusion counts, ``precision``, ``recall`` and ``accuracy``. Runs are ranked once."""
-    ranked = scan_by_risk(scored, list_rank=row_number(), size=key_total(F.lit(1)))
-    return _confusion_at_cutoffs(ranked, RUN, cutoffs).drop("size", "positives")
+    totals = scored.groupBy(*RUN).agg(F.count("*").alias("size"), F.count_if("ltu").alias("positives"))
+    return _confusion_at_cutoffs(scored, totals, RUN, cutoffs).drop("size", "positives")
 
 
 def evaluation_grid(scored: DataFrame, subsets: Sequence[Subset], cutoffs: Sequence[Cutoff]) -> DataFrame:
-    """One row per run, subset, cutoff and ``metric``, with its ``value`` when ranking within the subset.
-
-    A run is sorted once: a spell's rank in a subset is the running count of the subset's members.
-    """
-    subsets = list(dict.fromkeys(subsets))
-    scans, in_each_subset = {}, subset_descriptions(subsets)
-    for place, subset in enumerate(in_each_subset):
-        member = F.col("months_in_system") <= subset["month_threshold"]
-        rank, size = f"rank_{place}", f"size_{place}"
-        scans |= {rank: running_count(member), size: key_total(F.when(member, 1).otherwise(0))}
-        subset |= {"ltu": F.col("ltu") & member, "list_rank": F.col(rank), "size": F.col(size)}
-    ranked = scan_by_risk(with_ceilings(scored, subsets), **scans).select(*RUN, fan_out(in_each_subset))
-    return _confusion_at_cutoffs(ranked, SUBSET_KEY, cutoffs).select(
-        *SUBSET_KEY,
-        F.col("size").alias("subset_size"),
-        F.try_divide("positives", "size").alias("subset_ltu_prop"),
-        "k_type",
-        "k_value",
-        fan_out({"metric": metric, "value": F.col(metric)} for metric in METRICS),
-    )
+    """One row per run, subset, cutoff and ``metric``, with its ``value`` when ranking within the subset."""
+    values = fan_out({"metric": metric, "value": F.col(metric)} for metric in METRICS)
+    measured = _confusion_at_cutoffs(*members_and_totals(scored, subsets), SUBSET_KEY, cutoffs)
+    return measured.select(*SUBSET_KEY, *subset_figures(), "k_type", "k_value", values)
 
 
 def confusion_class(flagged: Column) -> Column:

@@ -9,11 +9,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import ColumnOrName
+from spellwork.functions.columns import ColumnOrName, named
 from spellwork.functions.dates import average_months
 from spellwork.journeys.labels import LTU_MONTHS, label_as_of
 from spellwork.operators.filters import filter_by_values
-from spellwork.operators.ordered import Scan, row_number, scan
+from spellwork.operators.ordered import Scan, row_number, scan, top_per_key
 from spellwork.runtime import materialize
 
 RUN = ("model_id", "train_test_id")
@@ -21,6 +21,12 @@ RUN = ("model_id", "train_test_id")
 RISK_LIST_COLUMNS = ("sexo", "dfreguesia", "dhabilitacao_escolar", "candidatura_rinsc", "ute_idade", "ute_estado_civil")
 
 
+def as_stored_scores(scored: DataFrame, model_id: str, train_test_id: str, *extra: ColumnOrName) -> DataFrame:
+    """A model's scored snapshots in the layout of ``model_scores``, followed by any extra columns."""
+    run = named({"model_id": model_id, "train_test_id": train_test_id})
+    return scored.select("application_id", *run, "ref_date", "prob", *extra)
+
+
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The distinct scores that are numbers."""
     return scores.filter(F.col("prob").isNotNull() & ~F.isnan("prob")).distinct()
@@ -58,9 +64,14 @@ def scores_with_outcomes(
     )
 
 
+def by_risk() -> list[ColumnOrName]:
+    """The order of a list: the riskiest spell first, ties by rising ``application_id``."""
+    return [F.desc("prob"), "application_id"]
+
+
 def scan_by_risk(scored: DataFrame, **scans: Scan) -> DataFrame:
-    """Go through each run from the riskiest spell down, ties by rising ``application_id``."""
-    return scan(scored, RUN, [F.desc("prob"), "application_id"], **scans)
+    """Go through each whole run ``by_risk``."""
+    return scan(scored, RUN, by_risk(), **scans)
 
 
 def risk_list(
@@ -81,9 +92,11 @@ def risk_list(
     listed = usable_scores(latest).withColumnRenamed("prob", "ltu_risk_score")
     listed = listed.join(applications, F.col("application_id") == F.col("table_index"))
     shown = ["ute_id", "ltu_risk_score", *columns]
-    listed = materialize(filter_by_values(listed, filters or {}).select(*RUN, "application_id", *shown))
-    ranked = scan(listed, RUN, [*(order or [F.desc("ltu_risk_score")]), "application_id"], list_rank=row_number())
-    paged = ranked.withColumn("page_no", F.ceil(F.col("list_rank") / page_size))
-    if page is not None:
-        paged = paged.filter(F.col("page_no") == page)
-    return paged.select(*RUN, "application_id", "list_rank", "page_no", *shown)
+    listed = filter_by_values(listed, filters or {}).select(*RUN, "application_id", *shown)
+    order = [*(order or [F.desc("ltu_risk_score")]), "application_id"]
+    page_no = F.ceil(F.col("list_rank") / page_size)
+    if page is None:
+        ranked = scan(materialize(listed), RUN, order, list_rank=row_number())
+    else:
+        ranked = top_per_key(listed, RUN, order, page * page_size, "list_rank").filter(page_no == page)
+    return ranked.select(*RUN, "application_id", "list_rank", page_no.alias("page_no"), *shown)

@@ -1,9 +1,14 @@
-"""Scaling numbers and turning categories into indicators, with figures learnt on training rows only."""
+"""Scaling numbers and turning categories into indicators, with figures learnt on training rows only.
 
-from collections import defaultdict
+A categorical feature may have any number of values. They are found and joined as a table, and come together in
+one place only for a model, which has a weight for each of them anyway.
+"""
+
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +16,9 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import constant, zero_if_constant
 
-# A matrix has one column per level, so a categorical feature that is really free text must be refused.
-MAX_LEVELS = 4096
+# The last digits of a sum depend on how its rows were partitioned. Without them, every cluster scales alike.
+_SIGNIFICANT_DIGITS = 12
+_LEVELS_PER_BUCKET = 16
 
 
 class Scale(NamedTuple):
@@ -29,13 +35,18 @@ class Scale(NamedTuple):
 UNSCALED = Scale(0.0, 1.0)
 
 
+def deviation(feature: Column | str) -> Column:
+    """The population deviation, which is exactly 0 if all values are equal."""
+    return zero_if_constant(feature, F.stddev_pop(feature))
+
+
 def fit_scales(training: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
     """Each feature's scale over the given rows, in one pass."""
     if not features:
         return {}
-    figures = [F.array(F.avg(name), zero_if_constant(name, F.stddev_pop(name))) for name in features]
-    row = training.agg(*figures).first()
-    return {name: Scale(mean or 0.0, spread or 0.0) for name, (mean, spread) in zip(features, row, strict=True)}
+    row = training.agg(*[F.array(F.avg(name), deviation(name)) for name in features]).first()
+    rounded = ([float(f"{figure or 0:.{_SIGNIFICANT_DIGITS}g}") for figure in figures] for figures in row)
+    return {name: Scale(*figures) for name, figures in zip(features, rounded, strict=True)}
 
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
@@ -43,51 +54,51 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return rows.withColumns({name: scale.apply(name) for name, scale in scales.items()})
 
 
-def fit_levels(
-    rows: DataFrame, features: Sequence[str], is_training: Column, shared_only: bool = True
-) -> dict[str, list[str]]:
-    """The values of each categorical feature that get an indicator.
+def category_levels(features: Sequence[str]) -> Column:
+    """One row of ``category`` and ``level`` for each categorical feature of a row."""
+    pairs = ", ".join(f"named_struct('category', '{name}', 'level', {name})" for name in features)
+    return F.inline(F.expr(f"array({pairs})").cast("array<struct<category: string, level: string>>"))
+
+
+def fit_levels(rows: DataFrame, features: Sequence[str], is_training: Column, shared_only: bool = True) -> DataFrame:
+    """The values of each categorical feature that get an indicator, as ``category`` and ``level``.
 
     These are its training values but the first in code-point order, which is the baseline. With
     ``shared_only``, a value must occur in the other rows too.
     """
-    if not features:
-        return {}
-    found = (
-        rows.select(is_training.alias("training"), F.posexplode(F.array(*features)).alias("place", "level"))
-        .dropna(subset=["level"])
-        .groupBy("place", "level")
-        .agg(F.bool_or("training").alias("trained"), (~F.bool_and("training")).alias("shared"))
-        .filter("trained")
-        .orderBy("place", "level")
-        .limit(MAX_LEVELS + 1)
-        .collect()
+    values = rows.select(is_training.alias("training"), category_levels(features)).dropna(subset=["level"])
+    # There is one baseline for each feature.
+    baselines = F.broadcast(values.filter("training").groupBy("category").agg(F.min("level").alias("level")))
+    return (
+        values.groupBy("category", "level")
+        .agg((F.bool_or("training") & ~(F.bool_and("training") & shared_only)).alias("wanted"))
+        .filter("wanted")
+        .join(baselines, ["category", "level"], "left_anti")
+        .drop("wanted")
     )
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"The categorical features have more than {MAX_LEVELS} values; recode them into groups.")
-    values = defaultdict(list)
-    for value in found:
-        values[features[value.place]].append(value)
-    return {name: [value.level for value in values[name][1:] if value.shared or not shared_only] for name in features}
-
-
-def one_hot(feature: str, levels: Sequence[str]) -> list[Column]:
-    """One indicator per level: 1 if the feature has that value, else 0."""
-    value = F.col(feature)
-    return [value.eqNullSafe(level).cast("double") for level in levels]
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """How raw features become a vector: scaled numbers first, then one indicator per level."""
+    """How raw features become a sparse vector: scaled numbers first, then one indicator per level."""
 
     scales: Mapping[str, Scale]
     levels: Mapping[str, Sequence[str]]
 
+    @cached_property
+    def indicators(self) -> dict[str, Sequence[str]]:
+        """The categories that have levels, in vector order: the one with the most comes last."""
+        return dict(sorted(((name, levels) for name, levels in self.levels.items() if levels), key=lambda c: len(c[1])))
+
+    @property
+    def widest(self) -> int:
+        """The number of indicators of the last category."""
+        return max(map(len, self.levels.values()), default=0)
+
     @property
     def names(self) -> list[str]:
         """The name of each position in the vector; an indicator is called ``<feature>_<value>``."""
-        return [*self.scales, *[f"{name}_{level}" for name, levels in self.levels.items() for level in levels]]
+        return [*self.scales, *[f"{name}_{level}" for name, levels in self.indicators.items() for level in levels]]
 
     @property
     def features(self) -> list[str]:
@@ -103,17 +114,13 @@ class Encoder:
 
     @cached_property
     def vector(self) -> Column:
-        """The encoded row as an array of doubles. A null or unseen category sets no indicator."""
-        indicators = [indicator for name, levels in self.levels.items() for indicator in one_hot(name, levels)]
-        return F.array(*[scale.apply(name) for name, scale in self.scales.items()], *indicators)
-
-    def entries(self) -> Column:
-        """The encoded row as one row of ``feature`` and ``value`` per raw feature; no name if no indicator is set."""
-        cells = [F.struct(F.lit(name), scale.apply(name)) for name, scale in self.scales.items()]
-        for name, levels in self.levels.items():
-            indicators = constant({level: f"{name}_{level}" for level in levels}, "map<string, string>")
-            cells.append(F.struct(F.try_element_at(indicators, name), F.lit(1.0)))
-        return F.inline(F.array(*cells)).alias("feature", "value")
+        """The encoded row as its rising ``places`` and their ``values``. A null or unseen category sets nothing."""
+        firsts = accumulate(map(len, self.indicators.values()), initial=len(self.scales))
+        lookups = [one_hot(name, levels, first) for (name, levels), first in zip(self.indicators.items(), firsts)]
+        places = F.array_compact(F.array(*map(F.lit, range(len(self.scales))), *lookups))
+        numbers = F.array(*[scale.apply(name) for name, scale in self.scales.items()])
+        values = F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(places) - len(self.scales)))
+        return F.struct(places.alias("places"), values.alias("values"))
 
     def to_json(self) -> dict[str, Any]:
         return {"scales": dict(self.scales), "levels": dict(self.levels)}
@@ -121,3 +128,14 @@ class Encoder:
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> Self:
         return cls({name: Scale(*scale) for name, scale in saved["scales"].items()}, saved["levels"])
+
+
+def one_hot(feature: str, levels: Sequence[str], first_place: int = 0) -> Column:
+    """The place of the indicator that a row's value sets; null if it sets none.
+
+    Spark searches a map entry by entry, so many levels are spread over small maps by their checksum.
+    """
+    buckets = [{} for _ in range(len(levels) // _LEVELS_PER_BUCKET + 1)]
+    for place, level in enumerate(levels, start=first_place):
+        buckets[zlib.crc32(level.encode()) % len(buckets)][level] = place
+    return F.try_element_at(constant(buckets, "array<map<string, int>>")[F.crc32(feature) % len(buckets)], feature)

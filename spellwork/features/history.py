@@ -49,13 +49,15 @@ def monthly_intake(spells: DataFrame, **measures: Column) -> DataFrame:
     return spells.groupBy(*start_month()).agg(F.count("*").alias("spells"), *named(measures))
 
 
-def system_load(snapshots: DataFrame, intake: DataFrame, lag_months: int = 0) -> DataFrame:
-    """Add ``total_apps_in_month``: the intake of the calendar month of ``ref_date``, 0 if it had none.
+def system_load(
+    snapshots: DataFrame, intake: DataFrame, lag_months: int = 0, name: str = "total_apps_in_month"
+) -> DataFrame:
+    """Add the intake of the calendar month of ``ref_date``, 0 if it had none.
 
     That month runs on past ``ref_date``. With ``lag_months=1`` the last complete month is used instead.
     """
     month = F.add_months(F.make_date("start_year", "start_month", F.lit(1)), lag_months)
     # One row per calendar month, whatever the size of the register.
-    load = F.broadcast(intake.select(month.alias("_month"), F.col("spells").alias("total_apps_in_month")))
+    load = F.broadcast(intake.select(month.alias("_month"), F.col("spells").alias(name)))
     joined = snapshots.join(load, F.trunc("ref_date", "month") == F.col("_month"), "left")
-    return joined.drop("_month").fillna({"total_apps_in_month": 0})
+    return joined.drop("_month").fillna({name: 0})

@@ -1,42 +1,39 @@
 """Aligned training and test matrices."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellwork.features.encoding import UNSCALED, Encoder, fit_levels, fit_scales
-from spellwork.features.history import HISTORY_LIMIT
-from spellwork.features.sets import (
-    CATEGORIES,
-    DYNAMIC,
-    FULL_SETS,
-    PRIOR_SPELLS,
-    STATIC_NUMBERS,
-    SYSTEM_LOAD,
-    features_of,
-    snapshot_features,
-    spell_features,
-)
+from spellwork.features.encoding import UNSCALED, Encoder, Scale, category_levels, deviation, fit_levels, fit_scales
+from spellwork.features.inputs import DEFAULT_SETTINGS, FeatureInputs, FeatureSettings
+from spellwork.features.sets import CATEGORIES, DYNAMIC, FULL_SETS, PRIOR_SPELLS, SPELL_NUMBERS, SYSTEM, features_of
+from spellwork.functions.columns import fan_out, named
 from spellwork.journeys.register import Register
-from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
-from spellwork.journeys.splits import TEST, TRAIN, LabelledSplit, on_side
-from spellwork.runtime import in_parallel, materialize
+from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from spellwork.journeys.splits import SIDES, TEST, TRAIN, LabelledSplit, on_side
+from spellwork.operators.frames import union_all
+from spellwork.operators.joins import small_lookup_join
+from spellwork.runtime import in_parallel, materialize, side_by_side
+
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 250_000
 
 
 @dataclass(frozen=True)
 class Matrix:
     """Snapshots with their raw features, and the encoder that turns these into vectors.
 
-    The raw features are what is stored; they are far narrower than the vectors. Both sides of a split
-    share one encoder, so their vectors have the same features in the same order.
+    The raw features are what is stored. Both sides of a split have the same features in the same order, and
+    share their scales too unless there is a ``test_encoder``. ``tasks`` is set once the rows are ``laid_out``.
     """
 
     snapshots: DataFrame
     encoder: Encoder
+    test_encoder: Encoder | None = None
+    tasks: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -48,58 +45,125 @@ class Matrix:
 
     @property
     def test(self) -> Self:
-        return type(self)(self.snapshots.filter(on_side(TEST)), self.encoder)
+        return type(self)(self.snapshots.filter(on_side(TEST)), self.test_encoder or self.encoder)
 
     def only(self, sets: Sequence[str]) -> Self:
         """The same rows with the features of some sets only."""
         features = features_of(sets)
-        dropped = [name for name in self.encoder.features if name not in features]
-        return type(self)(self.snapshots.drop(*dropped), self.encoder.only(features))
+        snapshots = self.snapshots.drop(*[name for name in self.encoder.features if name not in features])
+        test_encoder = self.test_encoder and self.test_encoder.only(features)
+        return type(self)(snapshots, self.encoder.only(features), test_encoder, self.tasks)
 
     def rows(self) -> DataFrame:
-        """The snapshots with one array ``features`` in place of their raw features."""
+        """The snapshots with one sparse vector ``features`` in place of their raw features."""
         return self.snapshots.withColumn("features", self.encoder.vector).drop(*self.encoder.features)
 
+    def laid_out(self) -> Self:
+        """The rows stored for fitting, each in a place that follows from the data alone.
+
+        So a seeded fit gives the same model on any cluster, and a lost cache block is cheap to rebuild. Tasks grow
+        in number and in size alike, until they would be too large to cache.
+        """
+        if self.tasks:
+            return self
+        size = self.snapshots.count()
+        if not size:
+            raise ValueError("There are no training rows to fit a model on.")
+        balanced = 2 ** round(math.log2(size / _FEWEST_ROWS_PER_TASK) / 2)
+        tasks = max(math.ceil(balanced), math.ceil(size / _MOST_ROWS_PER_TASK))
+        placed = self.snapshots.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
+        return replace(self, snapshots=materialize(placed), tasks=tasks)
+
+
+class Panel:
+    """The stored snapshots of one split with their raw features, from which scales and levels are learnt.
+
+    Static numbers are scaled over spells, so that a long spell weighs no more than a short one. The system and
+    history features are scaled over snapshots; event counts and the spell's age are left as they are.
+    """
+
+    def __init__(self, inputs: FeatureInputs, split: LabelledSplit):
+        self._features, self._settings = inputs.features, inputs.settings
+        snapshot_no = F.row_number().over(Window.partitionBy("application_id").orderBy("ref_date"))
+        numbered = inputs.snapshot_features(split).withColumn("snapshot_no", snapshot_no)
+        # A spell that ends before its first snapshot is always a training spell. It has no row in the matrix,
+        # but it keeps one here, since it counts for the scaling.
+        rows = inputs.spell_features(split).join(numbered, "application_id", "inner" if split.at_risk_only else "left")
+        self._rows = materialize(rows.fillna({"side": TRAIN, "snapshot_no": 1}))
+        self.snapshots = self._rows.dropna(subset=["ref_date"]).select(*SNAPSHOT_COLUMNS, "ute_id", *self._features)
+
+    def matrix(self) -> Matrix:
+        """The matrix that models read; its ``train`` and ``test`` are the two sides."""
+        fits = [lambda: self._scales(TRAIN), lambda: self._levels().collect()]
+        scales, found = side_by_side(self._rows.sparkSession, *fits)
+        levels = {name: [] for name in self._chosen(CATEGORIES)}
+        for category, level in sorted(found):
+            levels[category].append(level)
+        test_encoder = Encoder(self._scales(TEST), levels) if self._settings.scales_each_side else None
+        return Matrix(self.snapshots, Encoder(scales, levels), test_encoder)
+
     def entries(self) -> DataFrame:
         """The matrix in long form, as ``feature`` and ``value``, without the indicators that are 0."""
-        cells = self.snapshots.select("*", self.encoder.entries()).drop(*self.encoder.features)
-        return cells.filter(F.col("feature").isNotNull())
+        fits = [lambda: self._scales(TRAIN), lambda: materialize(self._levels())]
+        scales, levels = side_by_side(self._rows.sparkSession, *fits)
+        values = {name: scale.apply(name) for name, scale in scales.items()}
+        if self._settings.scales_each_side:
+            own = self._scales(TEST)
+            values = {name: F.when(on_side(TEST), own[name].apply(name)).otherwise(values[name]) for name in values}
+        numbers = fan_out({"feature": name, "value": value} for name, value in values.items())
+        categories = self.snapshots.select(*SNAPSHOT_COLUMNS, category_levels(self._chosen(CATEGORIES)))
+        indicator = named({"feature": F.concat_ws("_", "category", "level"), "value": 1.0})
+        indicators = small_lookup_join(categories, levels, ["category", "level"]).select(*SNAPSHOT_COLUMNS, *indicator)
+        return union_all([self.snapshots.select(*SNAPSHOT_COLUMNS, numbers), indicators])
+
+    def scaling_shifts(self) -> DataFrame:
+        """Per scaled feature: each side's figures, and how far test values move if their side is scaled by itself."""
+        train, test = in_parallel(self._rows.sparkSession, self._scales, SIDES)
+        values = self._values_to_scale()
+
+        def describe(name: str) -> Column:
+            own = {side: F.when(on_side(side), F.col(name)) for side in SIDES}
+            shift = F.when(own[TEST].isNotNull(), F.abs(test[name].apply(name) - train[name].apply(name)))
+            figures = {"feature": name} | {f"n_{side}": F.count(own[side]) for side in SIDES}
+            for side in SIDES:
+                figures |= {f"{side}_mean": F.avg(own[side]), f"{side}_std": deviation(own[side])}
+            return F.struct(*named(figures | {"mean_shift": F.avg(shift), "max_shift": F.max(shift)}))
+
+        return values.agg(F.array(*map(describe, values.drop("side").columns)).alias("all")).select(F.inline("all"))
+
+    def _chosen(self, group: Sequence[str]) -> list[str]:
+        return [name for name in group if name in self._features]
+
+    def _values_to_scale(self) -> DataFrame:
+        once_per_spell, observed = F.col("snapshot_no") == 1, F.isnotnull("ref_date")
+        counted = {name: F.when(once_per_spell, F.col(name)) for name in self._chosen(SPELL_NUMBERS)}
+        counted |= {name: F.when(observed, F.col(name)) for name in self._chosen([*SYSTEM, PRIOR_SPELLS])}
+        return self._rows.select("side", *named(counted))
+
+    def _scales(self, side: str) -> dict[str, Scale]:
+        values = self._values_to_scale().filter(on_side(side)).drop("side")
+        return fit_scales(values, values.columns) | dict.fromkeys(self._chosen(DYNAMIC), UNSCALED)
+
+    def _levels(self) -> DataFrame:
+        spells = self._rows.filter(F.isnotnull("ref_date") & (F.col("snapshot_no") == 1))
+        return fit_levels(spells, self._chosen(CATEGORIES), on_side(TRAIN), self._settings.shared_levels_only)
+
+
+def feature_panel(
+    register: Register,
+    split: LabelledSplit,
+    sets: Sequence[str] = FULL_SETS,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> Panel:
+    """The panel of one split for the named feature sets. Several splits should share their ``FeatureInputs``."""
+    return Panel(FeatureInputs(register, [split], features_of(sets), settings).stored(), split)
 
 
 def feature_matrix(
     register: Register,
     split: LabelledSplit,
     sets: Sequence[str] = FULL_SETS,
-    history_limit: timedelta = HISTORY_LIMIT,
-    shared_levels_only: bool = True,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> Matrix:
-    """The matrix of a split for the named feature sets; its ``train`` and ``test`` are the two sides.
-
-    Static numbers are scaled over training spells, so that a long spell weighs no more than a short one.
-    The system and history features are scaled over training snapshots; event counts and the spell's age
-    are left as they are. With ``shared_levels_only``, a category gets an indicator only if both sides have it.
-    """
-    features = features_of(sets)
-    spells = spell_features(register, split, features, history_limit)
-    snapshot_no = F.row_number().over(Window.partitionBy("application_id").orderBy("ref_date"))
-    numbered = snapshot_features(register, split, features).withColumn("snapshot_no", snapshot_no)
-    # A spell that ends before its first snapshot is always a training spell. It has no row in the matrix,
-    # but it keeps one here, since it counts for the scaling.
-    rows = materialize(spells.join(numbered, "application_id", "left").fillna({"side": TRAIN, "snapshot_no": 1}))
-    snapshots = rows.dropna(subset=["ref_date"]).select(*SNAPSHOT_COLUMNS, "ute_id", *features)
-    return Matrix(snapshots, _fit_encoder(rows, features, shared_levels_only))
-
-
-def _fit_encoder(rows: DataFrame, features: Sequence[str], shared_levels_only: bool) -> Encoder:
-    def chosen(group: Sequence[str]) -> list[str]:
-        return [name for name in group if name in features]
-
-    training, observed, once_per_spell = on_side(TRAIN), F.isnotnull("ref_date"), F.col("snapshot_no") == 1
-    counted = {name: F.when(once_per_spell, F.col(name)) for name in chosen(STATIC_NUMBERS)}
-    counted |= {name: F.when(observed, F.col(name)) for name in chosen([SYSTEM_LOAD, PRIOR_SPELLS])}
-    fits = [
-        lambda: fit_scales(rows.filter(training).withColumns(counted), list(counted)),
-        lambda: fit_levels(rows.filter(observed & once_per_spell), chosen(CATEGORIES), training, shared_levels_only),
-    ]
-    scales, levels = in_parallel(rows.sparkSession, lambda fit: fit(), fits)
-    return Encoder(scales | dict.fromkeys(chosen(DYNAMIC), UNSCALED), levels)
+    """The matrix of one split for the named feature sets."""
+    return feature_panel(register, split, sets, settings).matrix()

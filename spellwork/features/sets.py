@@ -1,17 +1,8 @@
-"""Named sets of features, and computing their raw values for snapshots of spells."""
+"""Named sets of features."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from spellwork.features.dynamic import EVENT_COUNTS, events_so_far, months_so_far
-from spellwork.features.history import HISTORY_LIMIT, monthly_intake, prior_spells_in_window, system_load
-from spellwork.features.static import static_features
-from spellwork.journeys.register import Register
-from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
-from spellwork.journeys.splits import SIDES, LabelledSplit, Split
+from spellwork.features.dynamic import EVENT_COUNTS
 
 STATIC_NUMBERS = ("age", "time_since_exit", "number_dependents", "experience_intended_prof", "experience_prev_prof")
 CATEGORIES = (
@@ -41,13 +32,15 @@ CATEGORIES = (
     "training_area",
 )
 STATIC = (*STATIC_NUMBERS, *CATEGORIES)
-SYSTEM_LOAD = "total_apps_in_month"
+SQUARED_AGE = "age2"
+SPELL_NUMBERS = (*STATIC_NUMBERS, SQUARED_AGE)
+SYSTEM_LOAD, PREVIOUS_LOAD = SYSTEM = ("total_apps_in_month", "total_apps_prev_month")
 PRIOR_SPELLS = "prev_apps_within_limit"
 SPELL_AGE = "months_so_far"
 DYNAMIC = (*EVENT_COUNTS, SPELL_AGE)
 
 # The order of features in every matrix.
-ALL_FEATURES = (*STATIC_NUMBERS, SYSTEM_LOAD, PRIOR_SPELLS, *DYNAMIC, *CATEGORIES)
+ALL_FEATURES = (*SPELL_NUMBERS, *SYSTEM, PRIOR_SPELLS, *DYNAMIC, *CATEGORIES)
 
 FEATURE_SETS = {
     "basic": (
@@ -61,7 +54,10 @@ FEATURE_SETS = {
         "is_disabled",
     ),
     "demographics": STATIC,
+    "demographic-numbers": STATIC_NUMBERS,
+    "squared-age": (SQUARED_AGE,),
     "system": (SYSTEM_LOAD,),
+    "previous-month": (PREVIOUS_LOAD,),
     "historical": (PRIOR_SPELLS,),
     "dynamic": DYNAMIC,
     "dynamic-with-app-length": DYNAMIC,
@@ -77,34 +73,3 @@ def features_of(sets: Sequence[str]) -> list[str]:
         raise ValueError(f"Feature sets must be chosen from {sorted(FEATURE_SETS)}, but got {list(sets)}.")
     chosen = {feature for name in sets for feature in FEATURE_SETS[name]}
     return [feature for feature in ALL_FEATURES if feature in chosen]
-
-
-def spell_features(
-    register: Register, split: Split, features: Sequence[str], history_limit: timedelta = HISTORY_LIMIT
-) -> DataFrame:
-    """For each spell that starts in the split's period, those of the features that hold for its whole life."""
-    static = [static_features()[name].alias(name) for name in features if name in STATIC]
-    spells = split.in_period(register.since(split.first_start).spells()).select("application_id", "ute_id", *static)
-    if PRIOR_SPELLS not in features:
-        return spells
-    history = prior_spells_in_window(register.since(split.first_start - history_limit).spells(), history_limit)
-    return spells.join(history.select("application_id", PRIOR_SPELLS), "application_id")
-
-
-def snapshot_features(
-    register: Register, split: LabelledSplit, features: Sequence[str], sides: Sequence[str] = SIDES
-) -> DataFrame:
-    """For each labelled snapshot of the split, those of the features that change over time.
-
-    Events count only if they are dated before the action date. The rows stay narrow: a spell's
-    own features are computed once, by ``spell_features``, and joined on afterwards.
-    """
-    recent = register.since(split.first_start.replace(day=1))
-    spells = split.labelled_spells(register).filter(F.col("side").isin(*sides))
-    snapshots = split.snapshots(spells).select(*SNAPSHOT_COLUMNS)
-    if any(count in features for count in EVENT_COUNTS):
-        snapshots = events_so_far(snapshots, recent.activity(where=F.col("date_text") < split.action_date.isoformat()))
-    if SYSTEM_LOAD in features:
-        snapshots = system_load(snapshots, monthly_intake(recent.spells()))
-    changing = [name for name in features if name in (SYSTEM_LOAD, *DYNAMIC)]
-    return snapshots.withColumn(SPELL_AGE, months_so_far()).select(*SNAPSHOT_COLUMNS, *changing)

@@ -123,4 +123,4 @@ def code_groups() -> dict[str, Column]:
 @built_once
 def static_features() -> Mapping[str, Column]:
     """Every static feature by name, as an expression over a clean spell's columns."""
-    return numbers() | recodes() | bands() | code_groups()
+    return numbers() | {"age2": numbers()["age"] ** 2} | recodes() | bands() | code_groups()

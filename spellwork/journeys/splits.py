@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spellwork.functions.columns import built_once, fan_out
 from spellwork.functions.dates import Moment, midnight, within
 from spellwork.journeys.activity import exit_measures, has_exit, spell_days
-from spellwork.journeys.cleaning import DEFAULT_RULES, SPELL_COLUMNS
+from spellwork.journeys.cleaning import DEFAULT_RULES, SPELL_COLUMNS, CleaningRules
 from spellwork.journeys.events import DAY
 from spellwork.journeys.labels import LTU_MONTHS, exited_before, label_as_of, reached_within
 from spellwork.journeys.register import Register
@@ -87,10 +87,10 @@ class LabelledSplit(Split):
 
     test_window: timedelta = timedelta(days=365)
     ltu_months: float = LTU_MONTHS
+    at_risk_only = False
 
-    @property
     @abstractmethod
-    def test_labels_as_of(self) -> date:
+    def test_labels_as_of(self, rules: CleaningRules) -> date:
         """The day up to which exits count for the test labels. Training labels are as of the action date."""
 
     @abstractmethod
@@ -98,14 +98,19 @@ class LabelledSplit(Split):
         """Expand the rows of ``labelled_spells`` into the rows of the model matrix, each with a ``ref_date``."""
 
     @built_once
-    def label(self) -> Column:
+    def label(self, rules: CleaningRules) -> Column:
         """The label of a spell that has its ``side`` and its ``exit_date``."""
-        return label_as_of(F.when(on_side(TRAIN), self.action_date).otherwise(self.test_labels_as_of), self.ltu_months)
+        as_of = F.when(on_side(TRAIN), self.action_date).otherwise(self.test_labels_as_of(rules))
+        return label_as_of(as_of, self.ltu_months)
+
+    def labelled(self, spells: DataFrame, rules: CleaningRules) -> DataFrame:
+        """Those of the spells with their ``exit_date`` that start in the period, with ``side`` and ``ltu``."""
+        sided = self.in_period(spells).withColumn("side", self.side(exited_before(self.action_date)))
+        return sided.withColumn("ltu", self.label(rules))
 
     def labelled_spells(self, register: Register) -> DataFrame:
         """The split's spells with their registration, their exit dates, ``side`` and ``ltu``."""
-        spells = self.in_period(register.since(self.first_start).spells_with_exits())
-        return spells.withColumn("side", self.side(exited_before(self.action_date))).withColumn("ltu", self.label())
+        return self.labelled(register.since(self.first_start).spells_with_exits(), register.rules)
 
 
 @dataclass(frozen=True)
@@ -118,8 +123,7 @@ class ActionDateSplit(LabelledSplit):
 
     at_risk_only: bool = False
 
-    @property
-    def test_labels_as_of(self) -> date:
+    def test_labels_as_of(self, rules: CleaningRules = DEFAULT_RULES) -> date:
         return self.action_date + self.test_window
 
     def side(self, exit_seen: Column) -> Column:
@@ -146,14 +150,14 @@ def _side_on_action_date(first_start: Moment, action_date: Moment, months: float
 class StartDateSplit(LabelledSplit):
     """For models that predict on the day of registration: the entrants of the test window are tested.
 
-    Their outcome is read as of ``known_on``, never as of the clock, so that a rerun gives the same labels.
+    Their outcome is read as of ``known_on``, by default the end of the register's record. It is never read as of
+    the clock, so that a rerun gives the same labels.
     """
 
-    known_on: date = DEFAULT_RULES.end_of_record
+    known_on: date | None = None
 
-    @property
-    def test_labels_as_of(self) -> date:
-        return self.known_on
+    def test_labels_as_of(self, rules: CleaningRules) -> date:
+        return self.known_on or rules.end_of_record
 
     def side(self, exit_seen: Column) -> Column:
         return self._side_by_start(midnight(self.action_date) - self.test_window)
@@ -194,7 +198,7 @@ def split_summary(spells: DataFrame, splits: Sequence[ActionDateSplit]) -> DataF
             "action_date": split.action_date,
             "train_days": split.lookback.days,
             "first_start": split.first_start.isoformat(),
-            "test_labels_as_of": split.test_labels_as_of,
+            "test_labels_as_of": split.test_labels_as_of(),
             "months": float(split.ltu_months),
         }
         for number, split in enumerate(splits)

@@ -1,41 +1,32 @@
-"""What every fitted model can do, and the training rows in the two forms that fits read."""
+"""What every fitted model can do, and the training rows as Spark ML reads them."""
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellwork.features.matrix import Matrix
 from spellwork.functions.columns import constant
-from spellwork.journeys.snapshots import SNAPSHOT_KEY
-from spellwork.runtime import materialize
 
 SEED = 4321
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 250_000
-# The totals of more tasks than this are added up by a shuffle before they are fetched.
-_MOST_TOTALS_TO_FETCH = 32
-
 # Declares both classes, so that Spark ML neither counts them nor fails when the training rows have only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-BlockStatistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 class RiskModel(ABC):
     """A fitted classifier. One that is a dataclass of plain values needs no saving code of its own."""
 
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace the array ``features`` of each row with ``prob``, its risk of becoming long-term."""
+        """Replace the vector ``features`` of each row with ``prob``, its risk of becoming long-term."""
 
     def leading_features(self, n: int) -> list[tuple[str, float]]:
         """The ``n`` features that matter most with their figures, or a single placeholder if the model has none."""
@@ -50,9 +41,20 @@ class RiskModel(ABC):
         return cls(**state)
 
 
+def ml_vector(size: int) -> Column:
+    """A row's ``features`` as the sparse vector that Spark ML reads."""
+
+    def convert(places: pa.Array, values: pa.Array) -> pa.Array:
+        kind, sizes = np.zeros(len(places), np.int8), np.full(len(places), size, np.int32)
+        return pa.StructArray.from_arrays([kind, sizes, places, values], ["type", "size", "indices", "values"])
+
+    return F.arrow_udf(lambda features: convert(*features.flatten()), VectorUDT())("features")
+
+
 def weighted_sum(weights: list[float]) -> Column:
     """The dot product of a row's ``features`` with fixed weights."""
-    products = F.zip_with("features", constant(weights, "array<double>"), lambda value, weight: value * weight)
+    known = constant(weights, "array<double>")
+    products = F.zip_with("features.values", "features.places", lambda value, place: value * known[place])
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
@@ -61,23 +63,9 @@ def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
-def _task_count(matrix: Matrix) -> int:
-    """Enough tasks to use all cores, unless they would be too small to be worth starting or too large to cache."""
-    size = matrix.snapshots.count()
-    if not size:
-        raise ValueError("There are no training rows to fit a model on.")
-    cores = matrix.snapshots.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size / _MOST_ROWS_PER_TASK))
-
-
-def _spread_evenly(matrix: Matrix, tasks: int) -> DataFrame:
-    # A fixed, stored place for every row makes a seeded fit repeatable, and a lost cache block cheap to rebuild.
-    placed = materialize(matrix.snapshots.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY))
-    return Matrix(placed, matrix.encoder).rows().select("features", "ltu")
-
-
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache for the length of a fit."""
     try:
         yield rows.persist()
     finally:
@@ -86,53 +74,9 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def labelled_vectors(matrix: Matrix) -> Iterator[DataFrame]:
-    """The matrix as Spark ML reads it, ``vector`` and ``label``, cached for the length of a fit."""
+    """The matrix as Spark ML reads it, ``features`` and ``label`` beside ``application_id``, cached."""
     label = F.col("ltu").cast("double").alias("label", metadata=_BINARY_LABEL)
-    rows = _spread_evenly(matrix, _task_count(matrix))
-    with _cached(rows.select(array_to_vector(F.col("features")).alias("vector"), label)) as vectors:
+    size = len(matrix.names)
+    features = ml_vector(size).alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    with cached(matrix.laid_out().rows().select("application_id", features, label)) as vectors:
         yield vectors
-
-
-@contextmanager
-def block_sums(
-    matrix: Matrix, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray, dtype: type = np.float64
-) -> Iterator[Callable[[BlockStatistic], np.ndarray]]:
-    """Cache the matrix as dense blocks of rows, and give a function that sums a statistic over all blocks.
-
-    A statistic maps a block's features, as ``prepare`` left them, and its labels to a flat array. Each call
-    is one pass: each task adds up its own blocks, and only the totals leave the tasks.
-    Statistics are sent to the executors whole, so they must be local functions that use only NumPy.
-    """
-    width, tasks = len(matrix.names), _task_count(matrix)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = prepare(batch["features"].flatten().to_numpy().reshape(-1, width)).astype(dtype)
-            labels = batch["ltu"].to_numpy(zero_copy_only=False)
-            # Indicators are mostly zeros, so blocks shrink many times over in the cache and on their way to Python.
-            packed = pa.compress(features.tobytes(), "lz4", asbytes=True)
-            yield pa.record_batch({"features": [packed], "labels": [labels.tobytes()]})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            labels = np.frombuffer(block["labels"], bool)
-            features = pa.decompress(block["features"], len(labels) * width * np.dtype(dtype).itemsize, "lz4")
-            yield np.frombuffer(features, dtype).reshape(-1, width), labels
-
-    def sum_over_blocks(statistic: BlockStatistic) -> np.ndarray:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(statistic(features, labels) for features, labels in unpack(batches))
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"total": pa.ListArray.from_arrays([0, total.size], total)})
-
-        return _sum_of_arrays(blocks.mapInArrow(add_up, "total array<double>"), tasks)
-
-    with _cached(_spread_evenly(matrix, tasks).mapInArrow(pack, "features binary, labels binary")) as blocks:
-        yield sum_over_blocks
-
-
-def _sum_of_arrays(totals: DataFrame, count: int) -> np.ndarray:
-    if count <= _MOST_TOTALS_TO_FETCH:
-        return np.sum([row.total for row in totals.collect()], axis=0)
-    by_position = totals.select(F.posexplode("total")).groupBy("pos").sum("col")
-    return np.array([total for _, total in sorted(by_position.collect())])

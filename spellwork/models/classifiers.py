@@ -1,4 +1,4 @@
-"""The forest, the single tree and the neural network, which Spark ML fits as they are."""
+"""The forest, the single tree and the neural network, which Spark ML fits."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,19 +6,23 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellwork.features.matrix import Matrix
-from spellwork.models.base import SEED, RiskModel, labelled_vectors
+from spellwork.models.base import SEED, RiskModel, labelled_vectors, ml_vector
 
 # Spark grows trees a level per pass and needs a depth limit. A spell's snapshots are near copies
 # of each other, which much deeper trees would only memorise.
 FOREST_DEPTH = 8
 TREE_DEPTH = 8
 
+_ITERATIONS_PER_STAGE = 10
+_VALIDATE_ONE_IN = 5
+
 
 @dataclass(frozen=True)
 class PipelineRiskModel(RiskModel):
@@ -28,7 +32,7 @@ class PipelineRiskModel(RiskModel):
     names: list[str]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
+        scored = self.pipeline.transform(rows.withColumn("features", ml_vector(len(self.names))))
         return scored.select(*rows.drop("features").columns, vector_to_array(F.col("probability"))[1].alias("prob"))
 
     def save(self, folder: str) -> dict[str, Any]:
@@ -65,7 +69,6 @@ def train_random_forest(
 ) -> TreeModel:
     """Fit a random forest. ``max_features`` is ``sqrt`` (or ``auto``), ``log2``, ``all``, a count or a fraction."""
     forest = RandomForestClassifier(
-        featuresCol="vector",
         numTrees=n_estimators,
         minInstancesPerNode=min_samples_leaf,
         featureSubsetStrategy="sqrt" if max_features == "auto" else str(max_features),
@@ -81,20 +84,43 @@ def train_decision_tree(
 ) -> TreeModel:
     """Fit one tree; a row's risk is the long-term share of the training rows in its leaf."""
     tree = DecisionTreeClassifier(
-        featuresCol="vector", minInstancesPerNode=min_samples_leaf, maxDepth=max_depth, impurity=criterion, seed=SEED
+        minInstancesPerNode=min_samples_leaf, maxDepth=max_depth, impurity=criterion, seed=SEED
     )
     return TreeModel(_fit(matrix, tree), matrix.names)
 
 
 def train_mlp(
-    matrix: Matrix, *, hidden_layer_sizes: Sequence[int] = (100,), max_iter: int = 20, random_state: int = SEED
+    matrix: Matrix,
+    *,
+    hidden_layer_sizes: Sequence[int] = (100,),
+    tol: float = 1e-3,
+    max_iter: int = 500,
+    random_state: int = SEED,
 ) -> PipelineRiskModel:
-    """Fit a feed-forward network on standardised inputs. Few iterations are what keeps it from overfitting."""
-    scaler = StandardScaler(inputCol="vector", outputCol="standardised", withMean=True)
+    """Fit a feed-forward network on standardised inputs, stopping before it overfits.
+
+    It trains in stages of ten iterations without a fifth of the training spells, for as long as a stage lowers
+    their log loss by ``tol``. The last such stage is then made again on all rows. A network that still improves
+    after ``max_iter`` iterations raises.
+    """
     network = MultilayerPerceptronClassifier(
         featuresCol="standardised",
         layers=[len(matrix.names), *hidden_layer_sizes, 2],
-        maxIter=max_iter,
+        maxIter=_ITERATIONS_PER_STAGE,
         seed=random_state,
     )
-    return PipelineRiskModel(_fit(matrix, scaler, network), matrix.names)
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    with labelled_vectors(matrix) as vectors:
+        scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True).fit(vectors)
+        rows, is_held_back = scaler.transform(vectors), F.xxhash64("application_id") % _VALIDATE_ONE_IN == 0
+        training, validation = rows.filter(~is_held_back), rows.filter(is_held_back)
+        if training.isEmpty() or validation.isEmpty():
+            training = validation = rows
+        best_stage, best_loss = network, float("inf")
+        for _ in range(max_iter // _ITERATIONS_PER_STAGE):
+            fitted = network.fit(training)
+            loss = log_loss.evaluate(fitted.transform(validation))
+            if loss > best_loss - tol:
+                return PipelineRiskModel(PipelineModel([scaler, best_stage.fit(rows)]), matrix.names)
+            best_stage, best_loss, network = network, loss, network.copy({network.initialWeights: fitted.weights})
+    raise ArithmeticError(f"The network did not converge in {max_iter} iterations.")

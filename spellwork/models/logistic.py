@@ -1,29 +1,26 @@
 """Logistic regression without an intercept, with standard errors and p-values.
 
-The unpenalised fit uses Newton's method. Rare indicators don't slow it down, so it needs only about a dozen
-passes over the rows, and its last pass gives the information matrix that the errors come from.
+The fit uses Newton's method. Rare indicators don't slow it down, so it needs only about a dozen passes over
+the rows, and its last pass gives the information matrix that the errors come from.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from spellwork.features.matrix import Matrix
-from spellwork.models.base import BlockStatistic, RiskModel, block_sums, labelled_vectors, sigmoid, weighted_sum
+from spellwork.models.base import RiskModel, sigmoid, weighted_sum
+from spellwork.models.blocks import Block, BlockStatistic, block_sums
+from spellwork.models.newton import Point, limited, minimise, minimise_with_l1
 
 # The p-value reported for a feature that has none.
 NO_P_VALUE = 0.99
 
-# A feature is dependent if the features before it leave less than this share of its squared length.
-_DEPENDENCE = 1e-9
 # The fit has converged when another step promises less than this gain in log-likelihood.
-_NEGLIGIBLE_GAIN = 1e-5
-_FLOAT_NOISE = 1e-12
+NEGLIGIBLE_GAIN = 1e-5
 
 
 class Coefficient(NamedTuple):
@@ -59,103 +56,41 @@ class LogisticModel(RiskModel):
         return [(line.feature, round(line.p_value, 2)) for line in self.coefficient_table()[:n]]
 
 
-class _Point(NamedTuple):
-    """The log-likelihood and its first two derivatives at some weights."""
-
-    weights: np.ndarray
-    log_likelihood: float
-    gradient: np.ndarray
-    information: np.ndarray
-
-
-def train_logistic(matrix: Matrix, *, alpha: float = 0.0, maxiter: int = 100) -> LogisticModel:
+def train_logistic(matrix: Matrix, *, alpha: float = 0.0, maxiter: int = 200) -> LogisticModel:
     """Fit by maximum likelihood, less ``alpha`` times the sum of the absolute coefficients.
 
-    Features that are all zero or depend on earlier ones are left out of an unpenalised fit. Features that
-    separate the labels get large coefficients and large errors, and don't stop it.
+    Features that are all zero or depend on others are left out of an unpenalised fit. Features that separate the
+    labels get large coefficients and large errors, and don't stop it. A fit that has not met its optimality
+    conditions after ``maxiter`` passes raises.
     """
     if alpha < 0:
         raise ValueError(f"The L1 penalty can't be negative, but got {alpha}.")
-    width = len(matrix.names)
+    everything = np.ones(len(matrix.names), bool)
     with block_sums(matrix) as sum_over_blocks:
 
-        def evaluate(weights: np.ndarray) -> _Point:
-            sums = sum_over_blocks(_derivatives(weights))
-            return _Point(weights, sums[0], sums[1 : width + 1], sums[width + 1 :].reshape(width, width))
+        def measure(weights: np.ndarray) -> Point:
+            sums = sum_over_blocks(log_loss(weights))
+            return Point.from_sums(weights, matrix.encoder.widest, sums[0], sums[1:])
 
+        evaluate = limited(measure, maxiter, "logistic fit")
+        origin = evaluate(np.zeros(len(everything)))
         if alpha:
-            best = evaluate(_penalised_weights(matrix, alpha, maxiter))
-            estimated = list(range(width))
-            tested = _independent_features(best.information * np.outer(best.weights != 0, best.weights != 0))
+            best = minimise_with_l1(evaluate, origin, alpha)
+            estimated, tested = everything, best.curvature.independent(best.weights != 0)
         else:
-            origin = evaluate(np.zeros(width))
-            estimated = tested = _independent_features(origin.information)
-            best = _maximise(evaluate, origin, estimated, maxiter)
-    errors = dict(zip(tested, np.sqrt(np.diag(_covariance(best, tested))).tolist(), strict=True))
-    return LogisticModel(
-        matrix.names,
-        [float(weight) if place in estimated else None for place, weight in enumerate(best.weights)],
-        [errors.get(place) for place in range(width)],
-    )
-
-
-def _derivatives(weights: np.ndarray) -> BlockStatistic:
-    def of_block(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        logit = features @ weights
-        log_yes, log_no = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
-        weighted = features * np.exp((log_yes + log_no) / 2)[:, None]
-        gradient = np.where(labels, np.exp(log_no), -np.exp(log_yes)) @ features
-        return np.concatenate([[np.where(labels, log_yes, log_no).sum()], gradient, (weighted.T @ weighted).ravel()])
+            estimated = tested = origin.curvature.independent(everything)
+            best = minimise(evaluate, origin, estimated, NEGLIGIBLE_GAIN)
+    errors = np.where(tested, np.sqrt(best.curvature.inverse_diagonal(tested)), None)
+    return LogisticModel(matrix.names, np.where(estimated, best.weights, None).tolist(), errors.tolist())
 
-    return of_block
 
+def log_loss(weights: np.ndarray) -> BlockStatistic:
+    """The negative log-likelihood followed by its derivatives. Labels may lie between 0 and 1."""
+
+    def of_block(block: Block) -> np.ndarray:
+        logit, yes = block.times(weights), block.labels.astype(float)
+        log_yes, log_no = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
+        slopes = (1 - yes) * np.exp(log_yes) - yes * np.exp(log_no)
+        return np.append(-yes @ log_yes - (1 - yes) @ log_no, block.derivatives(slopes, np.exp(log_yes + log_no)))
 
-def _independent_features(gram: np.ndarray) -> list[int]:
-    """The features that no combination of earlier ones explains, by elimination on their inner products."""
-    if not np.isfinite(gram).all():
-        raise ValueError("The training rows hold features that are null or not finite.")
-    remainder, kept = gram.copy(), []
-    for place in range(len(gram)):
-        if remainder[place, place] > _DEPENDENCE * gram[place, place]:
-            kept.append(place)
-            remainder -= np.outer(remainder[place], remainder[place]) / remainder[place, place]
-    return kept
-
-
-def _covariance(point: _Point, kept: list[int]) -> np.ndarray:
-    """The inverse information of the kept features. Directions that separation has flattened stay finite."""
-    information = point.information[np.ix_(kept, kept)]
-    lengths = np.sqrt(np.maximum(np.diag(information), _FLOAT_NOISE**2))
-    scale = np.outer(lengths, lengths)
-    values, vectors = np.linalg.eigh(information / scale)
-    return (vectors / np.maximum(values, _FLOAT_NOISE)) @ vectors.T / scale
-
-
-def _maximise(evaluate: Callable[[np.ndarray], _Point], best: _Point, kept: list[int], max_passes: int) -> _Point:
-    """Newton's method; a step that would lower the likelihood is halved, and one that can't change it is the last."""
-    length = 1.0
-    for _ in range(max_passes):
-        step = np.zeros_like(best.weights)
-        step[kept] = _covariance(best, kept) @ best.gradient[kept]
-        if best.gradient @ step / 2 < _NEGLIGIBLE_GAIN:
-            return best
-        trial = evaluate(best.weights + length * step)
-        gain = trial.log_likelihood - best.log_likelihood
-        if abs(gain) <= _FLOAT_NOISE * abs(best.log_likelihood):
-            return trial
-        best, length = (trial, 1.0) if gain > 0 else (best, length / 2)
-    raise ArithmeticError(f"The logistic fit did not converge in {max_passes} passes.")
-
-
-def _penalised_weights(matrix: Matrix, alpha: float, max_iterations: int) -> np.ndarray:
-    with labelled_vectors(matrix) as rows:
-        # Spark penalises the mean loss, where alpha is meant for the sum.
-        lasso = LogisticRegression(
-            featuresCol="vector",
-            fitIntercept=False,
-            standardization=False,
-            elasticNetParam=1.0,
-            regParam=alpha / rows.count(),
-            maxIter=max_iterations,
-        )
-        return lasso.fit(rows).coefficients.toArray()
+    return of_block

@@ -1,43 +1,51 @@
 """Scoring a snapshot by the outcomes of the training snapshots most like it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from spellwork.features.matrix import Matrix
 from spellwork.journeys.snapshots import SNAPSHOT_KEY
 from spellwork.models.base import RiskModel
+from spellwork.models.blocks import dense_and_codes
 from spellwork.operators.joins import lookup_join
-from spellwork.operators.nearest import PROBES, nearest_points
+from spellwork.operators.nearest import CHECKED_QUERIES, PROBES, CellIndex
 from spellwork.operators.ordered import add_surrogate_key
 from spellwork.runtime import materialize
 
 
 @dataclass(frozen=True)
 class NeighbourModel(RiskModel):
-    """The training rows themselves, which stay a distributed table."""
+    """The training rows themselves and their cells, which stay distributed tables.
+
+    The first ``width`` features are held as an array, and the indicators after them as one code.
+    """
 
     training: DataFrame
+    cells: CellIndex
+    width: int
     k: int
     probes: int
+    checked: int
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``neighbour_no``, with the neighbour, its ``distance`` and the row's ``prob``."""
-        # Training rows have positive ids, so those of the queries are negative.
-        queries = materialize(rows.withColumn("id", -1 - F.monotonically_increasing_id()))
+        queries = materialize(_with_codes(rows, self.width).withColumn("id", F.monotonically_increasing_id()))
         described = self.training.select(
             F.col("id").alias("point_id"),
             F.col("application_id").alias("neighbour_id"),
             F.col("ref_date").alias("neighbour_ref_date"),
             F.col("ltu").alias("neighbour_ltu"),
         )
-        matches = nearest_points(queries, self.training, self.k, self.probes)
+        matches = self.cells.nearest(queries, self.k, self.probes, self.checked)
         return (
             lookup_join(matches, described, ["point_id"])
-            .join(queries.drop("features"), "id")
+            .join(queries.drop("features", "code"), "id")
             .withColumn("prob", F.avg(F.col("neighbour_ltu").cast("double")).over(Window.partitionBy("id")))
             .drop("id", "point_id")
         )
@@ -47,15 +55,18 @@ class NeighbourModel(RiskModel):
 
     def save(self, folder: str) -> dict[str, Any]:
         self.training.write.parquet(f"{folder}/training.parquet")
-        return {"k": self.k, "probes": self.probes}
+        return {"width": self.width, "k": self.k, "probes": self.probes, "checked": self.checked}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: Mapping[str, Any]) -> Self:
-        return cls(spark.read.parquet(f"{folder}/training.parquet"), **state)
+        training = spark.read.parquet(f"{folder}/training.parquet")
+        return cls(training, CellIndex(training), **state)
 
 
-def train_neighbours(matrix: Matrix, *, n_neighbors: int = 5, probes: int = PROBES) -> NeighbourModel:
-    """Store the training rows for searching.
+def train_neighbours(
+    matrix: Matrix, *, n_neighbors: int = 5, probes: int = PROBES, checked: int = CHECKED_QUERIES
+) -> NeighbourModel:
+    """Sort the training rows into cells; ``probes`` and ``checked`` are those of ``CellIndex.nearest``.
 
     Of rows with identical features, ties go to the lowest keys. Only the first ``n_neighbors`` of them can
     therefore ever be returned, and Spark applies that bound in each task before it shuffles.
@@ -64,4 +75,17 @@ def train_neighbours(matrix: Matrix, *, n_neighbors: int = 5, probes: int = PROB
     reachable = matrix.snapshots.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= n_neighbors)
     # The ids choose the search's cells, so they follow the keys rather than where the rows happen to lie.
     rows = Matrix(add_surrogate_key(reachable, SNAPSHOT_KEY, "id"), matrix.encoder).rows()
-    return NeighbourModel(materialize(rows.select("id", *SNAPSHOT_KEY, "ltu", "features")), n_neighbors, probes)
+    width = len(matrix.names) - matrix.encoder.widest
+    training = materialize(_with_codes(rows.select("id", *SNAPSHOT_KEY, "ltu", "features"), width))
+    return NeighbourModel(training, CellIndex(training), width, n_neighbors, probes, checked)
+
+
+def _with_codes(rows: DataFrame, width: int) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dense, codes = dense_and_codes(batch["features"], width)
+            arrays = pa.array(list(dense), pa.list_(pa.float64()))
+            yield batch.drop_columns("features").append_column("features", arrays).append_column("code", codes)
+
+    schema = StructType([*rows.drop("features").schema]).add("features", ArrayType(DoubleType())).add("code", "long")
+    return rows.mapInArrow(split, schema)

@@ -2,22 +2,24 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spellwork.evaluation.scores import as_stored_scores
 from spellwork.features.encoding import Encoder
-from spellwork.features.history import HISTORY_LIMIT
+from spellwork.features.inputs import DEFAULT_SETTINGS, FeatureInputs, FeatureSettings
 from spellwork.features.matrix import Matrix, feature_matrix
-from spellwork.features.sets import FULL_SETS, snapshot_features, spell_features
+from spellwork.features.sets import FULL_SETS
 from spellwork.features.static import static_features
 from spellwork.functions.dates import SECONDS_PER_DAY, SECONDS_PER_MONTH
 from spellwork.journeys.register import Register
 from spellwork.journeys.splits import TEST, ActionDateSplit, LabelledSplit
 from spellwork.models.base import RiskModel
 from spellwork.models.catalog import MODEL_TYPES, ModelSpec
+from spellwork.runtime import settings_digest
 from spellwork.sources import filesystem
 from spellwork.sources.publishing import VersionedFolder
 
@@ -31,8 +33,9 @@ class Scorer:
     model_type: str
     model: RiskModel
     encoder: Encoder
-    history_limit: timedelta
+    settings: FeatureSettings
     ltu_months: float
+    model_id: str
 
     @classmethod
     def fit(
@@ -41,12 +44,12 @@ class Scorer:
         split: LabelledSplit,
         spec: ModelSpec,
         sets: Sequence[str] = FULL_SETS,
-        history_limit: timedelta = HISTORY_LIMIT,
-        shared_levels_only: bool = True,
+        settings: FeatureSettings = DEFAULT_SETTINGS,
     ) -> Self:
-        """Build the split's matrix and fit a model on its training side."""
-        matrix = feature_matrix(register, split, sets, history_limit, shared_levels_only)
-        return cls(spec.type, spec.train(matrix.train), matrix.encoder, history_limit, split.ltu_months)
+        """Build the split's matrix and fit a model on its training side. Its id follows from these settings."""
+        matrix = feature_matrix(register, split, sets, settings)
+        model_id = f"{spec.type}_{split.action_date}_{settings_digest(spec, sets, settings, split, register.rules)}"
+        return cls(spec.type, spec.train(matrix.train), matrix.encoder, settings, split.ltu_months, model_id)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the scorer published at ``path``, whole or not at all."""
@@ -55,8 +58,9 @@ class Scorer:
                 "model_type": self.model_type,
                 "model": self.model.save(version),
                 "encoder": self.encoder.to_json(),
-                "history_limit_seconds": self.history_limit.total_seconds(),
+                "settings": asdict(self.settings) | {"history_limit": self.settings.history_limit.total_seconds()},
                 "ltu_months": self.ltu_months,
+                "model_id": self.model_id,
             }
             filesystem.write_json(spark, f"{version}/{_MANIFEST}", manifest)
 
@@ -65,21 +69,32 @@ class Scorer:
         """The scorer last saved at ``path``; nothing else is needed to use it."""
         version = VersionedFolder(spark, path).current()
         saved = filesystem.read_json(spark, f"{version}/{_MANIFEST}")
+        history_limit = timedelta(seconds=saved["settings"]["history_limit"])
         return cls(
             saved["model_type"],
             MODEL_TYPES[saved["model_type"]].fitted.load(spark, version, saved["model"]),
             Encoder.from_json(saved["encoder"]),
-            timedelta(seconds=saved["history_limit_seconds"]),
+            FeatureSettings(**saved["settings"] | {"history_limit": history_limit}),
             saved["ltu_months"],
+            saved["model_id"],
         )
 
     def caseload(self, register: Register, day: date) -> DataFrame:
         """The spells that are open and not yet long-term on a day, with their raw features as of that day."""
         horizon = timedelta(days=math.ceil(self.ltu_months * SECONDS_PER_MONTH / SECONDS_PER_DAY))
         split = ActionDateSplit(day, horizon, ltu_months=self.ltu_months)
-        spells = spell_features(register, split, self.encoder.features, self.history_limit)
-        snapshots = snapshot_features(register, split, self.encoder.features, sides=[TEST])
-        return snapshots.drop("side", "ltu").join(spells, "application_id")
+        inputs = FeatureInputs(register, [split], self.encoder.features, self.settings).stored()
+        snapshots = inputs.snapshot_features(split, sides=[TEST])
+        return snapshots.drop("side", "ltu").join(inputs.spell_features(split), "application_id")
+
+    def caseload_id(self, register: Register, day: date) -> str:
+        """The ``train_test_id`` under which the scores of a day are stored."""
+        return f"caseload_{day}_{settings_digest(register.rules)}"
+
+    def score_caseload(self, register: Register, day: date) -> DataFrame:
+        """The scores of a day's caseload in the layout of ``model_scores``."""
+        scored = self.score(self.caseload(register, day))
+        return as_stored_scores(scored, self.model_id, self.caseload_id(register, day))
 
     def score(self, snapshots: DataFrame) -> DataFrame:
         """Replace the rows' raw features with ``prob``."""

@@ -1,23 +1,33 @@
-"""A linear support vector machine whose margins are calibrated into probabilities (Platt, 1999)."""
+"""A linear support vector machine whose margins are calibrated into probabilities (Platt, 1999).
 
+The hinge has no curvature, so it is rounded off into a softplus, minimised by Newton's method, and sharpened step by
+step. The slopes of the rounded hinge solve the dual problem, which bounds how far the fit is from the true minimum.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.features.matrix import Matrix
-from spellwork.functions.columns import fan_out
-from spellwork.models.base import RiskModel, labelled_vectors, sigmoid, weighted_sum
+from spellwork.models.base import RiskModel, sigmoid, weighted_sum
+from spellwork.models.blocks import Block, BlockStatistic, block_sums
+from spellwork.models.logistic import NEGLIGIBLE_GAIN, log_loss
+from spellwork.models.newton import Point, limited, minimise
+
+_SHARPENING = 3
 
 
 @dataclass(frozen=True)
 class SvmModel(RiskModel):
-    """The separating plane, and the slope and offset of the curve from margin to probability."""
+    """The separating plane with its ``objective``, and the slope and offset of the curve from margin to probability."""
 
+    names: list[str]
     weights: list[float]
     intercept: float
+    objective: float
     slope: float
     offset: float
 
@@ -26,24 +36,78 @@ class SvmModel(RiskModel):
         margins = rows.withColumn("margin", weighted_sum(self.weights) + self.intercept).drop("features")
         return margins.withColumn("prob", sigmoid(F.col("margin") * self.slope + self.offset))
 
+    def leading_features(self, n: int) -> list[tuple[str, float]]:
+        return sorted(zip(self.names, self.weights, strict=True), key=lambda pair: (-abs(pair[1]), pair[0]))[:n]
+
 
 def train_svm(
-    matrix: Matrix, *, C: float = 1.0, max_iter: int = 20, kernel: str = "linear", probability: bool = True
+    matrix: Matrix,
+    *,
+    C: float = 1.0,
+    tol: float = 1e-4,
+    max_iter: int = 500,
+    kernel: str = "linear",
+    probability: bool = True,
 ) -> SvmModel:
-    """Fit the soft-margin machine with cost ``C``, then a logistic curve through its training margins."""
+    """Fit the soft-margin machine, then a logistic curve through its training margins.
+
+    The objective is ``C`` times the hinge losses plus half the squared weights; the intercept is free. It ends
+    within the share ``tol`` of its minimum, or the fit raises after ``max_iter`` passes.
+    """
     if kernel != "linear" or not probability:
         raise ValueError("Only the linear kernel with probabilities can be fitted across a cluster.")
-    with labelled_vectors(matrix) as rows:
-        size, positives = rows.agg(F.count("*"), F.sum("label")).first()
-        machine = LinearSVC(featuresCol="vector", regParam=1 / (C * size), maxIter=max_iter).fit(rows)
-        slope, offset = _calibrate(machine.transform(rows), positives, size - positives)
-    return SvmModel(machine.coefficients.toArray().tolist(), machine.intercept, slope, offset)
+    levels, ridge = matrix.encoder.widest, np.append(0.0, np.ones(len(matrix.names)))
+    everything, softness, objective, gap = np.ones(len(ridge), bool), 1.0, np.inf, np.inf
+
+    with block_sums(matrix, lambda dense: np.insert(dense, 0, 1.0, axis=1)) as sum_over_blocks:
+
+        def measure(weights: np.ndarray) -> Point:
+            nonlocal objective, gap
+            sums, size = C * sum_over_blocks(_rounded_hinge(weights, softness)), ridge @ weights**2 / 2
+            objective, gap = sums[0] + size, sums[1]
+            _, loss, gradient, curvature = Point.from_sums(weights, levels, sums[2], sums[3:])
+            return Point(weights, loss + size, gradient + ridge * weights, curvature.plus_diagonal(ridge))
+
+        evaluate, plane = limited(measure, max_iter, "support vector machine"), np.zeros(len(ridge))
+        while True:
+            start = evaluate(plane)
+            plane = minimise(evaluate, start, everything, tol * max(objective, 1) / 10).weights
+            if gap <= tol * max(objective, 1):
+                break
+            softness /= _SHARPENING
+        slope, offset = _calibrate(sum_over_blocks, plane, max_iter)
+    return SvmModel(matrix.names, plane[1:].tolist(), float(plane[0]), float(objective), slope, offset)
+
 
+def _rounded_hinge(weights: np.ndarray, softness: float) -> BlockStatistic:
+    """The true loss, the duality gap at a minimum of the rounded loss, and the rounded loss with its derivatives."""
 
-def _calibrate(predicted: DataFrame, positives: float, negatives: float) -> tuple[float, float]:
+    def of_block(block: Block) -> np.ndarray:
+        signs = np.where(block.labels, 1.0, -1.0)
+        shortfall = 1 - signs * block.times(weights)
+        hinge, rounded = np.maximum(shortfall, 0).sum(), np.logaddexp(0, shortfall / softness)
+        duals = np.exp(shortfall / softness - rounded)
+        derivatives = block.derivatives(-signs * duals, duals * np.exp(-rounded) / softness)
+        return np.concatenate([[hinge, hinge - duals @ shortfall, softness * rounded.sum()], derivatives])
+
+    return of_block
+
+
+def _calibrate(sum_over_blocks: Callable[[BlockStatistic], np.ndarray], plane: np.ndarray, passes: int) -> list[float]:
+    negatives, positives = sum_over_blocks(lambda block: np.bincount(block.labels, minlength=2).astype(float))
     # Each row counts a little for the other class too, which keeps the curve finite if the margins separate them.
-    target = F.when(F.col("label") == 1, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
-    both_classes = fan_out([{"label": 1.0, "weight": target}, {"label": 0.0, "weight": 1 - target}])
-    margins = VectorSlicer(inputCol="rawPrediction", outputCol="features", indices=[1]).transform(predicted)
-    curve = LogisticRegression(weightCol="weight").fit(margins.select("features", both_classes))
-    return float(curve.coefficients[0]), curve.intercept
+    high, low = (positives + 1) / (positives + 2), 1 / (negatives + 2)
+
+    def measure(curve: np.ndarray) -> Point:
+        loss = log_loss(curve)
+
+        def of_margins(block: Block) -> np.ndarray:
+            margins = np.column_stack([block.times(plane), np.ones(len(block.labels))])
+            return loss(Block(margins, 0 * block.codes, 0, np.where(block.labels, high, low)))
+
+        sums = sum_over_blocks(of_margins)
+        return Point.from_sums(curve, 0, sums[0], sums[1:])
+
+    evaluate = limited(measure, passes, "calibration")
+    origin = evaluate(np.zeros(2))
+    return minimise(evaluate, origin, origin.curvature.independent(np.ones(2, bool)), NEGLIGIBLE_GAIN).weights.tolist()

@@ -1,159 +1,169 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
-This is cluster pruning (Chierichetti et al., 2007). One point in about a hundred leads a cell, every other
-point joins a leader near it, and a query is compared with the points of its few nearest cells. Finding the
-nearest leaders is the same problem a hundred times smaller, so the search repeats until the leaders are few
-enough to broadcast. The work per row grows with the logarithm of the number of points.
+This is cluster pruning (Chierichetti et al., 2007), at every size. Some points lead a cell, every other point joins
+a leader near it, and a query is compared with the points of its few nearest cells. Finding the nearest leaders is
+the same problem up to a hundred times smaller, so cells are nested until the leaders are few enough to broadcast.
+The work per row grows with the logarithm of the number of points.
+
+A vector is an array ``features`` and a ``code``, which stands for any number of further indicators, of which it
+names the one that is set; 0 means none.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import constant
-from spellwork.operators.frames import union_all
 from spellwork.operators.joins import lookup_join
 from spellwork.runtime import materialize
 
 PROBES = 8
+CHECKED_QUERIES = 300
 
 # A search is near enough if, for this share of the checked queries, its farthest neighbour lies
 # within this factor of the true one.
-_CHECKED_QUERIES, _SHARE_IN_REACH, _TOLERATED_REACH = 300, 0.95, 1.2
+_SHARE_IN_REACH, _TOLERATED_REACH = 0.95, 1.2
 
 _POINTS_PER_CELL = 128
 _FEWEST_CELLS = 64
 _MAX_BROADCAST_POINTS = 1024
 # A cell with more queries or points than this is cut into tiles, so that no task gets a hot cell whole.
 _TILE_ROWS = 2048
+_ROWS_PER_BUNDLE = 20_000
 
-_MATCH_COLUMNS = "id long, wanted int, neighbour_no int, point_id long, distance double"
+_VECTOR = ("id", "features", "code")
+_MATCH_COLUMNS = "id long, neighbour_no int, point_id long, distance double"
 
 
-def nearest_points(queries: DataFrame, points: DataFrame, k: int, probes: int = PROBES) -> DataFrame:
-    """For each query, ``k`` near points: ``id``, ``neighbour_no``, ``point_id`` and the true ``distance``.
+class CellIndex:
+    """Points with a unique ``id``, sorted into cells once, to be searched any number of times.
 
-    Both inputs have an array ``features`` and an ``id`` that is unique across the two, and are read more than
-    once. The result is checked against an exact search for a few hundred queries, and the number of ``probes``
-    is doubled until it is near enough. With about a thousand points or fewer it is exact.
+    ``points`` is read more than once, so it should be materialized.
     """
-    queries, points = queries.select("id", "features", F.lit(k).alias("wanted")), points.select("id", "features")
-    exact = _exact_reach_of_some(queries, points, k)
-    probes = max(probes, k)
-    while True:
-        found = materialize(_search(queries.withColumn("probes", F.lit(probes)), points).drop("wanted"))
-        reach = _reach(found.filter(F.array_contains(constant(list(exact), "array<bigint>"), F.col("id"))))
-        in_reach = sum(reach[query] <= _TOLERATED_REACH * exact[query] for query in exact)
-        # With as many probes as points, every cell has been searched.
-        if in_reach >= _SHARE_IN_REACH * len(exact) or probes >= points.count():
-            return found
-        probes *= 2
 
+    def __init__(self, points: DataFrame):
+        self._points = points = points.select(*_VECTOR)
+        self._size = points.count()
+        spacing = max(min(_POINTS_PER_CELL, self._size // _FEWEST_CELLS), 1)
+        leads = F.pmod(F.xxhash64("id", F.lit(self._size)), F.lit(spacing)) == 0
+        leaders, followers = materialize(points.filter(leads)), points.filter(~leads)
+        self._leaders = _FewPoints(leaders) if leaders.count() <= _MAX_BROADCAST_POINTS else CellIndex(leaders)
+        # A leader is put in its own cell, so no probed cell is empty and every query finds enough points.
+        self._members = materialize(self._in_cells(followers, 1).unionByName(leaders.withColumn("cell", F.col("id"))))
 
-def _reach(matches: DataFrame) -> dict[int, float]:
-    return dict(matches.groupBy("id").max("distance").collect())
+    def nearest(self, queries: DataFrame, k: int, probes: int = PROBES, checked: int = CHECKED_QUERIES) -> DataFrame:
+        """For each query, ``k`` near points: ``id``, ``neighbour_no``, ``point_id`` and the true ``distance``.
 
+        The result is compared with an exact search for ``checked`` of the queries, and the number of ``probes`` is
+        doubled until it is near enough. ``queries`` is read more than once.
+        """
+        queries, probes = queries.select(*_VECTOR), max(probes, k)
+        exact = _exact_reach(queries.orderBy(F.xxhash64("features", "code")).limit(checked).toArrow(), self._points, k)
+        while True:
+            found = materialize(self.search(queries, k, probes))
+            reach = _reach(found.filter(F.array_contains(constant(list(exact), "array<bigint>"), F.col("id"))))
+            in_reach = sum(reach[query] <= _TOLERATED_REACH * exact[query] for query in exact)
+            # With as many probes as points, every cell has been searched.
+            if in_reach >= _SHARE_IN_REACH * len(exact) or probes >= self._size:
+                return found
+            probes *= 2
 
-def _exact_reach_of_some(queries: DataFrame, points: DataFrame, k: int) -> dict[int, float]:
-    """The distance to the true k-th neighbour for a fixed number of queries, in one pass over the points."""
-    plenty = queries.sample(fraction=min(1.0, 2 * _CHECKED_QUERIES / max(queries.count(), 1)), seed=0)
-    checked = plenty.orderBy(F.xxhash64("id")).limit(_CHECKED_QUERIES).toArrow()
-    compare = _comparison()
+    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Each query's ``k`` nearest among the points of its ``probes`` nearest cells."""
+        seekers = materialize(self._in_cells(queries, probes))
+        tiles = _tile_counts(seekers, "query_tiles").join(_tile_counts(self._members, "point_tiles"), "cell")
+        tiles, bundles = materialize(tiles), math.ceil((seekers.count() + self._size + 1) / _ROWS_PER_BUNDLE)
+        tile, compare = ["cell", "query_tile", "point_tile"], _comparison(k)
 
-    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from compare(checked, pa.Table.from_batches([batch])).to_batches()
+        def bundled(rows: DataFrame, own: str, other: str) -> GroupedData:
+            placed = lookup_join(rows, tiles, ["cell"]).withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+            placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+            placed = placed.select(*_VECTOR, *tile, F.pmod(F.xxhash64(*tile), F.lit(bundles)).alias("bundle"))
+            return placed.toDF(*placed.columns).groupBy("bundle")
 
-    return _reach(_ranked(points.mapInArrow(compare_batches, _MATCH_COLUMNS)).filter(F.col("neighbour_no") <= k))
+        def compare_tiles(asked: pa.Table, known: pa.Table) -> pa.Table:
+            def split(rows: pa.Table) -> list[pa.Table]:
+                rows = rows.sort_by([(name, "ascending") for name in [*tile, "id"]])
+                keys = np.column_stack([rows[name].to_numpy() for name in tile])
+                cuts = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(rows)]
+                return [rows[start:end] for start, end in zip(cuts, cuts[1:])]
 
+            def key_of(part: pa.Table) -> tuple[int, ...]:
+                return tuple(part[name][0].as_py() for name in tile) if len(part) else ()
 
-def _ranked(candidates: DataFrame) -> DataFrame:
-    nearest_first = Window.partitionBy("id").orderBy("distance", "point_id")
-    return candidates.withColumn("neighbour_no", F.row_number().over(nearest_first))
+            points = {key_of(part): part for part in split(known)}
+            return pa.concat_tables(compare(part, points.get(key_of(part), known[:0])) for part in split(asked))
 
+        both = bundled(seekers, "query_tile", "point_tile").cogroup(bundled(self._members, "point_tile", "query_tile"))
+        return _nearest_of(both.applyInArrow(compare_tiles, _MATCH_COLUMNS), k)
 
-def _search(queries: DataFrame, points: DataFrame) -> DataFrame:
-    """For each query, as many near points as it has ``wanted``, from as many cells as it has ``probes``."""
-    size = points.count()
-    if size <= _MAX_BROADCAST_POINTS:
-        return _search_among_few(queries, points)
+    def _in_cells(self, rows: DataFrame, probes: int) -> DataFrame:
+        return rows.join(self._leaders.search(rows, probes, probes).select("id", F.col("point_id").alias("cell")), "id")
 
-    leads = F.pmod(F.xxhash64("id", F.lit(size)), F.lit(min(_POINTS_PER_CELL, size // _FEWEST_CELLS))) == 0
-    leaders, followers = points.filter(leads), points.filter(~leads)
-    seekers = union_all([queries, followers.withColumn("probes", F.lit(1))]).withColumn("wanted", F.col("probes"))
-    # A leader is put in its own cell, so no probed cell is empty and every query finds enough points.
-    cells = (
-        _search(seekers, leaders)
-        .select("id", F.col("point_id").alias("cell"))
-        .unionByName(leaders.select("id", F.col("id").alias("cell")))
-    )
-    candidates = _search_within_cells(materialize(union_all([queries, points]).join(cells, "id")))
-    return _ranked(candidates).filter(F.col("neighbour_no") <= F.col("wanted"))
 
+class _FewPoints:
+    """The outermost leaders, which every task gets whole."""
 
-def _search_among_few(queries: DataFrame, points: DataFrame) -> DataFrame:
-    few = queries.sparkSession.sparkContext.broadcast(points.toArrow())
-    compare = _comparison()
+    def __init__(self, points: DataFrame):
+        self._points = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("id"))
 
-    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from compare(pa.Table.from_batches([batch]), few.value).to_batches()
+    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        points, compare = self._points, _comparison(k)
+
+        def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from compare(pa.Table.from_batches([batch]), points.value).to_batches()
 
-    return queries.mapInArrow(compare_batches, _MATCH_COLUMNS)
+        return queries.mapInArrow(compare_batches, _MATCH_COLUMNS)
 
 
-def _search_within_cells(members: DataFrame) -> DataFrame:
-    is_query = F.col("wanted").isNotNull()
-    tiles = members.groupBy("cell").agg(
-        F.ceil(F.count_if(is_query) / _TILE_ROWS).alias("query_tiles"),
-        F.ceil(F.count_if(~is_query) / _TILE_ROWS).alias("point_tiles"),
-    )
+def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
 
-    def tile_numbers(count: str, takes_one: Column) -> Column:
-        one = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
-        return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    compare = _comparison()
+def _reach(matches: DataFrame) -> dict[int, float]:
+    return dict(matches.groupBy("id").max("distance").collect())
+
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile.filter(tile["wanted"].is_valid()), tile.filter(tile["wanted"].is_null()))
+def _exact_reach(queries: pa.Table, points: DataFrame, k: int) -> dict[int, float]:
+    """The distance to the true k-th neighbour for a few queries, in one pass over the points."""
+    compare = _comparison(k)
 
-    return (
-        lookup_join(members, tiles.filter(F.col("query_tiles") > 0), ["cell"])
-        .withColumn("query_tile", tile_numbers("query_tiles", is_query))
-        .withColumn("point_tile", tile_numbers("point_tiles", ~is_query))
-        .groupBy("cell", "query_tile", "point_tile")
-        .applyInArrow(compare_tile, _MATCH_COLUMNS)
-    )
+    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(queries, pa.Table.from_batches([batch])).to_batches()
+
+    return _reach(_nearest_of(points.mapInArrow(compare_batches, _MATCH_COLUMNS), k))
+
+
+def _nearest_of(candidates: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("id").orderBy("distance", "point_id")
+    return candidates.withColumn("neighbour_no", F.row_number().over(nearest_first)).filter(F.col("neighbour_no") <= k)
 
 
-def _comparison() -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _comparison(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The exact search inside a task. It is a local function so that it travels to the executors whole."""
+    schema = pa.schema({"id": pa.int64(), "neighbour_no": pa.int32(), "point_id": pa.int64(), "distance": pa.float64()})
 
     def compare(queries: pa.Table, points: pa.Table) -> pa.Table:
         if not queries.num_rows or not points.num_rows:
-            return pa.table({})
+            return schema.empty_table()
         asked = queries["features"].combine_chunks().flatten().to_numpy().reshape(queries.num_rows, -1)
         known = points["features"].combine_chunks().flatten().to_numpy().reshape(points.num_rows, -1)
-        ids, wanted = queries["id"].to_numpy(), queries["wanted"].to_numpy()
-        closeness = asked @ known.T - (known**2).sum(axis=1) / 2
-        matches = []
-        for number in range(1, min(wanted.max(), len(known)) + 1):
-            if wanted.min() < number:
-                ids, asked, closeness, wanted = (part[wanted >= number] for part in (ids, asked, closeness, wanted))
+        own, other = queries["code"].to_numpy()[:, None], points["code"].to_numpy()
+        differing = (own != other) * ((own > 0).astype(np.int8) + (other > 0))
+        closeness = 2 * asked @ known.T - (known**2).sum(axis=1) - differing
+        matches, rows = [], np.arange(len(asked))
+        for number in range(1, min(k, len(known)) + 1):
             best = closeness.argmax(axis=1)
-            closeness[np.arange(len(ids)), best] = -np.inf
-            found = {
-                "id": ids,
-                "wanted": wanted,
-                "neighbour_no": np.full(len(ids), number, np.int32),
-                "point_id": points["id"].take(best),
-                "distance": np.linalg.norm(asked - known[best], axis=1),
-            }
-            matches.append(pa.table(found))
+            closeness[rows, best] = -np.inf
+            distances = np.sqrt(((asked - known[best]) ** 2).sum(axis=1) + differing[rows, best])
+            columns = [queries["id"], np.full(len(rows), number, np.int32), points["id"].take(best), distances]
+            matches.append(pa.table(columns, schema=schema))
         return pa.concat_tables(matches)
 
     return compare

@@ -17,6 +17,8 @@ from spellwork.operators.skew import route_by_key_size
 from spellwork.runtime import materialize
 
 _SLICE, _POSITION, _ONLY_KEY = "_slice", "_position", "_only_key"
+# The largest k for which Spark plans a top-k in two levels.
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -180,3 +182,12 @@ def pick_per_key(
     counts = {count_as: F.count("*")} if count_as else {}
     picked = rows.groupBy(*keys).agg(pick(row, F.struct(*order)).alias("_row"), *named(counts))
     return picked.select(*keys, "_row.*", *counts)
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank_as: str) -> DataFrame:
+    """Each key's first ``k`` rows with their rank. Every task keeps its own first ``k`` before anything is shuffled."""
+    settings = rows.sparkSession.conf
+    if int(settings.get(_GROUP_LIMIT_SETTING)) < k:
+        settings.set(_GROUP_LIMIT_SETTING, str(k))
+    ranked = rows.withColumn(rank_as, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col(rank_as) <= k).withColumn(rank_as, F.col(rank_as).cast("long"))

@@ -3,37 +3,58 @@
 Given the ``output_dir`` of an earlier call, they fit only the runs that are missing there.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spellwork.backtest.config import Experiment, Run
 from spellwork.backtest.runner import run_backtest
-from spellwork.backtest.store import ResultStore
-from spellwork.evaluation.experiments import RANKING_DECIMALS
-from spellwork.evaluation.scores import RUN
+from spellwork.backtest.store import SCORES, ResultStore
+from spellwork.evaluation.experiments import choose_by_median
+from spellwork.evaluation.metrics import confusion_labels, errors_by_group
+from spellwork.evaluation.scores import RUN, risk_list, scores_with_outcomes
 from spellwork.journeys.register import Register
 from spellwork.operators.frames import small_frame
+from spellwork.operators.joins import small_lookup_join
+from spellwork.plans.standard import AUDITED_ATTRIBUTES, CASE_LIST_LENGTHS
 from spellwork.runtime import materialize, new_work_folder
+from spellwork.sources.publishing import table_replace
 
 _CONFIGS = Path(__file__).parent
 
-_RUN_SETTINGS = "model_id string, train_test_id string, feature_choice string, n_trees int, train_days int"
+_RUN_SETTINGS = """
+    model_id string, train_test_id string, model_type string, feature_choice string, n_trees int, train_days int,
+    train_rows string
+"""
 
 
-def _results(spark: SparkSession, data_dir: str, output_dir: str | None, config: str | Path) -> DataFrame:
-    """Run an experiment, and give the recorded metrics of its runs beside their settings."""
+def _run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, config: str | Path
+) -> tuple[ResultStore, DataFrame]:
+    """Run an experiment. Gives the store, which may hold other runs too, and one row of settings per own run."""
     experiment = Experiment.from_file(config)
     store = ResultStore(spark, output_dir or new_work_folder(spark, "backtest"))
     run_backtest(Register.in_folder(spark, data_dir), experiment, store).raise_failures()
-    settings = small_frame(spark, map(_settings, experiment.runs()), _RUN_SETTINGS)
-    return store.results().join(settings, list(RUN))
+    return store, small_frame(spark, map(_settings, experiment.runs()), _RUN_SETTINGS)
+
+
+def _results(spark: SparkSession, data_dir: str, output_dir: str | None, config: str | Path) -> DataFrame:
+    """Run an experiment, and give the recorded metrics of its runs beside their settings."""
+    store, settings = _run(spark, data_dir, output_dir, config)
+    return store.results().join(settings, [*RUN, "model_type"])
 
 
 def _settings(run: Run) -> tuple:
-    trees = run.model.params.get("n_estimators")
-    return run.model_id, run.train_test_id, run.features.name, trees, run.split.lookback.days
+    model = run.model.type, run.features.name, run.model.params.get("n_estimators")
+    training = run.split.lookback.days, "at_risk" if run.split.at_risk_only else "all"
+    return run.model_id, run.train_test_id, *model, *training
+
+
+def _change_from(is_baseline: Column, keys: Sequence[str]) -> Column:
+    baseline = F.max(F.when(is_baseline, F.col("value"))).over(Window.partitionBy(*keys))
+    return (F.col("value") - baseline).alias("value_change")
 
 
 def action_date_backtest(
@@ -77,14 +98,68 @@ def forest_tuning(
     config: str | Path = _CONFIGS / "forest_tuning.json",
 ) -> DataFrame:
     """Choose the forest size and training length with the best median precision; ties go to the cheaper one."""
-    setting = ["n_trees", "train_days"]
     figures = ("train_total", "test_total", "test_proportion_ltu", F.col("value").alias("precision_at_1000"))
-    precisions = materialize(
+    precisions = (
         _results(spark, data_dir, output_dir, config)
         .filter((F.col("metric") == "precision") & (F.col("k_value") == 1000))
-        .select(*setting, "action_date", *figures)
+        .select("n_trees", "train_days", "action_date", *figures)
+    )
+    return choose_by_median(materialize(precisions), ["n_trees", "train_days"], "precision_at_1000", "precision_median")
+
+
+def at_risk_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | Path = _CONFIGS / "at_risk_backtest.json",
+) -> DataFrame:
+    """Measure what label-revealing training rows cost, by also training on at-risk snapshots only."""
+    keys = ("model_type", "k_value", "metric")
+    figures = ("train_total", "train_proportion_ltu", "test_total", "test_proportion_ltu", "value")
+    change = _change_from(F.col("train_rows") == "all", keys)
+    return _results(spark, data_dir, output_dir, config).select("train_rows", *keys, *figures, change)
+
+
+def feature_set_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | Path = _CONFIGS / "feature_set_ablation.json",
+) -> DataFrame:
+    """Find out whether event counts predict beyond the time already spent, by backtesting each alone and both."""
+    keys = ("subset_type", "subset_cutoff", "k_value", "metric")
+    figures = ("train_total", "month_threshold", "subset_size", "subset_ltu_prop", "value")
+    change = _change_from(F.col("feature_set") == "dynamic-with-app-length", keys)
+    return _results(spark, data_dir, output_dir, config).select("feature_set", *keys, *figures, change)
+
+
+def fit_to_risk_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | Path = _CONFIGS / "action_date_backtest.json",
+) -> DataFrame:
+    """From the register to the counsellors' list: fit, store the scores, rank the caseload and audit the errors.
+
+    ``risk_list`` and ``bias_audit`` are published in ``output_dir``. Each returned row is one listed spell with its
+    outcome, and the error shares on the longer list among the spells that have been in the system as long.
+    """
+    store, settings = _run(spark, data_dir, output_dir, config)
+    register, runs = Register.in_folder(spark, data_dir), F.broadcast(settings.select(*RUN, "model_type"))
+    scores = store.table(SCORES).join(runs, list(RUN), "left_semi")
+    listed = table_replace(risk_list(scores, register.applications()), f"{store.path}/risk_list")
+    judged = materialize(scores_with_outcomes(scores, register.spells_with_exits(), ["sexo"]))
+    audit = table_replace(errors_by_group(judged, CASE_LIST_LENGTHS, AUDITED_ATTRIBUTES), f"{store.path}/bias_audit")
+
+    by_tenure = audit.filter((F.col("attribute") == "months_in_system") & (F.col("k_value") == max(CASE_LIST_LENGTHS)))
+    tenure = F.col("attribute_value").try_cast("int").alias("months_in_system")
+    shares = by_tenure.select(*RUN, tenure, "fp_share", "fn_share")
+    classed = confusion_labels(judged, CASE_LIST_LENGTHS).drop("sexo", "list_rank")
+    listing = ["ref_date", "prob", "ute_id", "sexo", "list_rank", "page_no"]
+    outcome = ["months_in_system", "ltu", *[f"class_at_{k}" for k in CASE_LIST_LENGTHS], "fp_share", "fn_share"]
+    return (
+        small_lookup_join(classed, shares, [*RUN, "months_in_system"])
+        .join(listed, [*RUN, "application_id"])
+        .join(runs, list(RUN))
+        .select("model_type", "application_id", *RUN, *listing, *outcome)
     )
-    medians = precisions.groupBy(*setting).agg(F.median("precision_at_1000").alias("precision_median"))
-    best = medians.orderBy(F.round("precision_median", RANKING_DECIMALS).desc_nulls_last(), *setting).first()
-    chosen = (F.col("n_trees") == best.n_trees) & (F.col("train_days") == best.train_days)
-    return precisions.join(medians, setting).withColumn("chosen", chosen)

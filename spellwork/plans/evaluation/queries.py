@@ -14,13 +14,12 @@ from spellwork.functions.columns import ColumnOrName
 from spellwork.journeys.register import Register
 from spellwork.operators.counting import rate_by_group
 from spellwork.operators.filters import filter_by_values
-from spellwork.plans.standard import LTU_RATE_COLUMNS
+from spellwork.plans.standard import AUDITED_ATTRIBUTES, CASE_LIST_LENGTHS, LTU_RATE_COLUMNS
 from spellwork.runtime import materialize, new_work_folder
 from spellwork.sources.tables import ParquetTables, table_scan
 
 _SUBSETS = (*[Subset(MONTH_THRESHOLD, months) for months in (4, 6, 12)], Subset(LTU_RATE_WEIGHT, 1.5))
 _CUTOFFS = tuple(Cutoff(k) for k in (50, 100, 1000, 2000))
-_CASE_LIST_LENGTHS = (100, 2000)
 
 _GRID_KEY = (*RUN, "subset_type", "subset_cutoff", "k_value", "metric")
 
@@ -85,14 +84,14 @@ def evaluation_grid(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def confusion_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored spell as a true or false positive or negative, for a short and a long list."""
-    labelled = metrics.confusion_labels(_for_ranking(spark, data_dir), _CASE_LIST_LENGTHS)
+    labelled = metrics.confusion_labels(_for_ranking(spark, data_dir), CASE_LIST_LENGTHS)
     return labelled.drop("prob", "months_in_system", "ltu")
 
 
 def bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run's errors fall unevenly by time in the system or by sex."""
     scored = _for_ranking(spark, data_dir, ["sexo"])
-    return metrics.errors_by_group(scored, _CASE_LIST_LENGTHS, ["months_in_system", "sexo"])
+    return metrics.errors_by_group(scored, CASE_LIST_LENGTHS, AUDITED_ATTRIBUTES)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

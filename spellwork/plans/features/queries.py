@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spellwork.features import dynamic, matrix, static
 from spellwork.features.encoding import fit_scales, standardize
 from spellwork.features.history import prior_spells_in_window
-from spellwork.features.sets import DYNAMIC, FEATURE_SETS, FULL_SETS, STATIC_NUMBERS, SYSTEM_LOAD, snapshot_features
+from spellwork.features.inputs import FeatureInputs
+from spellwork.features.sets import DYNAMIC, FEATURE_SETS, FULL_SETS, STATIC_NUMBERS, SYSTEM_LOAD
 from spellwork.functions.columns import named
 from spellwork.journeys.activity import spell_days
 from spellwork.journeys.register import Register
@@ -53,14 +54,18 @@ def running_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamic.running_event_counts(spell_days(register.spells(), register.activity()))
 
 
+def _snapshots(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    return FeatureInputs(Register.in_folder(spark, data_dir), [ACTION_SPLIT], features).snapshot_features(ACTION_SPLIT)
+
+
 def snapshot_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's dynamic features: its spell's event counts and age as of that day."""
-    return snapshot_features(Register.in_folder(spark, data_dir), ACTION_SPLIT, DYNAMIC).select(*SNAPSHOT_KEY, *DYNAMIC)
+    return _snapshots(spark, data_dir, DYNAMIC).select(*SNAPSHOT_KEY, *DYNAMIC)
 
 
 def system_load_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's intake in every observation's calendar month, raw and standardised on the training rows."""
-    panel = snapshot_features(Register.in_folder(spark, data_dir), ACTION_SPLIT, [SYSTEM_LOAD])
+    panel = _snapshots(spark, data_dir, [SYSTEM_LOAD])
     loads = materialize(panel.select(*SNAPSHOT_KEY, "side", SYSTEM_LOAD))
     scale = fit_scales(loads.filter(on_side(TRAIN)), [SYSTEM_LOAD])[SYSTEM_LOAD]
     return loads.withColumn("load_scaled", scale.apply(SYSTEM_LOAD))
@@ -68,5 +73,11 @@ def system_load_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, sets: Sequence[str] = FULL_SETS) -> DataFrame:
     """The aligned training and test matrices in long form, without the indicators that are 0."""
-    entries = matrix.feature_matrix(Register.in_folder(spark, data_dir), ACTION_SPLIT, sets).entries()
+    entries = matrix.feature_panel(Register.in_folder(spark, data_dir), ACTION_SPLIT, sets).entries()
     return entries.select(*SNAPSHOT_KEY, "feature", "side", "ltu", "value")
+
+
+def scaling_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scaled features drift from training to test, and what scaling each side by itself would change."""
+    sets = ["demographic-numbers", "squared-age", "historical", "system", "previous-month"]
+    return matrix.feature_panel(Register.in_folder(spark, data_dir), ACTION_SPLIT, sets).scaling_shifts()

@@ -12,6 +12,7 @@ from spellwork.models.classifiers import train_random_forest
 from spellwork.models.logistic import train_logistic
 from spellwork.models.neighbours import train_neighbours
 from spellwork.models.scorer import Scorer
+from spellwork.models.svm import train_svm
 from spellwork.operators.frames import small_frame
 from spellwork.plans.standard import ACTION_SPLIT
 from spellwork.runtime import materialize, new_work_folder
@@ -68,6 +69,17 @@ def svm_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, ModelSpec("svm"), "margin")
 
 
+def svm_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the linear support vector machine by the weight that it gives each feature."""
+    model = train_svm(_matrix(spark, data_dir).train)
+    ranked = enumerate(model.leading_features(len(model.names)), start=1)
+    return small_frame(
+        spark,
+        [(*weighted, model.intercept, model.objective, rank) for rank, weighted in ranked],
+        "feature string, weight double, intercept double, objective double, list_rank int",
+    )
+
+
 def network_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the open spells with a feed-forward network that has one hidden layer of 100 units."""
     return _test_scores(spark, data_dir, ModelSpec("ann"))

@@ -10,7 +10,7 @@ from spellwork.features.history import start_month
 from spellwork.functions import dates
 from spellwork.journeys import snapshots, splits
 from spellwork.journeys.activity import TYPE_COUNTS, event_type_counts, exit_measures
-from spellwork.journeys.cleaning import SPELL_COLUMNS
+from spellwork.journeys.cleaning import DEFAULT_RULES, SPELL_COLUMNS
 from spellwork.journeys.events import LOG_COLUMNS
 from spellwork.journeys.labels import exited_before, label_as_of, label_matured, reached_within
 from spellwork.journeys.register import Register
@@ -112,7 +112,7 @@ def action_date_split_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_date_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split and label spells by registration date, for models that predict on the day of registration."""
     spells = REGISTRATION_SPLIT.spells(Register.in_folder(spark, data_dir))
-    return spells.select("application_id", "side", REGISTRATION_SPLIT.label().alias("ltu"), "n_events")
+    return spells.select("application_id", "side", REGISTRATION_SPLIT.label(DEFAULT_RULES).alias("ltu"), "n_events")
 
 
 def active_period_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ LAST_FOLLOWED_START = date(2016, 4, 30)
 # The registration fields by which reports describe registrants.
 REGISTRANT_ATTRIBUTES = ("sexo", "ute_estado_civil", "dhabilitacao_escolar", "dcategoria", "sub_rsi", "ute_idade")
 
+# The lengths of the short and the long list that are reviewed case by case, and what their errors are audited by.
+CASE_LIST_LENGTHS = (100, 2000)
+AUDITED_ATTRIBUTES = ("months_in_system", "sexo")
+
 LTU_RATE_COLUMNS = ("spells", "ltu_spells", "ltu_rate")
 
 

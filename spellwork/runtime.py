@@ -1,10 +1,13 @@
 """The Spark session, the shared working folder and running independent jobs side by side."""
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from dataclasses import asdict, is_dataclass
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +60,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def settings_digest(*settings: Any) -> str:
+    """A short name for plain values and dataclasses, which is the same in every run."""
+    text = json.dumps(settings, sort_keys=True, default=lambda each: asdict(each) if is_dataclass(each) else str(each))
+    return hashlib.sha256(text.encode()).hexdigest()[:10]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
@@ -81,3 +90,8 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of a few different jobs that run at the same time."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -6,9 +6,13 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from spellwork.features.matrix import feature_matrix
+from spellwork.journeys.register import Register
+from spellwork.models.logistic import train_logistic
 from spellwork.plans.catalog import all_queries
+from spellwork.plans.standard import ACTION_SPLIT
 from spellwork.runtime import in_parallel
-from tests.support import auc, sql_frame
+from tests.support import auc, event_row, sql_frame, write_tables
 
 LOWEST_AUC = {
     "logistic_risk_scores": 0.62,
@@ -21,6 +25,7 @@ LOWEST_AUC = {
 OTHERS = [
     "logistic_coefficients",
     "forest_feature_importances",
+    "svm_feature_weights",
     "neighbour_risk_scores",
     "model_save_and_score",
     "stream_registration_scoring",
@@ -113,3 +118,53 @@ def test_every_new_registration_is_scored_once_as_it_arrives(results, outcomes):
     assert sorted(scores.application_id) == sorted(outcomes.index[outcomes.app_start_date >= datetime(2015, 1, 30)])
     followed = scores[scores.app_start_date < datetime(2016, 5, 1)]
     assert auc(followed.early_exit_date >= date(2017, 6, 2), followed.prob) >= 0.6
+
+
+def test_the_penalised_fit_meets_its_optimality_conditions(spark, medium_dir, sides):
+    model = train_logistic(feature_matrix(Register.in_folder(spark, medium_dir), ACTION_SPLIT).train, alpha=1.0)
+    features, weights = sides[0][model.names].to_numpy(), np.array(model.coefficients)
+    labels = sides[0].index.get_level_values("ltu").to_numpy(float)
+    gradient = (labels - 1 / (1 + np.exp(-features @ weights))) @ features
+    assert 0 < np.count_nonzero(weights) < len(weights) and np.abs(gradient).max() <= 1.001
+    assert gradient[weights != 0] == pytest.approx(np.sign(weights[weights != 0]), abs=0.001)
+
+
+def lowest_possible_svm_objective(features, signs):
+    """A bound by weak duality, from multipliers that an interior-point method finds."""
+    signed, duals, barrier = features * signs[:, None], np.full(len(signs), 0.5), 1.0
+    while barrier > 1e-5 or abs(duals @ signs) > 1e-6:
+        gradient = signed @ (duals @ signed) - 1 - barrier * (1 / duals - 1 / (1 - duals))
+        ease = 1 / (barrier * (1 / duals**2 + 1 / (1 - duals) ** 2))[:, None]
+        eased, core = ease * np.column_stack([gradient, signs]), np.eye(signed.shape[1]) + signed.T @ (ease * signed)
+        along, across = (eased - ease * (signed @ np.linalg.solve(core, signed.T @ eased))).T
+        step = across * (signs @ (along - duals)) / (signs @ across) - along
+        length = min(1, 0.9 / np.maximum(step / (1 - duals), -step / duals).max())
+        duals, barrier = duals + length * step, barrier * (1 - length / 2)
+    return duals.sum() - (duals @ signed) @ (duals @ signed) / 2
+
+
+def test_svm_weights_give_their_objective_which_is_the_minimum(results, sides):
+    table = results["svm_feature_weights"].set_index("feature").loc[sides[0].columns]
+    features, signs = sides[0].to_numpy(), np.where(sides[0].index.get_level_values("ltu"), 1.0, -1.0)
+    margins = features @ table.weight + table.intercept.iloc[0]
+    objective = np.maximum(1 - signs * margins, 0).sum() + table.weight @ table.weight / 2
+    assert list(table.objective) == pytest.approx([objective] * len(table), rel=1e-6)
+    assert objective <= 1.001 * lowest_possible_svm_objective(features, signs)
+    assert table.sort_values("list_rank").weight.abs().is_monotonic_decreasing
+
+
+def test_thousands_of_parishes_each_keep_their_indicator(spark, tmp_path):
+    parishes, days = 5200, ["2014-12-01", "2015-12-10"]
+    keys = range(2 * parishes)
+    spells = [event_row("application", key, key, days[key % 2], dfreguesia=f"P{key // 2}") for key in keys]
+    exits = [event_row("cancellation", key, key, "2014-12-20") for key in keys[::2]]
+    # Some parishes also have a long spell, whose first month looks like that of a short one.
+    long_term = range(20_000, 20_400)
+    spells += [event_row("application", key, key, days[0], dfreguesia=f"P{key % 1000}") for key in long_term]
+    calls = [event_row("convocation", key, key, "2014-12-20") for key in long_term]
+    folder = write_tables(tmp_path, {"application": spells, "cancellation": exits, "convocation": calls})
+
+    entries = all_queries()["feature_matrix"](spark, folder)
+    assert entries.filter("feature LIKE 'region%'").select("feature").distinct().count() == parishes - 1
+    table = all_queries()["logistic_coefficients"](spark, folder).toPandas().set_index("feature").coefficient
+    assert table.filter(like="region").count() == parishes - 1 and table["region_P7"] > table["region_P4007"]

@@ -1,22 +1,26 @@
 """Every model type on a planted signal, and the fits that are written here against plain NumPy."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from spellwork.features.encoding import UNSCALED, Encoder
+from spellwork.features.inputs import DEFAULT_SETTINGS
 from spellwork.features.matrix import Matrix
-from spellwork.models import base
+from spellwork.models import blocks
 from spellwork.models.boosting import train_adaboost
 from spellwork.models.catalog import MODEL_TYPES, ModelSpec
+from spellwork.models.classifiers import train_mlp, train_random_forest
 from spellwork.models.logistic import NO_P_VALUE, train_logistic
 from spellwork.models.scorer import Scorer
+from spellwork.models.svm import train_svm
 from spellwork.operators.frames import small_frame
 from spellwork.runtime import materialize
 from tests.support import auc
 
-SMALL_MODELS = {"rf": {"n_estimators": 10}, "adaboost": {"n_estimators": 10}, "svm": {"max_iter": 10}}
+SMALL_MODELS = {"rf": {"n_estimators": 10}, "adaboost": {"n_estimators": 10}}
 
 
 def matrix_of(spark, features, labels, test_rows=0):
@@ -46,7 +50,7 @@ def test_a_model_finds_the_signal_and_scores_alike_after_loading(spark, tmp_path
     features[1] = features[0]
     matrix = matrix_of(spark, features, labels, test_rows=300)
     model = ModelSpec(model_type, SMALL_MODELS.get(model_type, {})).train(matrix.train)
-    scorer = Scorer(model_type, model, matrix.encoder, timedelta(days=730), 12)
+    scorer = Scorer(model_type, model, matrix.encoder, DEFAULT_SETTINGS, 12, "trial")
 
     scores = probabilities(scorer.score(matrix.test.snapshots.drop("ltu")))
     assert len(scores) == 300 and 0 <= scores.min() and scores.max() <= 1
@@ -69,7 +73,7 @@ def test_training_rows_of_one_class_give_low_risks(spark, model_type):
 
 @pytest.mark.parametrize("most_totals", [32, 0], ids=["fetched", "shuffled"])
 def test_logistic_fit_is_the_maximum_with_its_standard_errors(spark, monkeypatch, most_totals):
-    monkeypatch.setattr(base, "_MOST_TOTALS_TO_FETCH", most_totals)
+    monkeypatch.setattr(blocks, "_MOST_TOTALS_TO_FETCH", most_totals)
     features, labels = planted_signal(5000)
     model = train_logistic(matrix_of(spark, features, labels))
 
@@ -106,6 +110,10 @@ def test_a_failed_fit_says_why(spark):
         train_logistic(matrix_of(spark, features, labels).test)
     with pytest.raises(ArithmeticError, match="did not converge"):
         train_logistic(matrix_of(spark, features, labels), maxiter=1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        train_svm(matrix_of(spark, features, labels), max_iter=2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        train_mlp(matrix_of(spark, features, labels), max_iter=10)
     features[0, 0] = np.nan
     with pytest.raises(ValueError, match="not finite"):
         train_logistic(matrix_of(spark, features, labels))
@@ -131,3 +139,30 @@ def test_boosting_stops_at_a_perfect_stump_and_at_chance(spark):
     features = np.array([[0.0], [0.0], [1.0], [1.0]])
     assert len(train_adaboost(matrix_of(spark, features, [True, True, False, False])).stumps) == 1
     assert train_adaboost(matrix_of(spark, features, [True, False, True, False])).stumps == []
+
+
+def test_a_category_as_codes_fits_like_its_indicators(spark):
+    features, labels = planted_signal()
+    parishes = np.arange(len(labels)) % 4
+    labels |= (parishes == 2) & (features[:, 0] > 0)
+    features = features[:, 1:3].round()
+    spelled_out = matrix_of(spark, np.column_stack([features, np.eye(4)[parishes, 1:]]), labels)
+    narrow = matrix_of(spark, features, labels)
+    rows = narrow.snapshots.selectExpr("*", "string(application_id % 4) AS parish")
+    coded = Matrix(rows, Encoder(narrow.encoder.scales, {"parish": ["1", "2", "3"]}))
+
+    plain, eliminated = train_logistic(spelled_out), train_logistic(coded)
+    assert eliminated.coefficients + eliminated.std_errors == pytest.approx(plain.coefficients + plain.std_errors)
+    boosted = [train_adaboost(matrix, n_estimators=6) for matrix in (spelled_out, coded)]
+    assert 3 in [stump.place for stump in boosted[1].stumps]
+    expected = probabilities(boosted[0].score(spelled_out.rows()))
+    assert probabilities(boosted[1].score(coded.rows())) == pytest.approx(expected)
+
+
+def test_a_seeded_forest_does_not_depend_on_cores_or_partitions(spark, monkeypatch):
+    matrix, scores = matrix_of(spark, *planted_signal(9000)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = train_random_forest(Matrix(matrix.snapshots.repartition(cores), matrix.encoder), n_estimators=3)
+        scores.append(probabilities(forest.score(matrix.rows())).tolist())
+    assert scores[0] == scores[1]

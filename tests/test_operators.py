@@ -141,10 +141,14 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
 
 def found_and_exact_distances(spark, queries, points, k):
     def frame(vectors, first_id):
-        rows = list(enumerate(vectors.tolist(), start=first_id))
-        return materialize(small_frame(spark, rows, "id long, features array<double>"))
+        rows = [(first_id + place, vector, place % 3) for place, vector in enumerate(vectors.tolist())]
+        return materialize(small_frame(spark, rows, "id long, features array<double>, code long"))
 
-    found = nearest.nearest_points(frame(queries, len(points)), frame(points, 0), k).toPandas()
+    def with_indicators(vectors):
+        return np.column_stack([vectors, np.eye(3)[np.arange(len(vectors)) % 3, 1:]])
+
+    found = nearest.CellIndex(frame(points, 0)).nearest(frame(queries, len(points)), k).toPandas()
+    queries, points = with_indicators(queries), with_indicators(points)
     found = found.sort_values(["id", "neighbour_no"])
     distances = np.linalg.norm(queries[:, None] - points[None], axis=2)
     assert not found.duplicated(["id", "point_id"]).any()
@@ -152,8 +156,8 @@ def found_and_exact_distances(spark, queries, points, k):
     return found.distance.to_numpy().reshape(len(queries), -1), np.sort(distances, axis=1)[:, :k]
 
 
-@pytest.mark.parametrize("size", [3, 300])
-def test_the_search_among_few_points_is_exact(spark, size):
+@pytest.mark.parametrize("size", [3, 100])
+def test_the_search_is_exact_while_every_point_leads_a_cell(spark, size):
     vectors = np.random.default_rng(1).normal(size=(size + 20, 4))
     found, exact = found_and_exact_distances(spark, vectors[:20], vectors[20:], k=5)
     assert found == pytest.approx(exact)
@@ -175,3 +179,11 @@ def test_the_search_widens_until_it_is_near_enough(spark, monkeypatch):
     vectors = np.random.default_rng(3).normal(size=(1230, 12))
     found, exact = found_and_exact_distances(spark, vectors[:30], vectors[30:], k=5)
     assert found == pytest.approx(exact)
+
+
+def test_the_top_of_each_key_is_cut_before_the_shuffle(spark, capsys):
+    rows = spark.newSession().range(9000, numPartitions=3).withColumn("key", F.least(F.col("id") % 3, F.lit(1)))
+    top = ordered.top_per_key(rows, ["key"], [F.desc("id")], 2000, "rank")
+    assert sorted(rows_of(top.groupBy("key").agg(F.min("id"), F.max("rank")))) == [(0, 3000, 2000), (1, 6001, 2000)]
+    top.explain()
+    assert "2000, Partial" in capsys.readouterr().out.split("Exchange")[1]
