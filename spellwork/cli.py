@@ -8,24 +8,31 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spellwork.backtest.config import Experiment
 from spellwork.backtest.runner import run_backtest
-from spellwork.backtest.store import ResultStore
+from spellwork.backtest.store import SCORES, ResultStore
 from spellwork.evaluation.experiments import metric_by_date, summary_across_dates
+from spellwork.evaluation.metrics import errors_by_group
+from spellwork.evaluation.scores import risk_list, scores_with_outcomes
+from spellwork.features.inputs import FeatureSettings
 from spellwork.features.sets import FEATURE_SETS, FULL_SETS
 from spellwork.journeys.cleaning import DEFAULT_RULES, CleaningRules
-from spellwork.journeys.deliveries import IncrementalEventLog, upload_with_event_log
+from spellwork.journeys.deliveries import IncrementalEventLog, read_event_log, upload_with_event_log
 from spellwork.journeys.register import Register
 from spellwork.journeys.splits import ActionDateSplit
 from spellwork.models.catalog import MODEL_TYPES, ModelSpec
 from spellwork.models.scorer import Scorer
 from spellwork.operators.filters import filter_by_values
 from spellwork.plans.catalog import all_queries
-from spellwork.runtime import start_session
+from spellwork.plans.standard import AUDITED_ATTRIBUTES, CASE_LIST_LENGTHS
+from spellwork.runtime import materialize, start_session
+from spellwork.sources.csv_files import csv_ingest
 from spellwork.sources.exports import publish_repaired_files, read_export_lines
+from spellwork.sources.layouts import TABLE_LAYOUTS, schema_of
 from spellwork.sources.publishing import VersionedFolder, table_replace
-from spellwork.sources.sheets import LOAD_REPORT, load_sheets
+from spellwork.sources.sheets import load_sheets, sheet_layouts
 from spellwork.sources.tables import ParquetTables
 from spellwork.sources.upload import RECEIPTS
 from spellwork.vocabulary import EVENT_TYPES
@@ -43,7 +50,8 @@ def _tables_folder(spark: SparkSession, path: str) -> str:
 
 def _register(spark: SparkSession, given: Arguments) -> Register:
     rules = CleaningRules(last_start=given.last_start, last_event=given.last_event)
-    return Register.in_folder(spark, _tables_folder(spark, given.register), rules)
+    register = Register.in_folder(spark, _tables_folder(spark, given.register), rules)
+    return register.with_log(read_event_log(spark, given.log)) if given.log else register
 
 
 def repair(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -52,14 +60,19 @@ def repair(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def upload(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Load a folder of export files into the register tables and their event log."""
-    tables = upload_with_event_log(read_export_lines(spark, given.files), given.register)
+    """Load a folder of export files into the register tables and their event log; keys go on from --log."""
+    last_keys = IncrementalEventLog(spark, given.log).last_keys() if given.log else None
+    tables = upload_with_event_log(read_export_lines(spark, given.files), given.register, last_keys)
     return tables.scan(RECEIPTS).groupBy("source", "status").count().orderBy("source", "status")
 
 
 def sheets(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Load the town's CSV sheets into typed tables."""
-    return load_sheets(spark, given.files, given.output).scan(LOAD_REPORT)
+    """Load the town's UTF-8 CSV sheets into typed tables, by the layouts in a CSV or Parquet file."""
+    schema, is_csv = schema_of(TABLE_LAYOUTS["sheet_layout"]), given.layouts.endswith(".csv")
+    columns = csv_ingest(spark, given.layouts, schema) if is_csv else spark.read.schema(schema).parquet(given.layouts)
+    lines = read_export_lines(spark, given.files).withColumn("line_text", F.decode("line_bytes", "UTF-8"))
+    receipts = load_sheets(lines, sheet_layouts(columns), given.output).scan(RECEIPTS)
+    return receipts.groupBy("sheet", "status").count().orderBy("sheet", "status")
 
 
 def merge(spark: SparkSession, given: Arguments) -> None:
@@ -84,13 +97,31 @@ def compare(spark: SparkSession, given: Arguments) -> DataFrame:
 def train(spark: SparkSession, given: Arguments) -> None:
     """Fit one model as of an action date, and save it with its feature encoding."""
     split, spec = ActionDateSplit(given.on, timedelta(days=given.train_days)), ModelSpec(given.type, given.params)
-    Scorer.fit(_register(spark, given), split, spec, given.features).save(spark, given.model)
+    settings = FeatureSettings(lag_months=given.lag_months)
+    Scorer.fit(_register(spark, given), split, spec, given.features, settings).save(spark, given.model)
 
 
 def score(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Score the spells that are open on a day with a saved model."""
-    scorer = Scorer.load(spark, given.model)
-    return scorer.score(scorer.caseload(_register(spark, given), given.on))
+    """Score the spells that are open on a day with a saved model, and add the scores to --results if given."""
+    scorer, register = Scorer.load(spark, given.model), _register(spark, given)
+    scores = materialize(scorer.score_caseload(register, given.on))
+    if given.results:
+        run_id = f"{scorer.model_id}-{scorer.caseload_id(register, given.on)}"
+        ResultStore(spark, given.results).append(run_id, {}, scores)
+    return scores
+
+
+def rank(spark: SparkSession, given: Arguments) -> DataFrame:
+    """List the people at risk, from the stored scores of the latest day."""
+    scores, applications = ResultStore(spark, given.results).table(SCORES), _register(spark, given).applications()
+    return risk_list(scores, applications, filters=given.where, page=given.page).orderBy("list_rank")
+
+
+def audit(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Show how the errors of the stored scores fall by time in the system and by sex."""
+    scores, spells = ResultStore(spark, given.results).table(SCORES), _register(spark, given).spells_with_exits()
+    judged = materialize(scores_with_outcomes(scores, spells, ["sexo"]))
+    return errors_by_group(judged, CASE_LIST_LENGTHS, AUDITED_ATTRIBUTES)
 
 
 def query(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -115,13 +146,14 @@ def _parser() -> argparse.ArgumentParser:
             day = {"type": date.fromisoformat, "metavar": "DAY", "help": "the last one to count (%(default)s)"}
             options.add_argument("--last-start", default=DEFAULT_RULES.last_start, **day)
             options.add_argument("--last-event", default=DEFAULT_RULES.last_event, **day)
+            options.add_argument("--log", metavar="PATH", help="a stored event log of the register")
         if gives_rows:
             options.add_argument("--save", metavar="PATH", help="publish all rows as Parquet instead of showing some")
         return options
 
     add(repair, "files", "output")
     add(upload, "files", "register")
-    add(sheets, "files", "output")
+    add(sheets, "files", "layouts", "output")
     add(merge, "tables", "log", gives_rows=False).add_argument("--delivery", type=int, required=True)
     add(backtest, "config", "register", "results")
 
@@ -135,8 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--type", choices=MODEL_TYPES, default="lg")
     training.add_argument("--params", type=json.loads, default={}, help='such as {"n_estimators": 200}')
     training.add_argument("--features", nargs="+", choices=FEATURE_SETS, default=FULL_SETS)
+    training.add_argument("--lag-months", type=int, default=0, help="1 takes the intake of the last complete month")
+
+    scoring = add(score, "register", "model")
+    scoring.add_argument("--on", type=date.fromisoformat, required=True, metavar="DAY")
+    scoring.add_argument("--results", metavar="PATH")
 
-    add(score, "register", "model").add_argument("--on", type=date.fromisoformat, required=True, metavar="DAY")
+    ranking = add(rank, "register", "results")
+    ranking.add_argument("--where", type=json.loads, default={}, help='allowed values, such as {"sexo": ["F"]}')
+    ranking.add_argument("--page", type=int)
+    add(audit, "register", "results")
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=all_queries(), metavar="name")

@@ -25,9 +25,12 @@ def daily_activity(events: DataFrame, **measures: Column) -> DataFrame:
 
     Of several registrations on one day, the last takes the day's events and is the one counted here.
     The others are counted as ``n_superseded``; ``spell_days`` and ``event_type_counts`` give them their rows.
+    Events of a stored log know their spell already, which saves the window.
     """
-    days = events.groupBy("ute_id", DAY).agg(*_daily_counts(), *named(measures))
-    return days.withColumn("application_id", _open_spell())
+    is_assigned = "application_id" in events.columns
+    spell = F.col("application_id") if is_assigned else F.when(is_type(APPLICATION), F.col("movement_index"))
+    days = events.groupBy("ute_id", DAY).agg(F.max(spell).alias("application_id"), *_daily_counts(), *named(measures))
+    return days if is_assigned else days.withColumn("application_id", _open_spell())
 
 
 @built_once
@@ -37,7 +40,6 @@ def _daily_counts() -> tuple[Column, ...]:
     counts = {f"n_{event_type}": F.count_if(is_type(event_type)) for event_type in EVENT_TYPES}
     counts["n_application"] -= superseded
     return (
-        F.max(F.when(registration, F.col("movement_index"))).alias("application_id"),
         *named(counts),
         F.count_if(is_placement()).alias("n_placement"),
         (F.count("*") - superseded).alias("n_events"),

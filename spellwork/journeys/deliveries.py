@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spellwork.journeys.events import EVENT_KEY, assign_spell_ids, build_event_log, day_number, is_type, stack_events
-from spellwork.operators.joins import lookup_join
-from spellwork.runtime import materialize
+from spellwork.functions.columns import any_of
+from spellwork.journeys.events import (
+    LOG_SCHEMA,
+    assign_spell_ids,
+    build_event_log,
+    day_number,
+    is_type,
+    read_published_log,
+    stack_events,
+)
+from spellwork.operators.joins import small_lookup_join
+from spellwork.operators.quality import IntegrityError, require_unique
+from spellwork.runtime import materialize, side_by_side
 from spellwork.sources.publishing import UpsertTable, VersionedFolder
 from spellwork.sources.tables import ParquetTables
 from spellwork.sources.upload import load_register
@@ -16,21 +26,20 @@ from spellwork.vocabulary import APPLICATION, EVENT_TYPES
 
 EVENT_LOG = "event_log"
 
-_STORED_LOG = """
-    ute_id bigint, movement_event_date date, application_id bigint, movement_type string, movement_subtype string,
-    movement_result string, movement_index bigint, delivery int, first_application_id bigint
-"""
+_SOURCE_ROW = ("movement_type", "movement_index")
+_STORED_LOG = f"{LOG_SCHEMA}, delivery int, first_application_id bigint"
 
 
-def upload_with_event_log(raw_lines: DataFrame, path: str) -> ParquetTables:
+def upload_with_event_log(raw_lines: DataFrame, path: str, last_keys: Mapping[str, int] | None = None) -> ParquetTables:
     """Load raw export lines into the register tables, build their ``event_log`` and publish all of it at once.
 
     A run that stops halfway publishes nothing, and the next one starts over and gives the same keys.
+    A delivery that is to be merged into a stored log goes on from that log's ``last_keys``.
     """
     spark = raw_lines.sparkSession
     with VersionedFolder(spark, path).publish() as version:
         tables = ParquetTables(spark, version)
-        load_register(raw_lines, tables)
+        load_register(raw_lines, tables, last_keys)
         tables.append(EVENT_LOG, build_event_log({name: tables.scan(name) for name in EVENT_TYPES}))
     return tables
 
@@ -42,7 +51,8 @@ class IncrementalEventLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, StructType.fromDDL(_STORED_LOG), EVENT_KEY)
+        schema = StructType.fromDDL(_STORED_LOG)
+        self._table = UpsertTable(spark, path, schema, _SOURCE_ROW, partition_by=["movement_type"])
 
     def merged(self) -> list[int]:
         """The deliveries merged so far, in order."""
@@ -51,10 +61,14 @@ class IncrementalEventLog:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def last_keys(self) -> dict[str, int]:
+        """The highest key of each register table so far."""
+        return dict(self._table.history().groupBy("movement_type").max("movement_index").collect())
+
     def merge(self, delivery: int, tables: Mapping[str, DataFrame]) -> bool:
         """Merge new rows of register tables, given by event type. A delivery merged before is skipped, giving False.
 
-        The rows' ``table_index`` must go on from that of earlier deliveries. Only the new events are written,
+        A delivery that uses a table's key a second time is refused. Only the new events are written,
         and the older ones that a late registration takes over.
         """
         merged = self.merged()
@@ -66,24 +80,39 @@ class IncrementalEventLog:
             .withColumns({"delivery": F.lit(delivery), "application_id": unknown, "first_application_id": unknown})
             .drop("date_text", "anomes")
         )
+        events = arrivals = materialize(events)
+        jobs = [lambda: require_unique(arrivals, _SOURCE_ROW)]
+        if merged:
+            jobs += [lambda: self._require_new_keys(arrivals), lambda: materialize(self._events_that_matter(arrivals))]
+        *_, stored = side_by_side(arrivals.sparkSession, *jobs)
         if merged:
-            arrivals = materialize(events)
-            events = arrivals.unionByName(materialize(self._stored_events_that_matter(arrivals)))
+            events = arrivals.unionByName(stored)
         changes = (
             assign_spell_ids(events.withColumnRenamed("application_id", "stored_id"))
             .filter(~F.col("application_id").eqNullSafe(F.col("stored_id")))
             .withColumn("first_application_id", F.coalesce("first_application_id", "application_id"))
         )
-        return self._table.upsert(changes, str(delivery))
-
-    def _stored_events_that_matter(self, arrivals: DataFrame) -> DataFrame:
-        # New events need their person's stored registrations. Any other stored event can only move if it
-        # is dated on or after a new registration of its person.
-        day = day_number()
-        people = arrivals.groupBy("ute_id").agg(F.min(F.when(is_type(APPLICATION), day)).alias("registers_on"))
-
-        def narrow(stored: DataFrame) -> DataFrame:
-            matched = lookup_join(stored, people, ["ute_id"])
-            return matched.filter(is_type(APPLICATION) | (day >= F.col("registers_on"))).drop("registers_on")
-
-        return self._table.read(narrow)
+        return self._table.upsert(changes, str(delivery), is_update=F.isnotnull("stored_id"))
+
+    def _require_new_keys(self, arrivals: DataFrame) -> None:
+        # Keys mostly rise from delivery to delivery, so these bounds let the scan skip nearly all stored rows.
+        lowest = arrivals.groupBy("movement_type").min("movement_index").collect()
+        in_reach = any_of(is_type(event_type) & (F.col("movement_index") >= key) for event_type, key in lowest)
+        stored = self._table.history().filter(in_reach).select(*_SOURCE_ROW)
+        if reused := stored.join(arrivals, list(_SOURCE_ROW), "left_semi").first():
+            raise IntegrityError(f"The delivery uses the key {reused.asDict()} again; upload it after the stored log.")
+
+    def _events_that_matter(self, arrivals: DataFrame) -> DataFrame:
+        # New events need their person's stored registrations, which lie apart. Any other stored event can only
+        # move if it is dated on or after a new registration of its person.
+        registrations = self._table.history().filter(is_type(APPLICATION)).select(*arrivals.columns)
+        known = small_lookup_join(registrations, materialize(arrivals.select("ute_id").distinct()), ["ute_id"])
+        newest = arrivals.filter(is_type(APPLICATION)).groupBy("ute_id").agg(F.min(day_number()).alias("registers_on"))
+        others = small_lookup_join(self.read().filter(~is_type(APPLICATION)), materialize(newest), ["ute_id"])
+        return known.unionByName(others.filter(day_number() >= F.col("registers_on")).drop("registers_on"))
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log at a path, whether it was published whole or merged from deliveries."""
+    incremental = IncrementalEventLog(spark, path)
+    return incremental.read() if incremental.merged() else read_published_log(spark, path)

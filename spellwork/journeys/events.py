@@ -6,7 +6,7 @@ An exit doesn't end that assignment, and a registration comes before anything el
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import built_once, named
@@ -16,22 +16,26 @@ from spellwork.operators.joins import lookup_join, small_lookup_join
 from spellwork.operators.quality import require_unique
 from spellwork.operators.skew import route_by_key_size
 from spellwork.runtime import materialize
-from spellwork.sources.publishing import table_replace
+from spellwork.sources.publishing import VersionedFolder, table_replace
 from spellwork.vocabulary import APPLICATION, CANCELLATION, EVENT_SOURCES, INTERVIEW, NO_SPELL, PLACED
 
 DAY = "movement_event_date"
 # The order of a person's events. Undated ones come first, and "application" is the first type.
 EVENT_ORDER = (DAY, "movement_type", "movement_index")
 EVENT_KEY = ("ute_id", "movement_type", "movement_index")
-LOG_COLUMNS = (
-    "ute_id",
-    DAY,
-    "application_id",
-    "movement_type",
-    "movement_subtype",
-    "movement_result",
-    "movement_index",
-)
+LOG_TYPES = {
+    "ute_id": "bigint",
+    DAY: "date",
+    "application_id": "bigint",
+    "movement_type": "string",
+    "movement_subtype": "string",
+    "movement_result": "string",
+    "movement_index": "bigint",
+}
+LOG_COLUMNS = tuple(LOG_TYPES)
+LOG_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOG_TYPES.items())
+# A published log has one folder for each value of this column.
+EVENT_YEAR = "event_year"
 
 
 @built_once
@@ -132,7 +136,13 @@ def build_event_log(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish_event_log(log: DataFrame, path: str) -> DataFrame:
     """Replace the log published at ``path``, unless an event occurs twice, and return the published rows."""
-    return table_replace(log, path, check=lambda written: require_unique(written, EVENT_KEY))
+    by_year = log.withColumn(EVENT_YEAR, F.year(DAY))
+    return table_replace(by_year, path, lambda rows: require_unique(rows, EVENT_KEY), [EVENT_YEAR]).drop(EVENT_YEAR)
+
+
+def read_published_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log last published at ``path``, with its ``event_year``."""
+    return spark.read.schema(f"{LOG_SCHEMA}, {EVENT_YEAR} int").parquet(VersionedFolder(spark, path).current())
 
 
 @built_once

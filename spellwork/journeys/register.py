@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellwork.journeys.activity import daily_activity, first_exit_dates
-from spellwork.journeys.cleaning import DEFAULT_RULES, CleaningRules, clean_spells
+from spellwork.journeys.cleaning import DEFAULT_RULES, CleaningRules, clean_events, clean_spells
 from spellwork.journeys.events import (
+    DAY,
+    EVENT_YEAR,
     LOG_COLUMNS,
     assign_spell_ids,
     build_event_log,
@@ -28,11 +30,13 @@ class Register:
     """The register's tables under a set of cleaning rules.
 
     Where a view takes ``types``, only those tables are read. Views that tie events to spells always
-    read the registrations too, and their ``where`` picks among the other events.
+    read the registrations too, and their ``where`` picks among the other events. Given a stored ``log``, these
+    views take events and their spells from it, and of the tables only the registrations are read.
     """
 
     tables: Tables
     rules: CleaningRules = DEFAULT_RULES
+    log: DataFrame | None = field(default=None, repr=False, compare=False)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
@@ -40,6 +44,10 @@ class Register:
         """The register stored as Parquet tables in a folder."""
         return cls(ParquetTables(spark, folder), rules)
 
+    def with_log(self, log: DataFrame) -> Self:
+        """The same register, with its events in a log that was built from it earlier."""
+        return replace(self, log=log)
+
     def since(self, day: date) -> Self:
         """The same register for the spells that start on or after a day, so that older rows are never read."""
         first_day = max(self.rules.first_day, date(day.year, day.month, day.day))
@@ -60,6 +68,8 @@ class Register:
 
     def event_log(self, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
         """Every event with its spell, before any cleaning."""
+        if self.log is not None:
+            return self.log.filter(F.col("movement_type").isin(APPLICATION, *types)).select(*LOG_COLUMNS)
         return build_event_log(self._tables([APPLICATION, *types]))
 
     def spells(self) -> DataFrame:
@@ -68,6 +78,8 @@ class Register:
 
     def clean_events(self, types: Sequence[str] = EVENT_TYPES, where: Column | None = None) -> DataFrame:
         """The dated events of clean spells, with ``app_start_date`` and ``days_since_start``."""
+        if self.log is not None:
+            return clean_events(self._dated_events(types, where).select(*LOG_COLUMNS), self.spells(), self.rules)
         opens_spell = is_type(APPLICATION) & self.rules.is_spell("date_text", "movement_subtype")
         start = F.when(opens_spell, F.col("date_text").try_cast("timestamp_ntz"))
         events = self._dated_events(types, where).withColumn("app_start_date", start).drop("date_text", "anomes")
@@ -95,5 +107,12 @@ class Register:
         return {event_type: self.table(event_type) for event_type in types}
 
     def _dated_events(self, types: Sequence[str], where: Column | None) -> DataFrame:
-        events = self.events([APPLICATION, *types]).filter(self.rules.may_cover_event("date_text"))
+        if self.log is None:
+            events = self.events([APPLICATION, *types]).filter(self.rules.may_cover_event("date_text"))
+        else:
+            events = self.log.filter(F.col("movement_type").isin(APPLICATION, *types))
+            events = events.filter(F.col(DAY).between(self.rules.first_day, self.rules.last_event))
+            if EVENT_YEAR in events.columns:
+                events = events.filter(F.col(EVENT_YEAR).between(self.rules.first_day.year, self.rules.last_event.year))
+            events = events.select(*LOG_COLUMNS, F.col(DAY).cast("string").alias("date_text"))
         return events if where is None else events.filter(is_type(APPLICATION) | where)

@@ -12,7 +12,10 @@ from spellwork.functions.dates import period_year
 from spellwork.functions.numbers import parse_quantity
 from spellwork.functions.recodes import band
 from spellwork.journeys import progress
-from spellwork.journeys.events import DAY, is_placement, is_type
+from spellwork.journeys.caseload import CONTACT_TYPES, monthly_caseload
+from spellwork.journeys.cleaning import SPELL_COLUMNS
+from spellwork.journeys.deliveries import read_event_log
+from spellwork.journeys.events import DAY, is_placement, is_type, publish_event_log
 from spellwork.journeys.register import Register
 from spellwork.operators import counting, distributions
 from spellwork.operators.distributions import Bins
@@ -25,6 +28,8 @@ from spellwork.plans.standard import (
     started_by,
     unemployed_applications,
 )
+from spellwork.runtime import materialize, new_work_folder
+from spellwork.sources.publishing import VersionedFolder
 from spellwork.vocabulary import APPLICATION, CANCELLATION, CONVOCATION, FIRST_REGISTRATION, INTERVENTION, INTERVIEW
 
 # The schooling codes in the order in which reports list them, and age bands with the limit they stay under.
@@ -168,3 +173,17 @@ def dependants_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     unemployed = unemployed_applications(Register.in_folder(spark, data_dir))
     dependants, children = parse_quantity("ute_nr_pessoas_cargo"), parse_quantity("ute_nr_descendentes_cargo")
     return distributions.linear_trend(unemployed, x=dependants, y=children)
+
+
+def stored_log_caseload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each month's intake, exits, open and long-term caseload and contacts, from the stored event log.
+
+    The log is built and published in ``output_dir`` only if none is there yet.
+    """
+    register, path = Register.in_folder(spark, data_dir), output_dir or new_work_folder(spark, "event-log")
+    if not VersionedFolder(spark, path).versions():
+        publish_event_log(register.event_log(), path)
+    register = register.with_log(read_event_log(spark, path))
+    spells = materialize(register.spells_with_exits().select(*SPELL_COLUMNS, "placement_date", "exit_date"))
+    contacts = register.log.filter(F.col("movement_type").isin(*CONTACT_TYPES) & register.rules.covers_event())
+    return monthly_caseload(spells, contacts)

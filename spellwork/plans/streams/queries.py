@@ -1,10 +1,11 @@
-"""The streaming jobs, backfilled from the stored register in several batches.
+"""The streaming jobs, which follow the register's tables in batches of up to ``batch_bytes`` per table.
 
-Given the ``output_dir`` of a call that was stopped, they resume it.
+Given the ``output_dir`` of an earlier call, they resume it, and take in the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spellwork.features.inputs import FeatureSettings
 from spellwork.journeys.cleaning import clean_spells
 from spellwork.journeys.events import stack_events
 from spellwork.journeys.register import Register
@@ -12,51 +13,63 @@ from spellwork.models.catalog import ModelSpec
 from spellwork.models.scorer import Scorer
 from spellwork.operators.filters import filter_time_range
 from spellwork.plans.standard import REGISTRATION_SPLIT
-from spellwork.runtime import in_parallel, new_work_folder
+from spellwork.runtime import new_work_folder
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
 from spellwork.streaming import aggregates
 from spellwork.streaming.sinks import append_stream, upsert_stream
-from spellwork.streaming.sources import backfill_stream
+from spellwork.streaming.sources import BATCH_BYTES, stream_table
 from spellwork.vocabulary import APPLICATION, CONVOCATION, EXIT_TYPES
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, path: str) -> DataFrame:
-    return backfill_stream(ParquetTables(spark, data_dir), name, f"{path}/input/{name}")
+def _stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    return stream_table(spark, name, ParquetTables(spark, data_dir).path(name), batch_bytes)
 
 
-def stream_monthly_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the monthly intake of new spells current as registrations stream in."""
-    path = output_dir or new_work_folder(spark, "monthly-intake")
-    intake = aggregates.intake_by_month(_stream(spark, data_dir, APPLICATION, path))
-    return upsert_stream(intake, ["start_year", "start_month"], path)
+    intake = aggregates.intake_by_month(_stream(spark, data_dir, APPLICATION, batch_bytes))
+    return upsert_stream(intake, ["start_year", "start_month"], output_dir or new_work_folder(spark, "monthly-intake"))
 
 
-def stream_spell_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_spell_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each person's current spell and its state up to date from registrations, cancellations and interviews."""
-    path = output_dir or new_work_folder(spark, "spell-status")
-    names = [APPLICATION, *EXIT_TYPES]
-    streams = in_parallel(spark, lambda name: _stream(spark, data_dir, name, path), names)
-    status = aggregates.spell_status(stack_events(dict(zip(names, streams, strict=True))))
-    return upsert_stream(status, ["ute_id"], path)
+    streams = {name: _stream(spark, data_dir, name, batch_bytes) for name in (APPLICATION, *EXIT_TYPES)}
+    status = aggregates.spell_status(stack_events(streams))
+    return upsert_stream(status, ["ute_id"], output_dir or new_work_folder(spark, "spell-status"))
 
 
-def stream_distinct_convocations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_distinct_convocations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Fold re-sent convocations into one record each as they stream in."""
     path = output_dir or new_work_folder(spark, "distinct-convocations")
-    convocations = _stream(spark, data_dir, CONVOCATION, path)
+    convocations = _stream(spark, data_dir, CONVOCATION, batch_bytes)
     calls = upsert_stream(aggregates.fold_resent(convocations), aggregates.content_columns(convocations), path)
     return calls.select("first_index", "first_anomes", "ute_id", "convocatoria_em", "copies")
 
 
-def stream_registration_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score each new registration as it arrives, with a saved logistic model of the basic features."""
+def stream_registration_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    training_dir: str | None = None,
+) -> DataFrame:
+    """Score each new registration as it arrives, with a saved logistic model of the basic features.
+
+    The first call fits the model, on the register in ``training_dir`` if that is another one.
+    """
     path = output_dir or new_work_folder(spark, "registration-scores")
     model_path = f"{path}/model"
     if not VersionedFolder(spark, model_path).versions():
-        register = Register.in_folder(spark, data_dir)
-        scorer = Scorer.fit(register, REGISTRATION_SPLIT, ModelSpec("lg"), ["basic"], shared_levels_only=False)
-        scorer.save(spark, model_path)
-    spells = clean_spells(_stream(spark, data_dir, APPLICATION, path))
+        register = Register.in_folder(spark, training_dir or data_dir)
+        settings = FeatureSettings(shared_levels_only=False)
+        Scorer.fit(register, REGISTRATION_SPLIT, ModelSpec("lg"), ["basic"], settings).save(spark, model_path)
+    spells = clean_spells(_stream(spark, data_dir, APPLICATION, batch_bytes))
     new_spells = filter_time_range(spells, "app_start_date", start=REGISTRATION_SPLIT.action_date)
     return append_stream(Scorer.load(spark, model_path).score_registrations(new_spells), path)

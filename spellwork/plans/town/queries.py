@@ -14,7 +14,9 @@ from spellwork.operators.quality import null_profile
 from spellwork.plans.standard import unemployed_applications
 from spellwork.runtime import new_work_folder
 from spellwork.sources.publishing import table_replace
+from spellwork.sources.sheets import load_sheets, sheet_layouts
 from spellwork.sources.tables import table_scan
+from spellwork.sources.upload import RECEIPTS
 
 ACTIVE_SINCE = date(2016, 1, 1)
 
@@ -44,6 +46,12 @@ def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table_scan(spark, data_dir, "municipe"), table_scan(spark, data_dir, "municipal_record")
 
 
+def municipal_sheets_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the raw sheets into typed tables by their layouts, and give each record's receipt: loaded, or why not."""
+    lines, columns = (table_scan(spark, data_dir, name) for name in ("sheet_line", "sheet_layout"))
+    return load_sheets(lines, sheet_layouts(columns), output_dir or new_work_folder(spark, "sheets")).scan(RECEIPTS)
+
+
 def unmatched_town_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the town's sheets whose id is unusable or names no resident, for the office to correct."""
     return unmatched_records(*_sheets(spark, data_dir))

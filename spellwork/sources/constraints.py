@@ -20,9 +20,10 @@ _WHOLE_LINE = "*"
 _LAYOUTS_TYPE = "map<string, array<struct<name: string, type: string, width: int, required: boolean>>>"
 
 
-def _declared_fields(layouts: Mapping[str, Layout]) -> Column:
+def declared_fields(layouts: Mapping[str, Layout], key: str = "source") -> Column:
+    """The fields of the layout that a row's ``key`` names; null if there is none."""
     described = {source: [field._asdict() for field in layout] for source, layout in layouts.items()}
-    return constant(described, _LAYOUTS_TYPE)[F.col("source")]
+    return F.try_element_at(constant(described, _LAYOUTS_TYPE), key)
 
 
 def _fault(value: Column, field: Column) -> Column:
@@ -41,7 +42,7 @@ def check_constraints(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFr
     A line with a stray quote or the wrong number of fields is malformed, and has neither fields nor faults.
     Otherwise ``faults`` lists each column that breaks a rule, and a line without any is ``loaded``.
     """
-    declared = _declared_fields(layouts)
+    declared = declared_fields(layouts)
     status = F.when(F.col("faults").isNull(), MALFORMED)
     for rule in FIELD_FAULTS:
         status = status.when(F.array_contains("faults.rule_name", rule), rule)

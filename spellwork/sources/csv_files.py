@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spellwork.runtime import in_parallel
+from spellwork.sources import filesystem
 from spellwork.sources.publishing import VersionedFolder
 
 _DIALECT = {
@@ -42,10 +44,15 @@ def csv_export(rows: DataFrame, path: str) -> DataFrame:
 def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
     """Write a column ``line_text`` that is CSV already into a new folder of UTF-8 files, each with the header.
 
-    Spark's CSV writer would quote such lines again, so they are written as text, one file to a task.
+    Spark's CSV writer would quote such lines again, so they are written as text, one file to a task, and renamed.
     """
+    spark = lines.sparkSession
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     content = lines.select(F.concat(F.when(opens_file, header + "\n").otherwise(""), F.col("line_text")))
     if lines.isEmpty():
-        content = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    content.write.option("maxRecordsPerFile", 0).text(path)
+        content = spark.range(1, numPartitions=1).select(F.lit(header))
+    # Only a partitioned write leaves no empty file for a task without rows.
+    content.withColumn("_draft", F.lit(1)).write.partitionBy("_draft").option("maxRecordsPerFile", 0).text(path)
+    drafts = filesystem.find(spark, path, "_draft=1/part-*")
+    names = {draft: f"{path}/part-{number:06d}.csv" for number, draft in enumerate(drafts)}
+    in_parallel(spark, lambda draft: filesystem.rename(spark, draft, names[draft]), drafts)

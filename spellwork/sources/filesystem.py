@@ -13,13 +13,24 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern; none if the folder doesn't exist."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    files, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    files, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path, which must be free."""
+    (files, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if files.exists(target) or not files.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new small file that readers see whole or not at all."""
     files, location = _resolve(spark, path)
@@ -29,8 +40,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if files.exists(location) or not files.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -227,4 +227,13 @@ TABLE_LAYOUTS: dict[str, Layout] = {
         _optional("valor"),
         _optional("observacoes"),
     ),
+    "sheet_line": (_text("file_name"), _key("line_no"), _text("line_text")),
+    "sheet_layout": (
+        _text("sheet"),
+        _integer("column_no"),
+        _text("column_name"),
+        _text("data_type"),
+        Field("max_width", "int"),
+        Field("required", "boolean", required=True),
+    ),
 }

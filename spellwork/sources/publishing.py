@@ -12,14 +12,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from spellwork.functions.columns import all_of
+from spellwork.operators.frames import union_all
 from spellwork.sources import filesystem
 
 COMMIT_NOTE = "_COMMITTED.json"
 
+# Keys can be wide, so this is well under the usual limit for a broadcast.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -83,50 +88,64 @@ class UpsertTable:
 
     A batch writes only the rows it inserts or updates, and readers take each key's latest row, so the cost
     of a batch doesn't grow with the table. Every ``compact_after`` batches are folded into one snapshot.
+    ``partition_by`` names columns that never change for a key, by which a filter can skip files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        partition_by: Sequence[str] = (),
     ):
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._partition_by = partition_by
         self._notes: dict[str, dict[str, Any]] = {}
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
         return [note["batch"] for note in self._commits().values() if "batch" in note]
 
-    def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Insert or update rows with distinct keys, all or none. A batch seen before is skipped, giving False."""
-        if batch in self.batches():
+    def upsert(self, rows: DataFrame, batch: str, is_update: Column | None = None) -> bool:
+        """Insert or update rows with distinct keys, all or none. A batch seen before is skipped, giving False.
+
+        A writer that knows which rows have a stored key says so in ``is_update``, which makes reading cheaper.
+        """
+        applied = self.batches()
+        if batch in applied:
             return False
-        self._write(rows, batch=batch)
+        self._write(rows, F.lit(bool(applied)) if is_update is None else is_update, batch=batch)
         if len(self._live_versions()) > self._compact_after:
-            self._write(self.read(), snapshot=True)
+            self._write(self.read(), F.lit(False), snapshot=True)
         return True
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
-
-        ``narrow`` drops rows before their versions are compared, and so may only test columns that never change.
-        """
-        versions = self._live_versions()
-        stored = StructType([*self._schema, StructField("_version", IntegerType())])
-        rows = self._folder.spark.read.schema(stored).parquet(*versions)
-        if narrow:
-            rows = narrow(rows)
-        if len(versions) > 1:
-            # A key has at most one row per version. Leading with its hash keeps the sort from comparing texts.
-            latest = F.max("_version").over(Window.partitionBy(F.xxhash64(*self._keys), *self._keys))
-            rows = rows.withColumn("_latest", latest).filter(F.col("_version") == F.col("_latest"))
+    def read(self) -> DataFrame:
+        """The current rows. Only the keys of updates are compared, and while they are few nothing else is shuffled."""
+        rows = self.history()
+        if len(self._live_versions()) > 1:
+            twins = [f"_updated_{key}" for key in self._keys]
+            updates = rows.filter("_is_update").select(*self._keys, "_version").toDF(*twins, "_updated_in")
+            same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(self._keys, twins, strict=True))
+            updates = F.broadcast(updates) if updates.count() <= _MAX_BROADCAST_KEYS else updates
+            rows = rows.join(updates, same_key & (F.col("_version") < F.col("_updated_in")), "left_anti")
         return rows.select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, **note: Any) -> None:
-        stamped = rows.select(*self._schema.names, F.lit(self._folder.next_number()).alias("_version"))
+    def history(self) -> DataFrame:
+        """The current rows together with those that they replaced, which is enough for columns that never change."""
+        stored = StructType([*self._schema]).add("_version", "integer").add("_is_update", "boolean")
+        reader = self._folder.spark.read.schema(stored)
+        parts = [reader.parquet(version) for version in self._live_versions()] or [reader.parquet()]
+        return union_all(parts)
+
+    def _write(self, rows: DataFrame, is_update: Column, **note: Any) -> None:
+        stamps = F.lit(self._folder.next_number()).alias("_version"), is_update.alias("_is_update")
         with self._folder.publish(**note) as version:
-            stamped.write.parquet(version)
+            rows.select(*self._schema.names, *stamps).write.partitionBy(*self._partition_by).parquet(version)
 
     def _commits(self) -> dict[str, dict[str, Any]]:
         # A commit note never changes, so each is read once.

@@ -1,149 +1,162 @@
-"""Loading the town's hand-kept CSV sheets into typed tables.
+"""Loading the town's hand-kept CSV sheets into typed tables, accounting for every line.
 
-Notes in these sheets are free text, and where one was saved without quotes it spills: its commas add
-fields to its row, and what follows a line break looks like a row of its own. Such rows are set aside.
+Notes in these sheets are free text. A quoted one may span lines, and one that was saved without its quotes, or
+with only the first, spills. A CSV reader would let such a note swallow the rows after it, so lines are joined here:
+
+- A line *heads* a record if it begins with an id, and either has all its fields or ends inside a quoted field.
+- An open quote takes the lines up to the first one that closes it, but never the next head.
+- Any other line is a record of its own. Loose text right after an unquoted note shows that this note was cut.
 """
 
 from collections.abc import Mapping
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import all_of, constant, named
-from spellwork.functions.dates import parse_time
+from spellwork.functions.columns import constant, holds
+from spellwork.functions.delimited import split_fields
 from spellwork.functions.numbers import parse_sheet_id
-from spellwork.operators.frames import union_all
-from spellwork.operators.ordered import next_value, row_number, scan
+from spellwork.operators.joins import lookup_join
+from spellwork.operators.ordered import last_known, scan
+from spellwork.operators.quality import IntegrityError
 from spellwork.runtime import in_parallel, materialize, stage_by
+from spellwork.sources.constraints import LOADED, TOO_WIDE, declared_fields
 from spellwork.sources.layouts import Field, Layout
 from spellwork.sources.publishing import VersionedFolder
 from spellwork.sources.tables import ParquetTables
+from spellwork.sources.upload import RECEIPTS
 
-RESIDENTS_SHEET = "municipe"
 SCHOOLING_SHEET = "escolaridade"
 WORK_SITUATION_SHEET = "situacao_face_trabalho"
-PROGRAMME_SHEETS = (
-    "atendimento",
-    "encontros",
-    "estagios",
-    "grupos",
-    "jovens",
-    "mentor",
-    "mentoria",
-    "oficinas",
-    "orientacao",
-    "voluntariado",
-)
-
-_RESIDENT_ID = Field("id", "bigint", required=True)
-_NOTES = Field("observacoes")
-
-
-def _contact_sheet(value: str) -> Layout:
-    return _RESIDENT_ID, Field("ultima_data", "timestamp_ntz"), Field(value), _NOTES
-
-
-SHEET_LAYOUTS: dict[str, Layout] = {
-    RESIDENTS_SHEET: (
-        _RESIDENT_ID,
-        Field("data_insercao", "timestamp_ntz"),
-        Field("data_nascimento", "date"),
-        Field("idade", "int", required=True),
-        Field("sexo"),
-        Field("portador_deficiencia"),
-        Field("freguesia"),
-        Field("nacionalidade"),
-        _NOTES,
-    ),
-    SCHOOLING_SHEET: _contact_sheet("nivel"),
-    WORK_SITUATION_SHEET: _contact_sheet("situacao"),
-    **{sheet: _contact_sheet("estado") for sheet in PROGRAMME_SHEETS},
-}
-
-SET_ASIDE, LOAD_REPORT = "set_aside", "load_report"
-LOADED, WRONG_FIELD_COUNT, UNUSABLE_REQUIRED_FIELD, CUT_BY_LINE_BREAK = STATUSES = (
-    "loaded",
-    "wrong_field_count",
-    "unusable_required_field",
-    "cut_by_line_break",
-)
-
-
-def _typed(layout: Layout) -> dict[Field, Column]:
-    def typed(text: Column, spark_type: str) -> Column:
-        if spark_type in ("int", "bigint"):
-            return parse_sheet_id(text).try_cast(spark_type)
-        return (parse_time(text) if spark_type in ("date", "timestamp_ntz") else text).try_cast(spark_type)
-
-    return {field: typed(F.get("fields", place), field.type) for place, field in enumerate(layout)}
-
-
-def _records(spark: SparkSession, folder: str, sheet: str, layout: Layout) -> DataFrame:
-    names = [field.name for field in layout]
-    parsed = spark.read.csv(
-        f"{folder}/{sheet}.csv",
-        schema=", ".join(f"{name} string" for name in [*names, "unsplit"]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord="unsplit",
-    )
-    records = parsed.select(
-        F.lit(sheet).alias("sheet"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.array(*names).alias("fields"),
-        "unsplit",
-    )
-    required = [value.isNotNull() for field, value in _typed(layout).items() if field.required]
-    return records.withColumn("usable", all_of(required))
 
+SET_ASIDE = "set_aside"
+HEADER, BLANK = "header", "blank"
+UNKNOWN_SHEET = "unknown_sheet"
+BROKEN_QUOTES = "broken_quotes"
+WRONG_FIELD_COUNT = "wrong_field_count"
+CUT_BY_LINE_BREAK = "cut_by_line_break"
+UNUSABLE_REQUIRED_FIELD = "unusable_required_field"
+
+_TYPES = {"integer": "bigint", "text": "string"}
+_RECEIPT = ("file_name", "line_no", "sheet", "n_lines", "status")
 
-def read_sheets(spark: SparkSession, folder: str, layouts: Mapping[str, Layout] = SHEET_LAYOUTS) -> DataFrame:
-    """The records of every ``<folder>/<sheet>.csv``, with their ``record_no`` in their file and their ``status``.
 
-    A record that has neither the right number of fields nor the required values is the rest of a note, so
-    the record before it was cut. Notes may hold quoted line breaks, which ties each file to one task:
-    a large sheet should come as a folder of files.
+def sheet_layouts(columns: DataFrame) -> dict[str, Layout]:
+    """Each sheet's layout, from a table with the columns of ``sheet_layout`` and one row per declared column."""
+    declared = sorted(columns.distinct().collect(), key=lambda column: (column.sheet, column.column_no))
+    if unknown := {column.data_type for column in declared} - set(_TYPES):
+        raise ValueError(f"Sheet columns must be of the types {sorted(_TYPES)}, but some are {sorted(unknown)}.")
+    return {
+        sheet: [Field(each.column_name, _TYPES[each.data_type], each.max_width, each.required) for each in own]
+        for sheet, own in groupby(declared, lambda column: column.sheet)
+    }
+
+
+def read_records(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Join ``file_name``, ``line_no`` and ``line_text`` into records, each with its ``status``.
+
+    A record has the ``line_no`` of the first of its ``n_lines``, its ``record_text`` and, if it is loaded, its
+    ``fields``. A file's sheet is its name up to the first hyphen, and its first line is its header.
     """
-    records = union_all(_records(spark, folder, sheet, layout) for sheet, layout in layouts.items())
-    miscounted, usable = F.col("unsplit").isNotNull(), F.col("usable")
-    ordered = scan(
-        materialize(records),
-        ["sheet", "file_name"],
-        ["read_order"],
-        record_no=row_number(),
-        was_cut=next_value(miscounted & ~usable),
+    declared, fields = declared_fields(layouts, "sheet"), F.col("fields")
+
+    def is_unusable(value: Column, field: Column) -> Column:
+        is_missing = F.when(field["type"] == "string", value.isNull()).otherwise(_whole_number(value).isNull())
+        return field["required"] & is_missing
+
+    status = (
+        F.when(declared.isNull(), UNKNOWN_SHEET)
+        .when(F.col("is_header"), HEADER)
+        .when(F.col("record_text").rlike(r"\A[ ,]*\z"), BLANK)
+        .when(fields.isNull(), BROKEN_QUOTES)
+        .when(F.array_size(fields) != F.array_size(declared), WRONG_FIELD_COUNT)
+        .when(F.col("precedes_loose_text") & F.col("record_text").rlike(r'[^",]\z'), CUT_BY_LINE_BREAK)
+        .when(F.array_max(F.zip_with(fields, declared, is_unusable)), UNUSABLE_REQUIRED_FIELD)
+        .when(F.array_max(F.zip_with(fields, declared, lambda value, field: F.length(value) > field.width)), TOO_WIDE)
+        .otherwise(LOADED)
     )
-    status = F.when(miscounted, WRONG_FIELD_COUNT).when(~usable, UNUSABLE_REQUIRED_FIELD)
-    status = status.when(F.col("was_cut"), CUT_BY_LINE_BREAK).otherwise(LOADED)
-    return ordered.select("sheet", "file_name", "record_no", status.alias("status"), "fields", "unsplit")
+    records = _joined_lines(lines, F.array_size(declared)).withColumn("fields", split_fields("record_text"))
+    loaded = F.when(F.col("status") == LOADED, fields).alias("fields")
+    return records.withColumn("status", status).select(*_RECEIPT, "record_text", loaded)
 
 
-def load_sheets(
-    spark: SparkSession, folder: str, path: str, layouts: Mapping[str, Layout] = SHEET_LAYOUTS
-) -> ParquetTables:
-    """Load the sheets of a folder and replace the tables published at ``path``, all of them or none.
+def load_sheets(lines: DataFrame, layouts: Mapping[str, Layout], path: str) -> ParquetTables:
+    """Load the lines of the sheets' files and replace the tables published at ``path``, all of them or none.
 
-    Each sheet gives a table of its own layout. In it an optional value that can't be read is null, and
-    its text is kept in the map ``unreadable``. ``set_aside`` holds the broken records of all sheets, and
-    ``load_report`` counts each sheet's records by status.
+    Each sheet gives a table of its own layout. In it an optional number that can't be read is null, and its text is
+    kept in the map ``unreadable``. ``set_aside`` holds the broken records of all sheets with their text, and
+    ``receipts`` tells for every record what became of it.
     """
-    records = read_sheets(spark, folder, layouts)
-    staged = stage_by(records, "sheet")
-    loaded = F.col("status") == LOADED
-    counts = {"records": F.count("*")} | {status: F.count_if(F.col("status") == status) for status in STATUSES}
-    outputs = {SET_ASIDE: staged.filter(~loaded), LOAD_REPORT: staged.groupBy("sheet").agg(*named(counts))}
-    for sheet, layout in layouts.items():
-        outputs[sheet] = _typed_rows(staged.filter(loaded & (F.col("sheet") == sheet)), layout)
+    spark, status = lines.sparkSession, F.col("status")
+    records = read_records(lines, layouts).withColumn("table", F.when(status == LOADED, F.col("sheet")))
+    staged = stage_by(records.withColumn("record_text", F.when(status != LOADED, F.col("record_text"))), "table")
+    outputs = {sheet: _typed_rows(staged.filter(F.col("table") == sheet), layout) for sheet, layout in layouts.items()}
+    outputs[SET_ASIDE] = staged.filter(~status.isin(LOADED, HEADER, BLANK)).select(*_RECEIPT, "record_text")
+    outputs[RECEIPTS] = staged.select(*_RECEIPT, _whole_number(F.get("fields", 0)).alias("id"))
     with VersionedFolder(spark, path).publish() as version:
         tables = ParquetTables(spark, version, layouts={})
         in_parallel(spark, lambda name: tables.append(name, outputs[name]), outputs)
+        read, accounted_for = lines.count(), tables.scan(RECEIPTS).agg(F.sum("n_lines")).first()[0] or 0
+        if accounted_for != read:
+            raise IntegrityError(f"{read} lines were read, but the records have {accounted_for}.")
     return tables
 
 
+def _joined_lines(lines: DataFrame, width: Column) -> DataFrame:
+    """A file is scanned in slices like any hot key, and only the lines of one record are ever gathered."""
+    text, number = F.col("line_text"), F.col("line_no")
+    has_id, n_fields = text.rlike(r'\A"? *[0-9]+(?:\.0)? *"?,'), F.array_size(split_fields(text))
+    may_head = has_id | text.startswith(",")
+    described = lines.select(
+        "file_name",
+        "line_no",
+        F.substring_index("file_name", "-", 1).alias("sheet"),
+        F.regexp_replace(text, r"\r\z", "").alias("line_text"),
+    ).withColumns(
+        {
+            "opens": may_head & split_fields(F.concat(text, F.lit('"'))).isNotNull(),
+            "closes": split_fields(F.concat(F.lit('"'), text)).isNotNull(),
+            "is_whole": holds(may_head & (F.coalesce(n_fields, F.regexp_count(text, F.lit(",")) + 1) >= width)),
+            "is_loose": ~may_head & (text != "") & ~n_fields.eqNullSafe(width),
+        }
+    )
+    head = last_known(F.when(F.col("opens") | F.col("is_whole"), number))
+    header = last_known(F.when(number == 1, F.xxhash64(text)))
+    marked = scan(described, ["file_name"], ["line_no"], head=head, header=header)
+    repeats_header = F.col("header") == F.xxhash64(text)
+    marked = materialize(marked.withColumns({"head": F.coalesce("head", number), "header": repeats_header}))
+
+    first_closing = F.min(F.when(F.col("closes") & (number > F.col("head")), number))
+    heads = marked.groupBy("file_name", "head").agg(
+        F.coalesce(F.when(F.bool_or("opens"), first_closing), "head").alias("last_line"),
+        F.bool_or(F.col("is_loose") & (number == F.col("head") + 1)).alias("precedes_loose_text"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(number, text)))["line_text"]
+    return (
+        lookup_join(marked, heads, ["file_name", "head"])
+        .groupBy("file_name", "sheet", "head", F.when(number > F.col("last_line"), number))
+        .agg(
+            F.min(number).alias("line_no"),
+            F.count("*").alias("n_lines"),
+            F.array_join(in_order, "\n").alias("record_text"),
+            F.bool_and("header").alias("is_header"),
+            F.bool_and(F.col("precedes_loose_text") & (number == F.col("head"))).alias("precedes_loose_text"),
+        )
+    )
+
+
+def _whole_number(text: Column) -> Column:
+    return F.coalesce(parse_sheet_id(text), text.try_cast("bigint"))
+
+
 def _typed_rows(records: DataFrame, layout: Layout) -> DataFrame:
-    values = {field.name: value for field, value in _typed(layout).items()}
-    lost = [F.when(value.isNull(), F.get("fields", place)) for place, value in enumerate(values.values())]
-    texts = F.map_from_arrays(constant(list(values), "array<string>"), F.array(*lost))
-    return records.select(*named(values), F.map_filter(texts, lambda _, text: text.isNotNull()).alias("unreadable"))
+    numbers = {field.name: place for place, field in enumerate(layout) if field.type != "string"}
+    texts = F.transform_values(constant(numbers, "map<string, int>"), lambda _, place: F.col("fields")[place])
+    unreadable = F.map_filter(texts, lambda _, text: text.isNotNull() & _whole_number(text).isNull())
+    values = [f"{'numbers' if field.name in numbers else 'fields'}[{place}]" for place, field in enumerate(layout)]
+    return (
+        records.withColumns({"numbers": F.transform("fields", _whole_number), "unreadable": unreadable})
+        .selectExpr(*values, "unreadable")
+        .toDF(*[field.name for field in layout], "unreadable")
+    )

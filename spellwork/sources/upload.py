@@ -1,5 +1,7 @@
 """Loading a delivery of export files into the six typed register tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +33,15 @@ def upload_register(raw_lines: DataFrame, path: str) -> ParquetTables:
     return tables
 
 
-def load_register(raw_lines: DataFrame, tables: ParquetTables) -> None:
+def load_register(raw_lines: DataFrame, tables: ParquetTables, last_keys: Mapping[str, int] | None = None) -> None:
     """Write the six register tables, the ``quarantine`` of rejected lines and the ``receipts`` into a new folder.
 
     Loaded rows are keyed 1, 2, 3 and so on per table, by file name and line number, so a rerun gives the
-    same keys. There is one receipt per line, with its status and, if loaded, its key.
+    same keys; a table named in ``last_keys`` goes on from that key. There is one receipt per line, with its
+    status and, if loaded, its key.
     """
     lines = Delivery(raw_lines, list(EXPORT_LAYOUTS)).data_lines()
-    keyed = _staged_with_keys(check_constraints(lines, EXPORT_LAYOUTS))
+    keyed = _staged_with_keys(check_constraints(lines, EXPORT_LAYOUTS), last_keys or {})
     outputs = {source: _typed_rows(keyed.filter(_is_loaded()), source) for source in EXPORT_LAYOUTS}
     outputs[QUARANTINE] = keyed.filter(~_is_loaded()).select(*_LINE, "line_text")
     outputs[RECEIPTS] = keyed.select(
@@ -59,7 +62,7 @@ def _is_loaded() -> Column:
     return F.col("status") == LOADED
 
 
-def _staged_with_keys(checked: DataFrame) -> DataFrame:
+def _staged_with_keys(checked: DataFrame, last_keys: Mapping[str, int]) -> DataFrame:
     """Stage the checked lines by source, and give the loaded ones their ``table_index``.
 
     Lines are counted within blocks of line numbers, which no file's size can enlarge. Only the blocks' totals
@@ -77,7 +80,8 @@ def _staged_with_keys(checked: DataFrame) -> DataFrame:
     sizes = staged.groupBy(*block).agg(F.max("place").alias("size"))
     reached = scan(sizes, ["source"], ["file_name", "block"], reached=running_sum("size"))
     offsets = materialize(reached.select(*block, (F.col("reached") - F.col("size")).alias("offset")))
-    key = F.when(_is_loaded(), F.col("offset") + F.col("place"))
+    last_key = F.coalesce(F.try_element_at(constant(dict(last_keys), "map<string, bigint>"), "source"), F.lit(0))
+    key = F.when(_is_loaded(), last_key + F.col("offset") + F.col("place"))
     return small_lookup_join(staged, offsets, block).withColumn("table_index", key)
 
 

@@ -11,9 +11,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spellwork.sources.publishing import UpsertTable
 
+# Nothing is dropped for lateness, so state grows with the number of keys and must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def upsert_stream(updates: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    """Keep one row per key of a streaming aggregate, writing only the keys that each batch changes."""
+    """Keep one row per key of a streaming aggregate, writing only the keys that each batch changes.
+
+    The state is kept in RocksDB, unless the session has chosen otherwise.
+    """
+    settings = updates.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
     table = UpsertTable(updates.sparkSession, f"{path}/table", updates.schema, keys)
 
     def apply(changes: DataFrame, batch_id: int) -> None:

@@ -1,32 +1,21 @@
 """Register tables as streams of Parquet files."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from spellwork.sources.filesystem import literal_glob
 from spellwork.sources.layouts import TABLE_LAYOUTS, schema_of
-from spellwork.sources.publishing import VersionedFolder
-from spellwork.sources.tables import ParquetTables
-
 
-def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder into which files of a register table are delivered, with the table's declared schema."""
-    reader = spark.readStream.schema(schema_of(TABLE_LAYOUTS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+BATCH_BYTES = 32 << 30
 
 
-def backfill_stream(tables: ParquetTables, name: str, path: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored table in about ``batches`` batches.
+def stream_table(spark: SparkSession, name: str, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Follow a register table where it lies, with its declared schema: first its present files, then new ones.
 
-    A batch is made of whole files, so a table with enough of them is streamed where it lies. One with
-    fewer is first cut into more files under ``path``, once, so that a restart finds the same files.
+    A batch takes whole files up to ``batch_bytes``, and at least one. ``path`` may be a folder or a single file.
     """
-    spark, rows, folder = tables.spark, tables.scan(name), tables.path(name)
-    copy = VersionedFolder(spark, path)
-    if not copy.versions() and len(rows.inputFiles()) < batches:
-        with copy.publish() as version:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(version)
-    if copy.versions():
-        folder = copy.current()
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return stream_table(spark, name, folder, max(1, len(rows.inputFiles()) // batches))
+    reader = spark.readStream.schema(schema_of(TABLE_LAYOUTS[name])).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a file that was last changed over a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
+    # Spark follows a single file only if it is named by a pattern.
+    parent, slash, leaf = literal_glob(path.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{leaf}}}")

@@ -21,6 +21,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
 }
 
 

@@ -29,12 +29,29 @@ def test_uploaded_files_can_be_queried_and_merged(spark, small_dir, tmp_path, ca
     log = table_scan(spark, str(current_version(spark, register)), "event_log")
 
     run("query", register, "event_log_build", "--output-dir", tmp_path / "rebuilt")
-    assert_same_rows(rows_of(read_published(spark, str(tmp_path / "rebuilt"))), rows_of(log))
+    by_year = log.selectExpr("*", "year(movement_event_date)")
+    assert_same_rows(rows_of(read_published(spark, str(tmp_path / "rebuilt"))), rows_of(by_year))
 
     run("merge", register, tmp_path / "log", "--delivery", 1)
     merged = IncrementalEventLog(spark, str(tmp_path / "log")).read()
     assert_same_rows(rows_of(merged.select(log.columns)), rows_of(log))
 
+    with pytest.raises(SystemExit, match="uses the key"):
+        run("merge", register, tmp_path / "log", "--delivery", 2)
+    run("upload", files, register, "--log", tmp_path / "log")
+    run("merge", register, tmp_path / "log", "--delivery", 2)
+    merged = IncrementalEventLog(spark, str(tmp_path / "log")).read()
+    assert merged.count() == merged.select("movement_type", "movement_index").distinct().count() == 2 * log.count()
+
+
+def test_sheets_are_loaded_by_the_layouts_of_a_file(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "oficinas-1.csv").write_text("ID,Notas\r\n17,já 20€\r\n", encoding="utf-8")
+    (tmp_path / "layouts.csv").write_text("a,b,c,d,e,f\noficinas,1,id,integer,,true\noficinas,2,notas,text,6,false\n")
+    run("sheets", tmp_path / "files", tmp_path / "layouts.csv", tmp_path / "town")
+    loaded = table_scan(spark, str(current_version(spark, tmp_path / "town")), "oficinas")
+    assert rows_of(loaded) == [(17, "já 20€", {})]
+
 
 def test_a_backtest_can_be_compared(spark, small_dir, tmp_path):
     config = tmp_path / "trial.json"
@@ -44,6 +61,9 @@ def test_a_backtest_can_be_compared(spark, small_dir, tmp_path):
     ranking = read_published(spark, str(tmp_path / "ranking"))
     assert sorted(rows_of(ranking.select("list_rank", "runs"))) == [(1, 1), (2, 1)]
 
+    run("audit", small_dir, tmp_path / "results", "--save", tmp_path / "audit")
+    assert read_published(spark, str(tmp_path / "audit")).select("model_id", "attribute").distinct().count() == 4
+
 
 def test_a_trained_model_scores_the_open_spells(spark, small_dir, tmp_path):
     run("train", small_dir, tmp_path / "model", "--on", "2015-10-30", "--type", "tree", "--features", "basic")
@@ -52,8 +72,11 @@ def test_a_trained_model_scores_the_open_spells(spark, small_dir, tmp_path):
     assert sorted(scored) == sorted(sql_frame(small_dir, "action_date_split").query("side == 'test'").application_id)
 
     later = ["--on", "2017-05-01", "--last-start", "2017-05-01"]
-    run("score", small_dir, tmp_path / "model", *later, "--save", tmp_path / "scores")
-    assert read_published(spark, str(tmp_path / "scores")).filter("year(app_start_date) = 2017").count() > 0
+    run("score", small_dir, tmp_path / "model", *later, "--results", tmp_path / "results")
+    run("rank", small_dir, tmp_path / "results", "--save", tmp_path / "list")
+    listed = read_published(spark, str(tmp_path / "list")).toPandas().sort_values("list_rank")
+    recent = table_scan(spark, small_dir, "application").filter("candidatura_data LIKE '2017%'").toPandas()
+    assert listed.ltu_risk_score.is_monotonic_decreasing and listed.application_id.isin(recent.table_index).any()
 
 
 def test_a_request_that_cannot_be_met_ends_with_a_plain_message(spark, small_dir, tmp_path):

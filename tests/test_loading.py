@@ -3,20 +3,18 @@
 import csv
 import re
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from spellwork.journeys import deliveries
 from spellwork.journeys.deliveries import IncrementalEventLog
+from spellwork.operators.quality import IntegrityError
 from spellwork.plans.loading import queries
 from spellwork.plans.spells.queries import model_dataset_export
-from spellwork.sources.csv_files import csv_ingest
+from spellwork.sources.csv_files import csv_ingest, write_csv_lines
 from spellwork.sources.exports import read_export_lines
 from spellwork.sources.layouts import EXPORT_LAYOUTS
 from spellwork.sources.publishing import VersionedFolder
-from spellwork.sources.sheets import LOAD_REPORT, SET_ASIDE, SHEET_LAYOUTS, load_sheets
 from spellwork.sources.tables import ParquetTables, table_scan
 from spellwork.sources.upload import QUARANTINE
 from tests.support import assert_same_rows, current_version, event_row, frame_of, rows_of, sql_rows, write_tables
@@ -127,7 +125,7 @@ def test_an_upload_that_stops_publishes_nothing_and_can_be_run_again(spark, smal
 def test_repaired_files_hold_a_header_and_the_lines_unchanged(skewed_spark, awkward_dir, tmp_path):
     lines = queries.export_files_repair(skewed_spark, awkward_dir, str(tmp_path))
     headers, written = defaultdict(set), []
-    for file in current_version(skewed_spark, tmp_path).glob("*/part-*.txt"):
+    for file in current_version(skewed_spark, tmp_path).glob("*/*.csv"):
         header, *content = file.read_bytes().decode("utf-8").removesuffix("\n").split("\n")
         headers[file.parent.name].add(header)
         written += [(file.parent.name, line) for line in content]
@@ -184,34 +182,23 @@ def test_a_late_registration_takes_over_stored_events(spark, tmp_path):
     assert spells_of_calls() == [(-1, 11), (10, 10), (10, 12), (10, 10)]
 
 
-def test_sheets_are_typed_and_spilled_rows_are_set_aside(spark, tmp_path):
-    # The notes, and the way they spill, are made up for the test.
-    sheets = {
-        "oficinas": [
-            "ID,Última data,Estado,Observações",
-            '17.0,2016-02-01,Concluiu,"gostou, diz ""volto""\nem maio €"',
-            "18,SEM DATA,Desistiu,",
-            "19,2016-02-03,Em espera,ligar, mas só de manhã",
-            "20,2016-02-04,Em espera,primeira linha",
-            "segunda linha",
-            "ver ficha 21,2016-02-05,Concluiu,",
-        ],
-        "municipe": ["a,b,c,d,e,f,g,h,i", "17,2015-01-01 09:00:00,1980-04-09,35,Feminino,,Vale,,"],
-    }
-    for name, lines in sheets.items():
-        Path(tmp_path, f"{name}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
-
-    tables = load_sheets(spark, str(tmp_path), str(tmp_path / "out"), {name: SHEET_LAYOUTS[name] for name in sheets})
-
-    assert sorted(rows_of(tables.scan("oficinas").withColumn("ultima_data", F.col("ultima_data").cast("string")))) == [
-        (17, "2016-02-01 00:00:00", "Concluiu", 'gostou, diz "volto"\nem maio €', {}),
-        (18, None, "Desistiu", None, {"ultima_data": "SEM DATA"}),
+def test_a_delivery_that_uses_a_key_again_is_refused_whole(spark, tmp_path):
+    def registrations(*keys):
+        return {"application": frame_of(spark, "application", [event_row("application", key, key, "") for key in keys])}
+
+    log = IncrementalEventLog(spark, str(tmp_path))
+    log.merge(1, registrations(1, 2))
+    for keys in [(2, 3), (3, 3)]:
+        with pytest.raises(IntegrityError, match=f"'movement_index': {keys[0]}"):
+            log.merge(2, registrations(*keys))
+    assert (log.merged(), log.last_keys()) == ([1], {"application": 2})
+
+
+def test_a_task_without_lines_leaves_no_file_without_a_header(spark, tmp_path):
+    lines = spark.range(40, numPartitions=4).filter("id >= 25").selectExpr("string(id) AS line_text")
+    write_csv_lines(lines, "number", str(tmp_path / "files"))
+    files = sorted(tmp_path.rglob("part-*"))
+    assert [(file.suffix, *file.read_text().split()[:2]) for file in files] == [
+        (".csv", "number", "25"),
+        (".csv", "number", "30"),
     ]
-    assert dict(rows_of(tables.scan(SET_ASIDE).select("record_no", "status"))) == {
-        3: "wrong_field_count",
-        4: "cut_by_line_break",
-        5: "wrong_field_count",
-        6: "unusable_required_field",
-    }
-    assert [kind for _, kind in tables.scan("municipe").dtypes[:4]] == ["bigint", "timestamp_ntz", "date", "int"]
-    assert sorted(rows_of(tables.scan(LOAD_REPORT))) == [("municipe", 1, 1, 0, 0, 0), ("oficinas", 6, 2, 2, 1, 1)]

@@ -1,5 +1,6 @@
 """Streams under late rows, stops and restarts."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -7,14 +8,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spellwork.journeys.events import stack_events
+from spellwork.plans.catalog import all_queries, has_sql
 from spellwork.plans.streams.queries import stream_monthly_intake, stream_registration_scoring
+from spellwork.runtime import in_parallel
 from spellwork.sources.publishing import UpsertTable, VersionedFolder
-from spellwork.sources.tables import table_scan
 from spellwork.streaming.aggregates import spell_status
 from spellwork.streaming.sinks import upsert_stream
 from spellwork.streaming.sources import stream_table
-from spellwork.vocabulary import PLACED
-from tests.support import arrow_table, assert_same_rows, event_row, rows_of, sql_rows
+from spellwork.vocabulary import EVENT_TYPES, PLACED
+from tests.support import arrow_table, assert_same_rows, event_row, rows_of, sql_frame, sql_rows
+
+STREAMS = [name for name in all_queries() if name.startswith("stream_")]
+
+
+def deliver(source, folder, parts, of):
+    """Write some of the parts into which each register table of a folder is cut."""
+    for name in EVENT_TYPES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        for part in parts:
+            file = folder / f"{name}.parquet" / f"{part}.parquet"
+            pq.write_table(table[part::of], file)
+            # A file that is moved in late keeps the time at which it was written.
+            os.utime(file, (0, 1_500_000_000 - part * 10_000_000))
 
 
 def test_status_follows_rows_that_arrive_out_of_order(spark, tmp_path):
@@ -38,6 +54,7 @@ def test_status_follows_rows_that_arrive_out_of_order(spark, tmp_path):
 
 @pytest.mark.parametrize("after_the_write", [False, True])
 def test_a_stopped_stream_loses_and_doubles_nothing(spark, small_dir, tmp_path, monkeypatch, after_the_write):
+    deliver(small_dir, tmp_path, range(3), of=3)
     upsert = UpsertTable.upsert
 
     def stop_in_the_second_batch(table, rows, batch):
@@ -49,18 +66,28 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, small_dir, tmp_path,
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(UpsertTable, "upsert", stop_in_the_second_batch)
-        stream_monthly_intake(spark, small_dir, str(tmp_path))
+        stream_monthly_intake(spark, str(tmp_path), str(tmp_path), batch_bytes=1)
 
-    intake = stream_monthly_intake(spark, small_dir, str(tmp_path))
+    intake = stream_monthly_intake(spark, str(tmp_path), str(tmp_path), batch_bytes=1)
     assert_same_rows(rows_of(intake), sql_rows(small_dir, "stream_monthly_intake")[1])
     assert len(VersionedFolder(spark, str(tmp_path / "table")).versions()) == 3
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
-    table_scan(spark, small_dir, "application").repartition(6).write.parquet(str(tmp_path / "application.parquet"))
-    intake = stream_monthly_intake(spark, str(tmp_path), str(tmp_path / "job"))
-    assert_same_rows(rows_of(intake), sql_rows(small_dir, "stream_monthly_intake")[1])
-    assert not (tmp_path / "job" / "input").exists()
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_resumed_stream_takes_in_a_new_file(spark, small_dir, tmp_path, files):
+    def run(name):
+        return all_queries()[name](spark, str(tmp_path), str(tmp_path / name))
+
+    deliver(small_dir, tmp_path, range(files), of=files + 1)
+    in_parallel(spark, run, STREAMS)
+    deliver(small_dir, tmp_path, [files], of=files + 1)
+    for name, result in zip(STREAMS, in_parallel(spark, run, STREAMS), strict=True):
+        if has_sql(name):
+            assert_same_rows(rows_of(result), sql_rows(small_dir, name)[1])
+            assert any((tmp_path / name).rglob("*.changelog"))
+        else:
+            spells = sql_frame(small_dir, "clean_spells").query("app_start_date >= '2015-01-30'")
+            assert sorted(row.application_id for row in result.collect()) == sorted(spells.application_id)
 
 
 def test_restarting_the_scoring_keeps_its_model_and_adds_no_rows(spark, small_dir, tmp_path):

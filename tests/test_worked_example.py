@@ -1,17 +1,26 @@
 """Five people whose spells, labels and features are worked out by hand."""
 
+import re
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from spellwork.features.history import monthly_intake, prior_spells_in_window, system_load
-from spellwork.features.matrix import feature_matrix
+from spellwork.features.inputs import FeatureSettings
+from spellwork.features.matrix import feature_matrix, feature_panel
 from spellwork.features.sets import features_of
-from spellwork.journeys.cleaning import clean_events
-from spellwork.journeys.events import build_event_log, is_placement, spells_with_event
+from spellwork.journeys.cleaning import CleaningRules, clean_events
+from spellwork.journeys.events import (
+    build_event_log,
+    is_placement,
+    publish_event_log,
+    read_published_log,
+    spells_with_event,
+)
 from spellwork.journeys.register import Register
 from spellwork.journeys.snapshots import point_snapshot
-from spellwork.journeys.splits import TEST, ActionDateSplit
+from spellwork.journeys.splits import TEST, ActionDateSplit, StartDateSplit
 from spellwork.vocabulary import PLACED, REFERRAL
 from tests.support import assert_same_rows, event_row, frame_of, rows_of, write_tables
 
@@ -54,8 +63,13 @@ def register(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def matrix(register):
-    return feature_matrix(register, SPLIT)
+def panel(register):
+    return feature_panel(register, SPLIT)
+
+
+@pytest.fixture(scope="module")
+def matrix(panel):
+    return panel.matrix()
 
 
 def test_events_belong_to_the_latest_registration(register):
@@ -117,15 +131,15 @@ def test_the_system_load_can_use_the_last_complete_month(register, lag_months, l
     assert system_load(snapshots, monthly_intake(register.spells()), lag_months).first().total_apps_in_month == load
 
 
-def test_events_from_the_action_date_on_change_no_feature(spark, tmp_path, matrix):
+def test_events_from_the_action_date_on_change_no_feature(spark, tmp_path, panel):
     later = [(1, "2015-04-30", "convocation", 9, 102), (1, "2015-05-01", "cancellation", 9, 102)]
     later += [(4, "2015-06-01", "application", 403, 403)]
-    rebuilt = feature_matrix(register_of(spark, tmp_path, EVENTS + later), SPLIT)
-    assert_same_rows(rows_of(rebuilt.entries().drop("ltu")), rows_of(matrix.entries().drop("ltu")))
+    rebuilt = feature_panel(register_of(spark, tmp_path, EVENTS + later), SPLIT)
+    assert_same_rows(rows_of(rebuilt.entries().drop("ltu")), rows_of(panel.entries().drop("ltu")))
 
 
-def test_a_constant_feature_is_zero_and_unshared_levels_get_no_indicator(matrix):
-    assert set(rows_of(matrix.entries().filter("feature = 'time_since_exit'").select("value"))) == {(0.0,)}
+def test_a_constant_feature_is_zero_and_unshared_levels_get_no_indicator(panel, matrix):
+    assert set(rows_of(panel.entries().filter("feature = 'time_since_exit'").select("value"))) == {(0.0,)}
     assert matrix.encoder.levels["region"] == []
 
 
@@ -136,3 +150,36 @@ def test_overlapping_sets_add_a_feature_once(matrix):
     assert {len(row.features) for side in (narrowed.train, narrowed.test) for row in side.rows().collect()} == {2}
     with pytest.raises(ValueError, match="Feature sets"):
         features_of(["astrology"])
+
+
+def test_squared_age_a_lagged_intake_and_scaling_each_side_by_itself(register):
+    split = ActionDateSplit(date(2014, 2, 10), timedelta(days=730))
+    matrix = feature_matrix(register, split, ["squared-age", "system"], FeatureSettings(lag_months=1, fit_on="each"))
+    raw = matrix.test.snapshots.select("application_id", "age2", "total_apps_in_month")
+    assert sorted(rows_of(raw)) == [(101, 441, 3), (201, 484, 3), (301, 529, 3), (401, 576, 3)]
+    scaled = [row.features[0] for row in matrix.test.rows().collect()]
+    assert (sum(scaled), sum(value**2 for value in scaled)) == pytest.approx((0, 4))
+    assert matrix.encoder.scales["age2"] == (625, 0)
+
+
+def test_entrants_are_labelled_with_all_that_the_register_holds(spark, tmp_path):
+    events = [(1, "2019-03-01", "application", 1, 1), (1, "2019-04-01", "cancellation", 1, 1)]
+    rules = CleaningRules(last_start=date(2020, 12, 31), last_event=date(2021, 6, 1))
+    register = replace(register_of(spark, tmp_path, events), rules=rules)
+    labelled = StartDateSplit(date(2020, 1, 30), timedelta(days=730)).labelled_spells(register)
+    assert rows_of(labelled.select("side", "ltu")) == [("test", False)]
+
+
+def test_a_stored_log_gives_the_same_views_from_only_the_years_needed(spark, awkward_dir, tmp_path, capsys):
+    raw = Register.in_folder(spark, awkward_dir)
+    publish_event_log(raw.event_log(), str(tmp_path))
+    stored = raw.with_log(read_published_log(spark, str(tmp_path)))
+    for view in (Register.event_log, Register.clean_events, Register.activity, Register.spells_with_exits):
+        own, expected = (view(register) for register in (stored, raw))
+        if view is Register.activity:
+            own, expected = (days.join(raw.spells(), "application_id", "left_semi") for days in (own, expected))
+        assert_same_rows(rows_of(own), rows_of(expected))
+
+    stored.since(date(2015, 3, 1)).spells_with_exits().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "cancellation.parquet" not in plan and re.search(r"PartitionFilters: .*event_year#\d+ >= 2015", plan)
