@@ -18,15 +18,18 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_cost: int = 1
+) -> DataFrame:
     """Join many rows to a lookup that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     The rows of hot keys are not shuffled at all. Their lookup rows, one per hot key and so no more than
-    there are shuffle partitions, are broadcast to them. ``rows`` is read more than once.
+    there are shuffle partitions, are broadcast to them. ``rows`` is read more than once. A ``row_cost``
+    above 1 makes keys hot sooner, for rows that are costly to work on afterwards.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, keys, row_cost)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     ordinary = rows.filter(~is_hot).join(lookup, list(keys), how)
@@ -34,12 +37,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def small_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS, how: str = "inner"
 ) -> DataFrame:
-    """An inner ``lookup_join`` for a narrow, materialized lookup that is usually small.
+    """A ``lookup_join`` for a narrow, materialized lookup that is usually small.
 
     The lookup is counted and broadcast if it has at most ``limit`` rows, so that ``rows`` are not shuffled.
     """
     if lookup.count() <= limit:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return lookup_join(rows, lookup, keys)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)

@@ -133,6 +133,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /,
     )
 
 
+def scan_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **scans: Scan) -> DataFrame:
+    """Like ``scan`` for keys that are known to be few and large. It slices them all, and does not look for hot ones."""
+    return _scan_in_slices(rows, keys, order, scans)
+
+
 def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, Scan]
 ) -> DataFrame:

@@ -17,15 +17,15 @@ _SIGHTINGS_OF_A_HOT_KEY = 100
 Route = Callable[[DataFrame], DataFrame]
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
     A key is hot if it alone outweighs an average shuffle partition, so there are never more hot keys than
-    partitions. Keys with fewer than ``spark.spellwork.hotKeyRows`` rows are not worth a detour. The sizes
-    are estimated in one pass over the key columns.
+    partitions. Keys with fewer than ``spark.spellwork.hotKeyRows`` rows are not worth a detour, where
+    each row counts as ``row_cost`` ordinary ones. The sizes are estimated in one pass over the key columns.
     """
     settings = rows.sparkSession.conf
-    fewest_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fewest_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / row_cost
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / fewest_rows)
     fingerprint = F.xxhash64(*keys)

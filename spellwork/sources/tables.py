@@ -66,16 +66,17 @@ class JdbcTables:
     connections: int = 32
 
     def scan(self, name: str) -> DataFrame:
-        """Read a table; one with a serial ``table_index`` is read in ranges over several connections."""
+        """Read a table over several connections, in ranges of its first integer column if it has one."""
         table, properties = f"{self.schema}.{name}", dict(self.properties)
         whole = self.spark.read.jdbc(self.url, table, properties=properties)
-        if "table_index" not in whole.columns:
+        key = next((column for column, kind in whole.dtypes if kind in ("int", "bigint")), None)
+        if key is None:
             return whole
-        bounds = f"(SELECT MIN(table_index) AS low, MAX(table_index) AS high FROM {table}) bounds"
+        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
         low, high = self.spark.read.jdbc(self.url, bounds, properties=properties).first()
         if low is None:
             return whole
-        return self.spark.read.jdbc(self.url, table, "table_index", low, high, self.connections, properties=properties)
+        return self.spark.read.jdbc(self.url, table, key, low, high, self.connections, properties=properties)
 
     def append(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self.connections)

@@ -73,7 +73,7 @@ def test_a_register_can_live_in_the_catalog(spark, small_dir, tmp_path):
 def test_a_keyed_database_table_is_read_in_ranges():
     # The session and its address are made up for the test; no database is reached.
     session, url = MagicMock(), "jdbc:postgresql://database.invalid/centre"
-    session.read.jdbc.return_value.columns = ["table_index", "ute_id"]
+    session.read.jdbc.return_value.dtypes = [("table_index", "bigint"), ("ute_id", "bigint")]
     session.read.jdbc.return_value.first.return_value = (1, 900)
     JdbcTables(session, url, "register", connections=4).scan("application")
     session.read.jdbc.assert_called_with(url, "register.application", "table_index", 1, 900, 4, properties={})
