@@ -37,12 +37,18 @@ def lookup_join(
 
 
 def small_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    limit: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
-    """A ``lookup_join`` for a narrow, materialized lookup that is usually small.
+    """A ``lookup_join`` for a narrow lookup that is usually small.
 
-    The lookup is counted and broadcast if it has at most ``limit`` rows, so that ``rows`` are not shuffled.
+    The lookup is broadcast if it has at most ``limit`` rows, so that ``rows`` are not shuffled. It is counted, and
+    so should be materialized, unless an earlier count proves that it has ``at_most`` so many rows.
     """
-    if lookup.count() <= limit:
+    if (lookup.count() if at_most is None else at_most) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
