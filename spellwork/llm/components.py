@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import fan_out
-from spellwork.operators.joins import lookup_join
+from spellwork.operators.joins import small_lookup_join
 from spellwork.runtime import materialize
 
 
@@ -17,25 +17,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least ids themselves have no row. A long chain takes a logarithmic number of steps, and the links of a hub
     are never gathered in one task.
     """
-    ends = links.columns
-    edges = _tidy(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
-    while not _are_stars(edges):
+    edges = _tidy(links.select(F.greatest(*links.columns), F.least(*links.columns)))
+    while True:
+        children, tangled = _census(edges)
+        if not tangled:
+            return edges
         least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-        raised = lookup_join(edges, least, ["parent"], "left")
-        edges = materialize(raised.select("node", F.coalesce("least", "parent").alias("parent")))
+        raised = small_lookup_join(edges, least, ["parent"], how="left", at_most=children)
+        raised = raised.select("node", F.coalesce("least", "parent").alias("parent"))
 
-        least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        least = raised.groupBy("node").agg(F.min("parent").alias("least"))
         moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        edges = _tidy(lookup_join(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("parent")))
-    return edges
+        edges = _tidy(small_lookup_join(raised, least, ["node"], at_most=children).select(moved, "least"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    return materialize(edges.filter(F.col("node") != F.col("parent")).distinct())
+    return materialize(edges.toDF("node", "parent").filter("node != parent").distinct())
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a parent has no other edge."""
-    ends = edges.select(fan_out({"id": F.col(end), "has_parent": end == "node"} for end in ("node", "parent")))
-    tangled = ends.groupBy("id").agg((F.max("has_parent") & (F.count("*") > 1)).alias("tangled")).filter("tangled")
-    return tangled.count() == 0
+def _census(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes have a parent, and how many of those have a further edge, which no node of a star has."""
+    ends = edges.select(fan_out({"id": F.col(end), "is_child": end == "node"} for end in ("node", "parent")))
+    nodes = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
+    return nodes.filter("is_child").agg(F.count("*"), F.count_if(F.col("edges") > 1)).first()

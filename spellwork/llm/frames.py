@@ -26,9 +26,9 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a narrow, materialized frame, and mark it for broadcast if that spares a shuffle at little cost."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+def broadcast_if_small(keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a narrow frame for broadcast if it is small, by its own count or by one that it cannot exceed."""
+    return F.broadcast(keys) if (keys.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS else keys
 
 
 def free_name(rows: DataFrame, stem: str) -> str:

@@ -6,8 +6,7 @@ and without giving up on any:
 
 1. Exact copies are folded into their first document.
 2. Each bucket's members are compared with its lightest one, which settles groups of near copies of any size.
-3. Where a bucket still holds several classes, a member's weight in shingles that any other class has bounds its
-   similarity to all of them. That rules out documents that only share boilerplate. The remaining pairs are compared.
+3. Buckets that still hold several classes are settled exactly by ``remaining_links``.
 
 Only the texts of candidates are ever shuffled.
 """
@@ -20,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.llm.arrays import gram_hashes, owners_of
+from spellwork.llm.arrays import gram_hashes
+from spellwork.llm.bucket_links import remaining_links
 from spellwork.llm.components import connected_components
 from spellwork.llm.frames import broadcast_if_small, free_name, in_small_batches, whole_text
 from spellwork.llm.shingles import TfIdf
@@ -30,6 +30,8 @@ from spellwork.operators.ordered import pick_per_key
 from spellwork.runtime import materialize
 
 _ROUNDING = 1e-9
+# Comparing two texts takes about as long as joining this many rows.
+_COST_OF_A_PAIR = 100
 
 
 @dataclass(frozen=True)
@@ -63,27 +65,24 @@ def near_duplicate_classes(
     texts = texts.filter(F.isnotnull("node")).withColumn("digest", _digest("text"))
     tf_idf = TfIdf.fit(texts, similarity.shingle_words, similarity.max_common)
     sketches = materialize(pick_per_key(_sketch(texts, tf_idf, similarity), ["node"], ["digest"], count_as="n_rows"))
-    originals = materialize(pick_per_key(sketches.drop("n_rows"), ["digest"], ["node"]))
+    originals = materialize(pick_per_key(sketches.drop("n_rows"), ["digest"], ["node"], count_as="copies"))
 
     entries = originals.select("node", "weight", F.explode("bands").alias("bucket"))
     pivots = entries.groupBy("bucket").agg(F.min_by("node", "weight").alias("pivot"), F.count("*").alias("size"))
     members = materialize(small_lookup_join(entries, materialize(pivots.filter("size > 1").drop("size")), ["bucket"]))
-    wanted = broadcast_if_small(materialize(members.select("node").distinct()))
+    n_members = members.count()
+    wanted = broadcast_if_small(members.select("node").distinct(), at_most=n_members)
     candidates = materialize(pick_per_key(texts.join(wanted, "node", "left_semi"), ["node"], ["digest"]).drop("digest"))
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        return _verified(materialize(pairs.distinct()), candidates, tf_idf, similarity.threshold)
+    others, threshold = members.filter(F.col("node") != F.col("pivot")), similarity.threshold - _ROUNDING
+    pairs = materialize(others.select("node", "pivot").distinct())
+    parents = connected_components(_verified(pairs, candidates, tf_idf, threshold))
+    classed = _with_classes(others.drop("pivot"), parents)
+    parents = connected_components(parents.union(remaining_links(classed, n_members, candidates, tf_idf, threshold)))
 
-    others = members.filter(F.col("node") != F.col("pivot"))
-    parents = connected_components(links_among(others.select("node", F.col("pivot").alias("partner"))))
-    undecided = _undecided_members(_with_classes(others.drop("pivot"), parents))
-    if undecided.count():
-        late_links = links_among(_possible_pairs(undecided, candidates, tf_idf, similarity.threshold))
-        parents = connected_components(parents.union(late_links))
-
-    classes = _with_classes(originals, parents).select("digest", "class_id")
-    placed = lookup_join(sketches.select("node", "digest", "n_rows"), classes, ["digest"])
-    return placed.select(F.col("node").alias(id_column), "class_id", "n_rows")
+    not_alone = _with_classes(originals, parents).filter("copies > 1 OR node != class_id").select("digest", "class_id")
+    placed = small_lookup_join(sketches, materialize(not_alone), ["digest"], how="left")
+    return placed.select(F.col("node").alias(id_column), F.coalesce("class_id", "node").alias("class_id"), "n_rows")
 
 
 def drop_near_duplicates(
@@ -112,7 +111,8 @@ def _digest(text: Column | str) -> Column:
 
 
 def _with_classes(nodes: DataFrame, parents: DataFrame) -> DataFrame:
-    return nodes.join(parents, "node", "left").withColumn("class_id", F.coalesce("parent", "node")).drop("parent")
+    joined = nodes.join(broadcast_if_small(parents), "node", "left")
+    return joined.withColumn("class_id", F.coalesce("parent", "node")).drop("parent")
 
 
 def _sketch(texts: DataFrame, tf_idf: TfIdf, similarity: Similarity) -> DataFrame:
@@ -132,57 +132,13 @@ def _sketch(texts: DataFrame, tf_idf: TfIdf, similarity: Similarity) -> DataFram
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, tf_idf: TfIdf, threshold: float) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` that are similar enough. One partner may have very many nodes."""
+    """The pairs of ``node`` and ``pivot`` that are similar enough. One pivot may have very many nodes."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (tf_idf.weigh(batch[column]).each() for column in ("text", "partner_text"))
-            similarities = np.fromiter(map(weighted_jaccard, *sides), float)
-            yield batch.select(["node", "partner"]).filter(similarities >= threshold - _ROUNDING)
-
-    partners = texts.withColumnsRenamed({"node": "partner", "text": "partner_text"})
-    return lookup_join(pairs, partners, ["partner"]).join(texts, "node").mapInArrow(verify, "node long, partner long")
-
-
-def _undecided_members(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the bucket's largest class and least weight."""
-    members = materialize(members)
-    classes = members.groupBy("bucket", "class_id").agg(F.count("*").alias("size"), F.min("weight").alias("weight"))
-    buckets = classes.groupBy("bucket").agg(
-        F.max_by("class_id", "size").alias("largest"), F.min("weight").alias("lightest"), F.count("*").alias("classes")
-    )
-    return materialize(lookup_join(members, buckets.filter("classes > 1").drop("classes"), ["bucket"]))
-
-
-def _possible_pairs(members: DataFrame, texts: DataFrame, tf_idf: TfIdf, threshold: float) -> DataFrame:
-    """The pairs from different classes of a bucket that the bound on their similarity does not rule out.
-
-    Documents of weights a and b that share the weight s have the similarity s / (a + b - s). So a document's weight
-    in shingles that other classes have limits how heavy a partner can be, which is its ``reach``.
-    """
-    classed_texts = texts.join(members.select("node", "class_id").distinct(), "node")
-    shared = _weight_shared_with_other_classes(classed_texts, tf_idf)
-    reach = F.col("shared") * (1 + 1 / (threshold - 2 * _ROUNDING)) - F.col("weight")
-    hopeful = materialize(members.join(shared, "node").withColumn("reach", reach).filter("reach >= lightest"))
-    strays = hopeful.filter("class_id != largest").select(
-        "bucket", F.struct("node", "class_id", "weight", "reach").alias("stray")
-    )
-    return (
-        hopeful.join(strays, "bucket")
-        .filter("class_id = largest OR class_id < stray.class_id")
-        .filter("weight <= stray.reach AND stray.weight <= reach")
-        .select("node", F.col("stray.node").alias("partner"))
-    )
-
-
-def _weight_shared_with_other_classes(texts: DataFrame, tf_idf: TfIdf) -> DataFrame:
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = tf_idf.weigh(batch["text"])
-            owners = batch.select(["node", "class_id"]).take(owners_of(shingles.counts))
-            yield owners.append_column("shingle", shingles.hashes).append_column("weight", shingles.values)
+            sides = (tf_idf.weigh(batch[column]).each() for column in ("text", "pivot_text"))
+            yield batch.select(["node", "pivot"]).filter(np.fromiter(map(weighted_jaccard, *sides), float) >= threshold)
 
-    listed = texts.mapInArrow(list_shingles, "node long, class_id long, shingle long, weight double")
-    spread = listed.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("in_several"))
-    shared = materialize(spread.filter("in_several").select("shingle"))
-    return small_lookup_join(listed, shared, ["shingle"]).groupBy("node").agg(F.sum("weight").alias("shared"))
+    pivots = texts.withColumnsRenamed({"node": "pivot", "text": "pivot_text"})
+    both_texts = lookup_join(pairs, pivots, ["pivot"], row_cost=_COST_OF_A_PAIR).join(texts, "node")
+    return both_texts.mapInArrow(verify, "node long, pivot long")

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.llm.arrays import Words, as_lists, gram_hashes, look_up, offsets_of, ranges, reduce_each
+from spellwork.llm.arrays import Words, as_lists, gram_hashes, look_up, offsets_of, owners_of, ranges, reduce_each
 
 _CELLS_PER_COMMON_SHINGLE = 4
 _CELLS_PER_ROW = 2048
+_COLUMNS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,38 @@ class TfIdf:
     def weigh(self, texts: pa.Array) -> Shingles:
         """The weighted shingles of texts without nulls."""
         shingles = Shingles.of(texts, self.size)
-        idf = look_up(self.common, self.common_idf, shingles.hashes, self.rare_idf)
-        return Shingles(shingles.hashes, shingles.values * idf, shingles.counts)
+        return Shingles(shingles.hashes, shingles.values * self._idf(shingles), shingles.counts)
+
+    def similarities(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """The weighted Jaccard similarity of every left text to every right one; all must have words.
+
+        With a column of its own for a shingle's first, second and further use, the sum of the smaller weights is
+        a matrix product. Only the columns that both sides have are built.
+        """
+        sides = [self._uses(texts) for texts in (left, right)]
+        columns, shared = np.intersect1d(sides[0][1], sides[1][1]), np.zeros((len(left), len(right)))
+        for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+            part = columns[start : start + _COLUMNS_AT_ONCE]
+            first, second = tables = [np.zeros((size, len(part))) for size in shared.shape]
+            for table, (owners, uses, idf) in zip(tables, sides, strict=True):
+                firsts = np.searchsorted(uses, part)
+                counts = np.searchsorted(uses, part, side="right") - firsts
+                at = ranges(firsts, counts)
+                table[owners[at], owners_of(counts)] = idf[at]
+            shared += first @ (second > 0).T
+        totals = [np.bincount(owners, idf) for owners, _, idf in sides]
+        return shared / (np.add.outer(*totals) - shared)
+
+    def _uses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, a hash and the weight of every single use of a shingle, by rising hash."""
+        shingles = Shingles.of(texts, self.size)
+        uses = ranges(shingles.hashes, shingles.values)
+        order = np.argsort(uses)
+        at = owners_of(shingles.values)[order]
+        return owners_of(shingles.counts)[at], uses[order], self._idf(shingles)[at]
+
+    def _idf(self, shingles: Shingles) -> np.ndarray:
+        return look_up(self.common, self.common_idf, shingles.hashes, self.rare_idf)
 
 
 def _cell_totals(texts: DataFrame, size: int, rows: int) -> np.ndarray:

@@ -5,52 +5,65 @@ See Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching" (20
 
 import numpy as np
 
+from spellwork.llm.arrays import scramble
+
 _FIELD_BITS = 10
+_TABLE_ROWS = 1 << _FIELD_BITS
 _SHINGLES_AT_ONCE = 512
+# The table of exponential numbers stops here, since it has too few rows to show what lies beyond.
+_TAIL = 5.0
 
 
 class WeightedMinHash:
     """Draws samples on which two weighted sets agree with a probability equal to their weighted Jaccard similarity.
 
-    Each sample needs two Gamma(2, 1) numbers and a uniform one per shingle. They come from tabulation hashing: five
-    fields of the shingle's hash each pick a row of a random table, and a Gamma number is the sum of two rows.
+    Each sample needs the Gamma(2, 1) numbers r and c and the uniform beta per shingle. They come from tabulation
+    hashing: four fields of the shingle's hash each pick a row of a random table, and r is the sum of two rows.
     """
 
     def __init__(self, samples: int, seed: int):
-        random = np.random.default_rng(seed)
+        random, shape = np.random.default_rng(seed), (_TABLE_ROWS, samples)
         self.samples = np.arange(samples)
-        self.exponentials = random.standard_exponential((4, 1 << _FIELD_BITS, samples)).astype(np.float32)
-        self.uniforms = random.random((1 << _FIELD_BITS, samples), np.float32)
+        self.exponentials = random.standard_exponential((2 * _TABLE_ROWS, samples)).clip(max=_TAIL).astype(np.float32)
+        self.log_gammas = np.log(random.gamma(2, size=shape)).astype(np.float32)
+        self.uniforms = random.random(shape, np.float32)
+        self.salts = random.integers(2**63, size=(2, samples))
 
     def signature(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each sample, one number that stands for the chosen shingle and its quantised weight."""
         signature, least = np.zeros(len(self.samples), np.int64), np.full(len(self.samples), np.inf, np.float32)
-        fields = hashes >> (_FIELD_BITS * np.arange(5))[:, None] & (1 << _FIELD_BITS) - 1
         log_weights = np.log(weights).astype(np.float32)[:, None]
         for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
             part = slice(start, start + _SHINGLES_AT_ONCE)
-            log_a, steps = self._draw(fields[:, part], log_weights[part])
+            log_a, steps = self._draw(hashes[part], log_weights[part])
             chosen = log_a.argmin(axis=0), self.samples
             values = hashes[part][chosen[0]] + steps[chosen].astype(np.int64)
             signature, least = np.where(log_a[chosen] < least, values, signature), np.minimum(least, log_a[chosen])
         return signature
 
-    def _draw(self, fields: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The paper's ln a = ln c - r (t - beta + 1) and t = floor(ln w / r + beta), mostly computed in place."""
-        r, steps, c, spare = (table.take(field, axis=0) for table, field in zip(self.exponentials, fields))
-        beta = self.uniforms.take(fields[4], axis=0)
+    def _draw(self, hashes: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The paper's ln a = ln c - r (t - beta + 1) and t = floor(ln w / r + beta), computed in place."""
+        fields = hashes >> _FIELD_BITS * np.arange(4)[:, None] & _TABLE_ROWS - 1
+        r, steps = self._two_exponentials(hashes, fields[:2] + [[0], [_TABLE_ROWS]])
+        log_a, beta = self.log_gammas.take(fields[2], axis=0), self.uniforms.take(fields[3], axis=0)
         r += steps
-        c += spare
         np.divide(log_weights, r, out=steps)
         steps += beta
         np.floor(steps, out=steps)
-        np.subtract(steps, beta, out=spare)
-        spare += 1
-        spare *= r
-        log_a = np.log(c, out=c)
-        log_a -= spare
+        beta -= steps
+        beta -= 1
+        beta *= r
+        log_a += beta
         return log_a, steps
 
+    def _two_exponentials(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The tail decides among the shingles of a long text. It is again exponential, and is drawn from the hash."""
+        numbers = self.exponentials.take(rows, axis=0)
+        which, shingle, sample = in_tail = np.unravel_index(np.flatnonzero(numbers == _TAIL), numbers.shape)
+        bits = scramble((hashes[shingle] ^ self.salts[which, sample]).view(np.uint64))
+        numbers[in_tail] -= np.log((bits + 0.5) / 2.0**64)
+        return numbers
+
 
 def weighted_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
     """The sum of the smaller weights over the sum of the larger, for two non-empty sets of sorted hashes."""

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spellwork.llm import near_duplicates, queries
+from spellwork.llm import bucket_links, near_duplicates, queries
 from spellwork.llm.components import connected_components
 from spellwork.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from spellwork.llm.shingles import TfIdf
@@ -50,7 +50,7 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("size", [3, 40, 3000])
+@pytest.mark.parametrize("size", [3, 40, 3000, 20_000])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     chance = np.random.default_rng(size)
     hashes = np.sort(chance.integers(-(2**63), 2**63, size))
@@ -86,23 +86,34 @@ def test_classes_are_those_of_all_pairs_with_hot_groups_and_boilerplate(spark):
     assert dict(rows_of(found.select("doc_id", "class_id"))) == classes_from_all_pairs(texts, 2000)
 
 
-def test_links_that_no_pivot_has_are_found_without_trying_all_pairs(spark, monkeypatch):
-    sketch, verified, tried = near_duplicates._sketch, near_duplicates._verified, []
+def test_links_that_no_pivot_has_are_found_in_tiles_without_listing_pairs(spark, monkeypatch):
+    sketch, within_tiles, seen = near_duplicates._sketch, bucket_links._links_within_tiles, {}
 
     def all_in_one_bucket(*given):
         return sketch(*given).selectExpr("node", "digest", "weight", "array(0L) AS bands")
 
-    def counting(pairs, *given):
-        tried.append(pairs.count())
-        return verified(pairs, *given)
+    def counting(members, *given):
+        links = within_tiles(members, *given)
+        seen.update(members=members.count(), links=links.count())
+        return links
 
     monkeypatch.setattr(near_duplicates, "_sketch", all_in_one_bucket)
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
-    texts = [f"{prose(60, 0)} {prose(80, seed)}" for seed in range(1, 101)]
-    texts += [edited(texts[7], 1, 0), edited(texts[7], 1, 1), edited(texts[50], 1, 2), "the lightest"]
+    monkeypatch.setattr(bucket_links, "_links_within_tiles", counting)
+    monkeypatch.setattr(bucket_links, "_TILE_TEXTS", 8)
+    texts = [f"{prose(60, 0)} {prose(120, seed)}" for seed in range(1, 101)]
+    texts += [edited(texts[7], 1 + seed % 4, -seed) for seed in range(200, 270)] + ["the lightest"]
     found = dict(rows_of(near_duplicate_classes(documents(spark, texts)).select("doc_id", "class_id")))
-    assert found == classes_from_all_pairs(texts) and [found[100], found[101], found[102]] == [7, 7, 50]
-    assert sum(tried) < 2 * len(texts)
+    assert found == classes_from_all_pairs(texts) and 10 < list(found.values()).count(7) < 70
+    assert 8 < seen["members"] <= 71 and seen["links"] < 5 * seen["members"]
+
+
+def test_a_tile_has_the_similarities_of_its_pairs(spark):
+    texts = pa.array([prose(3000, 1) * 2, edited(prose(3000, 1), 99, 2), prose(6000, 1), "la " * 9, "la " * 7, "other"])
+    tf_idf = TfIdf.fit(documents(spark, texts.to_pylist()), 5, 10_000)
+    weights = list(tf_idf.weigh(texts).each())
+    expected = [[weighted_jaccard(left, right) for right in weights] for left in weights[1:]]
+    assert tf_idf.similarities(texts[1:], texts) == pytest.approx(np.array(expected))
+    assert tf_idf.similarities(texts[:0], texts).shape == (0, 6)
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
