@@ -1,33 +1,39 @@
-"""Approximate nearest neighbours by cosine, from a forest of random-projection trees per shard.
+"""Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-All trees of a forest share one priority queue, which always opens the branch that the query is nearest to. The
-rows of the opened leaves are then ranked exactly. How many leaves to open depends on the data, so each shard
-measures it: it searches for some of its own rows, compares with brute force, and takes the fewest leaves that
-reach the wanted recall. Shards have the same size however large the table is, and so the recall holds at any size.
+One tree, grown on a sample, cuts the whole table into cells about the size of a shard, and each shard grows a forest
+over its rows. A query goes to its nearest cells, takes the nearest leaves of all trees there from one priority
+queue, and ranks their rows exactly.
+
+How many cells and leaves are needed depends on the data, so both are measured against brute force on trial queries.
+Clustered embeddings need few; vectors without any structure need many, and still reach the recall.
 """
 
-import heapq
 import math
 from collections.abc import Iterator
-from itertools import islice
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.llm.arrays import ranges
-from spellwork.llm.tiles import Hits, Tiling, Vectors, finite_vectors, search_tiles
+from spellwork.llm.forest import Forest
+from spellwork.llm.tiles import Hits, Tiling, Vectors, as_matrix, cell_sizes, finite_vectors, search_tiles
+from spellwork.operators.ordered import top_per_key
+from spellwork.runtime import materialize
 
 _TRIAL_QUERIES = 128
+_SAMPLE_ROWS_PER_CELL = 128
 
 
 def nearest_by_cosine(
     queries: DataFrame,
     rows: DataFrame,
     k: int,
-    recall: float = 0.97,
+    recall: float = 0.96,
     trees: int = 32,
-    leaf_rows: int = 32,
+    leaf_rows: int = 64,
+    sample_rows: int = 50_000,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -37,99 +43,123 @@ def nearest_by_cosine(
 
     Returns ``query_id``, ``rank`` from 1, the row's id and ``score``, the exact cosine in double precision. Ties go
     to the smaller id, and a query never finds the row with its own id. A query with fewer candidates gets them
-    all, so an empty side gives an empty result. Reruns agree.
+    all, so an empty side gives an empty result. Reruns agree. The cuts between cells are fitted on at most
+    ``sample_rows`` rows; every row is indexed.
 
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite component.
     Vectors of different lengths are not compared. Rows that share an id count once, with their least vector.
     Other columns are ignored.
     """
+    # The choice of cells and the choice of leaves may each miss half of what may be missed.
+    stage_recall = (1 + recall) / 2
 
     def search(block: Vectors, shard: Vectors) -> Hits:
-        block, shard = _normalised(block), _without_surplus_copies(_normalised(shard), k + 1)
-        random = np.random.default_rng(seed)
-        forest = Forest(shard.values, trees, leaf_rows, random)
-        leaves = _leaves_for_recall(forest, shard.values, k, recall, random)
+        points, random = _normalised(shard.values), np.random.default_rng(seed)
+        forest = Forest(points, trees, leaf_rows, random)
+        leaves = _leaves_for_recall(forest, points, k, stage_recall, random)
         hits = []
-        for query_id, query in zip(block.ids, block.values, strict=True):
+        for query_id, query in zip(block.ids, _normalised(block.values), strict=True):
             found = forest.candidates(query, leaves, k + 1)
             found = found[shard.ids[found] != query_id]
-            scores = np.einsum("ij,j->i", shard.values[found], query)
+            scores = np.einsum("ij,j->i", points.take(found, axis=0), query).clip(-1, 1)
             best = scores >= np.partition(scores, -k)[-k] if len(found) > k else slice(None)
             ids = shard.ids[found[best]]
-            hits.append(Hits(np.full(len(ids), query_id), ids, scores[best].clip(-1, 1)))
+            hits.append(Hits(np.full(len(ids), query_id), ids, scores[best]))
         return Hits.best_of(hits, k)
 
-    sides = (finite_vectors(side, id_column, vector_column) for side in (queries, rows))
-    sides = (side.filter(F.exists("vector", lambda x: x != 0)) for side in sides)
-    return search_tiles(*sides, search, k, "double", tiling).withColumnRenamed("id", id_column)
-
-
-class Forest:
-    """Trees that halve their rows at the median along the line through two random rows.
-
-    A node is either the array of a leaf's rows, or a direction, a cut and the numbers of its two children.
-    """
-
-    def __init__(self, points: np.ndarray, trees: int, leaf_rows: int, random: np.random.Generator):
-        self.size = len(points)
-        self.nodes: list[np.ndarray | tuple[np.ndarray, float, int, int]] = []
-        self.roots = [self._grow(points, np.arange(len(points)), leaf_rows, random) for _ in range(trees)]
-
-    def _grow(self, points: np.ndarray, rows: np.ndarray, leaf_rows: int, random: np.random.Generator) -> int:
-        node = rows
-        if len(rows) > leaf_rows:
-            first, second = points[rows[random.integers(len(rows), size=2)]]
-            direction = first - second if first @ second < 1 - 1e-12 else random.standard_normal(len(first))
-            direction /= math.sqrt(direction @ direction)
-            heights = points[rows] @ direction
-            order, half = np.argsort(heights), len(rows) // 2
-            cut = float(heights[order[half - 1]] + heights[order[half]]) / 2
-            below, above = (self._grow(points, rows[part], leaf_rows, random) for part in (order[:half], order[half:]))
-            node = direction, cut, below, above
-        self.nodes.append(node)
-        return len(self.nodes) - 1
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the sum of squared distances to the cuts that part them from the query."""
-        queue = [(0.0, root) for root in self.roots]
-        while queue:
-            distance, number = heapq.heappop(queue)
-            while isinstance(node := self.nodes[number], tuple):
-                direction, cut, below, above = node
-                margin = float(direction.dot(query)) - cut
-                number, beyond = (above, below) if margin > 0 else (below, above)
-                heapq.heappush(queue, (distance + margin * margin, beyond))
-            yield node
-
-    def candidates(self, query: np.ndarray, leaves: int, at_least: int) -> np.ndarray:
-        """The rows of the nearest leaves, and of further ones until there are enough."""
-        nearest, chosen = self.leaves(query), np.zeros(self.size, bool)
-        chosen[np.concatenate(list(islice(nearest, leaves)))] = True
-        while np.count_nonzero(chosen) < min(at_least, self.size):
-            chosen[next(nearest)] = True
-        return np.flatnonzero(chosen)
+    queries, rows = (_usable(side, id_column, vector_column) for side in (queries, rows))
+    # Equal vectors tie and ties go to the smaller id, so only the first few copies can ever be an answer.
+    rows = materialize(top_per_key(rows, ["vector"], ["id"], k + 1, "copy").drop("copy"))
+    n_cells = max(math.ceil(rows.count() / tiling.shard_rows), 1)
+    cells = _Cells.fit(_sample(rows, min(sample_rows, n_cells * _SAMPLE_ROWS_PER_CELL)), n_cells, seed)
+    rows = materialize(rows.withColumn("cell", F.arrow_udf(lambda vectors: cells.of(vectors), "int")("vector")))
+    visits, sizes = _cells_for_recall(cells, _sample(queries, _TRIAL_QUERIES), rows, k, stage_recall), cell_sizes(rows)
+    route = F.arrow_udf(lambda vectors: cells.nearest(vectors, visits, sizes, k + 1), "array<int>")
+    queries = materialize(queries.withColumn("cell", route("vector"))).withColumn("cell", F.explode("cell"))
+    return search_tiles(queries, rows, search, k, "double", tiling).withColumnRenamed("id", id_column)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The leaves of a tree over vectors of the usual ``length``, followed by one cell for all other vectors."""
+
+    tree: Forest
+    length: int
+
+    @classmethod
+    def fit(cls, sample: pa.Table, cells: int, seed: int) -> "_Cells":
+        vectors = sample["vector"].combine_chunks()
+        lengths = vectors.value_lengths().to_numpy()
+        length = int(np.bincount(lengths).argmax()) if len(lengths) else 1
+        points = _normalised(as_matrix(vectors.filter(lengths == length), length))
+        return cls(Forest(points, 1, math.ceil(len(points) / cells), np.random.default_rng(seed)), length)
+
+    def usual(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the vectors of the usual length are, and their directions."""
+        at = np.flatnonzero(vectors.value_lengths().to_numpy() == self.length)
+        return at, _normalised(as_matrix(vectors.take(at), self.length))
+
+    def of(self, vectors: pa.ListArray) -> pa.Array:
+        cells, (at, points) = np.full(len(vectors), len(self.tree.members), np.int32), self.usual(vectors)
+        cells[at] = self.tree.leaves_of(points)
+        return pa.array(cells)
+
+    def nearest(self, vectors: pa.ListArray, visits: int, sizes: dict[int, int], at_least: int) -> pa.Array:
+        """Each vector's nearest cells, and further ones until they have enough rows."""
+        routes = [[len(self.tree.members)]] * len(vectors)
+        for at, point in zip(*self.usual(vectors), strict=True):
+            routes[at], reached = [], 0
+            for cell in self.tree.nearest_leaves(point):
+                routes[at].append(cell)
+                if (reached := reached + sizes.get(cell, 0)) >= at_least and len(routes[at]) >= visits:
+                    break
+        return pa.array(routes, pa.list_(pa.int32()))
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    vectors = finite_vectors(rows, id_column, vector_column).filter(F.exists("vector", lambda x: x != 0))
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _sample(vectors: DataFrame, size: int) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("id")).limit(size).toArrow()
+
+
+def _normalised(values: np.ndarray) -> np.ndarray:
+    scaled = values / np.abs(values).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _cells_for_recall(cells: _Cells, trial: pa.Table, rows: DataFrame, k: int, recall: float) -> int:
+    """The number of cells within which trial queries meet that share of their true neighbours among all rows."""
+    at, asked = cells.usual(trial["vector"].combine_chunks())
+    asked_ids = trial["id"].to_numpy()[at]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, points = cells.usual(batch["vector"])
+            scores = asked @ points.T
+            best = np.argsort(-scores, axis=1)[:, : k + 1]
+            query, row = np.indices(best.shape)[0].ravel(), best.ravel()
+            found = batch.select(["id", "cell"]).take(places[row])
+            found = found.append_column("query", query).append_column("score", scores[query, row].round(12))
+            yield found.filter(found["id"].to_numpy() != asked_ids[query])
+
+    found = rows.mapInArrow(compare, "id long, cell int, query long, score double")
+    true_nearest = top_per_key(found, ["query"], [F.desc("score"), "id"], k, "rank").collect()
+    turns = [np.argsort(list(cells.tree.nearest_leaves(query))) + 1 for query in asked]
+    return math.ceil(np.quantile([turns[hit.query][hit.cell] for hit in true_nearest] or [1], recall))
 
 
 def _leaves_for_recall(forest: Forest, points: np.ndarray, k: int, recall: float, random: np.random.Generator) -> int:
-    """The number of leaves within which trial queries meet that share of their true neighbours."""
+    """The number of leaves within which some of a shard's own rows meet that share of their true neighbours in it."""
     needed = []
     for row in random.permutation(len(points))[:_TRIAL_QUERIES]:
         true_nearest = np.argpartition(points @ -points[row], min(k, len(points) - 1))[: k + 1]
         missing = set(true_nearest.tolist()) - {row}
-        for opened, leaf in enumerate(forest.leaves(points[row]), 1):
-            met = missing.intersection(leaf.tolist())
+        for opened, leaf in enumerate(forest.nearest_leaves(points[row]), 1):
+            met = missing.intersection(forest.members[leaf].tolist())
             needed += [opened] * len(met)
             if not (missing := missing - met):
                 break
     return max(math.ceil(np.quantile(needed or [0], recall)), len(forest.roots))
-
-
-def _normalised(vectors: Vectors) -> Vectors:
-    scaled = vectors.values / np.abs(vectors.values).max(axis=1, keepdims=True)
-    return Vectors(vectors.ids, scaled / np.linalg.norm(scaled, axis=1, keepdims=True))
-
-
-def _without_surplus_copies(shard: Vectors, enough: int) -> Vectors:
-    """Equal vectors tie and ties go to the smaller id, so only the first few copies can ever be an answer."""
-    _, kinds, counts = np.unique(shard.values, axis=0, return_inverse=True, return_counts=True)
-    return shard[np.sort(np.argsort(kinds, kind="stable")[ranges(0, counts) < enough])]

@@ -1,7 +1,8 @@
 """Searching a table of vectors tile by tile, where a tile is one block of queries against one shard of rows.
 
-Rows are dealt by the hash of their id, so a vector that a third of all rows share is spread like any other.
-Neither side is broadcast or collected, and a task holds one tile at a time.
+Queries meet the rows of their ``cell``. A cell of any size is dealt into shards and blocks by the hash of the id, so
+a vector that a third of all rows share is spread like any other. Neither side is broadcast or collected, and a task
+holds one tile at a time.
 """
 
 import math
@@ -13,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spellwork.llm.arrays import as_lists, ranges
+from spellwork.functions.columns import constant
+from spellwork.llm.arrays import as_lists, offsets_of, ranges
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,16 @@ def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return named.filter(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
+def as_matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
+    """Vectors of one length as rows of doubles."""
+    return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), length)
+
+
+def cell_sizes(vectors: DataFrame) -> dict[int, int]:
+    """The number of rows in each cell that has any."""
+    return dict(vectors.groupBy("cell").count().collect())
+
+
 def search_tiles(
     queries: DataFrame,
     rows: DataFrame,
@@ -72,18 +84,15 @@ def search_tiles(
 ) -> DataFrame:
     """Run ``search`` on every tile and merge its top lists into ``query_id``, ``rank``, ``id`` and ``score``.
 
-    Both sides come from ``finite_vectors``. Only vectors of the same length meet.
+    Both sides have ``id``, ``vector`` and ``cell``, a number from 0 with a fixed bound. Only vectors of the same
+    length meet.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    shards = max(math.ceil(rows.count() / tiling.shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / tiling.block_rows), 1)
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    row_counts, query_counts = cell_sizes(rows), cell_sizes(queries)
+    cells = range(max(row_counts | query_counts, default=0) + 1)
+    shard_counts = [math.ceil(row_counts.get(cell, 0) / tiling.shard_rows) for cell in cells]
+    block_counts = [math.ceil(query_counts.get(cell, 0) / tiling.block_rows) for cell in cells]
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         hits = Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type))
@@ -95,28 +104,43 @@ def search_tiles(
         return pa.table({"query_id": query_ids, "branch": branch, "best": as_lists(entries, counts)})
 
     lists = (
-        _by_tile(queries, block=own(blocks), shard=every(shards))
-        .cogroup(_by_tile(rows, block=every(blocks), shard=own(shards)))
-        .applyInArrow(search_tile, f"query_id long, branch int, best array<struct<cost: {score_type}, id: long>>")
+        _by_tile(queries, block=_one_part(block_counts), shard=_every_part(shard_counts))
+        .cogroup(_by_tile(rows, block=_every_part(block_counts), shard=_one_part(shard_counts)))
+        .applyInArrow(search_tile, f"query_id long, branch long, best array<struct<cost: {score_type}, id: long>>")
     )
-    while shards > 1:
+    branches = sum(shard_counts)
+    while branches > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
         parent = F.floor(F.col("branch") / tiling.fan_in)
         lists = lists.groupBy("query_id", parent.alias("branch")).agg(merged.alias("best"))
-        shards = math.ceil(shards / tiling.fan_in)
+        branches = math.ceil(branches / tiling.fan_in)
     return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "hit.id", (0 - F.col("hit.cost")).alias("score")
     )
 
 
+def _parts_of_cell(counts: list[int]) -> tuple[Column, Column]:
+    """The first number and the count of the parts of a row's cell, when the parts of all cells are numbered through."""
+    return tuple(constant(numbers, "array<long>")[F.col("cell")] for numbers in (offsets_of(counts).tolist(), counts))
+
+
+def _one_part(counts: list[int]) -> Column:
+    first, count = _parts_of_cell(counts)
+    return first + F.pmod(F.xxhash64("id"), count)
+
+
+def _every_part(counts: list[int]) -> Column:
+    first, count = _parts_of_cell(counts)
+    return F.explode(F.when(count > 0, F.sequence(first, first + count - 1)))
+
+
 def _by_tile(vectors: DataFrame, block: Column, shard: Column) -> GroupedData:
     tile = [block.alias("block"), shard.alias("shard"), F.size("vector").alias("length")]
-    return vectors.toDF("id", "vector").select("*", *tile).groupBy("block", "shard", "length")
+    return vectors.toDF(*vectors.columns).select("id", "vector", *tile).groupBy("block", "shard", "length")
 
 
 def _vectors_of(table: pa.Table) -> Vectors:
     """Of rows that share an id, the one with the lexicographically least vector stands for all."""
-    ids, flat = table["id"].to_numpy(), table["vector"].combine_chunks().flatten()
-    values = flat.cast(pa.float64(), safe=False).to_numpy().reshape(len(ids), len(flat) // len(ids))
+    ids, values = table["id"].to_numpy(), as_matrix(table["vector"].combine_chunks(), table["length"][0].as_py())
     order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort((*values.T[::-1], ids))
     return Vectors(ids, values)[order[np.unique(ids[order], return_index=True)[1]]]

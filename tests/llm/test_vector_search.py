@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spellwork.llm import queries
+from spellwork.llm import forest_search, queries
 from spellwork.llm.exact_search import top_inner_products
-from spellwork.llm.forest_search import Forest, nearest_by_cosine
+from spellwork.llm.forest import Forest
+from spellwork.llm.forest_search import nearest_by_cosine
 from spellwork.llm.tiles import Tiling
 from spellwork.operators.frames import small_frame
 from tests.llm.support import assert_matches_sql, with_clashing_columns
@@ -77,6 +78,22 @@ def test_the_forest_reaches_its_recall_although_a_third_of_the_rows_are_copies(s
     assert [hit[2] for hit in sorted(found)[:5]] == [3, 6, 9, 12, 15]
 
 
+def test_queries_in_clusters_visit_few_cells(spark, monkeypatch):
+    random, search_tiles, visits = np.random.default_rng(3), forest_search.search_tiles, []
+
+    def counting(asked, *given):
+        visits.append(asked.count())
+        return search_tiles(asked, *given)
+
+    monkeypatch.setattr(forest_search, "search_tiles", counting)
+    values = random.normal(size=(100, 16)).repeat(32, axis=0) + 0.1 * random.normal(size=(3200, 16))
+    rows = list(enumerate(values.tolist()))
+    found = nearest_by_cosine(vectors(spark, rows[::50]), vectors(spark, rows), 5, trees=2, tiling=Tiling(100))
+    true = {hit[::2] for hit in brute_force(rows[::50], rows, 5, cosine)}
+    assert len({hit[::2] for hit in rows_of(found)} & true) >= 0.93 * len(true)
+    assert visits[0] / len(rows[::50]) <= 6
+
+
 def test_the_queue_finds_neighbours_in_a_small_part_of_the_rows():
     random = np.random.default_rng(2)
     points = random.normal(size=(8000, 8))
