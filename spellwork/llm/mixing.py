@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spellwork.functions.columns import ColumnOrName, holds, named
 from spellwork.llm.frames import free_name
 from spellwork.operators.joins import small_lookup_join
-from spellwork.operators.ordered import add_surrogate_key, key_total, running_sum, scan
+from spellwork.operators.ordered import add_surrogate_key, key_total, running_sum, scan, scan_large_keys
 from spellwork.runtime import materialize
 
 # Preferences are rounded to this many steps per doubling, which bounds the rows that fix a source's probabilities.
@@ -144,5 +144,6 @@ def _with_last_ranks(draws: DataFrame, plans: DataFrame) -> DataFrame:
     rank = _rank(F.col("odds"), F.col("scale") * F.col("liking")).alias("rank")
     ranked = small_lookup_join(draws.filter("size > 0"), plans.filter("scale > 0"), ["source"])
     lumps = materialize(ranked.groupBy("source", "budget", rank).agg(F.sum("size").alias("size")))
-    taken = scan(lumps, ["source"], ["rank"], so_far=running_sum("size")).filter("so_far - size / 2 <= budget")
+    summed = scan_large_keys(lumps, ["source"], ["rank"], so_far=running_sum("size"))
+    taken = summed.filter("so_far - size / 2 <= budget")
     return materialize(plans.join(taken.groupBy("source").agg(F.max("rank").alias("last_rank")), "source", "left"))
