@@ -13,7 +13,7 @@ from spellwork.operators.frames import small_frame
 from tests.llm.support import CLASHING, prose, with_clashing_columns
 
 TOXIC = range(0, 200, 5)
-TEXTS = {number: prose(150, number) + " you stupid idiot" * (number in TOXIC) for number in range(200)}
+TEXTS = {number: prose(150 - number % 13, number) + " you stupid idiot" * (number in TOXIC) for number in range(200)}
 TEXTS |= {200: TEXTS[1], 201: TEXTS[2] + " coda", 202: "Write to ana@example.com", 203: None, 204: ""}
 TEXTS[205] = prose(20_000, 205)
 
