@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that the
 stage before it kept. All but the last return the columns that they were given. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from spellwork.llm.near_duplicates import drop_near_duplicates
 from spellwork.llm.personal_data import mask_personal_data
 from spellwork.llm.tokenizer import decode_pieces, encode_pieces
 from spellwork.llm.toxicity import drop_toxic
-from spellwork.runtime import new_work_folder
+from spellwork.runtime import new_work_folder, start_session
 from spellwork.sources.tables import table_scan
 
 
@@ -76,3 +80,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit(__doc__)
+    run(start_session(), *sys.argv[1:])
