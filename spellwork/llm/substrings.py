@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ class _Search:
             held.append(passages.filter(passages["text"].is_valid()))
             yield passages.filter(passages["text"].is_null())
         if any(map(len, held)):
-            yield from self._match(_by_place(held))
+            yield self._match(_by_place(held))
 
     def _passages(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each passage's anchor, place and number of windows. Two equal windows never share a passage."""
@@ -167,28 +168,31 @@ class _Search:
         firsts = np.flatnonzero(opens)
         return anchors[firsts].view(np.int64), places[firsts], np.diff(firsts, append=len(places))
 
-    def _match(self, passages: pa.Table) -> Iterator[pa.Table]:
-        words = Words.of(passages["text"])
-        stream, offsets = _codes(words.values) + 1, offsets_of(words.counts)
+    def _match(self, passages: pa.Table) -> pa.Table:
         wording = _codes(passages["text"].combine_chunks())
         is_first = first_occurrences(wording)
-        sizes = words.counts[is_first]
-        indexed_at = offsets_of(sizes + 1)
-        text = np.full(indexed_at[-1], SEPARATOR, np.int32)
-        text[ranges(indexed_at[:-1], sizes)] = stream[np.repeat(is_first, words.counts)]
+        words = Words.of(passages["text"].filter(is_first))
+        starts = offsets_of(words.counts + 1)
+        text = np.full(starts[-1], SEPARATOR, np.int32)
+        text[ranges(starts[:-1], words.counts)] = _codes(words.values) + 1
         index = FmIndex(text)
 
         # The index is in corpus order, so a passage may match what lies before it, and a copy its original too.
-        horizons = indexed_at[wording] + ~is_first
-        blocks, places = passages["block"].to_numpy(), passages["place"].to_numpy()
-        rows, ends = np.arange(len(passages)), words.counts
-        while len(rows):
-            lengths = index.matching_statistics(stream, offsets[rows], offsets[rows] + ends, horizons[rows] + ends)
-            matches = pa.table({"block": blocks[rows], "place": places[rows] + ends - lengths, "length": lengths})
-            yield matches.filter(lengths >= self.window)
+        # All copies of a passage therefore make the same search, and share it.
+        search_of = 2 * wording.astype(np.int64) + ~is_first
+        searches = np.flatnonzero(np.bincount(search_of))
+        ends, matches = words.counts[searches // 2], []
+        while len(searches):
+            begin = starts[searches // 2]
+            lengths = index.matching_statistics(text, begin, begin + ends, begin + ends + searches % 2)
+            found = pa.table({"search": searches, "offset": ends - lengths, "length": lengths})
+            matches.append(found.filter(lengths >= self.window))
             # Windows inside a match need no search of their own.
             ends = ends - 1 - np.maximum(lengths - self.window, 0)
-            rows, ends = rows[ends >= self.window], ends[ends >= self.window]
+            searches, ends = searches[ends >= self.window], ends[ends >= self.window]
+        asked = passages.select(["block", "place"]).append_column("search", [search_of])
+        found = asked.join(pa.concat_tables(matches), "search", join_type="inner", use_threads=False)
+        return found.set_column(1, "place", pc.add(found["place"], found["offset"]))
 
 
 def _in_corpus_order(block: pa.Table) -> tuple[np.ndarray, Words]:
