@@ -39,7 +39,7 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray) -> np.ndarray:
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The values of the wanted keys, by binary search in the sorted ``keys``."""
     if not len(keys):
         return np.full(wanted.shape, default, values.dtype)

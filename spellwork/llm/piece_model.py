@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 
 SPACE_MARK = "▁"
 
@@ -18,6 +19,16 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 
 
+class PieceTable:
+    """A hash table from numbers to piece ids that answers a whole array at once, with -1 for no piece."""
+
+    def __init__(self, entries: dict[int, int]):
+        self._keys, self._pieces = pd.Index(list(entries), np.int64), np.array([*entries.values(), -1])
+
+    def __getitem__(self, keys: np.ndarray | list[int]) -> np.ndarray:
+        return self._pieces[self._keys.get_indexer(keys)]
+
+
 @dataclass(frozen=True, repr=False)
 class PieceModel:
     """A BPE vocabulary, with plain spaces in place of the space mark.
@@ -28,10 +39,8 @@ class PieceModel:
 
     size: int
     dummy_prefix: bool
-    characters: np.ndarray
-    character_pieces: np.ndarray
-    pairs: np.ndarray
-    pair_pieces: np.ndarray
+    characters: PieceTable
+    pairs: PieceTable
     ranks: np.ndarray
     byte_pieces: np.ndarray
     surfaces: list[bytes]
@@ -77,9 +86,9 @@ class PieceModel:
             surface.removeprefix(b" ") if dummy_prefix and kind == _NORMAL else surface
             for surface, kind in zip(surfaces, kinds, strict=True)
         ]
-        characters = _sorted_table({ord(text): number for text, number in ids.items() if len(text) == 1})
+        characters = PieceTable({ord(text): number for text, number in ids.items() if len(text) == 1})
         byte_pieces = np.array(sorted(bytes_by_id, key=bytes_by_id.get))
-        return cls(len(texts), dummy_prefix, *characters, *_sorted_table(pairs), ranks, byte_pieces, surfaces, openings)
+        return cls(len(texts), dummy_prefix, characters, PieceTable(pairs), ranks, byte_pieces, surfaces, openings)
 
 
 def pair_key(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
@@ -87,11 +96,6 @@ def pair_key(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarra
     return left << 32 | right
 
 
-def _sorted_table(entries: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    keys = sorted(entries)
-    return np.array(keys, np.int64), np.array([entries[key] for key in keys], np.int64)
-
-
 def _last_fields(messages: list[bytes]) -> dict[int, int | bytes]:
     return {number: values[-1] for number, values in _fields(b"".join(messages)).items()}
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.llm.arrays import as_lists, code_points, look_up, offsets_of, reduce_each, strings_from, utf8_bytes
+from spellwork.llm.arrays import as_lists, code_points, offsets_of, reduce_each, strings_from, utf8_bytes
 from spellwork.llm.frames import in_small_batches, whole_text
 from spellwork.llm.piece_model import SPACE_MARK, PieceModel, pair_key
 
@@ -49,7 +49,8 @@ def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     words = words.dictionary_encode()
     points, lengths = code_points(words.dictionary)
     points = points.astype(np.int64)
-    symbols = look_up(model.characters, model.character_pieces, points, points + model.size)
+    symbols = model.characters[points]
+    symbols = np.where(symbols == _NONE, points + model.size, symbols)
 
     is_long, offsets = lengths > _LONGEST_VECTORISED_WORD, offsets_of(lengths)
     in_short_word = np.repeat(~is_long, lengths)
@@ -105,15 +106,11 @@ def _split_words(texts: pa.Array, dummy_prefix: bool) -> tuple[pa.Array, np.ndar
     return strings_from(data, np.diff(starts, append=len(data))), np.diff(np.searchsorted(starts, offsets))
 
 
-def _joined(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return look_up(model.pairs, model.pair_pieces, pair_key(left, right), _NONE)
-
-
 def _merge_in_rounds(model: PieceModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Merge all words to the end. Each piece stands where its first character stood, with ``_NONE`` in between."""
     result, slots = np.full(len(symbols), _NONE), np.arange(len(symbols))
     offsets = offsets_of(lengths)
-    with_next = _joined(model, symbols, np.roll(symbols, -1))
+    with_next = model.pairs[pair_key(symbols, np.roll(symbols, -1))]
     with_next[offsets[1:] - 1] = _NONE
     while len(lengths):
         best = np.minimum.reduceat(model.ranks[with_next] << 32 | np.arange(len(symbols)), offsets[:-1]) & 0xFFFFFFFF
@@ -129,7 +126,7 @@ def _merge_in_rounds(model: PieceModel, symbols: np.ndarray, lengths: np.ndarray
         offsets = offsets_of(lengths)
         at = offsets[:-1] + position
         changed = np.concatenate([at[position > 0] - 1, at[position < lengths - 1]])
-        with_next[changed] = _joined(model, symbols[changed], symbols[changed + 1])
+        with_next[changed] = model.pairs[pair_key(symbols[changed], symbols[changed + 1])]
     return result
 
 
@@ -145,7 +142,7 @@ def _merge_by_heap(model: PieceModel, word: np.ndarray) -> list[int]:
 
     def offer(left: int) -> None:
         if (key := key_at(left)) not in known:
-            piece = int(look_up(model.pairs, model.pair_pieces, np.int64(key), _NONE))
+            piece = int(model.pairs[[key]][0])
             known[key] = int(model.ranks[piece]), piece
         rank, piece = known[key]
         if piece != _NONE:
