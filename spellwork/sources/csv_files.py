@@ -1,6 +1,6 @@
 """Headed CSV files that keep accents, blanks, quotes, line breaks and the difference between empty and null."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +38,11 @@ def csv_export(rows: DataFrame, path: str) -> DataFrame:
 
     Only if a text has a line break must each file be read back by a single task.
     """
-    spark, written = rows.sparkSession, Observation()
-    texts = F.concat_ws("", *[rows[name] for name, kind in rows.dtypes if kind == "string"])
+    spark = rows.sparkSession
     with VersionedFolder(spark, path).publish() as version:
-        rows.observe(written, F.count_if(texts.rlike("[\r\n]")).alias("breaks")).write.options(**_DIALECT).csv(version)
-    return csv_ingest(spark, version, rows.schema, multiLine=written.get["breaks"] > 0, lineSep="\n")
+        rows.write.options(**_DIALECT).csv(version)
+    inside_quotes = spark.read.text(version, lineSep="\n").filter(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return csv_ingest(spark, version, rows.schema, multiLine=not inside_quotes.isEmpty(), lineSep="\n")
 
 
 def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:

@@ -147,7 +147,7 @@ def test_overlapping_sets_add_a_feature_once(matrix):
     assert features_of(["dynamic", "app-length", "basic", "demographics"]) == features_of(["demographics", "dynamic"])
     narrowed = matrix.only(["app-length", "system"])
     assert narrowed.names == ["total_apps_in_month", "months_so_far"]
-    assert {len(row.features) for side in (narrowed.train, narrowed.test) for row in side.rows().collect()} == {2}
+    assert {len(row.features["values"]) for side in (narrowed.train, narrowed.test) for row in side.rows().collect()} == {2}
     with pytest.raises(ValueError, match="Feature sets"):
         features_of(["astrology"])
 
@@ -157,7 +157,7 @@ def test_squared_age_a_lagged_intake_and_scaling_each_side_by_itself(register):
     matrix = feature_matrix(register, split, ["squared-age", "system"], FeatureSettings(lag_months=1, fit_on="each"))
     raw = matrix.test.snapshots.select("application_id", "age2", "total_apps_in_month")
     assert sorted(rows_of(raw)) == [(101, 441, 3), (201, 484, 3), (301, 529, 3), (401, 576, 3)]
-    scaled = [row.features[0] for row in matrix.test.rows().collect()]
+    scaled = [row.features["values"][0] for row in matrix.test.rows().collect()]
     assert (sum(scaled), sum(value**2 for value in scaled)) == pytest.approx((0, 4))
     assert matrix.encoder.scales["age2"] == (625, 0)
 
