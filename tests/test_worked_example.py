@@ -147,7 +147,8 @@ def test_overlapping_sets_add_a_feature_once(matrix):
     assert features_of(["dynamic", "app-length", "basic", "demographics"]) == features_of(["demographics", "dynamic"])
     narrowed = matrix.only(["app-length", "system"])
     assert narrowed.names == ["total_apps_in_month", "months_so_far"]
-    assert {len(row.features["values"]) for side in (narrowed.train, narrowed.test) for row in side.rows().collect()} == {2}
+    vectors = [row.features for side in (narrowed.train, narrowed.test) for row in side.rows().collect()]
+    assert {tuple(vector.places) for vector in vectors} == {(0, 1)}
     with pytest.raises(ValueError, match="Feature sets"):
         features_of(["astrology"])
 
