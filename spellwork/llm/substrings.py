@@ -181,17 +181,20 @@ class _Search:
         # All copies of a passage therefore make the same search, and share it.
         search_of = 2 * wording.astype(np.int64) + ~is_first
         searches = np.flatnonzero(np.bincount(search_of))
-        ends, matches = words.counts[searches // 2], []
-        while len(searches):
+
+        def match_ending_at(searches: np.ndarray, ends: np.ndarray) -> pa.Table:
             begin = starts[searches // 2]
             lengths = index.matching_statistics(text, begin, begin + ends, begin + ends + searches % 2)
-            found = pa.table({"search": searches, "offset": ends - lengths, "length": lengths})
-            matches.append(found.filter(lengths >= self.window))
-            # Windows inside a match need no search of their own.
-            ends = ends - 1 - np.maximum(lengths - self.window, 0)
-            searches, ends = searches[ends >= self.window], ends[ends >= self.window]
+            return pa.table({"search": searches, "offset": ends - lengths, "length": lengths})
+
+        # The match that ends with a passage often covers all of it, and windows inside it need no search of their own.
+        sizes = words.counts[searches // 2]
+        last = match_ending_at(searches, sizes)
+        uncovered = sizes - np.maximum(last["length"].to_numpy(), self.window)
+        others = match_ending_at(np.repeat(searches, uncovered), ranges(self.window, uncovered))
+        matches = pa.concat_tables([last, others]).filter(pc.field("length") >= self.window)
         asked = passages.select(["block", "place"]).append_column("search", [search_of])
-        found = asked.join(pa.concat_tables(matches), "search", join_type="inner", use_threads=False)
+        found = asked.join(matches, "search", join_type="inner", use_threads=False)
         return found.set_column(1, "place", pc.add(found["place"], found["offset"]))
 
 
