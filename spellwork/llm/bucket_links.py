@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from spellwork.llm.arrays import owners_of
 from spellwork.llm.frames import broadcast_if_small
 from spellwork.llm.shingles import TfIdf
+from spellwork.operators.frames import small_frame
 from spellwork.operators.joins import small_lookup_join
 from spellwork.runtime import materialize
 
+_LINKS = "class_id long, linked_id long"
 # One side of a tile has about this much weight, which is a few megabytes of text, and at most about so many texts.
 _TILE_WEIGHT = 2_000_000
 _TILE_TEXTS = 256
@@ -31,7 +33,7 @@ def remaining_links(members: DataFrame, at_most: int, texts: DataFrame, tf_idf:
     """
     members = _in_undecided_buckets(members, at_most)
     if not (at_most := members.count()):
-        return members.select("class_id", "largest")
+        return small_frame(members.sparkSession, [], _LINKS)
     classes = broadcast_if_small(members.select("node", "class_id").distinct(), at_most)
     shared = broadcast_if_small(_weight_shared_with_other_classes(texts.join(classes, "node"), tf_idf), at_most)
     # Weights a and b with s in common have the similarity s / (a + b - s), which limits how heavy a partner can be.
@@ -67,10 +69,11 @@ def _links_within_tiles(
 ) -> DataFrame:
     """Compare the strays of each bucket, its members outside the largest class, with all its members."""
     is_stray = F.col("class_id") != F.col("largest")
-    share = F.least(F.greatest(F.col("weight") / _TILE_WEIGHT, F.lit(1 / _TILE_TEXTS)), F.lit(1.0))
+    # Whole numbers add up alike in any order, so both sides get the same grid.
+    load = F.least(F.greatest(F.ceil("weight"), F.lit(_TILE_WEIGHT // _TILE_TEXTS)), F.lit(_TILE_WEIGHT))
     grids = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(is_stray, share))).alias("rows"),
-        F.ceil(F.sum(share)).alias("columns"),
+        F.ceil(F.sum(F.when(is_stray, load)) / _TILE_WEIGHT).alias("rows"),
+        F.ceil(F.sum(load) / _TILE_WEIGHT).alias("columns"),
         (F.min("class_id") < F.max("class_id")).alias("is_undecided"),
     )
     placed = small_lookup_join(members, grids.filter("is_undecided"), ["bucket"], at_most=at_most).join(texts, "node")
@@ -86,7 +89,7 @@ def _links_within_tiles(
         return _spanning_links(strays["class_id"].to_numpy(), others["class_id"].to_numpy(), similarities >= threshold)
 
     tiles = by_tile(placed.filter(is_stray), "row", "column").cogroup(by_tile(placed, "column", "row"))
-    return tiles.applyInArrow(link, "class_id long, linked_id long")
+    return tiles.applyInArrow(link, _LINKS)
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, is_similar: np.ndarray) -> pa.Table:

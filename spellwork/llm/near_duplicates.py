@@ -119,7 +119,7 @@ def _sketch(texts: DataFrame, tf_idf: TfIdf, similarity: Similarity) -> DataFram
     """Replace each text with its total weight and the hashes of its bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = WeightedMinHash(similarity.bands * similarity.band_samples, similarity.seed)
+        sampler = WeightedMinHash(similarity.bands * similarity.band_samples, similarity.seed, tf_idf.rare_idf)
         for batch in batches:
             shingles = tf_idf.weigh(batch["text"])
             signatures = np.array([sampler.signature(*text) for text in shingles.each()]).view(np.uint64)

@@ -7,62 +7,54 @@ import numpy as np
 
 from spellwork.llm.arrays import scramble
 
-_FIELD_BITS = 10
-_TABLE_ROWS = 1 << _FIELD_BITS
-_SHINGLES_AT_ONCE = 512
-# The table of exponential numbers stops here, since it has too few rows to show what lies beyond.
-_TAIL = 5.0
+_SHINGLES_AT_ONCE = 2048
+_LAST_TICKET = np.uint32(2**32 - 1)
 
 
 class WeightedMinHash:
     """Draws samples on which two weighted sets agree with a probability equal to their weighted Jaccard similarity.
 
-    Each sample needs the Gamma(2, 1) numbers r and c and the uniform beta per shingle. They come from tabulation
-    hashing: four fields of the shingle's hash each pick a row of a random table, and r is the sum of two rows.
+    A sample is the shingle with the least a = c / exp(r (t - beta + 1)), together with t = floor(ln w / r + beta),
+    for Gamma(2, 1) numbers r and c and a uniform beta. These three are built from a cheap hash, the ticket, in such a
+    way that at ``usual_weight`` a rises with the ticket alone. Since a never rises with the weight, a shingle of that
+    weight or less cannot beat one of that weight with a lower ticket. So nearly all shingles need only their tickets.
     """
 
-    def __init__(self, samples: int, seed: int):
-        random, shape = np.random.default_rng(seed), (_TABLE_ROWS, samples)
-        self.samples = np.arange(samples)
-        self.exponentials = random.standard_exponential((2 * _TABLE_ROWS, samples)).clip(max=_TAIL).astype(np.float32)
-        self.log_gammas = np.log(random.gamma(2, size=shape)).astype(np.float32)
-        self.uniforms = random.random(shape, np.float32)
-        self.salts = random.integers(2**63, size=(2, samples))
+    def __init__(self, samples: int, seed: int, usual_weight: float = 1.0):
+        random = np.random.default_rng(seed)
+        self.usual_weight = usual_weight
+        self.factors = random.integers(2**32, size=(samples, 1), dtype=np.uint32) | np.uint32(1)
+        self.salts = random.integers(2**63, size=samples)
 
     def signature(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each sample, one number that stands for the chosen shingle and its quantised weight."""
-        signature, least = np.zeros(len(self.samples), np.int64), np.full(len(self.samples), np.inf, np.float32)
-        log_weights = np.log(weights).astype(np.float32)[:, None]
+        """For each sample, one number that stands for the chosen shingle and its t."""
+        signature, least = np.zeros(len(self.salts), np.int64), np.full(len(self.salts), np.inf)
         for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
             part = slice(start, start + _SHINGLES_AT_ONCE)
-            log_a, steps = self._draw(hashes[part], log_weights[part])
-            chosen = log_a.argmin(axis=0), self.samples
-            values = hashes[part][chosen[0]] + steps[chosen].astype(np.int64)
-            signature, least = np.where(log_a[chosen] < least, values, signature), np.minimum(least, log_a[chosen])
+            tickets, relative = self.factors * hashes[part].astype(np.uint32), weights[part] / self.usual_weight
+            bars = (tickets | (relative != 1) * _LAST_TICKET).min(axis=1, keepdims=True)
+            sample, shingle = np.divmod(np.flatnonzero((tickets <= bars) | (relative > 1)), len(relative))
+            own = hashes[part][shingle]
+            log_a, steps = _draw(tickets[sample, shingle], own ^ self.salts[sample], relative[shingle])
+            np.minimum.at(least, sample, log_a)
+            wins = log_a == least[sample]
+            signature[sample[wins]] = own[wins] + steps[wins].astype(np.int64)
         return signature
 
-    def _draw(self, hashes: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The paper's ln a = ln c - r (t - beta + 1) and t = floor(ln w / r + beta), computed in place."""
-        fields = hashes >> _FIELD_BITS * np.arange(4)[:, None] & _TABLE_ROWS - 1
-        r, steps = self._two_exponentials(hashes, fields[:2] + [[0], [_TABLE_ROWS]])
-        log_a, beta = self.log_gammas.take(fields[2], axis=0), self.uniforms.take(fields[3], axis=0)
-        r += steps
-        np.divide(log_weights, r, out=steps)
-        steps += beta
-        np.floor(steps, out=steps)
-        beta -= steps
-        beta -= 1
-        beta *= r
-        log_a += beta
-        return log_a, steps
 
-    def _two_exponentials(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The tail decides among the shingles of a long text. It is again exponential, and is drawn from the hash."""
-        numbers = self.exponentials.take(rows, axis=0)
-        which, shingle, sample = in_tail = np.unravel_index(np.flatnonzero(numbers == _TAIL), numbers.shape)
-        bits = scramble((hashes[shingle] ^ self.salts[which, sample]).view(np.uint64))
-        numbers[in_tail] -= np.log((bits + 0.5) / 2.0**64)
-        return numbers
+def _draw(tickets: np.ndarray, seeds: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ln a and t.
+
+    Two exponential numbers have a Gamma(2, 1) sum, and either one's share of it is uniform and independent of it.
+    This gives c, whose share gives another exponential number, and in the same way r and beta.
+    """
+    first = -np.log1p(-(tickets + 0.5) / 2**32)
+    second, third = -np.log((scramble(seeds.view(np.uint64)).view(np.uint32).reshape(-1, 2).T + 0.5) / 2**32)
+    log_c = np.log(first + second)
+    r = log_c - np.log(first) + third
+    beta = third / r
+    steps = np.floor(np.log(weights) / r + beta)
+    return log_c - r * (steps - beta + 1), steps
 
 
 def weighted_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:

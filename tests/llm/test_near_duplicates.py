@@ -50,12 +50,13 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+@pytest.mark.parametrize("weights", [np.linspace(1, 30, 59), [1, 2, 7, 7, 7, 7, 14]], ids=["spread", "usual"])
 @pytest.mark.parametrize("size", [3, 40, 3000, 20_000])
-def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
+def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size, weights):
     chance = np.random.default_rng(size)
     hashes = np.sort(chance.integers(-(2**63), 2**63, size))
-    first, second = (hashes[1:], chance.uniform(1, 30, size - 1)), (hashes, chance.uniform(1, 30, size))
-    sampler = WeightedMinHash(3000, seed=0)
+    first, second = (hashes[1:], chance.choice(weights, size - 1)), (hashes, chance.choice(weights, size))
+    sampler = WeightedMinHash(3000, seed=0, usual_weight=weights[-2])
     agreement = np.mean(sampler.signature(*first) == sampler.signature(*second))
     assert agreement == pytest.approx(weighted_jaccard(first, second), abs=0.03)
 
