@@ -16,7 +16,7 @@ from spellwork.llm.mixing import plan_mix
 from spellwork.llm.near_duplicates import near_duplicate_classes
 from spellwork.llm.personal_data import find_personal_data
 from spellwork.llm.substrings import remove_repeated_passages
-from spellwork.llm.tokenizer import decode_pieces, encode_pieces
+from spellwork.llm.tokenizer import encode_and_decode
 from spellwork.sources.tables import table_scan
 
 NEIGHBOURS = 5
@@ -68,12 +68,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of pieces, with digests of its ids and of the text that they decode to."""
-    model = standard.piece_model(tokenizer_dir)
-    return decode_pieces(encode_pieces(_documents(spark, folder), model), model).select(
+    return encode_and_decode(_documents(spark, folder), standard.piece_model(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

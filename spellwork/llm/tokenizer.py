@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.llm.arrays import as_lists, code_points, offsets_of, reduce_each, strings_from, utf8_bytes
-from spellwork.llm.frames import in_small_batches, whole_text
+from spellwork.llm.frames import free_name, in_small_batches, whole_text
 from spellwork.llm.piece_model import SPACE_MARK, PieceModel, pair_key
 
 _NONE = -1
@@ -43,6 +43,20 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "token_i
     return in_small_batches(docs).withColumn(into, decode(ids_column))
 
 
+def encode_and_decode(
+    docs: DataFrame, model: PieceModel, text_column: str = "text", into: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """``encode_pieces`` and ``decode_pieces`` in one step. Chained, Spark would encode once for each of the two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(model, texts)
+        return pa.StructArray.from_arrays([ids, decode_batch(model, ids)], ["ids", "text"])
+
+    name, convert = free_name(docs, "pieces"), F.arrow_udf(both, "ids array<int>, text string")
+    converted = in_small_batches(docs).withColumn(name, convert(whole_text(text_column)))
+    return converted.withColumns({into: F.col(name)["ids"], decoded: F.col(name)["text"]}).drop(name)
+
+
 def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     """The piece ids of texts without nulls."""
     words, words_per_text = _split_words(texts, model.dummy_prefix)
