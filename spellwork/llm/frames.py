@@ -7,7 +7,7 @@ from spellwork.functions.columns import ColumnOrName
 from spellwork.operators.joins import MAX_BROADCAST_ROWS
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def whole_text(column: ColumnOrName) -> Column:
