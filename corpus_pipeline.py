@@ -16,7 +16,7 @@ from spellwork.llm.frames import free_name, whole_text
 from spellwork.llm.mixing import mix_sources
 from spellwork.llm.near_duplicates import drop_near_duplicates
 from spellwork.llm.personal_data import mask_personal_data
-from spellwork.llm.tokenizer import decode_pieces, encode_pieces
+from spellwork.llm.tokenizer import encode_and_decode
 from spellwork.llm.toxicity import drop_toxic
 from spellwork.runtime import new_work_folder, start_session
 from spellwork.sources.tables import table_scan
@@ -52,8 +52,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text gets no ids. Columns with these three names are replaced.
     """
-    model, decoded = standard.piece_model(), free_name(docs, "decoded")
-    both = decode_pieces(encode_pieces(docs, model), model, into=decoded)
+    decoded = free_name(docs, "decoded")
+    both = encode_and_decode(docs, standard.piece_model(), decoded=decoded)
     checks = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.col(decoded) == whole_text("text")}
     return both.withColumns(checks).drop("text", decoded)
 
