@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.llm.tiles import Hits, Tiling, Vectors, finite_vectors, search_tiles
+from spellwork.llm.tiles import Hits, Tiling, Vectors, finite_vectors, one_per_id, search_tiles
 
 _SCORES_AT_ONCE = 1 << 21
 _EXACT_IN_DOUBLES = 2.0**52
@@ -36,8 +36,9 @@ def top_inner_products(
         step = max(_SCORES_AT_ONCE // len(shard), 1)
         return Hits.best_of([_select(block[at : at + step], shard, k) for at in range(0, len(block), step)], k)
 
-    sides = (finite_vectors(side, id_column, vector_column).withColumn("cell", F.lit(0)) for side in (queries, rows))
-    return search_tiles(*sides, search, k, "long", tiling).withColumnRenamed("id", id_column)
+    sides = (one_per_id(finite_vectors(side, id_column, vector_column)) for side in (queries, rows))
+    in_one_cell = (side.withColumn("cell", F.lit(0)) for side in sides)
+    return search_tiles(*in_one_cell, search, k, "long", tiling).withColumnRenamed("id", id_column)
 
 
 def _select(queries: Vectors, shard: Vectors, k: int) -> Hits:

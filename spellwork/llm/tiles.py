@@ -64,6 +64,13 @@ def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return named.filter(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Of rows that share an id, the one with the least vector. The vectors are shuffled only if an id is repeated."""
+    if vectors.groupBy("id").count().filter("count > 1").isEmpty():
+        return vectors
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def as_matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
     """Vectors of one length as rows of doubles."""
     return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), length)
@@ -84,8 +91,8 @@ def search_tiles(
 ) -> DataFrame:
     """Run ``search`` on every tile and merge its top lists into ``query_id``, ``rank``, ``id`` and ``score``.
 
-    Both sides have ``id``, ``vector`` and ``cell``, a number from 0 with a fixed bound. Only vectors of the same
-    length meet.
+    Both sides have ``id``, ``vector`` and ``cell``, a number from 0 with a fixed bound, and no id twice in a cell.
+    Only vectors of the same length meet.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -140,7 +147,5 @@ def _by_tile(vectors: DataFrame, block: Column, shard: Column) -> GroupedData:
 
 
 def _vectors_of(table: pa.Table) -> Vectors:
-    """Of rows that share an id, the one with the lexicographically least vector stands for all."""
     ids, values = table["id"].to_numpy(), as_matrix(table["vector"].combine_chunks(), table["length"][0].as_py())
-    order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort((*values.T[::-1], ids))
-    return Vectors(ids, values)[order[np.unique(ids[order], return_index=True)[1]]]
+    return Vectors(ids, values)[np.argsort(ids)]

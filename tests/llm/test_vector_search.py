@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spellwork.llm import forest_search, queries
+from spellwork.llm import exact_search, forest_search, queries
 from spellwork.llm.exact_search import top_inner_products
 from spellwork.llm.forest import Forest
 from spellwork.llm.forest_search import nearest_by_cosine
@@ -49,6 +49,27 @@ def test_the_exact_search_merges_tiles_and_breaks_ties_by_id(spark):
     assert_same_rows(rows_of(found), list(brute_force(asked, rows, 5, quantised_product)))
 
 
+@pytest.mark.parametrize(("search", "score"), [(top_inner_products, quantised_product), (nearest_by_cosine, cosine)])
+def test_an_id_with_vectors_of_two_lengths_counts_once(spark, search, score):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [3.0, 4.0]), (3, [5.0, 1.0])]
+    table = vectors(spark, [*rows, (0, [2.0, 2.0])])
+    assert_same_rows(rows_of(search(table, table, 5)), list(brute_force(rows, rows, 5, score)))
+
+
+def test_the_rows_of_a_hot_id_are_folded_before_they_reach_a_tile(spark, monkeypatch):
+    search_tiles, dealt = exact_search.search_tiles, []
+
+    def counting(asked, rows, *given):
+        dealt.append((asked.count(), rows.count()))
+        return search_tiles(asked, rows, *given)
+
+    monkeypatch.setattr(exact_search, "search_tiles", counting)
+    rows = [(number, [number / 8, 1.0]) for number in range(20)]
+    table = vectors(spark, rows + [(7, [float(number), 0.0]) for number in range(1, 500)])
+    assert_same_rows(rows_of(top_inner_products(table, table, 5)), list(brute_force(rows, rows, 5, quantised_product)))
+    assert dealt == [(20, 20)]
+
+
 def test_a_product_beyond_64_bits_stops_at_the_limit(spark):
     rows = vectors(spark, [(0, [1e30]), (1, [1e30]), (2, [-1e30])])
     found = top_inner_products(rows.filter("vec_id = 0"), rows, 5)
