@@ -38,8 +38,11 @@ from spellwork.llm.arrays import (
 )
 from spellwork.llm.fm_index import SEPARATOR, FmIndex
 from spellwork.llm.frames import in_small_batches, whole_text
+from spellwork.operators.joins import small_lookup_join
+from spellwork.operators.ordered import running_sum, scan
+from spellwork.runtime import materialize
 
-# A place is a word's position in its block, whose documents stand in corpus order.
+# A place is a word's position in its block. Corpus order is that of id, block and place.
 _PASSAGES = "shard long, block long, doc_id long, place long, length long, text string"
 _INTERVALS = "block long, place long, length long"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
@@ -74,13 +77,10 @@ def remove_repeated_passages(
     texts = in_small_batches(docs).select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
     )
-    texts = texts.filter(F.isnotnull("doc_id"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 0
-    blocks = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt, blocks = _deal(texts.filter(F.isnotnull("doc_id")), block_bytes)
     search = _Search(window, blocks * _SHARDS_PER_BLOCK, crowd)
 
     # The three passes over the blocks read one shuffle of the texts.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     first_pass, second_pass, third_pass = (dealt.toDF(*dealt.columns).groupBy("block") for _ in range(3))
     repeated_anchors = (
         first_pass.applyInArrow(lambda block: search.count_anchors(block), "block long, anchor long, passages long")
@@ -100,6 +100,31 @@ def remove_repeated_passages(
     return result.withColumnRenamed("doc_id", id_column)
 
 
+def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add each row's ``block``, and tell how many blocks the texts fill.
+
+    An id's hash picks its block. If its rows do not fit into one, they fill further blocks in the order of their texts.
+    """
+    size = F.octet_length("text") + F.lit(16).cast("long")
+    ids = texts.groupBy("doc_id").agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    overflows = (F.col("rows") > 1) & (F.col("bytes") > block_bytes)
+    total_bytes, n_hot = ids.agg(F.sum("bytes"), F.count_if(overflows)).first()
+    blocks = max(math.ceil((total_bytes or 0) / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    by_hash = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    if not n_hot:
+        return texts.withColumn("block", by_hash), blocks
+
+    hot_ids = materialize(ids.filter(overflows).select("doc_id"))
+    hot, ordinary = (
+        small_lookup_join(texts, hot_ids, ["doc_id"], how=how, at_most=n_hot) for how in ("left_semi", "left_anti")
+    )
+    # Serial numbers let equal rows be told apart. They are pinned, since another attempt might give out others.
+    numbered = materialize(hot.withColumn("serial", F.monotonically_increasing_id()))
+    lined_up = scan(numbered, [], ["doc_id", "text", "serial"], so_far=running_sum(size))
+    in_turn = lined_up.select("doc_id", "text", (blocks + F.floor(F.col("so_far") / block_bytes)).alias("block"))
+    return ordinary.withColumn("block", by_hash).unionByName(in_turn), blocks
+
+
 @dataclass(frozen=True)
 class _Search:
     """What a task does with one block or one shard."""
@@ -204,7 +229,7 @@ def _in_corpus_order(block: pa.Table) -> tuple[np.ndarray, Words]:
 
 
 def _by_place(parts: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(parts).sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    return pa.concat_tables(parts).sort_by([(column, "ascending") for column in ("doc_id", "block", "place")])
 
 
 def _codes(values: pa.Array) -> np.ndarray:

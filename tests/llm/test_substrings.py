@@ -70,6 +70,20 @@ def test_odd_rows_and_very_long_texts(spark):
     assert_equals_brute_force(spark, [0, 1, 2, 3, 3, 4, 5, None, *range(6, 69)], texts, 20, crowd=30)
 
 
+def test_an_id_with_most_of_the_rows_fills_many_blocks_and_keeps_its_order(spark, monkeypatch):
+    cut_out, chance = substrings._cut_out, random.Random(0)
+
+    def cut_out_of_a_small_block(block, intervals):
+        if len(block) > 60:
+            raise MemoryError(f"A block has {len(block)} rows.")
+        return cut_out(block, intervals)
+
+    monkeypatch.setattr(substrings, "_cut_out", cut_out_of_a_small_block)
+    texts = [" ".join(chance.choices("abcde", k=chance.randint(0, 40))) for _ in range(200)]
+    ids = [*range(60), *[30] * 100, *[31] * 40, *[30] * 200]
+    assert_equals_brute_force(spark, ids, texts + [prose(10, 0)] * 200, 5, block_bytes=1000)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
