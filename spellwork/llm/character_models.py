@@ -1,21 +1,38 @@
 """Interpolated Kneser-Ney models of characters, counted with Spark and stored as sorted arrays of hashes.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
+
+No n-gram is pruned, so the models grow with the corpus. Tasks hold the n-grams of the most used contexts, and the
+others stay in a table. Only a text's n-grams with such a rare context are shuffled, to be looked up there.
 """
 
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spellwork.llm.arrays import code_points, first_occurrences, look_up, offsets_of, reduce_each, rolling_hashes
+from spellwork.functions.columns import constant
+from spellwork.llm.arrays import (
+    as_lists,
+    code_points,
+    first_occurrences,
+    look_up,
+    offsets_of,
+    owners_of,
+    reduce_each,
+    rolling_hashes,
+)
+from spellwork.llm.frames import free_name
 from spellwork.operators.frames import union_all
+from spellwork.operators.joins import lookup_join
+from spellwork.runtime import materialize
 
 # All models back off to the same even choice among this many characters.
 ALPHABET = 1 << 16
@@ -54,6 +71,11 @@ class Grams:
         distinct = points[np.flatnonzero(first_occurrences(codes)) + np.arange(order)[:, None]]
         return cls(distinct, (distinct[-2:] != _SPACE).any(axis=0), codes, lengths + order - 1, lengths)
 
+    def spelled(self, codes: np.ndarray) -> pa.Array:
+        """Some of the distinct n-grams as strings."""
+        points = np.ascontiguousarray(self.distinct.T[codes])
+        return pa.array(points.view(f"<U{len(self.distinct)}").ravel(), pa.string())
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -89,6 +111,98 @@ class CharacterModel:
         return reduce_each(np.add, bits[grams.codes], grams.spans) / np.maximum(grams.lengths, 1)
 
 
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of all languages: the part of each that tasks hold, and the ``rare`` n-grams if any are left."""
+
+    order: int
+    held: dict[str, CharacterModel]
+    rare: DataFrame | None = None
+
+    def measure(self, docs: DataFrame, text: Column, into: str) -> DataFrame:
+        """Add a struct with the ``length`` of a text without nulls, and its ``entropies`` in the order of ``held``."""
+        order, models = self.order, list(self.held.values())
+
+        def measure_batch(texts: pa.Array) -> pa.Array:
+            grams = Grams.of(texts, order)
+            entropies = np.array([model.cross_entropies(grams) for model in models]).T.ravel()
+            lists = as_lists(entropies, np.full(len(texts), len(models)))
+            return pa.StructArray.from_arrays([grams.lengths, lists], ["length", "entropies"])
+
+        measured = docs.withColumn(into, F.arrow_udf(measure_batch, "length int, entropies array<double>")(text))
+        if self.rare is None:
+            return measured
+
+        key, changes, own = free_name(measured, "digest"), free_name(measured, "changes"), F.col(into)
+        digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+        by_text = self._changes_by_text(docs.select(digest.alias("digest"), text.alias("text"))).toDF(key, changes)
+
+        def corrected(entropy: Column, language: Column) -> Column:
+            return F.coalesce(entropy + F.try_divide(F.try_element_at(changes, language), own["length"]), entropy)
+
+        entropies = F.zip_with(own["entropies"], constant(list(self.held), "array<string>"), corrected)
+        joined = lookup_join(measured.withColumn(key, digest), materialize(by_text), [key], "left")
+        return joined.withColumn(into, own.withField("entropies", entropies)).drop(key, changes)
+
+    def _changes_by_text(self, texts: DataFrame) -> DataFrame:
+        """Per ``digest``, a map from language to the bits that rare contexts add to the text."""
+        order = self.order
+        held_contexts = np.unique(np.concatenate([model.contexts for model in self.held.values()]))
+
+        def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams = Grams.of(batch["text"], order)
+                is_rare = look_up(held_contexts, np.zeros(len(held_contexts), bool), _hashes(grams.distinct[:-1]), True)
+                at = np.flatnonzero((is_rare & grams.is_real)[grams.codes])
+                pairs, uses = np.unique(owners_of(grams.spans)[at] * len(is_rare) + grams.codes[at], return_counts=True)
+                owners, codes = np.divmod(pairs, len(is_rare))
+                listed = pa.table({"digest": batch["digest"].take(owners), "gram": grams.spelled(codes), "uses": uses})
+                yield from listed.to_batches()
+
+        listed = materialize(texts.mapInArrow(list_rare, "digest binary, gram string, uses long").distinct())
+        by_gram = materialize(self._changes_by_gram(listed.select("gram").distinct()))
+        return (
+            lookup_join(listed, by_gram, ["gram"])
+            .select("digest", "uses", F.inline("changes"))
+            .groupBy("digest", "language")
+            .agg(F.sum(F.col("uses") * F.col("bits")).cast("double").alias("bits"))
+            .groupBy("digest")
+            .agg(F.map_from_entries(F.collect_list(F.struct("language", "bits"))))
+        )
+
+    def _changes_by_gram(self, grams: DataFrame) -> DataFrame:
+        """Per ``gram``, the bits that its rare contexts add in each language that has seen one of them.
+
+        A context is used no more often than its shorter ones, so the interpolation goes on where the tasks stopped.
+        """
+        order, held = self.order, self.held
+
+        def held_probabilities(spelled: pa.Array, languages: pa.Array) -> pa.Array:
+            columns, result = code_points(spelled)[0].reshape(-1, order).T, np.zeros(len(spelled))
+            for language in languages.unique():
+                rows = pc.equal(languages, language).to_numpy(zero_copy_only=False)
+                result[rows] = held[language.as_py()].probabilities(columns[:, rows])
+            return pa.array(result)
+
+        leftovers = self.rare.groupBy("context").agg(F.collect_set(F.struct("language", "leftover")).alias("seen_by"))
+        shares = self.rare.select("language", F.col("gram").alias("ending"), "share")
+        endings = F.array(*[F.right("gram", F.lit(length)) for length in range(1, order + 1)])
+        wanted = grams.withColumn("ending", F.explode(endings)).withColumn("context", _context("ending"))
+        step = F.struct(F.length("ending"), "leftover", F.coalesce("share", F.lit(0.0)).alias("share"))
+        chains = (
+            lookup_join(wanted, leftovers, ["context"])
+            .select("gram", "ending", F.inline("seen_by"))
+            .join(shares, ["language", "ending"], "left")
+            .groupBy("gram", "language")
+            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .withColumn("so_far", F.arrow_udf(held_probabilities, "double")("gram", "language"))
+        )
+        probability = F.aggregate("steps", "so_far", lambda lower, step: lower * step["leftover"] + step["share"])
+        # Decimals add up alike in any order, so languages that tie do so in every run.
+        bits = F.log2(F.col("so_far") / probability).cast("decimal(16, 12)").alias("bits")
+        return chains.groupBy("gram").agg(F.collect_list(F.struct("language", bits)).alias("changes"))
+
+
 def count_grams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """How often each ``gram`` occurs in the column ``text``, as ``count``, per value of the non-null keys."""
 
@@ -96,43 +210,51 @@ def count_grams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
         for batch in batches:
             for rows in batch.select(keys).to_pandas().groupby(list(keys)).indices.values():
                 grams = Grams.of(batch["text"].take(rows), order)
-                spelled = np.ascontiguousarray(grams.distinct.T[grams.is_real]).view(f"<U{order}").ravel()
+                spelled = grams.spelled(np.flatnonzero(grams.is_real))
                 owners = batch.select(keys).take(np.full(len(spelled), rows[0]))
                 counts = np.bincount(grams.codes)[grams.is_real]
-                yield owners.append_column("gram", pa.array(spelled, pa.string())).append_column("count", counts)
+                yield owners.append_column("gram", spelled).append_column("count", counts)
 
     schema = StructType([*texts.select(*keys).schema]).add("gram", "string").add("count", "long")
     return texts.mapInArrow(count, schema).groupBy(*keys, "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_character_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def fit_character_models(counts: DataFrame, order: int, max_grams: int) -> CharacterModels:
     """One model per ``language`` from the counts of its longest n-grams.
 
-    A shorter n-gram counts the different characters that it follows. The models keep the ``max_grams`` n-grams
-    that are most frequent within their language; the share of any other goes to its shorter context.
+    A shorter n-gram counts the different characters that it follows. Tasks hold at most ``max_grams`` n-grams of all
+    languages together, which changes no probability.
     """
     levels = [counts.groupBy("language", "gram").agg(F.sum("count").alias("count"), F.sum("count").alias("uses"))]
     for _ in range(order - 1):
         shorter = levels[-1].groupBy("language", F.substring("gram", 2, order).alias("gram"))
         levels.append(shorter.agg(F.count("*").alias("count"), F.sum("uses").alias("uses")))
-    # There is one total per language, and a context has no more rows than there are characters.
-    totals = levels[-1].groupBy("language").agg(F.sum("uses").alias("all_uses"))
-    context = Window.partitionBy("language", F.left("gram", F.length("gram") - 1))
-    kept = (
+    # A context has no more rows in a language than there are characters.
+    anywhere, in_language = Window.partitionBy("context"), Window.partitionBy("context", "language")
+    total = F.sum("count").over(in_language)
+    grams = materialize(
         union_all(levels)
-        .withColumn("share", (F.col("count") - DISCOUNT) / F.sum("count").over(context))
-        .join(F.broadcast(totals), "language")
-        .orderBy(F.desc(F.col("uses") / F.col("all_uses")), F.length("gram"), "language", "gram")
-        .limit(max_grams)
-        .select("language", "gram", "share")
-        .toArrow()
+        .withColumn("context", _context("gram"))
+        .withColumn("tier", F.floor(F.log2(F.sum("uses").over(anywhere))))
+        .withColumn("share", (F.col("count") - DISCOUNT) / total)
+        .withColumn("leftover", DISCOUNT * F.count("*").over(in_language) / total)
+        .drop("count", "uses")
     )
-    languages = sorted(kept["language"].unique().to_pylist())
-    tables = {language: kept.filter(pc.field("language") == language) for language in languages}
-    return {
-        language: CharacterModel.from_shares(table["gram"].combine_chunks(), table["share"].to_numpy())
-        for language, table in tables.items()
-    }
+    tiers = grams.groupBy("tier").agg(F.count("*").alias("size"), F.collect_set("language").alias("languages"))
+    tiers = sorted(tiers.collect(), reverse=True)
+    sizes = accumulate(tier.size for tier in tiers)
+    rare_tiers = [tier.tier for tier, size in zip(tiers, sizes, strict=True) if size > max_grams]
+    is_rare = F.col("tier").isin(rare_tiers)
+
+    common, held = grams.filter(~is_rare).select("language", "gram", "share").toArrow(), {}
+    for language in sorted({language for tier in tiers for language in tier.languages}):
+        own = common.filter(pc.field("language") == language)
+        held[language] = CharacterModel.from_shares(own["gram"].combine_chunks(), own["share"].to_numpy())
+    return CharacterModels(order, held, grams.filter(is_rare) if rare_tiers else None)
+
+
+def _context(gram: str) -> Column:
+    return F.left(gram, F.length(gram) - 1)
 
 
 def _folded(character: str) -> int:

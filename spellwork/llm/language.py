@@ -6,23 +6,20 @@ over the runner-up is right, and how surprising a text in a known language can b
 
 import math
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellwork.functions.columns import constant, holds
-from spellwork.llm.character_models import ALPHABET, CharacterModel, Grams, count_grams, fit_character_models
+from spellwork.functions.columns import constant, holds, named
+from spellwork.llm.character_models import ALPHABET, CharacterModels, count_grams, fit_character_models
 from spellwork.llm.frames import free_name, in_small_batches, whole_text
 from spellwork.operators.frames import small_frame
 from spellwork.runtime import materialize
 
 UNDETERMINED = "und"
 
-_VERDICT = "language string, entropy double, lead double, score double, length int"
 _HELD_BACK_ONE_IN = 10
 # Beyond this many characters, a longer text tells little more about its cross-entropy.
 _SETTLED_LENGTH = 500
@@ -37,25 +34,36 @@ class Calibration:
     usual_entropies: dict[str, float] = field(default_factory=dict)
     greatest_excess: float = math.inf
 
+    def accuracy_at(self, lead: Column) -> Column:
+        """The accuracies, joined by straight lines and level beyond the ends."""
+        pieces = np.column_stack([self.leads[:-1], np.diff(self.leads), np.diff(self.accuracies)]).tolist()
+
+        def climb(accuracy: Column, piece: Column) -> Column:
+            start, width, rise = (piece[number] for number in range(3))
+            return accuracy + rise * F.least(F.greatest((lead - start) / width, F.lit(0.0)), F.lit(1.0))
+
+        climbed = F.aggregate(constant(pieces, "array<array<double>>"), F.lit(float(self.accuracies[0])), climb)
+        return F.least(climbed, F.lit(1.0))
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A character model for each language, and the calibration of their verdicts."""
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: CharacterModels
     calibration: Calibration = field(default_factory=Calibration)
 
     def identify(self, docs: DataFrame, text_column: str = "text", min_score: float = 0.5) -> DataFrame:
-        """Add ``language``, its ``cross_entropy`` in bits per character, ``score`` and ``rejected``, without a shuffle.
+        """Add ``language``, its ``cross_entropy`` in bits per character, ``score`` and ``rejected``.
 
         The score estimates how often such a verdict is right. A text is rejected if that is under ``min_score``, or
         if it is too surprising to be in any known language; ``language`` still names the nearest. Ties go to the
         first language by name. A text that is null or has no letter is ``und`` with score 0, and rejected, as is
         every text if no language was learnt. Every row stays, and columns with these four names are replaced.
+        Nothing is shuffled while the tasks hold the whole models.
         """
         text, verdict = whole_text(text_column), free_name(docs, "verdict")
-        is_judged = text.rlike(r"\p{L}") & F.lit(bool(self.models))
+        is_judged = text.rlike(r"\p{L}") & F.lit(bool(self.models.held))
         found = F.col(verdict)
         excess = _excess(found, self.calibration.usual_entropies)
         results = {
@@ -64,13 +72,24 @@ class LanguageIdentifier:
             "score": F.coalesce(found["score"], F.lit(0.0)),
             "rejected": ~holds(found["score"] >= min_score) | holds(excess > self.calibration.greatest_excess),
         }
-        judged = in_small_batches(docs).withColumn(verdict, F.when(is_judged, self.verdict(text)))
+        judged = self.judge(in_small_batches(docs), text, verdict).withColumn(verdict, F.when(is_judged, found))
         return judged.withColumns(results).drop(verdict)
 
-    def verdict(self, text: Column) -> Column:
-        """The best language of a text without nulls, with its entropy, its lead and the text's length."""
-        judge = partial(_judge, self.order, self.models, self.calibration)
-        return F.arrow_udf(lambda texts: judge(texts), _VERDICT)(text)
+    def judge(self, docs: DataFrame, text: Column, into: str) -> DataFrame:
+        """Add a struct with the best language of a text without nulls, its entropy, lead and score, and the length."""
+        entropies, length = F.col(into)["entropies"], F.col(into)["length"]
+        best = F.array_min(entropies)
+        runner_up = F.get(F.sort_array(F.array_append(entropies, math.log2(ALPHABET))), 1)
+        lead = F.log1p((runner_up - best) * F.sqrt(length))
+        languages = constant(list(self.models.held), "array<string>")
+        verdict = {
+            "language": F.get(languages, F.array_position(entropies, best).cast("int") - 1),
+            "entropy": best,
+            "lead": lead,
+            "score": self.calibration.accuracy_at(lead),
+            "length": length,
+        }
+        return self.models.measure(docs, text, into).withColumn(into, F.struct(*named(verdict)))
 
 
 def fit_language_identifier(
@@ -83,8 +102,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from every whole text that has a language; null and empty texts add nothing, repeated ones count again.
 
-    ``max_grams`` bounds the size of all models together. ``false_rejections`` is the share of texts in known
-    languages that may be rejected as too surprising. With no text to hold back, scores are 0.5 and none is.
+    ``max_grams`` bounds the part of the models that every task holds; the rest is joined, with the same result.
+    ``false_rejections`` is the share of texts in known languages that may be rejected as too surprising. With no
+    text to hold back, scores are 0.5 and none is.
     """
     if order < 2:
         raise ValueError("The order must be at least 2.")
@@ -95,26 +115,10 @@ def fit_language_identifier(
         .withColumn("held_back", F.xxhash64("text") % _HELD_BACK_ONE_IN == 0)
     )
     counts = materialize(count_grams(texts, ["language", "held_back"], order))
-    trial = LanguageIdentifier(order, fit_character_models(counts.filter("NOT held_back"), order, max_grams))
-    verdicts = texts.filter("held_back").select("language", trial.verdict(F.col("text")).alias("verdict"))
+    trial = LanguageIdentifier(fit_character_models(counts.filter("NOT held_back"), order, max_grams))
+    verdicts = trial.judge(texts.filter("held_back"), F.col("text"), "verdict").select("language", "verdict")
     calibration = _calibrate(materialize(verdicts).filter("verdict.length > 0"), false_rejections)
-    return LanguageIdentifier(order, fit_character_models(counts, order, max_grams), calibration)
-
-
-def _judge(order: int, models: dict[str, CharacterModel], calibration: Calibration, texts: pa.Array) -> pa.StructArray:
-    grams = Grams.of(texts, order)
-    guessing = np.full(len(texts), math.log2(ALPHABET))
-    entropies = np.array([model.cross_entropies(grams) for model in models.values()] or [guessing])
-    best, runner_up = entropies.min(axis=0), np.partition([*entropies, guessing], 1, axis=0)[1]
-    lead = np.log1p((runner_up - best) * np.sqrt(grams.lengths))
-    verdicts = {
-        "language": pa.array([*models, UNDETERMINED]).take(entropies.argmin(axis=0)),
-        "entropy": best,
-        "lead": lead,
-        "score": np.interp(lead, calibration.leads, calibration.accuracies),
-        "length": grams.lengths,
-    }
-    return pa.record_batch(verdicts).to_struct_array()
+    return LanguageIdentifier(fit_character_models(counts, order, max_grams), calibration)
 
 
 def _excess(verdict: Column, usual_entropies: dict[str, float]) -> Column:

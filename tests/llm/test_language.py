@@ -14,7 +14,7 @@ from spellwork.llm.character_models import ALPHABET, DISCOUNT, Grams
 from spellwork.llm.language import fit_language_identifier
 from spellwork.operators.frames import small_frame
 from tests.llm.support import assert_clashing_columns_untouched, documents, plan_of, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 # Two made-up languages that share some of their letters.
 LETTERS = {"aa": "aeilnst", "bb": "aoukmrß"}
@@ -48,7 +48,7 @@ def identifier(spark):
 
 def test_cross_entropies_follow_the_formula(identifier):
     texts = ["Salt, lint & OK-kumß", "  x", "ok"]
-    for language, model in identifier.models.items():
+    for language, model in identifier.models.held.items():
         counts = Counter(gram for name, text in TRAINING if name == language for gram in trigrams(text))
         bits = [[-math.log2(kneser_ney(counts, gram)) for gram in trigrams(text)] for text in texts]
         expected = [sum(each) / len(each) for each in bits]
@@ -65,15 +65,29 @@ def test_odd_rows_and_unknown_languages(spark, identifier, capsys):
     assert [row.rejected for row in rows[:4] + rows[5:]] == [True, True, True, False, True]
     assert [row.score for row in rows[:3]] == [0, 0, 0] and 0.9 < rows[3].score <= 1
     assert_clashing_columns_untouched(rows)
-    assert "Exchange" not in plan_of(identified, capsys)
+    plan = plan_of(identified, capsys)
+    assert "Exchange" not in plan and plan.count("measure_batch(") == 1
 
 
 def test_a_tie_goes_to_the_first_language_and_the_models_keep_their_bound(spark):
     twins = fit_language_identifier(labelled(spark, [("y", prose(99, 0)), ("x", prose(99, 0))]), order=2, max_grams=2)
-    assert [len(model.grams) for model in twins.models.values()] == [1, 1]
+    assert [len(model.grams) for model in twins.models.held.values()] == [0, 0]
     assert rows_of(twins.identify(documents(spark, ["bird"])).select("language", "score")) == [("x", 0.5)]
 
 
+@pytest.mark.parametrize("max_grams", [0, 30, 400])
+def test_verdicts_do_not_depend_on_how_many_grams_the_tasks_hold(skewed_spark, identifier, max_grams):
+    texts = [None, "", "7", "Salt, lint & OK-kumß", prose(3000, 4), *[prose(8, 5, letters=LETTERS["bb"])] * 100]
+    texts += [prose(1, seed, letters="aeloku") for seed in range(40)]
+    docs = documents(skewed_spark, texts)
+    tight = fit_language_identifier(labelled(skewed_spark, TRAINING), order=3, max_grams=max_grams)
+    found, expected = tight.identify(docs), identifier.identify(docs)
+    assert tight.models.rare is not None and identifier.models.rare is None
+    assert found.columns == expected.columns
+    assert_same_rows(rows_of(found), rows_of(expected))
+    assert sum(len(model.grams) for model in tight.models.held.values()) <= max_grams
+
+
 def test_without_training_texts_everything_is_undetermined(spark):
     untrained = fit_language_identifier(labelled(spark, []))
     assert rows_of(untrained.identify(documents(spark, ["word"])).select("language", "score")) == [("und", 0.0)]
