@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spellwork.evaluation import curves, experiments, metrics, scores, subsets
+from spellwork.evaluation import calibration, curves, experiments, metrics, scores, subsets
 from spellwork.evaluation.metrics import PERCENT, Cutoff
 from spellwork.evaluation.scores import RUN
 from spellwork.evaluation.subsets import LTU_RATE_WEIGHT, MONTH_THRESHOLD, Subset
@@ -106,6 +106,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_auc(_for_ranking(spark, data_dir), k=100)
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Each run's mean risk against the long-term rate that followed, in every tenth of the range of risks."""
+    return calibration.score_calibration(scored_spells(spark, data_dir), bands)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and the share of the caseload flagged at every distinct score of each run."""
     return curves.precision_recall_curve(_for_ranking(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from spellwork.evaluation import curves, experiments, metrics
+from spellwork.evaluation import calibration, curves, experiments, metrics
 from spellwork.evaluation.metrics import PERCENT, Cutoff
 from spellwork.evaluation.subsets import LTU_RATE_WEIGHT, MONTH_THRESHOLD, Subset, evaluation_subsets
 from spellwork.operators.frames import small_frame
@@ -38,6 +38,19 @@ def test_ties_at_the_cutoff_go_to_the_lower_id_and_percentages_round_up(scored):
     assert_has(with_percent, "k_value tp fp fn tn", [*expected, (34, 2, 1, 1, 2)])
 
 
+def test_a_score_on_the_edge_of_two_bands_lies_in_the_upper_one(scored):
+    # The bands miss by 0.15 for two spells and by 0.15 for four; the squared errors add up to 0.81.
+    expected = [(1, 2, 0.15, 0.0, 0.15, 0.135), (2, 4, 0.6, 0.75, 0.15, 0.135)]
+    columns = "risk_band spells mean_risk ltu_rate calibration_error brier_score"
+    assert_has(calibration.score_calibration(scored, bands=2), columns, expected)
+
+
+def test_scores_that_are_certain_and_right_fill_the_outer_bands_without_error(scored):
+    certain = scored.withColumn("prob", scored.ltu.cast("double"))
+    expected = [(1, 3, 0.0, 0.0), (10, 3, 0.0, 0.0)]
+    assert_has(calibration.score_calibration(certain), "risk_band spells calibration_error brier_score", expected)
+
+
 def test_the_grid_ranks_within_each_subset_and_shuffles_only_the_top(scored, capsys):
     grid = metrics.evaluation_grid(scored, SUBSETS, [Cutoff(2)])
     values = {2: (0.5, 1.0, 0.75), 1: (0.0, None, 0.0), None: (None, None, None)}
