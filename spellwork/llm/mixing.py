@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spellwork.functions.columns import ColumnOrName, holds, named
 from spellwork.llm.frames import free_name
 from spellwork.operators.joins import small_lookup_join
-from spellwork.operators.ordered import add_surrogate_key, key_total, running_sum, scan, scan_large_keys
+from spellwork.operators.ordered import add_surrogate_key, key_total, row_number, running_sum, scan, scan_large_keys
 from spellwork.runtime import materialize
 
 # Preferences are rounded to this many steps per doubling, which bounds the rows that fix a source's probabilities.
@@ -58,9 +58,10 @@ def plan_mix(
 
     Every row stays, and columns with the four names are replaced. A null source is a source like any other, one
     without a positive weight gets no copies, and a null text has size 0. Draws depend only on the seed, the id and
-    the text, so reruns agree and repeated rows are drawn as one lump. An empty table gives an empty result.
+    the text, so reruns agree. Repeated rows tie, and where the sample ends among them, it takes as many as it needs.
+    An empty table gives an empty result.
     """
-    key, draw, plan = (free_name(docs, name) for name in ("source", "draw", "plan"))
+    key, draw, plan, turn = (free_name(docs, name) for name in ("source", "draw", "plan", "turn"))
     size = F.col(draw)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 12) + 0.5) / 2.0**52
     liking = _rounded(F.sqrt(size) if preference is None else preference.cast("double"))
@@ -71,14 +72,20 @@ def plan_mix(
     plans = _with_last_ranks(draws, _with_scales(draws, _targets(draws, weights, share, max_copies)))
     plans = plans.select(F.col("source").alias(key), F.struct(*plans.drop("source").columns).alias(plan))
     own, source = F.col(draw), F.col(plan)
-    is_drawn = (own["size"] > 0) & (_rank(own["odds"], source["scale"] * own["liking"]) <= source["last_rank"])
+    rank = F.when(own["size"] > 0, _rank(own["odds"], source["scale"] * own["liking"]))
+    wanted_ties = F.when(rank == source["last_rank"], source["wanted_ties"])
+    planned = small_lookup_join(drawn, plans, [key]).withColumn(turn, F.lit(1).cast("long"))
+    if not plans.filter(F.isnotnull(source["wanted_ties"])).isEmpty():
+        ties = _in_turns(planned.filter(F.isnotnull(wanted_ties)).drop(turn), key, F.struct("*").dropFields(plan), turn)
+        planned = planned.filter(F.isnull(wanted_ties)).union(ties)
+    is_drawn = (rank <= source["last_rank"]) & ~holds(F.col(turn) > wanted_ties)
     results = {
         "size": own["size"],
         "source_size": source["source_size"],
         "target": source["target"],
         "copies": (source["whole_copies"] + holds(is_drawn).cast("int")).cast("int"),
     }
-    return small_lookup_join(drawn, plans, [key]).withColumns(results).drop(key, draw, plan)
+    return planned.withColumns(results).drop(key, draw, plan, turn)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -140,10 +147,25 @@ def _with_scales(draws: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _with_last_ranks(draws: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add the rank up to which a source's documents come nearest to its budget."""
+    """Add the rank up to which a source's documents come nearest to its budget.
+
+    If not all rows of that rank are needed, ``wanted_ties`` says how many are.
+    """
     rank = _rank(F.col("odds"), F.col("scale") * F.col("liking")).alias("rank")
     ranked = small_lookup_join(draws.filter("size > 0"), plans.filter("scale > 0"), ["source"])
-    lumps = materialize(ranked.groupBy("source", "budget", rank).agg(F.sum("size").alias("size")))
-    summed = scan_large_keys(lumps, ["source"], ["rank"], so_far=running_sum("size"))
-    taken = summed.filter("so_far - size / 2 <= budget")
-    return materialize(plans.join(taken.groupBy("source").agg(F.max("rank").alias("last_rank")), "source", "left"))
+    lumps = ranked.groupBy("source", "budget", rank).agg(F.sum("size").alias("size"), F.count("*").alias("ties"))
+    summed = scan_large_keys(materialize(lumps), ["source"], ["rank"], so_far=running_sum("size"))
+    taken = summed.withColumn("wanted", F.expr("floor((budget - so_far + size) / size * ties + 0.5)"))
+    last = (
+        taken.filter("wanted > 0")
+        .groupBy("source")
+        .agg(F.max("rank").alias("last_rank"), F.expr("max_by(if(wanted < ties, wanted, NULL), rank) AS wanted_ties"))
+    )
+    return materialize(plans.join(last, "source", "left"))
+
+
+def _in_turns(rows: DataFrame, key: str, content: Column, into: str) -> DataFrame:
+    """Number each key's rows from 1 by their content. Serial numbers, pinned against retries, tell equal rows apart."""
+    order = {"content": F.xxhash64(content.cast("string")), "serial": F.monotonically_increasing_id()}
+    packed = materialize(rows.select(F.col(key).alias("key"), F.struct("*").alias("row"), *named(order)))
+    return scan_large_keys(packed, ["key"], list(order), turn=row_number()).select("row.*", F.col("turn").alias(into))

@@ -55,6 +55,19 @@ def test_a_hot_source_a_null_source_and_capped_ones_reach_their_targets_in_any_l
     assert list(first.copies) == list(second.copies) and set(first.copies[first.source == "b"]) == {3}
 
 
+def test_sources_reach_their_targets_although_most_of_their_rows_are_one_row_repeated(spark, skewed_spark):
+    rows = [(number, ["a", "b", None][number % 3], "w " * (1 + number % 7)) for number in range(90)]
+    rows += [(90, "a", "one two three")] * 700 + [(None, None, "one two")] * 500
+
+    def planned(docs):
+        return plan_mix(docs, repeating_weights(docs, [1.0, 2.0, 3.0])).orderBy("doc_id", "copies").toPandas()
+
+    first, second = planned(corpus(spark, rows)), planned(corpus(skewed_spark, rows[::-1]).repartition(7))
+    assert_sources_reach_their_targets(first)
+    assert len(first) == len(rows) and list(first.copies) == list(second.copies)
+    assert_clashing_columns_untouched(first.to_dict("records"))
+
+
 def test_documents_are_drawn_with_their_inclusion_probabilities(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'only' AS source", "'one two' AS text", "id % 5 AS kind")
     preference = F.lit([1.0, 2.0, 4.0, 64.0, None])[F.col("kind")]
