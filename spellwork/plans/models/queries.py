@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spellwork.features.matrix import Matrix, feature_matrix
 from spellwork.journeys.register import Register
 from spellwork.models.catalog import ModelSpec
-from spellwork.models.classifiers import train_random_forest
+from spellwork.models.forest import train_random_forest
 from spellwork.models.logistic import train_logistic
 from spellwork.models.neighbours import train_neighbours
 from spellwork.models.scorer import Scorer

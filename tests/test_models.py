@@ -12,7 +12,8 @@ from spellwork.features.matrix import Matrix
 from spellwork.models import blocks
 from spellwork.models.boosting import train_adaboost
 from spellwork.models.catalog import MODEL_TYPES, ModelSpec
-from spellwork.models.classifiers import train_mlp, train_random_forest
+from spellwork.models.classifiers import train_mlp
+from spellwork.models.forest import train_random_forest
 from spellwork.models.logistic import NO_P_VALUE, train_logistic
 from spellwork.models.scorer import Scorer
 from spellwork.models.svm import train_svm
