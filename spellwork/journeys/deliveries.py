@@ -18,7 +18,8 @@ from spellwork.journeys.events import (
 )
 from spellwork.operators.joins import small_lookup_join
 from spellwork.operators.quality import IntegrityError, require_unique
-from spellwork.runtime import materialize, side_by_side
+from spellwork.operators.skew import tasks_for
+from spellwork.runtime import side_by_side, stage
 from spellwork.sources.publishing import UpsertTable, VersionedFolder
 from spellwork.sources.tables import ParquetTables
 from spellwork.sources.upload import load_register
@@ -80,15 +81,16 @@ class IncrementalEventLog:
             .withColumns({"delivery": F.lit(delivery), "application_id": unknown, "first_application_id": unknown})
             .drop("date_text", "anomes")
         )
-        events = arrivals = materialize(events)
-        jobs = [lambda: require_unique(arrivals, _SOURCE_ROW)]
+        events = arrivals = stage(events)
+        tasks = max(tasks_for(arrivals), 1)
+        jobs = [lambda: require_unique(arrivals.select(*_SOURCE_ROW).repartition(tasks, *_SOURCE_ROW), _SOURCE_ROW)]
         if merged:
-            jobs += [lambda: self._require_new_keys(arrivals), lambda: materialize(self._events_that_matter(arrivals))]
+            jobs += [lambda: self._require_new_keys(arrivals), lambda: stage(self._events_that_matter(arrivals))]
         *_, stored = side_by_side(arrivals.sparkSession, *jobs)
         if merged:
             events = arrivals.unionByName(stored)
         changes = (
-            assign_spell_ids(events.withColumnRenamed("application_id", "stored_id"))
+            assign_spell_ids(events.withColumnRenamed("application_id", "stored_id"), tasks)
             .filter(~F.col("application_id").eqNullSafe(F.col("stored_id")))
             .withColumn("first_application_id", F.coalesce("first_application_id", "application_id"))
         )
@@ -106,10 +108,15 @@ class IncrementalEventLog:
         # New events need their person's stored registrations, which lie apart. Any other stored event can only
         # move if it is dated on or after a new registration of its person.
         registrations = self._table.history().filter(is_type(APPLICATION)).select(*arrivals.columns)
-        known = small_lookup_join(registrations, materialize(arrivals.select("ute_id").distinct()), ["ute_id"])
+        known = small_lookup_join(registrations, stage(arrivals.select("ute_id").distinct()), ["ute_id"])
         newest = arrivals.filter(is_type(APPLICATION)).groupBy("ute_id").agg(F.min(day_number()).alias("registers_on"))
-        others = small_lookup_join(self.read().filter(~is_type(APPLICATION)), materialize(newest), ["ute_id"])
-        return known.unionByName(others.filter(day_number() >= F.col("registers_on")).drop("registers_on"))
+        # Most registrations come after all of their person's stored events. Leaving these out keeps the lookup
+        # small, so that the stored log need not be shuffled.
+        others = self._table.history().filter(~is_type(APPLICATION))
+        last_days = others.groupBy("ute_id").agg(F.max(day_number()).alias("last_day"))
+        late = newest.join(last_days, "ute_id").filter(F.col("registers_on") <= F.col("last_day")).drop("last_day")
+        movable = small_lookup_join(others, stage(late), ["ute_id"]).filter(day_number() >= F.col("registers_on"))
+        return known.unionByName(self._table.current(stage(movable)))
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -94,18 +94,18 @@ def _as_events(event_type: str, table: DataFrame) -> DataFrame:
     )
 
 
-def assign_spell_ids(events: DataFrame, **from_opener: Column) -> DataFrame:
+def assign_spell_ids(events: DataFrame, tasks: int = 1, **from_opener: Column) -> DataFrame:
     """Add ``application_id``: the person's latest registration at or before each event, or ``NO_SPELL``.
 
     Each further named column is computed on that registration and handed to its events in the same
-    pass, which saves joining them to the spells afterwards.
+    pass, which saves joining them to the spells afterwards. Spark sizes the tasks unless several ``tasks`` are given.
     """
     handed_on = {"application_id": F.col("movement_index"), **from_opener}
     marked = events.withColumn("_opener", F.when(is_type(APPLICATION), F.struct(*named(handed_on))))
     assigned = route_by_key_size(
         marked,
         ["ute_id"],
-        ordinary=lambda rows: _fill_openers(rows, EVENT_ORDER),
+        ordinary=lambda rows: _fill_openers(rows.repartition(tasks, "ute_id") if tasks > 1 else rows, EVENT_ORDER),
         hot=lambda rows: _look_up_openers(rows, list(handed_on)),
     )
     unpacked = assigned.withColumns({name: F.col("_opener")[name] for name in handed_on})

@@ -4,6 +4,7 @@ What is found here only chooses the route that a key's rows take. Both routes ar
 that is missed, or taken for hot by mistake, costs time and never changes a result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,23 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.spellwork.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
+TASK_ROWS_SETTING = "spark.spellwork.taskRows"
+DEFAULT_TASK_ROWS = 600_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
 Route = Callable[[DataFrame], DataFrame]
 
 
+def tasks_for(rows: DataFrame, row_cost: int = 1) -> int:
+    """How many tasks it takes to give each ``spark.spellwork.taskRows`` rows, where a row counts as ``row_cost``.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times as much room in a sort or a hash table.
+    """
+    most_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return math.ceil(rows.count() * row_cost / most_rows)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 

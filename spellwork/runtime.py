@@ -72,6 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which takes far less room and lets a reader skip columns."""
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "staging")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def stage_by(rows: DataFrame, column: str) -> DataFrame:
     """Like ``materialize``, but laid out by a column of few values, so that a filter on it reads only its rows."""
     spark = rows.sparkSession

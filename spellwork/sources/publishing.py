@@ -24,6 +24,7 @@ COMMIT_NOTE = "_COMMITTED.json"
 
 # Keys can be wide, so this is well under the usual limit for a broadcast.
 _MAX_BROADCAST_KEYS = 100_000
+_KEY_BUCKETS = 2**22
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,10 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, path).current())
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+
+
 class UpsertTable:
     """A table with one row per key that changes in named batches.
 
@@ -125,15 +130,26 @@ class UpsertTable:
         return True
 
     def read(self) -> DataFrame:
-        """The current rows. Only the keys of updates are compared, and while they are few nothing else is shuffled."""
-        rows = self.history()
-        if len(self._live_versions()) > 1:
-            twins = [f"_updated_{key}" for key in self._keys]
-            updates = rows.filter("_is_update").select(*self._keys, "_version").toDF(*twins, "_updated_in")
-            same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(self._keys, twins, strict=True))
-            updates = F.broadcast(updates) if updates.count() <= _MAX_BROADCAST_KEYS else updates
-            rows = rows.join(updates, same_key & (F.col("_version") < F.col("_updated_in")), "left_anti")
-        return rows.select(*self._schema.names)
+        """The current rows."""
+        return self.current(self.history())
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows of the ``history`` that no later batch replaced.
+
+        While updates are few, nothing is shuffled. Beyond that, only the rows that share a bucket with an update are.
+        """
+        if len(self._live_versions()) <= 1:
+            return rows.select(*self._schema.names)
+        twins = [f"_updated_{key}" for key in self._keys]
+        updates = self.history().filter("_is_update").select(*self._keys, "_version").toDF(*twins, "_updated_in")
+        same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(self._keys, twins, strict=True))
+        is_replaced = same_key & (F.col("_version") < F.col("_updated_in"))
+        if updates.count() <= _MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(updates), is_replaced, "left_anti").select(*self._schema.names)
+        touched = F.broadcast(updates.select(_bucket(twins).alias("_bucket")).distinct())
+        is_touched = _bucket(self._keys) == F.col("_bucket")
+        compared = rows.join(touched, is_touched, "left_semi").join(updates, is_replaced, "left_anti")
+        return rows.join(touched, is_touched, "left_anti").unionByName(compared).select(*self._schema.names)
 
     def history(self) -> DataFrame:
         """The current rows together with those that they replaced, which is enough for columns that never change."""

@@ -1,8 +1,10 @@
 """Repairing and loading deliveries, against a line-by-line reading in plain Python."""
 
 import csv
+import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from spellwork.journeys.deliveries import IncrementalEventLog
 from spellwork.operators.quality import IntegrityError
 from spellwork.plans.loading import queries
 from spellwork.plans.spells.queries import model_dataset_export
+from spellwork.runtime import shared_folder
+from spellwork.sources import publishing
 from spellwork.sources.csv_files import csv_ingest, write_csv_lines
 from spellwork.sources.exports import read_export_lines
 from spellwork.sources.layouts import EXPORT_LAYOUTS
@@ -202,3 +206,37 @@ def test_a_task_without_lines_leaves_no_file_without_a_header(spark, tmp_path):
         (".csv", "number", "25"),
         (".csv", "number", "30"),
     ]
+
+
+def test_a_merge_keeps_only_a_few_bytes_of_working_files_per_event(spark, tmp_path):
+    def working_files():
+        walked = os.walk(shared_folder(spark).removeprefix("file:"))
+        return {Path(folder, name) for folder, _, names in walked for name in names}
+
+    events, earlier, log = 50_000, working_files(), IncrementalEventLog(spark, str(tmp_path))
+    call = frame_of(spark, "convocation", [event_row("convocation", 0, 0, "2014-01-05")]).drop("table_index", "ute_id")
+    log.merge(1, {"convocation": spark.range(events).selectExpr("id AS table_index", "id div 9 AS ute_id").join(call)})
+    assert 0 < sum(file.stat().st_size for file in working_files() - earlier) < 30 * events
+    assert log.read().count() == events
+
+
+def test_only_people_who_register_late_are_looked_up_in_the_stored_events(spark, tmp_path, monkeypatch):
+    def delivered(name, days):
+        return {name: frame_of(spark, name, [event_row(name, key, key, day) for key, day in enumerate(days)])}
+
+    def join(rows, lookup, keys, original=deliveries.small_lookup_join):
+        if "registers_on" in lookup.columns:
+            looked_up.extend(rows_of(lookup.select("ute_id")))
+        return original(rows, lookup, keys)
+
+    looked_up, log = [], IncrementalEventLog(spark, str(tmp_path))
+    monkeypatch.setattr(deliveries, "small_lookup_join", join)
+    log.merge(1, delivered("convocation", ["2014-03-05"] * 9))
+    log.merge(2, delivered("application", ["2014-03-05"] + ["2014-03-06"] * 8))
+    assert looked_up == [(0,)]
+
+    monkeypatch.setattr(publishing, "_MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(publishing, "_KEY_BUCKETS", 2)
+    expected = [(0, 0), *[(person, -1) for person in range(1, 9)]]
+    calls = log.read().filter("movement_type = 'convocation'")
+    assert_same_rows(rows_of(calls.select("ute_id", "application_id")), expected)
