@@ -7,6 +7,7 @@ from pyspark import SparkContext, TaskContext
 from spellwork.features.encoding import UNSCALED, Encoder
 from spellwork.features.matrix import Matrix
 from spellwork.models.blocks import block_sums
+from spellwork.models.boosting import BoostedStumps, Stump
 
 SPELLS, MONTHS = 2000, 12
 
@@ -43,3 +44,9 @@ def test_a_pass_starts_no_more_tasks_than_there_are_cores(matrix, monkeypatch):
     with block_sums(matrix) as sum_over_blocks:
         blocks_per_task = sum_over_blocks(lambda block: np.eye(4)[TaskContext.get().partitionId()])
     assert matrix.tasks == 4 and np.count_nonzero(blocks_per_task) == 2
+
+
+def test_boosted_stumps_encode_a_scored_row_once_and_not_for_each_stump(matrix, capsys):
+    BoostedStumps([Stump(1, 0.0, 0.5), Stump(3, 0.0, 0.2)]).score(matrix.rows()).explain()
+    _, found, per_stump = capsys.readouterr().out.partition("aggregate(")
+    assert found and "crc32" not in per_stump
