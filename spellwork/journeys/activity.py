@@ -1,8 +1,8 @@
 """Events rolled up to one row per person and day.
 
-Most questions about spells need only how many events of each kind fell on each day. The roll-up is
-aggregated before it is shuffled, and leaves no person with more rows than the calendar has days,
-however many events they have. That makes plain windows per person or per spell safe on it.
+Most questions about spells need only how many events of each kind fell on each day. The roll-up
+leaves no person with more rows than the calendar has days, however many events they have.
+That makes plain windows per person or per spell safe on it.
 """
 
 from collections.abc import Mapping
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from spellwork.functions.columns import built_once, named
 from spellwork.journeys.events import DAY, is_placement, is_type
+from spellwork.operators.skew import route_by_key_size, tasks_for
 from spellwork.vocabulary import APPLICATION, EVENT_TYPES, NO_SPELL
 
 TYPE_COUNTS = tuple(f"n_{event_type}" for event_type in EVENT_TYPES)
 
 # The counts of a spell that was superseded on its first day, and so holds nothing but its registration.
 _REGISTRATION_ONLY = {**dict.fromkeys(TYPE_COUNTS, 0), "n_placement": 0, "n_application": 1, "n_events": 1}
+_USUAL_DAYS_PER_SPELL = 10
 
 
 def daily_activity(events: DataFrame, **measures: Column) -> DataFrame:
@@ -29,7 +31,21 @@ def daily_activity(events: DataFrame, **measures: Column) -> DataFrame:
     """
     is_assigned = "application_id" in events.columns
     spell = F.col("application_id") if is_assigned else F.when(is_type(APPLICATION), F.col("movement_index"))
-    days = events.groupBy("ute_id", DAY).agg(F.max(spell).alias("application_id"), *_daily_counts(), *named(measures))
+
+    def roll_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ute_id", DAY).agg(F.max(spell).alias("application_id"), *_daily_counts(), *named(measures))
+
+    if (tasks := tasks_for(events)) > 1:
+        # Most days hold one event, so a roll-up before the shuffle would keep a task's whole input in memory.
+        # It only pays for people with very many events.
+        days = route_by_key_size(
+            events,
+            ["ute_id"],
+            ordinary=lambda rows: roll_up(rows.repartition(tasks, "ute_id")),
+            hot=lambda rows: roll_up(rows).repartition(tasks, "ute_id"),
+        )
+    else:
+        days = roll_up(events)
     return days if is_assigned else days.withColumn("application_id", _open_spell())
 
 
@@ -71,7 +87,10 @@ def per_spell(activity: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 
 def spell_days(spells: DataFrame, activity: DataFrame) -> DataFrame:
     """Each spell with each of its active days, of which it has at least the day of its registration."""
-    days = spells.join(in_spells(activity).drop("ute_id"), "application_id", "left").fillna(_REGISTRATION_ONLY)
+    active = in_spells(activity).drop("ute_id")
+    if (tasks := tasks_for(spells, _USUAL_DAYS_PER_SPELL)) > 1:
+        spells, active = (rows.repartition(tasks, "application_id") for rows in (spells, active))
+    days = spells.join(active, "application_id", "left").fillna(_REGISTRATION_ONLY)
     return days.withColumn(DAY, F.coalesce(DAY, F.col("app_start_date").cast("date")))
 
 
