@@ -20,3 +20,7 @@ def assert_right_in_more_tasks_than_the_session_has(spark, folder, name, hot_key
 @pytest.mark.parametrize("hot_key_rows", [40, 10_000])
 def test_running_counts_take_as_many_tasks_as_their_rows_need(spark, awkward_dir, hot_key_rows):
     assert_right_in_more_tasks_than_the_session_has(spark, awkward_dir, "running_event_counts", hot_key_rows)
+
+
+def test_journey_endpoints_take_as_many_tasks_as_their_rows_need(spark, awkward_dir):
+    assert_right_in_more_tasks_than_the_session_has(spark, awkward_dir, "journey_endpoints", 40)
