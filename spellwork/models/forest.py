@@ -9,7 +9,7 @@ import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FOREST_DEPTH = 8
 
 _BINS = 32
+_WORD = 32
 _ROWS_FOR_EDGES = 10_000
 _NODES_PER_PASS = 32_768
 _FLOAT_NOISE = 1e-12
@@ -212,12 +213,18 @@ class _BinnedRows:
     """A block of binned numbers, arranged for sending its rows down many trees."""
 
     def __init__(self, block: Block):
-        self._numbers, self._size, self._above = np.ascontiguousarray(block.numbers.T), len(block.labels), {}
-        self._indicators = np.column_stack([block.flags, block.codes.astype(np.min_scalar_type(block.levels))])
-        self._runs = np.repeat(np.arange(len(block.lengths)), block.lengths)
-        self._shift = self._size.bit_length()
-        keys = block.labels.astype(int) << self._shift | np.arange(self._size)
-        self._keys = keys.astype(np.min_scalar_type(2 << self._shift))
+        self._size, self._above = len(block.labels), {}
+        self._shift, self._positions = self._size.bit_length(), np.arange(self._size, dtype=np.uint32)
+        # A cell is twice a row's bin plus its label, so that one count serves both labels.
+        self._cells = np.ascontiguousarray(block.numbers.T) * 2 + block.labels
+        # Runs are cut where the label changes. Their flags are packed into words, and their code is the last word.
+        runs = np.repeat(np.arange(len(block.lengths)), block.lengths)
+        is_start = np.diff(2 * runs + block.labels, prepend=-1) != 0
+        self._runs, self._flags = is_start.cumsum(dtype=np.int32) - 1, block.flags.shape[1]
+        bits = np.packbits(np.pad(block.flags, [(0, 0), (0, -self._flags % _WORD)]), axis=1, bitorder="little")
+        self._words = np.vstack([bits.view("<u4").T, block.codes.astype(np.uint32)]).take(runs[is_start], axis=1)
+        # A long-term row is worth more than all others together, so that one sum serves both labels too.
+        self._worth = np.where(block.labels[is_start], self._size + 1.0, 1.0)
 
     def buds_reached(self, forks: list[list[int]], buds: list[int]) -> np.ndarray:
         """Which of a tree's buds each row reaches, from 1, or else 0. Sets of rows go down the tree as bits."""
@@ -240,57 +247,53 @@ class _BinnedRows:
 
     def count(self, sample: np.ndarray, reached: np.ndarray, tried: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Per label, the sampled rows in each bin of the features that each bud tries."""
-        # A key holds a row's bud, label and position, so one sort cuts the sample into a group per bud and label.
-        key_type = np.min_scalar_type((2 * len(tried) + 2) << self._shift)
-        keys = np.sort(_pick(reached.astype(key_type) << (self._shift + 1) | self._keys, sample))
-        bounds = keys.searchsorted(np.arange(2, 2 * len(tried) + 3, dtype=key_type) << self._shift)
-        rows, bounds = (keys[bounds[0] :] & ((1 << self._shift) - 1)).astype(np.intp), bounds - bounds[0]
-
-        widths = bins[tried]
-        firsts, total = widths.cumsum().reshape(widths.shape) - widths, widths.sum()
-        places, cells = tried.repeat(2, axis=0), np.hstack([firsts, firsts + total]).reshape(-1, tried.shape[1])
-        counts = np.bincount(self._number_cells(rows, bounds, places, cells), minlength=2 * total)
-        is_indicator, setting = places >= len(self._numbers), self._rows_setting(rows, bounds, places)
-        counts[cells[is_indicator]] = (np.diff(bounds)[:, None] - setting)[is_indicator]
-        counts[cells[is_indicator] + 1] = setting[is_indicator]
-        return counts.reshape(2, total)
-
-    def _number_cells(self, rows: np.ndarray, bounds: np.ndarray, places: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The cell that each row falls in, for each number that its group tries."""
-        is_number = places < len(self._numbers)
-        groups = is_number.nonzero()[0]
-        sizes = np.diff(bounds)[groups]
-        members = np.repeat(bounds[groups + 1] - sizes.cumsum(), sizes)
-        members += np.arange(len(members))
-        entries = np.repeat(places[is_number] * self._size, sizes)
-        entries += _pick(rows, members)
-        return np.repeat(cells[is_number], sizes) + _pick(self._numbers, entries)
-
-    def _rows_setting(self, rows: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How many of a group's rows set each indicator that it tries. The rows of one run are looked up once."""
+        # A key holds a row's bud and position, so one sort cuts the sample into a group per bud.
+        key_type = np.promote_types(np.min_scalar_type((len(tried) + 1) << self._shift), np.uint32)
+        keys = _pick(reached.astype(key_type) << self._shift | self._positions, sample)
+        keys.sort()
+        bounds = keys.searchsorted(np.arange(1, len(tried) + 2, dtype=key_type) << self._shift)
+        keys &= (1 << self._shift) - 1
+        rows, bounds = keys[bounds[0] :].astype(np.intp), bounds - bounds[0]
+
+        widths, is_number = bins[tried], tried < len(self._cells)
+        firsts, counts = widths.cumsum().reshape(widths.shape) - widths, np.zeros(2 * widths.sum(), int)
+        buds = is_number.nonzero()[0]
+        numbers = tried[is_number], bounds[buds], bounds[buds + 1], 2 * firsts[is_number], 2 * widths[is_number]
+        for place, start, end, first, cells in np.transpose(numbers).tolist():
+            counts[first : first + cells] = np.bincount(_pick(self._cells[place], rows[start:end]), minlength=cells)
+        for side, worth in enumerate(self._worth_by_indicator(rows, bounds, tried)):
+            cells = 2 * (firsts[~is_number] + side)
+            counts[cells + 1], counts[cells] = np.divmod(worth[~is_number].astype(int), self._size + 1)
+        return counts.reshape(-1, 2).T
+
+    def _worth_by_indicator(self, rows: np.ndarray, bounds: np.ndarray, tried: np.ndarray) -> list[np.ndarray]:
+        """The worth of a bud's rows without and with each indicator that it tries. A run is looked up once."""
         runs, is_start = _pick(self._runs, rows), np.ones(len(rows) + 1, bool)
         is_start[1:-1], is_start[bounds] = runs[1:] != runs[:-1], True
-        starts, (columns, codes) = np.flatnonzero(is_start), self._indicator(places.T)
-        firsts, offsets = starts.searchsorted(bounds), runs[starts[:-1]] * self._indicators.shape[1]
-        sizes, weights, setting = np.diff(firsts), np.diff(starts), np.zeros(columns.shape, int)
-        filled = np.flatnonzero(sizes)
-        for own, column, code in zip(setting, columns, codes):
-            is_set = _pick(self._indicators, column.repeat(sizes) + offsets) == code.repeat(sizes)
-            own[filled] = np.add.reduceat(is_set * weights, firsts[filled])
-        return setting.T
-
-    def _indicator(self, places: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The column that holds the indicator at each place, and the value there that sets it."""
-        number, last = places - len(self._numbers), self._indicators.shape[1] - 1
-        return np.clip(number, 0, last), np.maximum(number - last + 1, 1).astype(self._indicators.dtype)
+        starts = np.flatnonzero(is_start)
+        runs, firsts = _pick(runs, starts[:-1]).astype(np.intp), starts.searchsorted(bounds)
+        words, worth = self._words.take(runs, axis=1, mode="wrap"), np.diff(starts) * _pick(self._worth, runs)
+        (word, mask, value), setting = self._indicator(tried[:, :, None]), np.zeros(tried.shape)
+        for bud, (start, end) in enumerate(pairwise(firsts.tolist())):
+            if start < end:
+                is_set = (words[word[bud, :, 0], start:end] & mask[bud]) == value[bud]
+                setting[bud] = is_set.astype(float) @ worth[start:end]
+        return [np.diff(np.append(0, worth.cumsum())[firsts])[:, None] - setting, setting]
+
+    def _indicator(self, places: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word that holds the indicator at each place, its bits there, and their value when it is set."""
+        number = np.maximum(places - len(self._cells), 0)
+        is_flag, bit = number < self._flags, 1 << (number % _WORD)
+        mask, value = np.where(is_flag, bit, 2**_WORD - 1), np.where(is_flag, bit, number - self._flags + 1)
+        return np.where(is_flag, number // _WORD, -1), mask.astype(np.uint32), value.astype(np.uint32)
 
     def _rows_above(self, place: int, edge: int) -> np.ndarray:
         if (place, edge) not in self._above:
-            if place < len(self._numbers):
-                above = self._numbers[place] > edge
+            if place < len(self._cells):
+                above = self._cells[place] > 2 * edge + 1
             else:
-                column, code = self._indicator(place)
-                above = _pick(self._indicators[:, column] == code, self._runs)
+                word, mask, value = self._indicator(place)
+                above = _pick((self._words[word] & mask) == value, self._runs)
             self._above[place, edge] = np.packbits(above)
         return self._above[place, edge]
 

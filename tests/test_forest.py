@@ -1,5 +1,7 @@
 """The forest against a search of all splits, and what it keeps while it grows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -48,3 +50,39 @@ def test_a_forest_does_not_depend_on_how_its_counts_are_gathered(matrix, monkeyp
     monkeypatch.setattr(blocks, "_MOST_TOTALS_TO_FETCH", 0)
     monkeypatch.setattr(blocks, "_FIGURES_PER_SLICE", 7)
     assert forest.train_random_forest(matrix, n_estimators=3, max_depth=3) == whole
+
+
+def random_block(spells, numbers, flags, levels):
+    chance = np.random.default_rng(3)
+    lengths = chance.integers(1, 9, spells)
+    bins = chance.integers(32, size=(lengths.sum(), numbers), dtype=np.uint8)
+    indicators = chance.integers(2, size=(spells, flags), dtype=np.uint8), chance.integers(levels + 1, size=spells)
+    return blocks.Block(bins, chance.random(len(bins)) < 0.4, lengths, *indicators, levels)
+
+
+@pytest.mark.parametrize(("numbers", "flags", "levels"), [(3, 70, 300), (0, 32, 2), (2, 0, 0)])
+def test_the_counts_of_a_level_are_those_of_its_drawn_rows(numbers, flags, levels):
+    block, chance = random_block(400, numbers, flags, levels), np.random.default_rng(4)
+    indicators = np.hstack([block.flags, np.eye(levels + 1, dtype=int)[block.codes, 1:]])
+    table = np.hstack([block.numbers, indicators.repeat(block.lengths, axis=0)])
+    bins = np.array([32] * numbers + [2] * (flags + levels))
+    sample, reached = chance.integers(len(table), size=len(table)), chance.choice([0, 1, 3], len(table))
+    tried = np.array([chance.permutation(len(bins)) for _ in range(4)])
+
+    for label, counts in enumerate(forest._BinnedRows(block).count(sample, reached, tried, bins)):
+        drawn = [sample[(reached[sample] == bud) & (block.labels[sample] == label)] for bud in range(1, 5)]
+        plain = [np.bincount(table[rows, at], minlength=bins[at]) for rows, own in zip(drawn, tried) for at in own]
+        assert counts.tolist() == np.concatenate(plain).tolist()
+
+
+def test_counting_makes_no_entry_per_row_and_tried_number():
+    block = random_block(20_000, 16, 0, 0)
+    rows, size = forest._BinnedRows(block), len(block.labels)
+    arguments = np.arange(size), np.ones(size, np.uint8), np.arange(16)[None], np.full(16, 32)
+    tracemalloc.start()
+    try:
+        rows.count(*arguments)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * block.numbers.size
