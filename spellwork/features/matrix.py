@@ -20,6 +20,7 @@ from spellwork.operators.joins import small_lookup_join
 from spellwork.runtime import in_parallel, materialize, side_by_side
 
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 250_000
+_BY_SPELL = ("application_id",)
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,9 @@ class Matrix:
     The raw features are what is stored. Both sides of a split have the same features in the same order, and
     share their scales too unless there is a ``test_encoder``. Once the rows are ``laid_out``, the matrix knows
     its ``tasks``, its ``size`` in rows and the columns that these were ``dealt_by``.
+
+    Most features hold for a spell's whole life. If the snapshots were unfolded from ``spells``, which have one row
+    for each spell and arrays for what changes, then only those are shuffled and stored.
     """
 
     snapshots: DataFrame
@@ -37,6 +41,7 @@ class Matrix:
     tasks: int | None = None
     size: int | None = None
     dealt_by: tuple[str, ...] = ()
+    spells: DataFrame | None = None
 
     @property
     def names(self) -> list[str]:
@@ -44,11 +49,11 @@ class Matrix:
 
     @property
     def train(self) -> Self:
-        return type(self)(self.snapshots.filter(on_side(TRAIN)), self.encoder)
+        return self._side(TRAIN, self.encoder)
 
     @property
     def test(self) -> Self:
-        return type(self)(self.snapshots.filter(on_side(TEST)), self.test_encoder or self.encoder)
+        return self._side(TEST, self.test_encoder or self.encoder)
 
     def only(self, sets: Sequence[str]) -> Self:
         """The same rows with the features of some sets only."""
@@ -61,7 +66,11 @@ class Matrix:
         """The snapshots with one sparse vector ``features`` in place of their raw features."""
         return self.snapshots.withColumn("features", self.encoder.vector).drop(*self.encoder.features)
 
-    def laid_out(self, by: tuple[str, ...] = ("application_id",)) -> Self:
+    def folded(self) -> DataFrame:
+        """The snapshots in few rows. ``ref_date`` and any other array have an entry for each; the rest is shared."""
+        return self.snapshots.withColumn("ref_date", F.array("ref_date")) if self.spells is None else self.spells
+
+    def laid_out(self, by: tuple[str, ...] = _BY_SPELL) -> Self:
         """The rows stored for fitting, each in a place that follows from the data alone.
 
         So a seeded fit gives the same model on any cluster, and a lost cache block is cheap to rebuild. Tasks grow
@@ -69,13 +78,36 @@ class Matrix:
         """
         if self.dealt_by == by:
             return self
-        size = self.size or self.snapshots.count()
+        size = self.size or self.folded().agg(F.sum(F.size("ref_date"))).first()[0]
         if not size:
             raise ValueError("There are no training rows to fit a model on.")
         balanced = 2 ** round(math.log2(size / _FEWEST_ROWS_PER_TASK) / 2)
         tasks = max(math.ceil(balanced), math.ceil(size / _MOST_ROWS_PER_TASK))
-        placed = self.snapshots.repartition(tasks, *by).sortWithinPartitions(*SNAPSHOT_KEY)
-        return replace(self, snapshots=materialize(placed), tasks=tasks, size=size, dealt_by=by)
+        if self.spells is None or by != _BY_SPELL:
+            placed = self.snapshots.repartition(tasks, *by).sortWithinPartitions(*SNAPSHOT_KEY)
+            spells, snapshots = None, materialize(placed)
+        else:
+            spells = materialize(self.spells.repartition(tasks, *by).sortWithinPartitions(*SNAPSHOT_KEY))
+            snapshots = _unfolded(spells).select(*self.snapshots.columns)
+        return replace(self, snapshots=snapshots, tasks=tasks, size=size, dealt_by=by, spells=spells)
+
+    def _side(self, side: str, encoder: Encoder) -> Self:
+        spells = self.spells and self.spells.filter(on_side(side))
+        return type(self)(self.snapshots.filter(on_side(side)), encoder, spells=spells)
+
+
+def _folded(snapshots: DataFrame) -> DataFrame:
+    """One row per spell, with arrays in date order in place of ``ref_date`` and the features."""
+    shared = [name for name in SNAPSHOT_COLUMNS if name != "ref_date"]
+    changing = ["ref_date", *snapshots.drop(*SNAPSHOT_COLUMNS).columns]
+    spells = snapshots.groupBy(*shared).agg(F.sort_array(F.collect_list(F.struct(*changing))).alias("months"))
+    return spells.select(*shared, *named({name: F.col("months")[name] for name in changing}))
+
+
+def _unfolded(spells: DataFrame) -> DataFrame:
+    """One row per entry of a spell's arrays, or one with nulls if it has none."""
+    arrays = [name for name, kind in spells.dtypes if kind.startswith("array")]
+    return spells.select(*spells.drop(*arrays).columns, F.inline_outer(F.arrays_zip(*arrays)))
 
 
 class Panel:
@@ -87,13 +119,15 @@ class Panel:
 
     def __init__(self, inputs: FeatureInputs, split: LabelledSplit):
         self._features, self._settings = inputs.features, inputs.settings
-        snapshot_no = F.row_number().over(Window.partitionBy("application_id").orderBy("ref_date"))
-        numbered = inputs.snapshot_features(split).withColumn("snapshot_no", snapshot_no)
+        # Registrations that share an id but not a start fold into several parts. The earliest stands for the spell.
+        part_no = F.row_number().over(Window.partitionBy("application_id").orderBy("ref_date"))
+        observed = _folded(inputs.snapshot_features(split)).withColumn("part_no", part_no)
         # A spell that ends before its first snapshot is always a training spell. It has no row in the matrix,
         # but it keeps one here, since it counts for the scaling.
-        rows = inputs.spell_features(split).join(numbered, "application_id", "inner" if split.at_risk_only else "left")
-        self._rows = materialize(rows.fillna({"side": TRAIN, "snapshot_no": 1}))
-        self.snapshots = self._rows.dropna(subset=["ref_date"]).select(*SNAPSHOT_COLUMNS, "ute_id", *self._features)
+        rows = inputs.spell_features(split).join(observed, "application_id", "inner" if split.at_risk_only else "left")
+        self._rows = materialize(rows.fillna({"side": TRAIN, "part_no": 1}))
+        self._spells = self._rows.filter(F.isnotnull("ref_date"))
+        self.snapshots = _unfolded(self._spells).select(*SNAPSHOT_COLUMNS, "ute_id", *self._features)
 
     def matrix(self) -> Matrix:
         """The matrix that models read; its ``train`` and ``test`` are the two sides."""
@@ -103,7 +137,7 @@ class Panel:
         for category, level in sorted(found):
             levels[category].append(level)
         test_encoder = Encoder(self._scales(TEST), levels) if self._settings.scales_each_side else None
-        return Matrix(self.snapshots, Encoder(scales, levels), test_encoder)
+        return Matrix(self.snapshots, Encoder(scales, levels), test_encoder, spells=self._spells)
 
     def entries(self) -> DataFrame:
         """The matrix in long form, as ``feature`` and ``value``, without the indicators that are 0."""
@@ -138,17 +172,19 @@ class Panel:
         return [name for name in group if name in self._features]
 
     def _values_to_scale(self) -> DataFrame:
-        once_per_spell, observed = F.col("snapshot_no") == 1, F.isnotnull("ref_date")
+        numbered = self._rows.withColumn("snapshot_no", F.sequence(F.lit(1), F.array_size("ref_date")))
+        rows = _unfolded(numbered).fillna({"snapshot_no": 1})
+        once_per_spell, observed = (F.col("part_no") == 1) & (F.col("snapshot_no") == 1), F.isnotnull("ref_date")
         counted = {name: F.when(once_per_spell, F.col(name)) for name in self._chosen(SPELL_NUMBERS)}
         counted |= {name: F.when(observed, F.col(name)) for name in self._chosen([*SYSTEM, PRIOR_SPELLS])}
-        return self._rows.select("side", *named(counted))
+        return rows.select("side", *named(counted))
 
     def _scales(self, side: str) -> dict[str, Scale]:
         values = self._values_to_scale().filter(on_side(side)).drop("side")
         return fit_scales(values, values.columns) | dict.fromkeys(self._chosen(DYNAMIC), UNSCALED)
 
     def _levels(self) -> DataFrame:
-        spells = self._rows.filter(F.isnotnull("ref_date") & (F.col("snapshot_no") == 1))
+        spells = self._spells.filter(F.col("part_no") == 1)
         return fit_levels(spells, self._chosen(CATEGORIES), on_side(TRAIN), self._settings.shared_levels_only)
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from spellwork.features.matrix import Matrix
 from spellwork.models.base import cached
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MOST_TOTALS_TO_FETCH, _MOST_FIGURES_TO_FETCH = 32, 2_000_000
 _FIGURES_PER_SLICE = 16_384
 _ROWS_PER_BLOCK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
+_SPELLS_PER_PIECE = 2_000
 
 
 @dataclass(frozen=True)
@@ -105,13 +107,18 @@ def block_sums(
     matrix, levels, scaled = matrix.laid_out(), matrix.encoder.widest, len(matrix.encoder.scales)
     width, parts = len(matrix.names) - levels, ("numbers", "labels", "lengths", "flags", "codes")
     categories = dict(matrix.encoder.indicators)
+    scales = {name: tuple(scale) for name, scale in matrix.encoder.scales.items()}
     # Starting a task costs more than most statistics do, so a pass has as few waves of tasks as their size allows.
     cores = matrix.snapshots.sparkSession.sparkContext.defaultParallelism
     tasks = min(matrix.tasks, cores * math.ceil(matrix.size / cores / _MOST_ROWS_PER_TASK))
 
     def in_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        numbers = np.reshape([column.to_numpy() for column in batch.columns[:scaled]], (scaled, len(batch))).T
-        return prepare(numbers).astype(dtype), batch["ltu"].to_numpy(zero_copy_only=False), *_runs(batch, categories)
+        sizes = batch["_snapshots"].to_numpy().astype(np.int64)
+        numbers = np.zeros((len(scales), sizes.sum()))
+        for values, (name, (mean, deviation)) in zip(numbers, scales.items()):
+            if deviation > 0:
+                values[:] = (_per_snapshot(batch[name], sizes).astype(float) - mean) / deviation
+        return prepare(numbers.T).astype(dtype), _per_snapshot(batch["ltu"], sizes), *_runs(batch, categories, sizes)
 
     def as_row(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         numbers, *others = (np.concatenate(part).tobytes() for part in zip(*pieces))
@@ -121,10 +128,12 @@ def block_sums(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, rows = [], 0
         for batch in batches:
-            pieces, rows = [*pieces, in_runs(batch)], rows + len(batch)
-            if rows >= block_rows:
-                yield as_row(pieces)
-                pieces, rows = [], 0
+            for start in range(0, len(batch), _SPELLS_PER_PIECE):
+                piece = in_runs(batch.slice(start, _SPELLS_PER_PIECE))
+                pieces, rows = [*pieces, piece], rows + len(piece[0])
+                if rows >= block_rows:
+                    yield as_row(pieces)
+                    pieces, rows = [], 0
         if pieces:
             yield as_row(pieces)
 
@@ -147,15 +156,22 @@ def block_sums(
         totals = _add_slices(slices.toArrow().to_batches())
         return np.concatenate([np.frombuffer(row["total"][0].as_py()) for row in totals])
 
-    numbers = [scale.apply(name).alias(name) for name, scale in matrix.encoder.scales.items()]
+    spells = matrix.folded().withColumn("_snapshots", F.size("ref_date"))
     schema = "".join(f"{part} binary, " for part in parts) + "size long"
-    packed = matrix.snapshots.select(*numbers, *categories, "ltu").mapInArrow(pack, schema)
+    packed = spells.select(*scales, *categories, "ltu", "_snapshots").mapInArrow(pack, schema)
     with cached(packed.coalesce(tasks)) as blocks:
         yield sum_over_blocks
 
 
-def _runs(batch: pa.RecordBatch, categories: Mapping[str, Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lengths of the runs of rows that set the same indicators, and each run's packed flags and code."""
+def _per_snapshot(column: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """A column of folded rows with one value for each of their snapshots."""
+    if isinstance(column, pa.ListArray | pa.LargeListArray):
+        return column.flatten().to_numpy(zero_copy_only=False)
+    return column.to_numpy(zero_copy_only=False).repeat(sizes)
+
+
+def _runs(batch: pa.RecordBatch, categories: Mapping[str, Sequence[str]], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The lengths of the runs of snapshots that set the same indicators, and each run's packed flags and code."""
     found = np.zeros((max(len(categories), 1), len(batch)), np.int64)
     for codes, (name, levels) in zip(found, categories.items()):
         codes[:] = pc.index_in(batch[name], pa.array(levels)).fill_null(-1).to_numpy() + 1
@@ -163,7 +179,7 @@ def _runs(batch: pa.RecordBatch, categories: Mapping[str, Sequence[str]]) -> tup
     *narrow, widest = found[:, starts]
     flags = [codes == code + 1 for codes, levels in zip(narrow, categories.values()) for code in range(len(levels))]
     table = np.array(flags, bool).reshape(len(flags), len(starts)).T
-    return np.diff(starts, append=len(batch)), np.packbits(table, axis=1), widest
+    return np.add.reduceat(sizes, starts), np.packbits(table, axis=1), widest
 
 
 def _slice_row(start: int, total: np.ndarray) -> pa.RecordBatch:
