@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellwork.functions.columns import constant, zero_if_constant
+from spellwork.runtime import materialize
 
 # The last digits of a sum depend on how its rows were partitioned. Without them, every cluster scales alike.
 _SIGNIFICANT_DIGITS = 12
@@ -64,18 +65,15 @@ def fit_levels(rows: DataFrame, features: Sequence[str], is_training: Column, sh
     """The values of each categorical feature that get an indicator, as ``category`` and ``level``.
 
     These are its training values but the first in code-point order, which is the baseline. With
-    ``shared_only``, a value must occur in the other rows too.
+    ``shared_only``, a value must occur in the other rows too. The rows are read once.
     """
     values = rows.select(is_training.alias("training"), category_levels(features)).dropna(subset=["level"])
+    sides = F.bool_or("training").alias("trained"), F.bool_and("training").alias("only_trained")
+    found = materialize(values.groupBy("category", "level").agg(*sides).filter("trained"))
     # There is one baseline for each feature.
-    baselines = F.broadcast(values.filter("training").groupBy("category").agg(F.min("level").alias("level")))
-    return (
-        values.groupBy("category", "level")
-        .agg((F.bool_or("training") & ~(F.bool_and("training") & shared_only)).alias("wanted"))
-        .filter("wanted")
-        .join(baselines, ["category", "level"], "left_anti")
-        .drop("wanted")
-    )
+    baselines = F.broadcast(found.groupBy("category").agg(F.min("level").alias("level")))
+    wanted = found.filter(~(F.col("only_trained") & shared_only)).select("category", "level")
+    return wanted.join(baselines, ["category", "level"], "left_anti")
 
 
 @dataclass(frozen=True)
