@@ -209,12 +209,19 @@ def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return values.take(positions, mode="wrap")
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ranges that are not empty, end to end, and the bounds of each range among them."""
+    offsets = np.append(0, (ends - starts).cumsum())
+    steps = np.ones(offsets[-1], np.intp)
+    steps[offsets[:-1]] = starts - np.append(1, ends)[:-1] + 1
+    return steps.cumsum(out=steps), offsets
+
+
 class _BinnedRows:
     """A block of binned numbers, arranged for sending its rows down many trees."""
 
     def __init__(self, block: Block):
         self._size, self._above = len(block.labels), {}
-        self._shift, self._positions = self._size.bit_length(), np.arange(self._size, dtype=np.uint32)
         # A cell is twice a row's bin plus its label, so that one count serves both labels.
         self._cells = np.ascontiguousarray(block.numbers.T) * 2 + block.labels
         # Runs are cut where the label changes. Their flags are packed into words, and their code is the last word.
@@ -225,60 +232,89 @@ class _BinnedRows:
         self._words = np.vstack([bits.view("<u4").T, block.codes.astype(np.uint32)]).take(runs[is_start], axis=1)
         # A long-term row is worth more than all others together, so that one sum serves both labels too.
         self._worth = np.where(block.labels[is_start], self._size + 1.0, 1.0)
+        # A number that changes within no run is counted by runs as well.
+        self._is_start, self._run_cells = is_start, self._cells.compress(is_start, axis=1)
+        self._is_steady = (self._run_cells.take(self._runs, axis=1) == self._cells).all(axis=1)
 
     def buds_reached(self, forks: list[list[int]], buds: list[int]) -> np.ndarray:
         """Which of a tree's buds each row reaches, from 1, or else 0. Sets of rows go down the tree as bits."""
-        number_of = {node: number for number, node in enumerate(buds, start=1)}
         digits = list(np.zeros((len(buds).bit_length(), (self._size + 7) // 8), np.uint8))
-        pending = [(0, ~digits[0])]
-        while pending:
-            node, rows = pending.pop()
-            (place, edge, left), number = forks[node], number_of.get(node, 0)
+        # The digits that any and that all of the ends under a node have. Children come after their parent.
+        some = [0] * len(forks)
+        for number, node in enumerate(buds, start=1):
+            some[node] = number
+        shared = some.copy()
+        for node, (_, _, left) in reversed(list(enumerate(forks))):
             if left:
-                above = rows & self._rows_above(place, edge)
-                pending += [(left, rows ^ above), (left + 1, above)]
-            for digit in range(number.bit_length()):
-                if number >> digit & 1:
+                some[node], shared[node] = some[left] | some[left + 1], shared[left] & shared[left + 1]
+        pending = [(0, ~digits[0], 0)]
+        while pending:
+            node, rows, written = pending.pop()
+            (place, edge, left), new = forks[node], shared[node] & ~written
+            for digit in range(new.bit_length()):
+                if new >> digit & 1:
                     digits[digit] |= rows
+            if left and some[node]:
+                above = rows & self._rows_above(place, edge)
+                pending += [(left, rows ^ above, shared[node]), (left + 1, above, shared[node])]
         reached = np.zeros(self._size, np.min_scalar_type(len(buds)))
         for digit in reversed(digits):
-            reached += reached + np.unpackbits(digit, count=self._size)
+            reached += reached
+            reached += np.unpackbits(digit, count=self._size)
         return reached
 
     def count(self, sample: np.ndarray, reached: np.ndarray, tried: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """Per label, the sampled rows in each bin of the features that each bud tries."""
-        # A key holds a row's bud and position, so one sort cuts the sample into a group per bud.
-        key_type = np.promote_types(np.min_scalar_type((len(tried) + 1) << self._shift), np.uint32)
-        keys = _pick(reached.astype(key_type) << self._shift | self._positions, sample)
-        keys.sort()
-        bounds = keys.searchsorted(np.arange(1, len(tried) + 2, dtype=key_type) << self._shift)
-        keys &= (1 << self._shift) - 1
-        rows, bounds = keys[bounds[0] :].astype(np.intp), bounds - bounds[0]
+        """Per label, the sampled rows in each bin of the features that each bud tries.
+
+        Runs are cut into stretches whose rows reach the same bud. Only numbers that change are read row by row.
+        """
+        draws, is_start = np.zeros(self._size + 1, np.int32), np.append(self._is_start, True)
+        np.add.at(draws[1:], sample, np.int32(1))
+        is_start[1:-1] |= reached[1:] != reached[:-1]
+        cuts = np.flatnonzero(is_start)
+        buds = _pick(reached, cuts[:-1])
+        order = buds.argsort(kind="stable")
+        bounds = _pick(buds, order).searchsorted(np.arange(len(tried) + 1, dtype=buds.dtype), side="right")
+        order, bounds = order[bounds[0] :], bounds - bounds[0]
+        drawn = _pick(np.diff(_pick(draws.cumsum(dtype=np.int32), cuts)), order).astype(float)
+        runs = _pick(_pick(self._runs, cuts[:-1]), order).astype(np.intp)
 
         widths, is_number = bins[tried], tried < len(self._cells)
         firsts, counts = widths.cumsum().reshape(widths.shape) - widths, np.zeros(2 * widths.sum(), int)
-        buds = is_number.nonzero()[0]
-        numbers = tried[is_number], bounds[buds], bounds[buds + 1], 2 * firsts[is_number], 2 * widths[is_number]
-        for place, start, end, first, cells in np.transpose(numbers).tolist():
-            counts[first : first + cells] = np.bincount(_pick(self._cells[place], rows[start:end]), minlength=cells)
-        for side, worth in enumerate(self._worth_by_indicator(rows, bounds, tried)):
+
+        def tally(wanted: np.ndarray, table: np.ndarray, at: np.ndarray, times: np.ndarray, limits: np.ndarray) -> None:
+            own = wanted.nonzero()[0]
+            numbers = tried[wanted], limits[own], limits[own + 1], 2 * firsts[wanted], 2 * widths[wanted]
+            for place, start, end, first, cells in np.transpose(numbers).tolist():
+                if start < end:
+                    found = _pick(table[place], at[start:end])
+                    counts[first : first + cells] = np.bincount(found, times[start:end], cells)
+
+        def tally_rows(wanted: np.ndarray) -> None:
+            sizes, is_read = np.diff(bounds), wanted.any(axis=1)
+            stretches = order[is_read.repeat(sizes)]
+            rows, offsets = _ranges(_pick(cuts, stretches), _pick(cuts[1:], stretches))
+            tally(wanted, self._cells, rows, _pick(draws[1:], rows), offsets[np.append(0, (sizes * is_read).cumsum())])
+
+        changes = ~np.append(self._is_steady, True).take(tried, mode="clip")
+        tally(is_number & ~changes, self._run_cells, runs, drawn, bounds)
+        tally_rows(changes)
+        for side, worth in enumerate(self._worth_by_indicator(runs, drawn, bounds, tried)):
             cells = 2 * (firsts[~is_number] + side)
             counts[cells + 1], counts[cells] = np.divmod(worth[~is_number].astype(int), self._size + 1)
         return counts.reshape(-1, 2).T
 
-    def _worth_by_indicator(self, rows: np.ndarray, bounds: np.ndarray, tried: np.ndarray) -> list[np.ndarray]:
-        """The worth of a bud's rows without and with each indicator that it tries. A run is looked up once."""
-        runs, is_start = _pick(self._runs, rows), np.ones(len(rows) + 1, bool)
-        is_start[1:-1], is_start[bounds] = runs[1:] != runs[:-1], True
-        starts = np.flatnonzero(is_start)
-        runs, firsts = _pick(runs, starts[:-1]).astype(np.intp), starts.searchsorted(bounds)
-        words, worth = self._words.take(runs, axis=1, mode="wrap"), np.diff(starts) * _pick(self._worth, runs)
+    def _worth_by_indicator(
+        self, runs: np.ndarray, drawn: np.ndarray, bounds: np.ndarray, tried: np.ndarray
+    ) -> list[np.ndarray]:
+        """The worth of a bud's rows without and with each indicator that it tries. A stretch is looked up once."""
+        words, worth = self._words.take(runs, axis=1, mode="wrap"), drawn * _pick(self._worth, runs)
         (word, mask, value), setting = self._indicator(tried[:, :, None]), np.zeros(tried.shape)
-        for bud, (start, end) in enumerate(pairwise(firsts.tolist())):
+        for bud, (start, end) in enumerate(pairwise(bounds.tolist())):
             if start < end:
                 is_set = (words[word[bud, :, 0], start:end] & mask[bud]) == value[bud]
                 setting[bud] = is_set.astype(float) @ worth[start:end]
-        return [np.diff(np.append(0, worth.cumsum())[firsts])[:, None] - setting, setting]
+        return [np.diff(np.append(0, worth.cumsum())[bounds])[:, None] - setting, setting]
 
     def _indicator(self, places: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word that holds the indicator at each place, its bits there, and their value when it is set."""

@@ -1,6 +1,7 @@
 """The forest against a search of all splits, and what it keeps while it grows."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,3 +87,23 @@ def test_counting_makes_no_entry_per_row_and_tried_number():
     finally:
         tracemalloc.stop()
     assert peak < 8 * block.numbers.size
+
+
+def test_numbers_that_hold_for_a_spell_are_counted_once_for_it(monkeypatch):
+    block, chance, bincount, read = random_block(500, 4, 0, 0), np.random.default_rng(5), np.bincount, []
+    firsts = (block.lengths.cumsum() - block.lengths).repeat(block.lengths)
+    table, labels = np.hstack([block.numbers[firsts, :3], block.numbers[:, 3:]]), block.labels[firsts]
+    sample, reached, tried = chance.integers(len(table), size=len(table)), firsts % 3, np.array([[0, 1], [3, 2]])
+    rows = forest._BinnedRows(replace(block, numbers=table, labels=labels))
+
+    def watched(cells, *others, **settings):
+        read.append(len(cells))
+        return bincount(cells, *others, **settings)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    for label, counts in enumerate(rows.count(sample, reached, tried, np.full(4, 32))):
+        drawn = [sample[(reached[sample] == bud) & (labels[sample] == label)] for bud in (1, 2)]
+        plain = [bincount(table[own, at], minlength=32) for own, places in zip(drawn, tried) for at in places]
+        assert counts.tolist() == np.concatenate(plain).tolist()
+    spells = [len(set(firsts[reached == bud])) for bud in (1, 2)]
+    assert sum(read) == 2 * spells[0] + spells[1] + (reached == 2).sum()
