@@ -21,6 +21,7 @@ from spellwork.journeys.register import Register
 from spellwork.journeys.snapshots import SNAPSHOT_COLUMNS
 from spellwork.journeys.splits import SIDES, LabelledSplit
 from spellwork.operators.filters import filter_time_range
+from spellwork.operators.frames import select_in_steps
 from spellwork.runtime import materialize, side_by_side
 from spellwork.vocabulary import EXIT_TYPES
 
@@ -73,8 +74,9 @@ class FeatureInputs:
             return materialize(in_spells(recent.activity(where=is_exit() | (F.col("date_text") < last.isoformat()))))
 
         def describe_spells() -> DataFrame:
-            static = [static_features()[name].alias(name) for name in features if name in static_features()]
-            spells = filter_time_range(recent.spells(), "app_start_date", first, last).select(*SPELL_COLUMNS, *static)
+            static = {name: static_features()[name] for name in features if name in static_features()}
+            started = filter_time_range(recent.spells(), "app_start_date", first, last)
+            spells = select_in_steps(started, SPELL_COLUMNS, static)
             if PRIOR_SPELLS not in features:
                 return spells
             limit = settings.history_limit

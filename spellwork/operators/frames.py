@@ -1,14 +1,17 @@
-"""Stacking frames and making small ones from settings."""
+"""Stacking frames, making small ones from settings and computing very wide ones."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_COLUMNS_PER_STEP = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -23,3 +26,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def select_in_steps(rows: DataFrame, kept: Sequence[str], computed: Mapping[str, Column]) -> DataFrame:
+    """Select the ``kept`` columns and many named expressions, a few of them at a time.
+
+    Spark merges plain selections into one method, which the JVM only interprets if it has over 8,000 bytes.
+    That slows the scan under it too. Unpacking a list of one row keeps each step in a method of its own.
+    """
+    names = {f"_computed_{at}": name for at, name in enumerate(computed)}
+    columns = [computed[name].alias(interim) for interim, name in names.items()]
+    for start in range(0, len(columns), _COLUMNS_PER_STEP):
+        rows = rows.select("*", F.inline(F.array(F.struct(*columns[start : start + _COLUMNS_PER_STEP]))))
+    return rows.select(*kept, *[F.col(interim).alias(name) for interim, name in names.items()])

@@ -1,15 +1,21 @@
 """What the feature matrix reads and stores on the way to a fit."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
 from spellwork.features import matrix as matrices
+from spellwork.features.inputs import FeatureInputs
+from spellwork.features.sets import STATIC
+from spellwork.features.static import static_features
+from spellwork.functions.columns import named
 from spellwork.journeys.register import Register
 from spellwork.models.forest import train_random_forest
 from spellwork.models.svm import train_svm
 from spellwork.plans.standard import ACTION_SPLIT
 from spellwork.runtime import materialize
+from tests.support import assert_same_rows, rows_of
 
 
 def test_categories_are_stored_once_per_spell_and_fit_like_monthly_rows(spark, small_dir, monkeypatch):
@@ -29,3 +35,15 @@ def test_categories_are_stored_once_per_spell_and_fit_like_monthly_rows(spark, s
     assert folded.snapshots.collect() == monthly.snapshots.collect()
     assert train_random_forest(folded, n_estimators=3) == train_random_forest(monthly, n_estimators=3)
     assert train_svm(folded, tol=0.1).weights == pytest.approx(train_svm(monthly, tol=0.1).weights, abs=1e-8)
+
+
+def test_static_features_run_in_methods_that_the_jvm_compiles(spark, awkward_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    register = Register.in_folder(session, awkward_dir)
+    spells = FeatureInputs(register, [ACTION_SPLIT], STATIC).spell_features(ACTION_SPLIT)
+    spells.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+    plain = ACTION_SPLIT.in_period(register.spells()).select("application_id", "ute_id", *named(static_features()))
+    assert_same_rows(rows_of(spells), rows_of(plain.select(spells.columns)))
